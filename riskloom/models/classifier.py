@@ -1,0 +1,115 @@
+"""Training rows in the form that MLlib takes, and a fitted classifier that knows its features by name."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.decisions import prediction
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
+from riskloom.operators.sampling import class_sizes, class_weight
+from riskloom.runtime import checkpoint, map_concurrently
+from riskloom.sources.schemas import APPLICANT, LABEL
+
+# Training runs hundreds of short jobs, and every task of each sends a model-sized result. So tasks are kept
+# large enough to be worth that, and small enough to be cached whole.
+_MIN_CELLS_PER_TASK = 3_000_000
+_MAX_CELLS_PER_TASK = 32_000_000
+
+
+def training_partitions(spark: SparkSession, n_cells: float) -> int:
+    """Into how many partitions to cut training data of this size."""
+    worthwhile = min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Checkpointed rows of ``key``, ``label`` and a ``features`` vector, with the size of each class."""
+
+    rows: DataFrame
+    names: Sequence[str]
+    sizes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, matrix: FeatureMatrix, key: str = APPLICANT, label: str = LABEL) -> Self:
+        """The rows of a matrix without nulls.
+
+        MLlib draws its random samples by partition and position. The rows are laid out by key, so that a seed
+        gives the same model however the input was stored, and after the loss of an executor.
+        """
+        sizes = class_sizes(matrix.rows, label)
+        if not sizes:
+            raise ValueError("There are no labelled rows to learn from")
+        partitions = training_partitions(matrix.rows.sparkSession, sum(sizes.values()) * len(matrix.names))
+        rows = matrix.rows.select(
+            F.col(key).alias("key"),
+            F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            array_to_vector(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(matrix.names)}}),
+        )
+        return cls(checkpoint(rows.repartition(partitions, "key").sortWithinPartitions("key")), matrix.names, sizes)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return sum(self.sizes.values())
+
+    def weighted(self, balanced: bool) -> DataFrame:
+        """The rows with a ``weight`` of mean 1; if ``balanced``, both classes weigh the same in total."""
+        return self.rows.withColumn("weight", class_weight(self.sizes, "label") if balanced else F.lit(1.0))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """One or more MLlib models over the named features. Their outputs are averaged by ``weights``."""
+
+    members: Sequence[Model]
+    names: Sequence[str]
+    weights: Sequence[float] = (1.0,)
+
+    def score(self, matrix: FeatureMatrix) -> DataFrame:
+        """The matrix's other columns, ``p_default`` and ``prediction``."""
+        rows = self._with_mean(matrix, "probability", "p_default")
+        # A weighted mean of ones can exceed 1 in the last bit.
+        rows = rows.withColumn("p_default", F.least("p_default", F.lit(1.0)))
+        return rows.selectExpr("*", f"{prediction()} AS prediction")
+
+    def margins(self, matrix: FeatureMatrix) -> DataFrame:
+        """The matrix's other columns, a linear model's ``margin`` and the ``prediction`` from its sign."""
+        rows = self._with_mean(matrix, "rawPrediction", "margin")
+        return rows.selectExpr("*", f"{prediction('margin', 0)} AS prediction")
+
+    def coefficients(self) -> dict[str, float]:
+        """A linear model's slope for each feature."""
+        return dict(zip(self.names, np.dot(self.weights, [m.coefficients.toArray() for m in self.members]).tolist()))
+
+    def importances(self) -> dict[str, float]:
+        """A tree model's mean decrease in impurity for each feature. They sum to 1 if any tree splits."""
+        shares = np.dot(self.weights, [member.featureImportances.toArray() for member in self.members])
+        return dict(zip(self.names, (shares / (shares.sum() or 1)).tolist()))
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the members in MLlib's format, and return the document with which ``load`` finds them."""
+        members = {f"member_{number}": member for number, member in enumerate(self.members)}
+        map_concurrently(spark, lambda name: PipelineModel([members[name]]).save(f"{folder}/{name}"), members)
+        return {"members": list(members), "names": list(self.names), "weights": list(self.weights)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
+        """The inverse of ``save``."""
+        saved = map_concurrently(spark, lambda name: PipelineModel.load(f"{folder}/{name}"), document["members"])
+        return cls([model.stages[0] for model in saved], document["names"], document["weights"])
+
+    def _with_mean(self, matrix: FeatureMatrix, output: str, alias: str) -> DataFrame:
+        rows = matrix.select(self.names).rows.withColumns({FEATURES: array_to_vector(FEATURES), alias: F.lit(0.0)})
+        columns = rows.columns
+        for member, weight in zip(self.members, self.weights):
+            total = F.col(alias) + weight * vector_to_array(output)[1]
+            rows = member.transform(rows).withColumn(alias, total).select(*columns)
+        return rows.drop(FEATURES)

@@ -1,0 +1,170 @@
+"""The model families. Each is a set of parameters that can ``fit`` examples; MLlib does the distributed work."""
+
+import math
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.classifier import Classifier, Examples, training_partitions
+from riskloom.operators.sampling import SEED
+from riskloom.runtime import map_concurrently
+
+
+class Learner(Protocol):
+    """What the jobs need of a model family."""
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Learn from the examples."""
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises half the squared length of the coefficients plus ``c`` times the summed log loss."""
+
+    c: float = 1.0
+    balanced: bool = False
+    max_iterations: int = 1000
+    tolerance: float = 1e-6
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Learn by L-BFGS. MLlib penalises the mean loss, hence the division by the number of rows."""
+        estimator = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / (self.c * examples.n_rows),
+            standardization=False,
+            family="binomial",
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+
+
+@dataclass(frozen=True)
+class LinearSvm:
+    """Minimises the mean hinge loss plus ``penalty`` times half the squared length of the coefficients."""
+
+    penalty: float = 1e-4
+    balanced: bool = True
+    max_iterations: int = 100
+    tolerance: float = 1e-4
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Learn by OWL-QN. The result has margins, but no probabilities."""
+        estimator = LinearSVC(
+            weightCol="weight",
+            regParam=self.penalty,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+
+
+@dataclass(frozen=True)
+class Boosted:
+    """Gradient-boosted trees on log loss; each tree sees a random share of the rows and features."""
+
+    trees: int = 50
+    max_depth: int = 3
+    learning_rate: float = 0.03
+    row_share: float = 0.5
+    feature_share: float = 0.5
+    balanced: bool = False
+    max_bins: int = 32
+    seed: int = SEED
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Learn tree by tree. MLlib checkpoints the running predictions in the shared folder."""
+        estimator = GBTClassifier(
+            weightCol="weight",
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
+        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+
+
+@dataclass(frozen=True)
+class _ForestSettings:
+    trees: int
+    max_depth: int
+    min_leaf: int = 4
+    features_per_split: str = "all"
+    impurity: str = "gini"
+    bootstrap: bool = True
+    max_bins: int = 32
+    seed: int = SEED
+
+    def _grow(self, rows: DataFrame, trees: int, seed: int) -> RandomForestClassificationModel:
+        estimator = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=self.features_per_split,
+            impurity=self.impurity,
+            bootstrap=self.bootstrap,
+            maxBins=self.max_bins,
+            maxMemoryInMB=64,
+            seed=seed,
+        )
+        return estimator.fit(rows)
+
+
+@dataclass(frozen=True)
+class RandomForest(_ForestSettings):
+    """A random forest; if ``balanced``, both classes weigh the same in total."""
+
+    trees: int = 20
+    max_depth: int = 4
+    balanced: bool = True
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Grow all trees together, level by level."""
+        return Classifier([self._grow(examples.weighted(self.balanced), self.trees, self.seed)], examples.names)
+
+
+@dataclass(frozen=True)
+class BalancedForest(_ForestSettings):
+    """A forest whose trees learn from as many rows of each class (after Chen, Liaw and Breiman 2004).
+
+    MLlib cannot resample by class for each tree, so the trees are grown in bags. A bag holds the whole minority
+    and an equally large part of the majority, and each of its trees draws a bootstrap sample from that. There are
+    as many bags as it takes to use every majority row, up to ``max_bags``.
+    """
+
+    trees: int = 150
+    max_depth: int = 15
+    max_bins: int = 16
+    max_bags: int = 16
+
+    def fit(self, examples: Examples) -> Classifier:
+        """Grow the bags side by side."""
+        spark = examples.rows.sparkSession
+        minority = min(sorted(examples.sizes), key=examples.sizes.get)
+        part = examples.sizes[minority] / max(examples.sizes.values())
+        n_bags = min(math.ceil(1 / part), self.max_bags, self.trees)
+        trees = [len(range(bag, self.trees, n_bags)) for bag in range(n_bags)]
+        partitions = training_partitions(spark, 2 * examples.sizes[minority] * len(examples.names))
+
+        def grow_bag(bag: int) -> RandomForestClassificationModel:
+            # Rows lie on a circle by the hash of their key, and the bags take evenly spaced arcs of it.
+            place = F.pmod(F.xxhash64("key", F.lit(self.seed)) / 2.0**64 - bag / n_bags, 1.0)
+            rows = examples.weighted(False).where((F.col("label") == minority) | (place < part))
+            return self._grow(rows.coalesce(partitions), trees[bag], self.seed + bag)
+
+        members = map_concurrently(spark, grow_bag, range(n_bags))
+        return Classifier(members, examples.names, [n / self.trees for n in trees])
