@@ -8,8 +8,12 @@ _PLAIN_TEXT = re.compile(r"[\w .,:/+()-]*")
 
 
 def name(column: str) -> str:
-    """A column name, which may hold spaces, dots or backticks."""
-    return "`" + column.replace("`", "``") + "`"
+    """A column name, which may hold spaces, dots, backticks or what the parser would take for a variable."""
+    quoted = "`" + column.replace("`", "``") + "`"
+    if "${" not in quoted:
+        return quoted
+    escaped = re.sub(r"[\\'{]", r"\\\g<0>", quoted)
+    return f"IDENTIFIER('{escaped}')"
 
 
 def names(columns: Iterable[str]) -> str:

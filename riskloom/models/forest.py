@@ -1,6 +1,6 @@
 """Forests stored as the table ``model_trees``: one row per tree, grouped into versions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.models.trees import Tree, add_shapley_values, predict
 from riskloom.operators.aggregate import aggregate
-from riskloom.operators.matrix import FEATURES
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.ordering import rank_features
 from riskloom.operators.reshape import complete
 from riskloom.runtime import SizeLimitError, collect_bounded, map_concurrently, ship_library
@@ -77,9 +77,9 @@ class Forest:
             raise ModelError(f"Model version {self.version} needs features that the input lacks: {', '.join(absent)}")
         return [positions[name] for name in self.features]
 
-    def p_default(self, names: Sequence[str], features: Column | str = FEATURES) -> Column:
-        """The probability of default, from an array of the named features; null for a null array."""
-        slots, width, trees = self.slots_in(names), len(names), self.trees
+    def score(self, matrix: FeatureMatrix, alias: str = "p_default") -> FeatureMatrix:
+        """Add each row's probability of default; null where its array of features is null."""
+        slots, width, trees = self.slots_in(matrix.names), len(matrix.names), self.trees
 
         @F.arrow_udf("double")
         def score_forest(batch: pa.Array) -> pa.Array:
@@ -88,11 +88,11 @@ class Forest:
             scores[~is_null] = sum(predict(tree, columns) for tree in trees.value) / len(trees.value)
             return pa.array(scores, mask=is_null)
 
-        return _evaluated_once(score_forest)(features)
+        return matrix.with_column(alias, _evaluated_once(score_forest(FEATURES)))
 
-    def attributions(self, names: Sequence[str]) -> Column:
-        """The exact Shapley value of each named feature. They sum to ``p_default - base_value``."""
-        slots, width, trees = self.slots_in(names), len(names), self.trees
+    def explain(self, matrix: FeatureMatrix) -> FeatureMatrix:
+        """Add ``attributions``, the exact Shapley value of each feature. They sum to ``p_default - base_value``."""
+        slots, width, trees = self.slots_in(matrix.names), len(matrix.names), self.trees
 
         @F.arrow_udf("array<double>")
         def explain_forest(batch: pa.Array) -> pa.Array:
@@ -106,7 +106,7 @@ class Forest:
             values[:, slots] = totals.T / len(trees.value)
             return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, values.ravel())
 
-        return _evaluated_once(explain_forest)(FEATURES)
+        return matrix.with_column("attributions", _evaluated_once(explain_forest(FEATURES)))
 
 
 def stored_versions(model_trees: DataFrame) -> list[int]:
@@ -180,6 +180,6 @@ def _columns(batch: pa.Array, width: int, slots: Sequence[int]) -> np.ndarray:
     return np.ascontiguousarray(cells.reshape(len(batch) - batch.null_count, width)[:, slots].T)
 
 
-def _evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
-    """Spark copies a deterministic function into filters on its result, and then runs it twice."""
-    return function.asNondeterministic()
+def _evaluated_once(value: Column) -> Column:
+    """Behind a generator, the optimizer cannot copy the function into a filter on its result and run it twice."""
+    return F.explode(F.array(value))

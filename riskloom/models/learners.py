@@ -45,7 +45,9 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+        # Told that there are two classes when it finds only one, this estimator would always predict the second.
+        rows = examples.weighted(self.balanced).withMetadata("label", {})
+        return Classifier([estimator.fit(rows)], examples.names)
 
 
 @dataclass(frozen=True)

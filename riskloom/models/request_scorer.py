@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import decision_columns
 from riskloom.models.forest import Forest
-from riskloom.operators.matrix import FEATURES
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import run_concurrently
 from riskloom.sources.manifest import Manifest
 from riskloom.sources.requests import IS_VALID, REASONS, REQUEST, validate
@@ -45,11 +45,9 @@ class RequestScorer:
         ``body`` and the reasons for its rejection.
         """
         checked = validate(requests, self.manifest).withColumn("is_valid", F.expr(IS_VALID))
-        p_default = self.forest.p_default(self.manifest.names, F.when(F.col("is_valid"), F.col(FEATURES)))
-        slim = checked.selectExpr(*_ENVELOPE, "is_valid", *REASONS, "if(is_valid, NULL, body) AS body", FEATURES)
-        return slim.withColumn("p_default", p_default).selectExpr(
-            *_ENVELOPE, "is_valid", *decision_columns(), *REASONS, "body"
-        )
+        content = ["if(is_valid, NULL, body) AS body", f"if(is_valid, {FEATURES}, NULL) AS {FEATURES}"]
+        matrix = FeatureMatrix(checked.selectExpr(*_ENVELOPE, "is_valid", *REASONS, *content), self.manifest.names)
+        return self.forest.score(matrix).rows.selectExpr(*_ENVELOPE, "is_valid", *decision_columns(), *REASONS, "body")
 
 
 def decisions(answers: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def decision_reasons(
     """
     scorer = RequestScorer.load(spark, model_dir or data_dir)
     requests = _valid_requests(spark, data_dir, scorer.manifest)
-    refused = requests.with_column("p_default", scorer.forest.p_default(requests.names)).where(f"{prediction()} = 1")
+    refused = scorer.forest.score(requests).where(f"{prediction()} = 1")
     reasons = main_reasons(scorer.forest, refused, [REQUEST, "p_default"], n_reasons)
     base_value = F.lit(scorer.forest.base_value).alias("base_value")
     return reasons.select(*reasons.drop("p_default").columns, base_value, "p_default")

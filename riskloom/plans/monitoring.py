@@ -10,6 +10,7 @@ from riskloom.models.request_scorer import RequestScorer
 from riskloom.operators import drift
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.drift import DEFAULT_RULES, DriftRules
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.metrics import CELLS
 from riskloom.operators.populations import Populations
 from riskloom.operators.reshape import complete, small_table
@@ -56,9 +57,8 @@ def model_version_agreement(spark: SparkSession, data_dir: str, *, model_dir: st
     versions = stored_versions(model_trees)
     old, new = map_concurrently(spark, lambda version: Forest.load(model_trees, version), [versions[0], versions[-1]])
     valid = validate(read_table(spark, data_dir, "scoring_requests"), manifest).where(IS_VALID)
-    scored = valid.select(
-        REQUEST, old.p_default(manifest.names).alias("p_old"), new.p_default(manifest.names).alias("p_new")
-    )
+    sent = FeatureMatrix(valid.select(REQUEST, FEATURES), manifest.names)
+    scored = new.score(old.score(sent, "p_old"), "p_new").rows.drop(FEATURES)
     pair = {"prediction_old": F.expr(prediction("p_old")), "prediction_new": F.expr(prediction("p_new"))}
     measures = {
         "n_requests": "count(1)",

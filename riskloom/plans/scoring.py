@@ -57,8 +57,7 @@ def score_applicants(
     forest = Forest.load(read_table(spark, model_dir or data_dir, "model_trees"))
     matrix, _ = compute_matrix(read_tables(spark, data_dir), f"{IS_LABELLED} OR {IS_NEW}", only=forest.features)
     new = Scaler.fit(matrix.where(IS_LABELLED)).select(forest.features).transform(matrix.where(IS_NEW))
-    scored = new.rows.withColumn("p_default", forest.p_default(new.names))
-    decided = scored.selectExpr(APPLICANT, f"{forest.version} AS model_version", *decision_columns())
+    decided = forest.score(new).rows.selectExpr(APPLICANT, f"{forest.version} AS model_version", *decision_columns())
     return Store.open(spark, output).at("decisions").write_table(f"model_version_{forest.version}", decided)
 
 
@@ -69,10 +68,10 @@ def stored_model_evaluation(
     forests = Forest.load_all(read_table(spark, model_dir or data_dir, "model_trees"))
     features = sorted({name for forest in forests for name in forest.features})
     matrix, _ = compute_matrix(read_tables(spark, data_dir), only=features)
-    rows = spread(Scaler.fit(matrix).select(features).transform(matrix).rows)
+    standardised = Scaler.fit(matrix).select(features).transform(matrix)
 
     def judge(forest: Forest) -> DataFrame:
-        counts = confusion_counts(rows.withColumn("p_default", forest.p_default(features)), LABEL, prediction())
+        counts = confusion_counts(forest.score(standardised).rows, LABEL, prediction())
         return counts.select(F.lit(forest.version).alias("model_version"), "*")
 
     metrics = checkpoint(run_metrics(union_all(map(judge, forests))))

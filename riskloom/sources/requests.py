@@ -5,6 +5,7 @@ names the last counts. No body, however broken, can fail a job or affect another
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from riskloom.functions import sql
 from riskloom.functions.parsing import parse_decimal, whole_number
@@ -29,11 +30,11 @@ def validate(requests: DataFrame, manifest: Manifest) -> DataFrame:
 
     Also adds two arrays in manifest order: ``texts`` has each field as sent, and ``features`` as a number.
     """
-    declared = ", ".join(f"{sql.name(name)}: string" for name in manifest.names)
+    declared = StructType([StructField(name, StringType()) for name in manifest.names])
     positions = [f"f{slot}" for slot in range(len(manifest.fields))]
     # Spark looks struct fields up regardless of case, so they are renamed by position first.
     by_position = f"CAST(content AS struct<{', '.join(f'{position}: string' for position in positions)}>)"
-    rows = with_costly_columns(_with_content(requests, f"struct<{declared}>"), {"_sent": by_position})
+    rows = with_costly_columns(_with_content(requests, declared), {"_sent": by_position})
     texts = sql.array((f"_sent.{position}" for position in positions), "string")
     rows = with_costly_columns(rows, {"texts": f"if(_sent IS NULL, NULL, {texts})"})
     rows = with_costly_columns(rows, {FEATURES: f"transform(texts, sent -> {parse_decimal('sent')})"})
@@ -67,7 +68,7 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 def with_sent_fields(requests: DataFrame) -> DataFrame:
     """The requests that are JSON objects, with their top-level ``fields``: structs of ``key`` and ``value`` text."""
-    objects = _with_content(requests, "map<string, string>").where("content IS NOT NULL")
+    objects = _with_content(requests, MapType(StringType(), StringType())).where("content IS NOT NULL")
     objects = with_costly_columns(objects, {"_names": "map_keys(content)", "_entries": "map_entries(content)"})
     last_of_each = "filter(_entries, (entry, i) -> NOT array_contains(slice(_names, i + 2, size(_names)), entry.key))"
     fields = f"if(size(array_distinct(_names)) = size(_names), _entries, {last_of_each}) AS fields"
@@ -80,13 +81,13 @@ def _typed_values(slot: str) -> dict[str, str]:
     return {"double": number, "long": whole_number(text, number), "text": text}
 
 
-def _with_content(requests: DataFrame, object_type: str) -> DataFrame:
+def _with_content(requests: DataFrame, object_type: DataType) -> DataFrame:
     """Add the body's ``content``, which is null unless the body is one strict JSON object.
 
     Spark stops reading after the first value and would overlook text behind it. So the body is read once inside
     braces and once inside brackets: nothing but white space can follow it in a way that closes both.
     """
-    schema = sql.text(f"content {object_type}, fault string")
+    schema = sql.text(StructType().add("content", object_type).add("fault", StringType()).json())
     parsed = f"""from_json('{{"content":' || body || '}}', {schema}, {_STRICT})"""
     is_one_value = "json_array_length('[' || body || ']') = 1"
     rows = with_costly_columns(spread(requests), {"_parsed": f"if({is_one_value}, {parsed}, NULL)"})
