@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
@@ -141,8 +141,8 @@ def impurity_importance(model_trees: DataFrame, features: Sequence[str]) -> Data
     return rank_features(scores, "feature_name", "importance", ["model_version"])
 
 
-def trees_from_mllib(spark: SparkSession, data_folders: str, names: Sequence[str], version: int) -> DataFrame:
-    """Unweighted forests, saved by MLlib in the folders that match a pattern, as one version of ``model_trees``."""
+def trees_from_mllib(nodes: DataFrame, names: Sequence[str], version: int) -> DataFrame:
+    """The ``saved_nodes`` of an unweighted forest as one version of ``model_trees``."""
     node = f"""struct(
         get({sql.texts(names)}, split.featureIndex) AS feature_name,
         get(split.leftCategoriesOrThreshold, 0) AS threshold,
@@ -151,9 +151,6 @@ def trees_from_mllib(spark: SparkSession, data_folders: str, names: Sequence[str
         bigint(impurityStats[0] + impurityStats[1]) AS n_rows,
         bigint(impurityStats[1]) AS n_default
     )"""
-    nodes = spark.read.parquet(data_folders).selectExpr(
-        "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS member", "treeID", "nodeData.*"
-    )
     in_order = f"array_sort(collect_list(struct(id, {node} AS node))).node"
     return aggregate(nodes, ["member", "treeID"], {"nodes": in_order}).selectExpr(
         f"shiftleft({version}L, 32) + row_number() OVER (ORDER BY member, treeID) AS tree_id",

@@ -7,17 +7,32 @@ from typing import Protocol
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.classifier import Classifier, Examples, training_partitions
+from riskloom.functions import sql
+from riskloom.models.classifiers import Classifier, LinearClassifier, TreeClassifier
+from riskloom.models.examples import Examples, training_partitions
+from riskloom.operators.matrix import FEATURES
 from riskloom.operators.sampling import SEED
 from riskloom.runtime import map_concurrently
 
+_NEWTON_STEPS = 30
+
+# The feature value in a penalty row. The smaller it is, the closer that row's log loss is to a parabola.
+_PRIOR_STEP = 0.01
+
+# In deeper trees, remembering each row's node is cheaper than walking down from the root at every level.
+_SHALLOW = 5
+
 
 class Learner(Protocol):
     """What the jobs need of a model family."""
@@ -28,15 +43,48 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises half the squared length of the coefficients plus ``c`` times the summed log loss."""
+    """Minimises half the squared length of the coefficients plus ``c`` times the summed log loss.
+
+    Newton's method gets there in about ten passes over the data, and L-BFGS in a hundred or more. But a Newton
+    pass costs the square of the number of features, so it is used only up to ``newton_width`` of them.
+    """
 
     c: float = 1.0
     balanced: bool = False
+    newton_width: int = 400
     max_iterations: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-5
+
+    def fit(self, examples: Examples) -> LinearClassifier:
+        """Learn the coefficients and an unpenalised intercept."""
+        suits_newton = len(examples.names) <= self.newton_width and len(examples.sizes) == 2
+        return (self._by_newton(examples) if suits_newton else None) or self._by_lbfgs(examples)
+
+    def _by_newton(self, examples: Examples) -> LinearClassifier | None:
+        """MLlib's reweighted least squares; ``None`` if it does not settle.
+
+        That solver scales its own penalty by weights that change with every step. So the penalty is given as data
+        instead (Greenland 2007): one undecided row per feature, whose log loss is the wanted parabola. The
+        intercept becomes a last feature, which those rows leave at 0.
+        """
+        width, step = len(examples.names), _PRIOR_STEP
+        with_intercept = F.array_append(vector_to_array(FEATURES), 1.0).alias(FEATURES)
+        prior = examples.rows.sparkSession.range(0, width, numPartitions=1).selectExpr(
+            "0.5D AS label",
+            f"{sql.number(4 / (self.c * step**2))} AS weight",
+            f"transform(sequence(0, {width}), slot -> if(slot = id, {sql.number(step)}, 0D)) AS {FEATURES}",
+        )
+        rows = examples.weighted(self.balanced).select("label", "weight", with_intercept).union(prior)
+        estimator = GeneralizedLinearRegression(
+            family="binomial", fitIntercept=False, weightCol="weight", maxIter=_NEWTON_STEPS, tol=self.tolerance**0.5
+        )
+        model = estimator.fit(rows.withColumn(FEATURES, array_to_vector(FEATURES)))
+        *slopes, intercept = model.coefficients.toArray().tolist()
+        settled = model.summary.numIterations < _NEWTON_STEPS
+        return LinearClassifier(dict(zip(examples.names, slopes)), intercept) if settled else None
 
-    def fit(self, examples: Examples) -> Classifier:
-        """Learn by L-BFGS. MLlib penalises the mean loss, hence the division by the number of rows."""
+    def _by_lbfgs(self, examples: Examples) -> LinearClassifier:
+        """MLlib penalises the mean loss, hence the division by the number of rows."""
         estimator = LogisticRegression(
             weightCol="weight",
             regParam=1 / (self.c * examples.n_rows),
@@ -46,8 +94,7 @@ class Logistic:
             tol=self.tolerance,
         )
         # Told that there are two classes when it finds only one, this estimator would always predict the second.
-        rows = examples.weighted(self.balanced).withMetadata("label", {})
-        return Classifier([estimator.fit(rows)], examples.names)
+        return _linear(estimator.fit(examples.weighted(self.balanced).withMetadata("label", {})), examples)
 
 
 @dataclass(frozen=True)
@@ -59,8 +106,8 @@ class LinearSvm:
     max_iterations: int = 100
     tolerance: float = 1e-4
 
-    def fit(self, examples: Examples) -> Classifier:
-        """Learn by OWL-QN. The result has margins, but no probabilities."""
+    def fit(self, examples: Examples) -> LinearClassifier:
+        """Learn by OWL-QN. The result's margins rank applicants, but they are not log odds."""
         estimator = LinearSVC(
             weightCol="weight",
             regParam=self.penalty,
@@ -68,7 +115,7 @@ class LinearSvm:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+        return _linear(estimator.fit(examples.weighted(self.balanced)), examples)
 
 
 @dataclass(frozen=True)
@@ -84,7 +131,7 @@ class Boosted:
     max_bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> Classifier:
+    def fit(self, examples: Examples) -> TreeClassifier:
         """Learn tree by tree. MLlib checkpoints the running predictions in the shared folder."""
         estimator = GBTClassifier(
             weightCol="weight",
@@ -96,7 +143,7 @@ class Boosted:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return Classifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
+        return TreeClassifier([estimator.fit(examples.weighted(self.balanced))], examples.names)
 
 
 @dataclass(frozen=True)
@@ -121,6 +168,7 @@ class _ForestSettings:
             bootstrap=self.bootstrap,
             maxBins=self.max_bins,
             maxMemoryInMB=64,
+            cacheNodeIds=self.max_depth > _SHALLOW,
             seed=seed,
         )
         return estimator.fit(rows)
@@ -134,9 +182,9 @@ class RandomForest(_ForestSettings):
     max_depth: int = 4
     balanced: bool = True
 
-    def fit(self, examples: Examples) -> Classifier:
+    def fit(self, examples: Examples) -> TreeClassifier:
         """Grow all trees together, level by level."""
-        return Classifier([self._grow(examples.weighted(self.balanced), self.trees, self.seed)], examples.names)
+        return TreeClassifier([self._grow(examples.weighted(self.balanced), self.trees, self.seed)], examples.names)
 
 
 @dataclass(frozen=True)
@@ -153,7 +201,7 @@ class BalancedForest(_ForestSettings):
     max_bins: int = 16
     max_bags: int = 16
 
-    def fit(self, examples: Examples) -> Classifier:
+    def fit(self, examples: Examples) -> TreeClassifier:
         """Grow the bags side by side."""
         spark = examples.rows.sparkSession
         minority = min(sorted(examples.sizes), key=examples.sizes.get)
@@ -168,5 +216,8 @@ class BalancedForest(_ForestSettings):
             rows = examples.weighted(False).where((F.col("label") == minority) | (place < part))
             return self._grow(rows.coalesce(partitions), trees[bag], self.seed + bag)
 
-        members = map_concurrently(spark, grow_bag, range(n_bags))
-        return Classifier(members, examples.names, [n / self.trees for n in trees])
+        return TreeClassifier(map_concurrently(spark, grow_bag, range(n_bags)), examples.names)
+
+
+def _linear(model: LogisticRegressionModel | LinearSVCModel, examples: Examples) -> LinearClassifier:
+    return LinearClassifier(dict(zip(examples.names, model.coefficients.toArray().tolist())), model.intercept)

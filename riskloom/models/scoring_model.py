@@ -6,15 +6,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.model_inputs import FormInputs, MatrixInputs, ModelInputs
-from riskloom.models.classifier import Classifier
-from riskloom.models.forest import ModelError, trees_from_mllib
+from riskloom.models.classifiers import Classifier, LinearClassifier, TreeClassifier
+from riskloom.models.forest import ModelError
 from riskloom.sources import files
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_tables
 
 _NAME = "model"
 _DESCRIPTION = "model.json"
-_INPUT_KINDS = {inputs.kind: inputs for inputs in (FormInputs, MatrixInputs)}
+_KINDS = {part.kind: part for part in (FormInputs, MatrixInputs, LinearClassifier, TreeClassifier)}
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class ScoringModel:
             description = {
                 "input_kind": self.inputs.kind,
                 "inputs": self.inputs.to_document(),
+                "classifier_kind": self.classifier.kind,
                 "classifier": self.classifier.save(store.spark, folder),
             }
             files.write_json(store.spark, f"{folder}/{_DESCRIPTION}", description)
@@ -43,14 +44,10 @@ class ScoringModel:
         if not files.exists(spark, f"{folder}/{_DESCRIPTION}"):
             raise ModelError(f"{location} holds no model")
         description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
-        inputs = _INPUT_KINDS[description["input_kind"]].from_document(description["inputs"])
-        return cls(inputs, Classifier.load(spark, folder, description["classifier"]))
+        inputs = _KINDS[description["input_kind"]].from_document(description["inputs"])
+        return cls(inputs, _KINDS[description["classifier_kind"]].load(spark, folder, description["classifier"]))
 
     def score_new_applications(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Each new applicant with ``p_default`` and ``prediction``."""
         tables = read_tables(spark, data_dir, self.inputs.scoring_tables)
         return self.classifier.score(self.inputs.of_new_applications(tables))
-
-    def export_trees(self, spark: SparkSession, folder: str, version: int) -> DataFrame:
-        """A balanced forest, saved in ``folder``, as the table that the request scoring jobs take."""
-        return trees_from_mllib(spark, f"{folder}/member_*/stages/*/data", self.classifier.names, version)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.model_inputs import split_form
 from riskloom.functions.decisions import prediction
-from riskloom.models.classifier import Examples
+from riskloom.models.examples import Examples
 from riskloom.models.explain import linear_importance, main_reasons, shapley_importance
 from riskloom.models.forest import impurity_importance, stored_versions
 from riskloom.models.learners import Logistic
@@ -68,7 +68,7 @@ def linear_attribution(spark: SparkSession, data_dir: str, *, learner: Logistic
     """Rank the baseline logistic model's features by their mean absolute effect on the hold-out's log odds."""
     split = split_form(read_table(spark, data_dir, "application_train"))
     training = split.training.checkpoint()
-    return linear_importance(learner.fit(Examples.of(training)).coefficients(), training, split.holdout)
+    return linear_importance(learner.fit(Examples.of(training)).coefficients, training, split.holdout)
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, manifest: Manifest) -> FeatureMatrix:

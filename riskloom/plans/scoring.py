@@ -11,7 +11,7 @@ from riskloom.features.applicant_matrix import compute_matrix
 from riskloom.features.applications import IS_LABELLED, IS_NEW
 from riskloom.features.model_inputs import FormInputs
 from riskloom.functions.decisions import decision_columns, prediction
-from riskloom.models.classifier import Examples
+from riskloom.models.examples import Examples
 from riskloom.models.forest import Forest
 from riskloom.models.learners import Logistic
 from riskloom.models.request_scorer import RequestScorer, decisions, quarantine

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.features.model_inputs import split_form, split_matrix
-from riskloom.models.classifier import Examples
+from riskloom.models.examples import Examples
 from riskloom.models.forest import ModelError
 from riskloom.models.learners import BalancedForest, Boosted, Logistic, RandomForest
 from riskloom.models.scoring_model import ScoringModel
@@ -84,6 +84,14 @@ def test_a_single_class_gives_a_constant_model(planted, learner):
     assert tuples(classifier.score(planted).select("p_default").distinct()) == [(0,)]
 
 
+@pytest.mark.parametrize("newton_width", [400, 0], ids=["newton", "lbfgs"])
+def test_both_logistic_solvers_minimise_the_same_loss(planted, newton_width):
+    values, labels = as_arrays(planted)
+    intercept, slopes = exact_logistic(values, labels, balanced_weights(labels), c=0.01)
+    found = Logistic(c=0.01, balanced=True, newton_width=newton_width).fit(Examples.of(planted))
+    np.testing.assert_allclose([found.intercept, *found.coefficients.values()], [intercept, *slopes], atol=1e-3)
+
+
 def test_training_needs_rows(planted):
     with pytest.raises(ValueError, match="no labelled rows"):
         Examples.of(planted.where("false"))
@@ -126,7 +134,7 @@ def test_the_svm_comes_close_to_its_minimum(form_split):
         best = np.linalg.solve(design.T * curvature @ design + np.diag(penalty), design.T @ (curvature * (1 + slack)))
 
     classifier = training.LINEAR_SVM.fit(Examples.of(form_split.training))
-    found = np.array([classifier.members[0].intercept, *classifier.coefficients().values()])
+    found = np.array([classifier.intercept, *classifier.coefficients.values()])
     assert objective(found) - objective(best) <= 0.05
     scores = by_applicant(classifier.margins(form_split.holdout))
     assert pairwise_auc(scores.target, scores.margin) > 0.65
@@ -182,8 +190,11 @@ def test_the_search_scores_every_row_once_per_setting_and_stores_the_winner(spar
 
     best = trials[trials.is_best]
     assert list(best.mean_f2) == [trials.mean_f2.max()] * 5
-    stored = ScoringModel.load(spark, store.location).classifier.members[0]
-    assert stored.getRegParam() == pytest.approx(1 / (best.c.iloc[0] * n_labelled))
+    stored = ScoringModel.load(spark, store.location)
+    labelled = read_table(spark, small, "application_train").where("target IN (0, 1)")
+    values, labels = as_arrays(stored.inputs.preparation.transform(labelled, ["sk_id_curr", "target"]))
+    _, slopes = exact_logistic(values, labels, balanced_weights(labels) if best.balanced.all() else 1, best.c.max())
+    np.testing.assert_allclose(list(stored.classifier.coefficients.values()), slopes, atol=1e-4)
 
 
 def test_a_saved_model_scores_as_it_did_before(spark, small, store):
