@@ -4,7 +4,7 @@ Features with fixed names come first. They are followed by the category features
 vocabularies. Given the same vocabularies, any set of applicants gets the same features in the same order.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from riskloom.features.applications import (
 )
 from riskloom.functions import sql
 from riskloom.operators.aggregate import Summary, summarise
-from riskloom.operators.categories import Vocabulary, fit_vocabulary, indicator_summary, indicators
+from riskloom.operators.categories import Vocabulary, fit_vocabulary, indicator_names, indicator_summary, indicators
 from riskloom.operators.joins import attach
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import run_concurrently
@@ -50,6 +50,14 @@ class _Block(NamedTuple):
     categories: Mapping[str, str]
 
 
+class _Part(NamedTuple):
+    """Features that travel through the joins as one array column."""
+
+    column: str
+    array: str
+    names: list[str]
+
+
 def fit_vocabularies(tables: Tables) -> Vocabularies:
     """The categories of every text column in the eight source tables. Only those columns are read."""
     applications = usable_applications(tables)
@@ -73,29 +81,26 @@ def build_matrix(
 
     With ``only``, other features are not computed, and columns and tables that they alone need are not read.
     """
-
-    def wanted(expressions: Mapping[str, str]) -> dict[str, str]:
-        return {name: expression for name, expression in expressions.items() if only is None or name in only}
-
     keep = ["origin", APPLICANT, LABEL]
-    fixed = {"form": wanted(application_expressions(vocabularies["application_codes"]))}
-    categories = {"form_categories": wanted(indicators(vocabularies["application_indicators"]))}
-    forms = usable_applications(tables).where(where).selectExpr(*keep, *sql.aliased(_packed(fixed | categories)))
+    one_hot = {
+        column: [category for category in categories if only is None or f"{column}_{category}" in only]
+        for column, categories in vocabularies["application_indicators"].items()
+    }
+    fixed = [_pack("form", application_expressions(vocabularies["application_codes"]), only)]
+    categorical = [_Part("form_categories", indicators(one_hot), indicator_names(one_hot))]
+    forms = usable_applications(tables).where(where).selectExpr(*keep, *sql.aliased(_arrays(fixed + categorical)))
 
     summaries = []
     for block in _history_blocks(tables, vocabularies):
-        block_fixed = {block.summary.prefix: wanted(block.summary.expressions())}
-        block_categories = {f"{block.summary.prefix}_categories": wanted(block.categories)}
-        if arrays := _packed(block_fixed | block_categories):
+        fixed.append(_pack(block.summary.prefix, block.summary.expressions(), only))
+        categorical.append(_pack(f"{block.summary.prefix}_categories", block.categories, only))
+        if arrays := _arrays([fixed[-1], categorical[-1]]):
             summaries.append(summarise(block.rows, APPLICANT, arrays))
-        fixed |= block_fixed
-        categories |= block_categories
 
-    parts = {part: list(expressions) for part, expressions in (fixed | categories).items() if expressions}
-    padded = [f"coalesce({part}, array_repeat(double(NULL), {len(names)}))" for part, names in parts.items()]
-    features = f"concat({', '.join(padded or [sql.numbers([])])}) AS {FEATURES}"
-    rows = attach(forms, summaries, APPLICANT).selectExpr(*keep, features)
-    return FeatureMatrix(rows, [name for names in parts.values() for name in names])
+    parts = [part for part in fixed + categorical if part.names]
+    padded = [f"coalesce({part.column}, array_repeat(double(NULL), {len(part.names)}))" for part in parts]
+    rows = attach(forms, summaries, APPLICANT).selectExpr(*keep, f"{sql.concat(padded, 'double')} AS {FEATURES}")
+    return FeatureMatrix(rows, [name for part in parts for name in part.names])
 
 
 def compute_matrix(
@@ -106,8 +111,13 @@ def compute_matrix(
     return build_matrix(tables, vocabularies, where, only).checkpoint(), vocabularies
 
 
-def _packed(parts: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
-    return {part: sql.array(expressions.values(), "double") for part, expressions in parts.items() if expressions}
+def _pack(column: str, expressions: Mapping[str, str], only: Collection[str] | None) -> _Part:
+    names = [name for name in expressions if only is None or name in only]
+    return _Part(column, sql.array(map(expressions.get, names), "double"), names)
+
+
+def _arrays(parts: Iterable[_Part]) -> dict[str, str]:
+    return {part.column: part.array for part in parts if part.names}
 
 
 def _history_blocks(tables: Tables, vocabularies: Vocabularies) -> list[_Block]:

@@ -66,3 +66,8 @@ def positive_part(value: str) -> str:
 def share(part: str, whole: str) -> str:
     """``part / whole``, and 0 when there is no whole."""
     return f"coalesce(try_divide(double({part}), {whole}), 0D)"
+
+
+def affine(values: str, slopes: str, intercept: str) -> str:
+    """The intercept plus the dot product of two arrays."""
+    return f"aggregate(zip_with({values}, {slopes}, (x, slope) -> x * slope), {intercept}, (acc, term) -> acc + term)"

@@ -44,6 +44,11 @@ def array(items: Iterable[str], element_type: str) -> str:
     return f"CAST(array({', '.join(items)}) AS array<{element_type}>)"
 
 
+def concat(arrays: Iterable[str], element_type: str) -> str:
+    """Any number of arrays, end to end."""
+    return f"concat({', '.join(arrays) or array([], element_type)})"
+
+
 def texts(values: Iterable[str]) -> str:
     """A constant array of strings."""
     return array(map(text, values), "string")

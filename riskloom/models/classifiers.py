@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.decisions import prediction
+from riskloom.functions.numeric import affine
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import map_concurrently
 
@@ -49,8 +50,7 @@ class LinearClassifier:
         return cls(**document)
 
     def _with_margin(self, matrix: FeatureMatrix) -> DataFrame:
-        terms = f"zip_with({FEATURES}, {sql.numbers(self.coefficients.values())}, (x, slope) -> x * slope)"
-        margin = f"aggregate({terms}, {sql.number(self.intercept)}, (total, term) -> total + term)"
+        margin = affine(FEATURES, sql.numbers(self.coefficients.values()), sql.number(self.intercept))
         return matrix.select(self.names).rows.selectExpr("*", f"{margin} AS margin").drop(FEATURES)
 
 

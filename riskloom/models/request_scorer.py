@@ -15,6 +15,12 @@ from riskloom.sources.requests import IS_VALID, REASONS, REQUEST, validate
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import read_table
 
+ANSWER_SCHEMA = """
+    request_id bigint, received_at timestamp_ntz, sk_id_curr bigint, is_valid boolean, p_default double,
+    prediction int, decision string, outcome string, missing_fields array<string>, bad_fields array<string>,
+    body string
+"""
+
 _ENVELOPE = [REQUEST, "received_at", APPLICANT]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.joins import lookup
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import melt, name_slots, slot_name
 from riskloom.runtime import SizeLimitError, collect_bounded
@@ -82,13 +83,34 @@ def is_category(column: str, category: str, *, with_missing: bool = False) -> st
     return f"({matches} OR {sql.name(column)} IS NULL)" if with_missing and category == MISSING else f"({matches})"
 
 
-def indicators(vocabulary: Vocabulary, *, with_missing: bool = False) -> dict[str, str]:
-    """A 0/1 expression ``<column>_<category>`` per category. A value outside the vocabulary gives all zeros."""
-    return {
-        f"{column}_{category}": f"int{is_category(column, category, with_missing=with_missing)}"
-        for column, categories in vocabulary.items()
-        for category in categories
-    }
+def indicator_names(vocabulary: Vocabulary) -> list[str]:
+    """``<column>_<category>`` for every category."""
+    return [f"{column}_{category}" for column, categories in vocabulary.items() for category in categories]
+
+
+def indicators(vocabulary: Vocabulary, *, with_missing: bool = False) -> str:
+    """An array with a 0 or 1 for each of the ``indicator_names``. A value outside the vocabulary gives all zeros.
+
+    A column's indicators are a window onto a constant array with a single 1, so the expression has the same size
+    for any number of categories. ``with_missing`` makes null count as ``MISSING``.
+    """
+
+    def window(column: str, categories: Sequence[str]) -> str:
+        width = len(categories)
+        value = f"coalesce({sql.name(column)}, {sql.text(MISSING)})" if with_missing else sql.name(column)
+        single_one = f"array_insert(array_repeat(0D, {2 * width}), {width + 1}, 1D)"
+        place = f"int(coalesce(array_position({sql.texts(categories)}, {value}), 0))"
+        return f"slice({single_one}, {width + 2} - {place}, {width})"
+
+    return sql.concat((window(column, values) for column, values in vocabulary.items() if values), "double")
+
+
+def one_hot_matrix(
+    rows: DataFrame, keep: Sequence[str], vocabulary: Vocabulary, *, with_missing: bool = False
+) -> FeatureMatrix:
+    """The ``indicators`` of each row as a matrix."""
+    features = f"{indicators(vocabulary, with_missing=with_missing)} AS {FEATURES}"
+    return FeatureMatrix(rows.selectExpr(*keep, features), indicator_names(vocabulary))
 
 
 def indicator_slots(rows: DataFrame, keep: Sequence[str], vocabulary: Vocabulary) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.numeric import finite
+from riskloom.functions.numeric import affine, finite
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.reshape import small_table, with_columns
 from riskloom.runtime import SizeLimitError
@@ -64,8 +64,8 @@ def impute_by_regression(rows: DataFrame, columns: Sequence[str], sweeps: int =
     )
     filled = {"n_filled": f"bit_count(_pattern & {sum(1 << slot for slot in usable)})"}
     for slot in usable:
-        terms = " + ".join(f"_weights[{slot}][{other}] * {value}" for other, value in enumerate(values))
-        filled[columns[slot]] = f"coalesce({names[slot]}, _offsets[{slot}] + {terms})"
+        predicted = affine(sql.array(values, "double"), f"_weights[{slot}]", f"_offsets[{slot}]")
+        filled[columns[slot]] = f"coalesce({names[slot]}, {predicted})"
     return with_columns(cleaned.join(F.broadcast(fits), "_pattern"), filled).drop(*fits.columns)
 
 

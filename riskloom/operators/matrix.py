@@ -1,8 +1,10 @@
 """A table of named numeric features, held as one array per row."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
@@ -29,34 +31,34 @@ class FeatureMatrix:
     names: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, expressions: Mapping[str, str], keep: Sequence[str] = ()) -> Self:
+    def of(cls, rows: DataFrame, expressions: Mapping[str, str], keep: Sequence[str] = ()) -> FeatureMatrix:
         """A matrix with one feature per named SQL expression."""
         features = sql.array(expressions.values(), "double")
         return cls(rows.selectExpr(*keep, f"{features} AS {FEATURES}"), list(expressions))
 
-    def where(self, condition: Column | str) -> Self:
+    def where(self, condition: Column | str) -> FeatureMatrix:
         """The rows that meet a condition on the other columns."""
-        return type(self)(self.rows.where(condition), self.names)
+        return FeatureMatrix(self.rows.where(condition), self.names)
 
-    def with_column(self, name: str, column: Column) -> Self:
+    def with_column(self, name: str, column: Column) -> FeatureMatrix:
         """The matrix with one more column beside its features."""
-        return type(self)(self.rows.withColumn(name, column), self.names)
+        return FeatureMatrix(self.rows.withColumn(name, column), self.names)
 
-    def with_features(self, features: str, names: Sequence[str]) -> Self:
+    def with_features(self, features: str, names: Sequence[str]) -> FeatureMatrix:
         """The same rows with another array of features, computed from the present one.
 
         The present array is bound to a lambda variable of the same name. The optimizer would otherwise put the
         expression that builds it into any loop that reads it, and so rebuild it for every element.
         """
         bound = f"transform(array({FEATURES}), {FEATURES} -> {features})[0]"
-        return type(self)(with_columns(self.rows, {FEATURES: bound}), list(names))
+        return FeatureMatrix(with_columns(self.rows, {FEATURES: bound}), list(names))
 
     def slots(self, names: Sequence[str]) -> list[int]:
         """The position of each name, or -1 where the matrix lacks it."""
         positions = {name: slot for slot, name in enumerate(self.names)}
         return [positions.get(name, -1) for name in names]
 
-    def select(self, names: Sequence[str]) -> Self:
+    def select(self, names: Sequence[str]) -> FeatureMatrix:
         """The given features in the given order; one that the matrix lacks is null."""
         slots = self.slots(names)
         if slots == list(range(len(self.names))):
@@ -79,19 +81,19 @@ class FeatureMatrix:
         columns = {name: f"get({FEATURES}, {slot})" for name, slot in zip(names, self.slots(names))}
         return with_columns(self.rows, columns).drop(FEATURES)
 
-    def checkpoint(self) -> Self:
+    def checkpoint(self) -> FeatureMatrix:
         """Compute the matrix once, for jobs that read it several times."""
-        return type(self)(checkpoint(self.rows), self.names)
+        return FeatureMatrix(checkpoint(self.rows), self.names)
 
-    def save(self, store: Store, name: str, **details: Any) -> Self:
+    def save(self, store: Store, name: str, **details: Any) -> FeatureMatrix:
         """Replace a stored matrix, together with its names and any ``details``, and return it as read back."""
         with store.new_version(name) as folder:
             self.rows.write.mode("append").parquet(folder)
             files.write_json(store.spark, f"{folder}/{_DESCRIPTION}", {"names": list(self.names), **details})
-        return type(self)(store.spark.read.schema(self.rows.schema).parquet(folder), self.names)
+        return FeatureMatrix(store.spark.read.schema(self.rows.schema).parquet(folder), self.names)
 
     @classmethod
-    def load(cls, store: Store, name: str) -> tuple[Self, dict[str, Any]]:
+    def load(cls, store: Store, name: str) -> tuple[FeatureMatrix, dict[str, Any]]:
         """A stored matrix and the details saved with it."""
         folder = store.current(name)
         details = files.read_json(store.spark, f"{folder}/{_DESCRIPTION}")

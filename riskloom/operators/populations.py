@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.aggregate import aggregate
@@ -53,11 +53,12 @@ class Populations:
         return cls(sides[0].union(sides[1]), numbers, texts, groups)
 
     @classmethod
-    def of_matrix(cls, matrix: FeatureMatrix, is_current: Column, decimals: int = 6) -> Self:
-        """Two parts of a matrix. Values are rounded, so that rounding noise does not count as distinct values."""
-        cells = matrix.with_column("n_cur", is_current.cast("long")).cells("n_cur").where("value IS NOT NULL")
+    def of_matrix(cls, matrix: FeatureMatrix, is_current: str, decimals: int = 6) -> Self:
+        """Two parts of a matrix, told apart by a condition. Rounding keeps noise from counting as distinct values."""
+        cells = matrix.cells(f"bigint({is_current}) AS n_cur").where("value IS NOT NULL")
         rounded = f"rint(value * 1e{decimals}D) / 1e{decimals}D AS value"
-        return cls(cells.selectExpr("slot", rounded, "string(NULL) AS category", "1 - n_cur AS n_ref", "n_cur"), matrix.names)
+        cells = cells.selectExpr("slot", rounded, "string(NULL) AS category", "1 - n_cur AS n_ref", "n_cur")
+        return cls(cells, matrix.names)
 
     @classmethod
     def of_periods(cls, rows: DataFrame, period: str, numbers: Sequence[str], texts: Sequence[str] = ()) -> Self:

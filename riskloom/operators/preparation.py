@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions import sql
-from riskloom.operators.categories import MAX_CATEGORIES, Vocabulary, category_counts, indicators
+from riskloom.operators.categories import MAX_CATEGORIES, Vocabulary, category_counts, indicator_names, indicators
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.scaling import Scaler
 from riskloom.runtime import collect_bounded, run_concurrently
@@ -54,11 +54,11 @@ class TablePreparation:
     @property
     def names(self) -> list[str]:
         """The prepared features, in order."""
-        return [*self.scaler.kept, *indicators(self.vocabulary)]
+        return [*self.scaler.kept, *indicator_names(self.vocabulary)]
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> FeatureMatrix:
         """The prepared features beside the ``keep`` columns, as one projection."""
-        encoded = f"{sql.array(indicators(self.vocabulary).values(), 'double')} AS _indicators"
+        encoded = f"{indicators(self.vocabulary)} AS _indicators"
         filled = rows.fillna(self.modes) if self.modes else rows
         numbers = self.scaler.transform(_number_matrix(filled, self.scaler.kept, [*keep, encoded]))
         return FeatureMatrix(numbers.rows.selectExpr(*keep, f"{FEATURES} || _indicators AS {FEATURES}"), self.names)

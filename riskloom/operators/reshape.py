@@ -5,7 +5,7 @@ position in a list. One small expression then serves any number of columns, and
 of jobs grows with the table's width. Names are attached last, so shuffles carry an integer in their place.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -17,10 +17,23 @@ from pyspark.sql.types import StructType
 from riskloom.functions import sql
 from riskloom.functions.numeric import is_finite
 
+# Spark generates code for a scan of at most 100 fields, and sorts its input once a task holds over 128 sketches.
+# This many columns, for each of two populations, stay below both limits.
+COLUMNS_PER_SCAN = 60
+
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double") -> DataFrame:
     """One row per cell: the ``keep`` expressions, ``slot`` and ``value``."""
-    return rows.selectExpr(*keep, f"posexplode({sql.array(map(sql.name, columns), value_type)}) AS (slot, value)")
+    return union_all(melt_in_parts(rows, columns, keep, value_type))
+
+
+def melt_in_parts(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double"
+) -> Iterator[DataFrame]:
+    """``melt`` for ``COLUMNS_PER_SCAN`` columns at a time. From Parquet, each part reads only its own."""
+    for start in range(0, len(columns) or 1, COLUMNS_PER_SCAN):
+        values = sql.array(map(sql.name, columns[start : start + COLUMNS_PER_SCAN]), value_type)
+        yield rows.selectExpr(*keep, f"posexplode({values}) AS (slot, value)").withColumn("slot", F.col("slot") + start)
 
 
 def melt_finite(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +80,9 @@ def complete(rows: DataFrame, expected: DataFrame, zeros: Iterable[str] = ()) ->
     return expected.join(rows, expected.columns, "left").fillna(0, list(zeros))
 
 
-def feature_rows(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
+def feature_rows(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], details: Sequence[str] = ()
+) -> DataFrame:
     """One row per cell, nulls included: the ``keys``, ``feature``, ``feature_value`` and the row's ``details``."""
     cells = melt(rows, columns, [*keys, *details])
     return cells.selectExpr(*keys, f"{slot_name(columns)} AS feature", "value AS feature_value", *details)
@@ -75,11 +90,10 @@ def feature_rows(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], d
 
 def unfold(rows: DataFrame, keep: Sequence[str], label: str, groups: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per input row and group. ``label`` names the group, and its expressions are the other columns."""
-    structs = (
-        f"struct({sql.text(group)} AS {label}, {', '.join(sql.aliased(expressions))})"
-        for group, expressions in groups.items()
-    )
-    return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+    columns = list(next(iter(groups.values())))
+    values = [f"array({', '.join(group[column] for group in groups.values())})" for column in columns]
+    zipped = f"arrays_zip({sql.texts(groups)}, {', '.join(values)})"
+    return rows.selectExpr(*keep, f"inline({zipped}) AS ({sql.names([label, *columns])})")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from riskloom.functions import sql
 from riskloom.functions.numeric import clip
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
-from riskloom.operators.reshape import all_slots, complete, slot_name
+from riskloom.operators.reshape import all_slots, complete, slot_name, with_columns
 
 # A smaller deviation is rounding noise, and dividing by it would turn that noise into a feature.
 MIN_DEVIATION = 1e-9
@@ -84,8 +84,9 @@ class Scaler:
         """The standardised matrix. Features are matched by name, and absent ones count as missing."""
         kept = self.select(self.kept)
         sources = sql.array(map(str, matrix.slots(kept.names)), "int")
-        standardised = kept._standardised(f"get({FEATURES}, source)")
-        return matrix.with_features(f"transform({sources}, (source, slot) -> {standardised})", kept.names)
+        standardised = kept.standardised(f"get({FEATURES}, source)")
+        rows = matrix.with_features(f"transform({sources}, (source, slot) -> {standardised})", kept.names).rows
+        return _Standardised(rows, kept.names, matrix, kept)
 
     def describe(self, moments: DataFrame) -> DataFrame:
         """What fitting found and what standardising does, per ``feature`` of the fitted ``feature_moments``."""
@@ -98,8 +99,8 @@ class Scaler:
             f"{sql.numbers(self.means)}[slot] AS mean",
             f"{sql.numbers(self.deviations)}[slot] AS std",
             "n_values = 0 AS dropped",
-            f"if(n_values > 0, {self._standardised('low')}, NULL) AS z_min",
-            f"if(n_values > 0, {self._standardised('high')}, NULL) AS z_max",
+            f"if(n_values > 0, {self.standardised('low')}, NULL) AS z_min",
+            f"if(n_values > 0, {self.standardised('high')}, NULL) AS z_max",
         )
 
     def to_document(self) -> dict:
@@ -111,11 +112,28 @@ class Scaler:
         """The inverse of ``to_document``."""
         return cls(document["names"], document["means"], document["deviations"])
 
-    def _standardised(self, value: str) -> str:
+    def standardised(self, value: str) -> str:
+        """The z-score of a value of the feature at ``slot``."""
         mean, deviation = f"{sql.numbers(self.means)}[slot]", f"{sql.numbers(self.deviations)}[slot]"
         return f"coalesce(try_divide({clip(value)} - {mean}, {deviation}), 0D)"
 
 
+@dataclass(frozen=True)
+class _Standardised(FeatureMatrix):
+    """Standardises its cells after unfolding them: that runs as generated code, where a loop over arrays does not."""
+
+    raw: FeatureMatrix
+    scaler: Scaler
+
+    def cells(self, *keep: str) -> DataFrame:
+        """One row per cell: the ``keep`` expressions, ``slot`` and ``value``."""
+        if not set(self.names) <= set(self.raw.names):
+            return super().cells(*keep)
+        targets = sql.array(map(str, self.slots(self.raw.names)), "int")
+        cells = with_columns(self.raw.cells(*keep), {"slot": f"{targets}[slot]"}).where("slot >= 0")
+        return with_columns(cells, {"value": self.scaler.standardised("value")})
+
+
 def _pool(parts: Sequence[Row]) -> tuple[float | None, float | None]:
     """Mean and deviation over several groups. Filled cells add rows, but no squared distance."""
     present = [part for part in parts if part.n_values]

@@ -29,12 +29,14 @@ CSV_SCAN = f"""
     ), judged AS (
         SELECT *, CASE
             WHEN NOT is_whole THEN 'malformed'
-            WHEN {" OR ".join(f"({c} IS NULL AND {field} IS NOT NULL)" for c, field in _FIELDS.items())} THEN 'bad_number'
+            WHEN {" OR ".join(f"({c} IS NULL AND {field} IS NOT NULL)" for c, field in _FIELDS.items())}
+                THEN 'bad_number'
             WHEN sk_id_bureau IS NULL THEN 'no_key'
             ELSE 'ok' END AS outcome
         FROM typed
     )
-    SELECT line_id, outcome, {", ".join(f"CASE WHEN outcome = 'ok' THEN {c} END AS {c}" for c in _COLUMNS)} FROM judged"""
+    SELECT line_id, outcome, {", ".join(f"CASE WHEN outcome = 'ok' THEN {c} END AS {c}" for c in _COLUMNS)}
+    FROM judged"""
 
 BUREAU_UPSERT = f"""
     WITH winners AS (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.applicant_matrix import compute_matrix
 from riskloom.features.applications import IS_LABELLED, IS_NEW
+from riskloom.functions import sql
 from riskloom.operators import drift
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.drift import DEFAULT_RULES, DriftRules
@@ -28,7 +29,12 @@ _SIZES = ["column_name", "n_ref", "n_cur"]
 
 
 def drift_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, seed: int = SEED, rules: DriftRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    seed: int = SEED,
+    rules: DriftRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build and standardise the applicant matrix, halve it at random, and compare the halves feature by feature.
 
@@ -41,7 +47,8 @@ def drift_job(
     scaler, is_current = run_concurrently(
         spark, lambda: Scaler.fit(matrix), lambda: in_sample(matrix.rows, APPLICANT, 0.5, seed=seed)
     )
-    return _publish(store, run_id, Populations.of_matrix(scaler.transform(matrix), is_current), rules)
+    standardised = scaler.transform(matrix.with_column("is_current", is_current))
+    return _publish(store, run_id, Populations.of_matrix(standardised, "is_current"), rules)
 
 
 def drift_new_applicants(
@@ -54,7 +61,7 @@ def drift_new_applicants(
     """
     matrix, _ = compute_matrix(read_tables(spark, data_dir), f"{IS_LABELLED} OR {IS_NEW}")
     standardised = Scaler.fit(matrix.where(IS_LABELLED)).transform(matrix)
-    return _publish(Store.open(spark, output), run_id, Populations.of_matrix(standardised, F.expr(IS_NEW)), rules)
+    return _publish(Store.open(spark, output), run_id, Populations.of_matrix(standardised, IS_NEW), rules)
 
 
 def drift_report(spark: SparkSession, data_dir: str, *, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +103,8 @@ def report_sink(
 def drift_test_choice(spark: SparkSession, data_dir: str, *, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
     """Pick each column's drift test from its type, its distinct values and the size of the reference."""
     counts = drift.count_values(_applications(spark, data_dir, APPLICATION_NUMBERS, APPLICATION_TEXTS))
-    return counts.selectExpr(*_SIZES, "n_distinct", f"{rules.continuous} AS continuous", f"{rules.test_name} AS test_name")
+    choice = {"continuous": rules.continuous, "test_name": rules.test_name}
+    return counts.selectExpr(*_SIZES, "n_distinct", *sql.aliased(choice))
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str, *, rules: DriftRules = DEFAULT_RULES) -> DataFrame:

@@ -16,14 +16,16 @@ def measures(rows: str, by: str = "column_name") -> str:
         WITH observed AS MATERIALIZED (SELECT *, value IS NOT NULL OR category IS NOT NULL AS present FROM ({rows})),
         sizes AS (
             SELECT {by}, bool_or(is_number) AS is_number, stddev_pop(value) FILTER (NOT is_current) AS deviation,
-                count(*) FILTER (present AND NOT is_current) AS n_ref, count(*) FILTER (present AND is_current) AS n_cur,
+                count(*) FILTER (present AND NOT is_current) AS n_ref,
+                    count(*) FILTER (present AND is_current) AS n_cur,
                 count(DISTINCT value) + count(DISTINCT category) AS n_distinct
             FROM observed GROUP BY {by}
         ), tallies AS (
             SELECT {by}, value, category, count(*) FILTER (NOT is_current) AS r, count(*) FILTER (is_current) AS c
             FROM observed WHERE present GROUP BY ALL
         ), steps AS (
-            SELECT *, r / n_ref AS p, c / n_cur AS q, (r + c) / (n_ref + n_cur) AS pooled, r * n_cur / n_ref AS expected,
+            SELECT *, r / n_ref AS p, c / n_cur AS q, (r + c) / (n_ref + n_cur) AS pooled,
+                r * n_cur / n_ref AS expected,
                 abs(sum(r) OVER rising / n_ref - sum(c) OVER rising / n_cur) AS gap,
                 lead(value) OVER rising - value AS width, row_number() OVER rising AS place
             FROM tallies JOIN sizes USING ({by}) WHERE n_ref > 0 AND n_cur > 0
@@ -40,7 +42,8 @@ def measures(rows: str, by: str = "column_name") -> str:
         SELECT *, is_number AND n_distinct > 5 AS continuous, distance / greatest(deviation, 0.001) AS wasserstein,
             ks * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS t,
             CASE WHEN t < 0.02 THEN 1
-                ELSE round(2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 400)]), 6) END AS ks_p,
+                ELSE round(2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 400)]), 6) END
+                    AS ks_p,
             CASE WHEN has_new THEN 0 ELSE {_chi_square_tail("chi_square", "n_distinct - 1")} END AS chi_square_p,
             {_chi_square_tail("z * z", "1")} AS z_p,
             CASE WHEN n_ref = 0 OR n_cur = 0 THEN NULL
@@ -60,7 +63,8 @@ def report(rows: str, segment: str = "") -> str:
             SELECT {by}, n_ref, n_cur, test_name,
                 CASE test_name WHEN 'wasserstein' THEN wasserstein WHEN 'jensen_shannon' THEN jensen_shannon
                     WHEN 'ks' THEN ks_p WHEN 'chi_square' THEN chi_square_p WHEN 'z_test' THEN z_p END AS score,
-                CASE WHEN test_name IN ('wasserstein', 'jensen_shannon') THEN score >= 0.1 ELSE score < 0.05 END AS drifted
+                CASE WHEN test_name IN ('wasserstein', 'jensen_shannon') THEN score >= 0.1 ELSE score < 0.05 END
+                    AS drifted
             FROM {measures(rows, by)}
         )
     )"""
@@ -89,14 +93,16 @@ DRIFT_JOB = _matrix_report(
 )
 
 DRIFT_NEW_APPLICANTS = _matrix_report(
-    "SELECT DISTINCT origin, sk_id_curr, origin = 'test' AS is_current FROM all_features WHERE is_current OR target IN (0, 1)"
+    """SELECT DISTINCT origin, sk_id_curr, origin = 'test' AS is_current
+    FROM all_features WHERE is_current OR target IN (0, 1)"""
 )
 
 DRIFT_REPORT = f"SELECT * FROM {report(FORM_SIDES)}"
 
 _SHARED_SEGMENTS = f"""
     SELECT * FROM ({FORM_SIDES}) WHERE column_name != 'income_kind'
-        AND income_kind IN (SELECT income_kind FROM application_train INTERSECT SELECT income_kind FROM application_test)"""
+        AND income_kind IN (SELECT income_kind FROM application_train INTERSECT SELECT income_kind
+            FROM application_test)"""
 
 DRIFT_BY_SEGMENT = f"SELECT * EXCLUDE (dataset_drift) FROM {report(_SHARED_SEGMENTS, 'income_kind')}"
 
@@ -129,7 +135,8 @@ DRIFT_HISTOGRAMS = f"""
         SELECT *, min(value) OVER (PARTITION BY column_name) AS lo, max(value) OVER (PARTITION BY column_name) AS hi
         FROM ({FORM_SIDES}) WHERE value IS NOT NULL
     ), binned AS (
-        SELECT *, CASE WHEN lo = hi THEN 0 ELSE least(floor((value - lo) * 10 / (hi - lo)), 9) END::INT AS bin FROM ranged
+        SELECT *, CASE WHEN lo = hi THEN 0 ELSE least(floor((value - lo) * 10 / (hi - lo)), 9) END::INT AS bin
+        FROM ranged
     ), bins AS (
         SELECT *, unnest(range(CASE WHEN lo = hi THEN 1 ELSE 10 END))::INT AS bin
         FROM (SELECT DISTINCT column_name, lo, hi FROM ranged)

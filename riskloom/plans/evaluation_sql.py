@@ -24,7 +24,8 @@ def class_report(counts: str, by: str) -> str:
                 FROM {counts}
             )
         )
-        FROM classes UNION ALL SELECT {by}, 'weighted', {", ".join(weighted)}, sum(support)::BIGINT FROM classes GROUP BY {by}
+        FROM classes UNION ALL SELECT {by}, 'weighted', {", ".join(weighted)}, sum(support)::BIGINT
+        FROM classes GROUP BY {by}
     )"""
 
 
@@ -64,12 +65,15 @@ BUSINESS_COST = f"""{_WITH_COUNTS}
     FROM counts"""
 
 COST_THRESHOLD = f"""{_WITH_COUNTS}, candidates AS (
-        SELECT DISTINCT scorer, score AS cut_off, sum(target) OVER rising AS caught, sum(1 - target) OVER rising AS wronged
+        SELECT DISTINCT scorer, score AS cut_off, sum(target) OVER rising AS caught,
+            sum(1 - target) OVER rising AS wronged
         FROM judged WINDOW rising AS (PARTITION BY scorer ORDER BY score)
         UNION ALL SELECT scorer, NULL, 0, 0 FROM counts
     ), priced AS (
-        SELECT scorer, cut_off, caught::BIGINT AS tp, wronged::BIGINT AS fp, (counts.tp + counts.fn - caught)::BIGINT AS fn,
+        SELECT scorer, cut_off, caught::BIGINT AS tp, wronged::BIGINT AS fp,
+            (counts.tp + counts.fn - caught)::BIGINT AS fn,
             (counts.tn + counts.fp - wronged)::BIGINT AS tn
         FROM candidates JOIN counts USING (scorer)
     )
-    SELECT *, 10 * fn + fp AS cost FROM priced QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY cost, tp + fp) = 1"""
+    SELECT *, 10 * fn + fp AS cost
+    FROM priced QUALIFY row_number() OVER (PARTITION BY scorer ORDER BY cost, tp + fp) = 1"""

@@ -12,11 +12,10 @@ from riskloom.features.applications import (
     fit_application_codes,
     usable_applications,
 )
+from riskloom.functions import sql
 from riskloom.operators.aggregate import aggregate, summarise
-from riskloom.operators.categories import MISSING, fit_vocabulary, indicator_statistics, indicators, observed_shares
-from riskloom.operators.matrix import FeatureMatrix
+from riskloom.operators.categories import MISSING, fit_vocabulary, indicator_statistics, observed_shares, one_hot_matrix
 from riskloom.operators.reshape import feature_rows, stack, unfold
-from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, LABEL, text_columns
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, read_tables
@@ -47,7 +46,7 @@ def application_features(spark: SparkSession, data_dir: str, output: str | None
     """
     applications = usable_applications(read_tables(spark, data_dir, APPLICATION_TABLES))
     expressions, keep = application_expressions(fit_application_codes(applications)), ["origin", APPLICANT, LABEL]
-    table = FeatureMatrix.of(applications, expressions, keep).to_columns(list(expressions))
+    table = applications.selectExpr(*keep, *sql.aliased(expressions))
     stored = Store.open(spark, output).write_table("application_features", table)
     return feature_rows(stored, list(expressions), keep)
 
@@ -59,7 +58,7 @@ def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
     """
     applications = usable_applications(read_tables(spark, data_dir, APPLICATION_TABLES))
     vocabulary = fit_vocabulary(applications, INDICATOR_COLUMNS)
-    matrix = FeatureMatrix.of(spread(applications), indicators(vocabulary), ["origin", APPLICANT])
+    matrix = one_hot_matrix(applications, ["origin", APPLICANT], vocabulary)
     stored = matrix.save(Store.open(spark, output), "indicators", vocabulary=vocabulary)
     return stored.feature_rows("origin", APPLICANT).where("feature_value = 1").drop("feature_value")
 

@@ -33,7 +33,8 @@ def wide(table: str, prefix: str, statistics: Mapping[str, str], where: str = "t
         f" AS {prefix}_{name}"
         for name in named(statistics)
     )
-    return f"SELECT sk_id_curr, {', '.join(columns)} FROM ({per_applicant(table, statistics, where)}) GROUP BY sk_id_curr"
+    rows = per_applicant(table, statistics, where)
+    return f"SELECT sk_id_curr, {', '.join(columns)} FROM ({rows}) GROUP BY sk_id_curr"
 
 
 def _row_count(table: str, name: str) -> str:
@@ -134,7 +135,8 @@ ONE_HOT = f"""
     WHERE value IS NOT NULL"""
 
 _STATUS_SHARES = ", ".join(
-    f"avg((coalesce(status, 'nan') = '{status}')::INT) AS status_{status.lower()}_mean" for status in [*"012345CX", "nan"]
+    f"avg((coalesce(status, 'nan') = '{status}')::INT) AS status_{status.lower()}_mean"
+    for status in [*"012345CX", "nan"]
 )
 
 _MONTHS = f"""(
@@ -143,7 +145,8 @@ _MONTHS = f"""(
     FROM (SELECT *, {no_nan("months_balance")} AS month FROM bureau_balance) GROUP BY sk_id_bureau
 )"""
 
-ATTACH_AGGREGATE = f"SELECT * FROM (SELECT sk_id_bureau, sk_id_curr FROM bureau) LEFT JOIN {_MONTHS} USING (sk_id_bureau)"
+ATTACH_AGGREGATE = f"""
+    SELECT * FROM (SELECT sk_id_bureau, sk_id_curr FROM bureau) LEFT JOIN {_MONTHS} USING (sk_id_bureau)"""
 
 
 def bureau_statistics(credits: str) -> str:
@@ -173,7 +176,8 @@ INSTALLMENT_FEATURES = f"""
 
 CARD_FEATURES = f"""
     SELECT sk_id_curr, regexp_replace(statistic, '_[a-z]+$', '') AS column_name,
-        {", ".join(f"max(value) FILTER (ends_with(statistic, '_{stat}')) AS cc_{stat}" for stat in _FIVE_STATS)}, cc_count
+        {", ".join(f"max(value) FILTER (ends_with(statistic, '_{stat}')) AS cc_{stat}" for stat in _FIVE_STATS)},
+            cc_count
     FROM ({per_applicant("credit_card_balance", _CARD)})
     JOIN {_row_count("credit_card_balance", "cc_count")} USING (sk_id_curr) GROUP BY ALL"""
 
@@ -216,7 +220,7 @@ _FIXED_HISTORY = union(
         _segment_features(BUREAU_FEATURES, "buro", "active", "closed"),
         _segment_features(PREVIOUS_FEATURES, "prev", "approved", "refused"),
         cells(f"({POS_FEATURES})", [f"pos_{name}" for name in [*named(_POS), "count"]], "sk_id_curr"),
-        cells(f"({INSTALLMENT_FEATURES})", [f"instal_{name}" for name in [*named(_INSTALLMENTS), "count"]], "sk_id_curr"),
+        cells(f"({INSTALLMENT_FEATURES})", [f"instal_{n}" for n in [*named(_INSTALLMENTS), "count"]], "sk_id_curr"),
         f"SELECT sk_id_curr, 'cc_' || statistic, value FROM ({per_applicant('credit_card_balance', _CARD)})",
         cells(_row_count("credit_card_balance", "cc_count"), ["cc_count"], "sk_id_curr"),
     ]
@@ -236,7 +240,8 @@ _CATEGORY_HISTORY = union(
         _filled_with_zeros(
             TWO_LEVEL_ROLLUP,
             f"({TWO_LEVEL_ROLLUP})",
-            "SELECT 'buro_status_' || unnest([coalesce(status, 'nan'), 'nan']) || '_mean_mean' AS feature FROM bureau_balance",
+            """SELECT 'buro_status_' || unnest([coalesce(status, 'nan'), 'nan']) || '_mean_mean' AS feature
+            FROM bureau_balance""",
         ),
         f"""SELECT sk_id_curr, 'cc_name_contract_status_' || status || '_' || column_name, value
             FROM ({cells(f"({CARD_STATUS_STATS})", {s: f"ind_{s}" for s in _FIVE_STATS}, "sk_id_curr, status")})""",
@@ -264,8 +269,10 @@ WITH_MATRIX = f"""
     feature_names AS (FROM fixed_names UNION SELECT feature FROM form_values UNION SELECT feature FROM history_values),
     all_features AS MATERIALIZED (
         SELECT origin, sk_id_curr, target, feature, feature IN (FROM fixed_names) AS is_fixed,
-            coalesce(f.value, h.value, CASE WHEN feature IN (SELECT feature FROM ({ONE_HOT})) THEN 0 END) AS feature_value
-        FROM (SELECT origin, sk_id_curr, target, unnest((SELECT list(feature) FROM feature_names)) AS feature FROM {USABLE})
+            coalesce(f.value, h.value, CASE WHEN feature IN (SELECT feature FROM ({ONE_HOT})) THEN 0 END)
+                AS feature_value
+        FROM (SELECT origin, sk_id_curr, target, unnest((SELECT list(feature) FROM feature_names)) AS feature
+            FROM {USABLE})
         LEFT JOIN form_values f USING (origin, sk_id_curr, feature)
         LEFT JOIN history_values h USING (sk_id_curr, feature)
     ), matrix AS (SELECT * FROM all_features WHERE target IN (0, 1))"""

@@ -6,8 +6,10 @@ from riskloom.sources.schemas import APPLICATION_TEXTS
 
 IMPUTE_MEAN = f"""
     WITH means AS (
-        SELECT feature, avg({finite("feature_value")}) AS mean FROM {number_features("application_train")} GROUP BY feature
-    ), present AS (SELECT sk_id_curr, feature, {finite("feature_value")} AS x FROM {number_features("application_test")})
+        SELECT feature, avg({finite("feature_value")}) AS mean
+        FROM {number_features("application_train")} GROUP BY feature
+    ), present AS (SELECT sk_id_curr, feature, {finite("feature_value")} AS x
+    FROM {number_features("application_test")})
     SELECT sk_id_curr, feature, CASE WHEN mean IS NOT NULL THEN coalesce(x, mean) END AS feature_value,
         (count(mean) FILTER (x IS NULL) OVER (PARTITION BY sk_id_curr))::INT AS n_filled
     FROM present JOIN means USING (feature)"""

@@ -84,7 +84,8 @@ def head_rows(spark: SparkSession, data_dir: str, output: str | None = None, *,
     names = [name for name in SOURCE_TABLES if name != "bureau_balance"]
     copies = dict(zip(names, map_concurrently(spark, cut, names)))
     owners = copies["bureau"].select(CREDIT, APPLICANT)
-    months = store.write_table("bureau_balance", lookup(tables["bureau_balance"], owners.select(CREDIT), [CREDIT], "semi"))
+    months = lookup(tables["bureau_balance"], owners.select(CREDIT), [CREDIT], "semi")
+    months = store.write_table("bureau_balance", months)
 
     weights = {name: copies[name].select(APPLICANT, F.lit(1).alias("n")) for name in _APPLICANT_HISTORY}
     weights["bureau_balance"] = aggregate(months, [CREDIT], {"n": "count(1)"}).join(owners, CREDIT)

@@ -46,9 +46,13 @@ _OWNED_ROWS = {
     "n_card": "credit_card_balance",
 }
 
+_ROW_COUNTS = ", ".join(
+    f"(SELECT count(*) FROM {rows} WHERE sk_id_curr = applicant) AS {name}" for name, rows in _OWNED_ROWS.items()
+)
+
 HEAD_ROWS = f"""
     SELECT origin, applicant AS sk_id_curr,
-        {", ".join(f"(SELECT count(*) FROM {rows} WHERE sk_id_curr = applicant) AS {n}" for n, rows in _OWNED_ROWS.items())}
+        {_ROW_COUNTS}
     FROM (
         SELECT origin, sk_id_curr AS applicant FROM {STACKED}
         QUALIFY row_number() OVER (PARTITION BY origin ORDER BY sk_id_curr) <= 50000

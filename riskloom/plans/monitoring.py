@@ -40,7 +40,8 @@ def prediction_drift_weekly(
     The ``score`` is the Wasserstein distance in deviations of the first week, whatever the weeks' sizes.
     """
     answers = RequestScorer.load(spark, model_dir or data_dir).answer(read_table(spark, data_dir, "scoring_requests"))
-    scored = checkpoint(first_deliveries(answers.where("is_valid").selectExpr(REQUEST, _WEEK, "p_default", "prediction")))
+    valid = answers.where("is_valid").selectExpr(REQUEST, _WEEK, "p_default", "prediction")
+    scored = checkpoint(first_deliveries(valid))
     totals = {"n_requests": "count(1)", "n_default": "sum(prediction)", "mean_p_default": "avg(p_default)"}
     distances = drift.compare_distributions(Populations.of_periods(scored, "week_start", ["p_default"]))
     scores = distances.selectExpr("week_start", f"{rules.in_deviations('distance')} AS score")
@@ -53,7 +54,8 @@ def model_version_agreement(spark: SparkSession, data_dir: str, *, model_dir: st
 
     Returns one row for each of the four pairs of predictions.
     """
-    manifest, model_trees = Manifest.read(spark, model_dir or data_dir), read_table(spark, model_dir or data_dir, "model_trees")
+    manifest = Manifest.read(spark, model_dir or data_dir)
+    model_trees = read_table(spark, model_dir or data_dir, "model_trees")
     versions = stored_versions(model_trees)
     old, new = map_concurrently(spark, lambda version: Forest.load(model_trees, version), [versions[0], versions[-1]])
     valid = validate(read_table(spark, data_dir, "scoring_requests"), manifest).where(IS_VALID)
@@ -67,4 +69,5 @@ def model_version_agreement(spark: SparkSession, data_dir: str, *, model_dir: st
         "max_abs_change": "max(abs(p_new - p_old))",
     }
     all_pairs = small_table(spark, CELLS.values(), "prediction_old int, prediction_new int")
-    return complete(aggregate(first_deliveries(scored).withColumns(pair), list(pair), measures), all_pairs, ["n_requests"])
+    found = aggregate(first_deliveries(scored).withColumns(pair), list(pair), measures)
+    return complete(found, all_pairs, ["n_requests"])

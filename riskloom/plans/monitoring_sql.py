@@ -27,7 +27,8 @@ PREDICTION_DRIFT_WEEKLY = f"""{WITH_ANSWERS}, weekly AS (
     )
     SELECT week_start, count(*) AS n_requests, count(*) FILTER (value > 0.5) AS n_default, avg(value) AS mean_p_default,
         wasserstein AS score, score >= 0.1 AS drifted
-    FROM weekly JOIN {measures(_AGAINST_FIRST_WEEK, "week_start")} USING (week_start) GROUP BY week_start, wasserstein"""
+    FROM weekly JOIN {measures(_AGAINST_FIRST_WEEK, "week_start")} USING (week_start)
+    GROUP BY week_start, wasserstein"""
 
 MODEL_VERSION_AGREEMENT = f"""{WITH_ANSWERS}, pairs AS (
         SELECT earliest.p_default AS p_old, latest.p_default AS p_new,

@@ -32,7 +32,8 @@ def prepared_form(fitted_on: str, applied_to: str) -> str:
         SELECT sk_id_curr, column_name || '_' || known, (coalesce(value, commonest) = known)::INT, false
         FROM ({cells(applied_to, APPLICATION_TEXTS, "sk_id_curr")})
         JOIN {modes(fitted_on)} USING (column_name)
-        JOIN (SELECT DISTINCT column_name, value AS known FROM ({cells(fitted_on, APPLICATION_TEXTS)})) USING (column_name)
+        JOIN (SELECT DISTINCT column_name, value AS known FROM ({cells(fitted_on, APPLICATION_TEXTS)}))
+            USING (column_name)
         WHERE known IS NOT NULL
     )"""
 
@@ -81,8 +82,8 @@ FACTORIZE = f"""
 
 ONE_HOT_FITTED = f"""
     WITH pairs AS (
-        SELECT *, (row_number() OVER (ORDER BY list_position([{quoted(APPLICATION_TEXTS)}], column_name), value) - 1)::INT
-            AS slot
+        SELECT *, list_position([{quoted(APPLICATION_TEXTS)}], column_name) AS place,
+            (row_number() OVER (ORDER BY place, value) - 1)::INT AS slot
         FROM (SELECT DISTINCT * FROM ({cells("application_train", APPLICATION_TEXTS)}) WHERE value IS NOT NULL)
     )
     SELECT sk_id_curr, column_name, slot, value IS NOT NULL AND slot IS NULL AS unseen,

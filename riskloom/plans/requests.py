@@ -75,9 +75,14 @@ def request_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     objects = with_sent_fields(read_table(spark, data_dir, "scoring_requests")).select(REQUEST, "fields")
     objects = checkpoint(first_deliveries(objects))
-    counts = {"n_present": "count(1)", "n_null": "count_if(value IS NULL)", "n_numeric": f"count({parse_decimal('value')})"}
+    counts = {
+        "n_present": "count(1)",
+        "n_null": "count_if(value IS NULL)",
+        "n_numeric": f"count({parse_decimal('value')})",
+    }
     sent = aggregate(objects.selectExpr("inline(fields) AS (field_name, value)"), ["field_name"], counts)
-    declared = read_table(spark, data_dir, "feature_manifest").selectExpr("feature_name AS field_name", "true AS declared")
+    manifest = read_table(spark, data_dir, "feature_manifest")
+    declared = manifest.selectExpr("feature_name AS field_name", "true AS declared")
     return (
         sent.join(declared, "field_name", "full")
         .fillna(0, list(counts))

@@ -16,7 +16,8 @@ WITH_REQUESTS = f"""
         QUALIFY entry.id = max(entry.id) OVER (PARTITION BY request_id, entry.key)
     ), typed AS MATERIALIZED (
         SELECT request_id, feature_no, feature_name,
-            CASE WHEN feature_type LIKE 'int%' AND number = floor(number) THEN try_cast(text AS BIGINT) END AS long_value,
+            CASE WHEN feature_type LIKE 'int%' AND number = floor(number) THEN try_cast(text AS BIGINT) END
+                AS long_value,
             CASE WHEN feature_type LIKE 'float%' THEN number END AS double_value,
             CASE WHEN feature_type NOT LIKE 'int%' AND feature_type NOT LIKE 'float%' THEN text END AS text_value,
             text IS NULL AS is_missing, long_value IS NULL AND double_value IS NULL AND text_value IS NULL AS is_fault

@@ -22,7 +22,8 @@ def forest_scores(features: str, key: str) -> str:
             SELECT id, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id, 0 AS node
             FROM (SELECT DISTINCT id FROM given)
             UNION ALL
-            SELECT walk.id, tree_id, CASE WHEN coalesce(feature_value, 0) <= threshold THEN left_node ELSE right_node END
+            SELECT walk.id, tree_id,
+                CASE WHEN coalesce(feature_value, 0) <= threshold THEN left_node ELSE right_node END
             FROM walk JOIN (SELECT * FROM all_nodes WHERE feature_name IS NOT NULL) USING (tree_id, node)
             LEFT JOIN given ON given.id = walk.id AND given.feature = feature_name
         )
@@ -35,10 +36,12 @@ _SENT_NUMBERS = "(SELECT request_id, feature_name AS feature, double_value AS fe
 
 # Adds scores, per valid request and version, and answers, with the newest version's score for every request.
 WITH_ANSWERS = f"""{WITH_REQUESTS}, scores AS MATERIALIZED {forest_scores(_SENT_NUMBERS, "request_id")},
-    answers AS (SELECT * FROM verdicts LEFT JOIN (SELECT * FROM scores WHERE model_version = {NEWEST}) USING (request_id))"""
+    answers AS (SELECT * FROM verdicts LEFT JOIN (SELECT * FROM scores WHERE model_version = {NEWEST})
+        USING (request_id))"""
 
 SCORE_BATCH = f"""{WITH_ANSWERS}
-    SELECT request_id, outcome = 'valid' AS is_valid, {DECISION} FROM scoring_requests JOIN answers USING (request_id)"""
+    SELECT request_id, outcome = 'valid' AS is_valid, {DECISION}
+    FROM scoring_requests JOIN answers USING (request_id)"""
 
 SCORE_APPLICANTS = f"""{WITH_STANDARDISED}
     SELECT sk_id_curr, model_version, {DECISION}

@@ -58,7 +58,8 @@ def form_cells(table: str, keep: str) -> str:
     numbers, texts = cells(table, APPLICATION_NUMBERS, keep), cells(table, APPLICATION_TEXTS, keep)
     return union(
         [
-            f"SELECT * REPLACE ({finite('value')} AS value), NULL::VARCHAR AS category, true AS is_number FROM ({numbers})",
+            f"""SELECT * REPLACE ({finite("value")} AS value), NULL::VARCHAR AS category, true AS is_number
+            FROM ({numbers})""",
             f"SELECT * REPLACE (NULL::DOUBLE AS value), t.value, false FROM ({texts}) t",
         ]
     )
@@ -77,7 +78,8 @@ def fitted_scale(features: str) -> str:
 
 def first_by_digest(fraction: str, within: str = "") -> str:
     """Whether an applicant is among the first ``fraction`` of the rows, in seeded MD5 order."""
-    return f"row_number() OVER ({within} ORDER BY md5('42:' || sk_id_curr)) <= ceil(count(*) OVER ({within}) * {fraction})"
+    place = f"row_number() OVER ({within} ORDER BY md5('42:' || sk_id_curr))"
+    return f"{place} <= ceil(count(*) OVER ({within}) * {fraction})"
 
 
 Z_SCORE = f"CASE WHEN mean IS NOT NULL THEN coalesce(({clipped('feature_value')} - mean) / nullif(std, 0), 0) END"

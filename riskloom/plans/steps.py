@@ -89,12 +89,14 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payment's shortfall and days late; both are negative for a generous or early one."""
     payments = read_table(spark, data_dir, "installments_payments")
-    return payments.selectExpr(LOAN, APPLICANT, f"{history.SHORTFALL} AS payment_diff", f"{history.DAYS_LATE} AS days_late")
+    gaps = {"payment_diff": history.SHORTFALL, "days_late": history.DAYS_LATE}
+    return payments.selectExpr(LOAN, APPLICANT, *sql.aliased(gaps))
 
 
 def positive_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payment's days past due and days before due; both are 0 where a date is missing."""
-    return history.payment_rows(read_table(spark, data_dir, "installments_payments")).select(LOAN, APPLICANT, "dpd", "dbd")
+    payments = history.payment_rows(read_table(spark, data_dir, "installments_payments"))
+    return payments.select(LOAN, APPLICANT, "dpd", "dbd")
 
 
 def decision_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,8 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each applicant's outside credit, debt and limits; 0 where all values are missing."""
-    summary = Summary("buro", dict.fromkeys(["amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_limit"], ("sum",)))
+    amounts = ["amt_credit_sum", "amt_credit_sum_debt", "amt_credit_sum_limit"]
+    summary = Summary("buro", dict.fromkeys(amounts, ("sum",)))
     return _summarise(spark, data_dir, "bureau", summary)
 
 

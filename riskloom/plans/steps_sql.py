@@ -30,7 +30,8 @@ CLIP_EXTREMES = f"""
     SELECT sk_id_curr, {", ".join(f"{clipped(c)} AS {c}" for c in APPLICATION_NUMBERS)} FROM application_train"""
 
 RATIO_FEATURES = f"""
-    SELECT origin, sk_id_curr, {", ".join(f"{finite(ratio)} AS {name}" for name, ratio in RATIOS.items())} FROM {STACKED}"""
+    SELECT origin, sk_id_curr, {", ".join(f"{finite(ratio)} AS {name}" for name, ratio in RATIOS.items())}
+    FROM {STACKED}"""
 
 DIFFERENCE_FEATURES = f"""
     SELECT sk_id_prev, sk_id_curr, {no_nan("amt_instalment - amt_payment")} AS payment_diff,
@@ -40,7 +41,8 @@ DIFFERENCE_FEATURES = f"""
 POSITIVE_PART = f"SELECT sk_id_prev, sk_id_curr, dpd, dbd FROM {PAYMENTS}"
 
 DECISION_LABEL = f"""
-    SELECT sk_id_curr, target, CASE target WHEN 1 THEN 'Défaut de paiement' ELSE 'Pas de défaut de paiement' END AS decision
+    SELECT sk_id_curr, target, CASE target WHEN 1 THEN 'Défaut de paiement' ELSE 'Pas de défaut de paiement' END
+        AS decision
     FROM {LABELLED}"""
 
 STANDARDIZE = f"""

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
 from riskloom.functions.numeric import nan_to_null
-from riskloom.sources.schemas import number_columns
+from riskloom.sources.schemas import SchemaError, number_columns
 
 # Manifests and rankings are separated by semicolons, because feature names hold commas.
 LIST_SEPARATOR = ";"
@@ -14,10 +14,6 @@ LIST_SEPARATOR = ";"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-class SchemaError(ValueError):
-    """An input does not have the declared columns."""
-
-
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Add ``rows`` to a folder of CSV files; null becomes an empty field."""
     rows.write.options(**_DIALECT).csv(folder, mode="append", sep=separator, emptyValue="")

@@ -4,7 +4,7 @@ Spark's CSV reader accepts unclosed quotes and loose number formats, and does no
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from riskloom.functions import sql
 from riskloom.functions.parsing import parse_decimal, parse_integer
@@ -16,8 +16,6 @@ NULL_MARKERS = ("", "NA", "NaN")
 # A field with the comma after it. Each match starts where the last one ended, so matching stops at a fault.
 _FIELD = sql.text(r'\G(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),')
 
-_PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal, StringType(): str}
-
 
 def parse_lines(lines: DataFrame, schema: StructType, key: str, text: str = "line_text") -> DataFrame:
     """Add each line's ``outcome`` and, if that is ``ok``, its fields as the columns of ``schema``.
@@ -33,8 +31,9 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str, text: str = "lin
     present = f"if(array_contains({sql.texts(NULL_MARKERS)}, f), NULL, f)"
     fields = f"if({is_whole}, transform(transform(_raw, f -> {unquoted}), f -> {present}), NULL)"
     split = with_costly_columns(split, {"_fields": fields}).drop("_raw")
+    split = with_costly_columns(split, {"_numbers": f"transform(_fields, f -> {parse_decimal('f')})"})
 
-    typed = {field.name: _PARSERS[field.dataType](f"_fields[{slot}]") for slot, field in enumerate(schema)}
+    typed = {field.name: _typed_value(field.dataType, slot) for slot, field in enumerate(schema)}
     is_bad = " OR ".join(f"(_fields[{slot}] IS NOT NULL AND {sql.name(c)} IS NULL)" for slot, c in enumerate(typed))
     outcome = f"""CASE
         WHEN _fields IS NULL THEN 'malformed'
@@ -45,3 +44,8 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str, text: str = "lin
     judged = with_costly_columns(split, typed).selectExpr("*", f"{outcome} AS outcome")
     values = {column: f"if(outcome = 'ok', {sql.name(column)}, NULL)" for column in typed}
     return judged.selectExpr(*map(sql.name, lines.columns), "outcome", *sql.aliased(values))
+
+
+def _typed_value(data_type: DataType, slot: int) -> str:
+    text = f"_fields[{slot}]"
+    return {StringType(): text, LongType(): parse_integer(text), DoubleType(): f"_numbers[{slot}]"}[data_type]

@@ -10,8 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.operators.reshape import small_table
 from riskloom.runtime import collect_bounded
-from riskloom.sources.csv_files import LIST_SEPARATOR, SchemaError, read_csv
-from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.csv_files import LIST_SEPARATOR, read_csv
+from riskloom.sources.schemas import SCHEMAS, SchemaError
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 
@@ -42,8 +42,8 @@ class Manifest:
     fields: Sequence[Field]
 
     def __post_init__(self) -> None:
-        if not self.fields or len(set(self.names)) < len(self.fields):
-            raise SchemaError("A manifest needs at least one field, and no name twice")
+        if len(set(self.names)) < len(self.fields):
+            raise SchemaError("A manifest must not name a field twice")
         if not all(field.name and field.declared_type for field in self.fields):
             raise SchemaError("Every manifest field needs a name and a type")
 

@@ -13,6 +13,7 @@ from riskloom.operators.matrix import FEATURES
 from riskloom.operators.reshape import with_costly_columns
 from riskloom.runtime import spread
 from riskloom.sources.manifest import Manifest
+from riskloom.sources.schemas import SchemaError
 
 REQUEST = "request_id"
 IS_VALID = "outcome = 'valid'"
@@ -30,6 +31,8 @@ def validate(requests: DataFrame, manifest: Manifest) -> DataFrame:
 
     Also adds two arrays in manifest order: ``texts`` has each field as sent, and ``features`` as a number.
     """
+    if not manifest.fields:
+        raise SchemaError("The manifest has no fields")
     declared = StructType([StructField(name, StringType()) for name in manifest.names])
     positions = [f"f{slot}" for slot in range(len(manifest.fields))]
     # Spark looks struct fields up regardless of case, so they are renamed by position first.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import map_concurrently
 from riskloom.sources import files
-from riskloom.sources.csv_files import SchemaError, read_csv
-from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
+from riskloom.sources.csv_files import read_csv
+from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES, SchemaError
 from riskloom.sources.store import Store
 
 Tables = dict[str, DataFrame]

@@ -42,7 +42,8 @@ def start_drift_monitor(
     # The score is the same if all unseen numbers of a column count as one value, and the state then stays small.
     known = sql.array(map(sql.numbers, watched["numbers"].values()), "array<double>")
     value = f"if(NOT array_contains(get({known}, slot), value), {INFINITY}, value + 0D) AS value"
-    counts = aggregate(melt_mixed(arrivals, numbers, texts).selectExpr("slot", value, "category"), _VALUE, {"n_cur": "count(1)"})
+    arrived = melt_mixed(arrivals, numbers, texts).selectExpr("slot", value, "category")
+    counts = aggregate(arrived, _VALUE, {"n_cur": "count(1)"})
 
     def refresh(current: DataFrame, _: int) -> None:
         cells = union_all([current, baseline]).fillna(0, ["n_ref", "n_cur"])

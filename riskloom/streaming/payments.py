@@ -29,4 +29,5 @@ def start_repayment_features(payments: DataFrame, store: Store, interval: str |
     versions = payments.selectExpr(APPLICANT, f"{nan_to_null('num_instalment_version')} + 0D AS new_version")
     rows = union_all([payment_rows(payments).withColumn("payment", F.lit(1)), versions.dropna().dropDuplicates()])
     counts = {"instal_num_instalment_version_nunique": "count(new_version)", "instal_count": "count(payment)"}
-    return start_upserts(summarise(rows, APPLICANT, INSTALLMENTS.expressions() | counts), repayment_features(store), interval)
+    features = summarise(rows, APPLICANT, INSTALLMENTS.expressions() | counts)
+    return start_upserts(features, repayment_features(store), interval)

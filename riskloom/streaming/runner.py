@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.runtime import is_single_machine
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.store import Store
@@ -41,9 +42,13 @@ def start_upserts(aggregates: DataFrame, table: KeyedTable, interval: str | None
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Those that the user has made are left alone."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store that each batch commits, and Spark's default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

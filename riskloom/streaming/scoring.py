@@ -1,11 +1,10 @@
 """Scoring requests as they arrive. Manifest and model stay as they were when the query started."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.decisions import decision_columns
-from riskloom.models.request_scorer import RequestScorer
+from riskloom.models.request_scorer import ANSWER_SCHEMA, RequestScorer
 from riskloom.operators.aggregate import aggregate, summarise
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.requests import REQUEST, first_deliveries
@@ -30,7 +29,7 @@ def start_scoring(
 
 def stored_answers(store: Store) -> DataFrame:
     """All that ``start_scoring`` has committed; see ``decisions`` and ``quarantine`` in the request scorer."""
-    return store.spark.read.parquet(store.path(_ANSWERS)).withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    return store.spark.read.schema(ANSWER_SCHEMA).parquet(store.path(_ANSWERS))
 
 
 def decision_counts(store: Store) -> KeyedTable:

@@ -36,7 +36,8 @@ def matrix_of(spark, values, labels=None, names=None) -> FeatureMatrix:
     """A matrix whose applicants are numbered from 0."""
     values = [list(row) for row in values]
     labels = [0] * len(values) if labels is None else [int(label) for label in labels]
-    rows = small_table(spark, zip(range(len(values)), labels, values), "sk_id_curr long, target int, features array<double>")
+    schema = "sk_id_curr long, target int, features array<double>"
+    rows = small_table(spark, zip(range(len(values)), labels, values), schema)
     return FeatureMatrix(rows, names or [f"x{slot}" for slot in range(len(values[0]))])
 
 
@@ -73,7 +74,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if name in doubles:
@@ -82,4 +84,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             equal = pc.equal(left, right).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~equal | (left.is_null().to_numpy() != right.is_null().to_numpy()))
         shown = list(dict.fromkeys([*exact[:3], name]))
-        assert not len(wrong), (len(wrong), [table.select(shown).take(wrong[:3]).to_pylist() for table in (actual, expected)])
+        examples = [table.select(shown).take(wrong[:3]).to_pylist() for table in (actual, expected)]
+        assert not len(wrong), f"{len(wrong)} rows differ in {name}: {examples[0]} instead of {examples[1]}"

@@ -26,7 +26,7 @@ LINES = {
     "NA,a,2": ("no_key", None, None, None),
 }
 
-BUREAU = [{"sk_id_bureau": credit, "sk_id_curr": owner, "days_credit": -1.0} for credit, owner in [(1, 7), (2, 8), (3, 9)]]
+BUREAU = [{"sk_id_bureau": credit, "sk_id_curr": credit + 6, "days_credit": -1.0} for credit in (1, 2, 3)]
 
 
 def line(line_id, credit, owner, days):

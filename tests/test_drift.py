@@ -59,7 +59,13 @@ def test_two_proportions(spark):
 
 @pytest.mark.parametrize(
     "n_ref, n_values, expected",
-    [(1001, 6, "wasserstein"), (1001, 5, "jensen_shannon"), (1000, 6, "ks"), (1000, 3, "chi_square"), (1000, 2, "z_test")],
+    [
+        (1001, 6, "wasserstein"),
+        (1001, 5, "jensen_shannon"),
+        (1000, 6, "ks"),
+        (1000, 3, "chi_square"),
+        (1000, 2, "z_test"),
+    ],
 )
 def test_the_choice_of_test_at_its_limits(spark, n_ref, n_values, expected):
     counts = drift.count_values(numbers(spark, [k % n_values for k in range(n_ref)], [0]))

@@ -26,7 +26,8 @@ def random_tree(rng, depth):
         nodes.append(node)
         if remaining and rng.random() < 0.8:
             left, right = grow(remaining - 1), grow(remaining - 1)
-            node.update(feature_name=rng.choice(NAMES[:4]), threshold=rng.randint(-1, 1), left_node=left, right_node=right)
+            node.update(feature_name=rng.choice(NAMES[:4]), threshold=rng.randint(-1, 1))
+            node.update(left_node=left, right_node=right)
             node.update({count: nodes[left][count] + nodes[right][count] for count in ("n_rows", "n_default")})
         return position
 
@@ -114,7 +115,9 @@ def test_batch_scoring_answers_every_delivery_and_quarantines_the_rejected(spark
     assert tuples(rejected) == [(99, '{"a": 1}', NAMES[1:])]
 
 
-@pytest.mark.parametrize("model, manifest, fault", [([], MANIFEST, "no stored model"), (MODEL, MANIFEST[1:], "lacks: a")])
+@pytest.mark.parametrize(
+    "model, manifest, fault", [([], MANIFEST, "no stored model"), (MODEL, MANIFEST[1:], "lacks: a")]
+)
 def test_scoring_fails_early_without_a_fitting_model(spark, tmp_path, store, model, manifest, fault):
     folder = data_folder(tmp_path / "data", model_trees=model, feature_manifest=manifest)
     with pytest.raises(ModelError, match=fault):

@@ -43,7 +43,8 @@ def test_positive_part_counts_missing_as_zero(spark):
 
 def test_any_text_survives_as_a_constant_or_a_name(spark):
     texts = ["", "it's", "back\\slash", "${env:HOME}", "a`b.c", 'say "hi"\n', "Zoë 𝒳"]
-    row = spark.range(1).selectExpr(*sql.aliased({text: sql.text(text) for text in texts[1:]}), sql.texts(texts)).first()
+    named = sql.aliased({text: sql.text(text) for text in texts[1:]})
+    row = spark.range(1).selectExpr(*named, sql.texts(texts)).first()
     assert list(row) == [*texts[1:], texts]
     assert row.__fields__[:-1] == texts[1:]
 
@@ -86,7 +87,8 @@ def test_chi_square_tail_equals_the_finite_sums(spark):
     def exact(statistic, dof):
         x = statistic / 2
         powers = [dof / 2 - k for k in range(1, dof // 2 + 1)]
-        return dof % 2 * math.erfc(math.sqrt(x)) + sum(math.exp(a * math.log(x) - x - math.lgamma(a + 1)) for a in powers)
+        terms = [math.exp(a * math.log(x) - x - math.lgamma(a + 1)) for a in powers]
+        return dof % 2 * math.erfc(math.sqrt(x)) + sum(terms)
 
     cases = [(dof * factor, dof) for dof in (1, 2, 3, 10, 37, 2000) for factor in (0.01, 0.9, 1.05, 2, 30, 1e4)]
     found = apply(spark, tails.chi_square_tail("x", "dof"), cases, "x double, dof long")

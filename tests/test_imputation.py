@@ -31,7 +31,8 @@ def regress_row_by_row(values: np.ndarray, names, sweeps=10) -> np.ndarray:
 
 
 def numbered(spark, values, names):
-    return small_table(spark, [(k, *row) for k, row in enumerate(values)], "id long, " + " double, ".join(names) + " double")
+    schema = ", ".join(["id long", *(f"{name} double" for name in names)])
+    return small_table(spark, [(k, *row) for k, row in enumerate(values)], schema)
 
 
 def test_regression_on_applications(spark, small):
@@ -54,19 +55,25 @@ def test_regression_with_collinear_constant_and_empty_columns(spark):
     np.testing.assert_allclose(result[:, 1:-1], regress_row_by_row(values, names), rtol=1e-6)
 
 
-@pytest.mark.parametrize("values, expected", [([], []), ([[None]], [(0, None, 0)]), ([[4], [None]], [(0, 4, 0), (1, 4, 1)])])
+@pytest.mark.parametrize(
+    "values, expected", [([], []), ([[None]], [(0, None, 0)]), ([[4], [None]], [(0, 4, 0), (1, 4, 1)])]
+)
 def test_regression_without_anything_to_regress_on(spark, values, expected):
     assert tuples(impute_by_regression(numbered(spark, values, ["a"]), ["a"])) == expected
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(seed=st.integers(0, 10**6), n_points=st.integers(1, 900), k=st.integers(1, 7), steps=st.sampled_from([1, 4, 999]))
+@given(
+    seed=st.integers(0, 10**6), n_points=st.integers(1, 900), k=st.integers(1, 7), steps=st.sampled_from([1, 4, 999])
+)
 def test_the_search_inside_a_cell_is_exact(seed, n_points, k, steps):
     rng = np.random.default_rng(seed)
-    points, seekers = rng.integers(0, steps, (n_points, 3)).astype(float), rng.integers(-1, steps + 1, (50, 3)).astype(float)
+    points = rng.integers(0, steps, (n_points, 3)).astype(float)
+    seekers = rng.integers(-1, steps + 1, (50, 3)).astype(float)
     scales = rng.choice([0.1, 1, 1], 3)
     distances = (((seekers[:, None] - points) * scales) ** 2).sum(axis=2)
-    np.testing.assert_array_equal(nearest(points, seekers, scales, k)[1], distances.argsort(axis=1, kind="stable")[:, :k])
+    _, found = nearest(points, seekers, scales, k)
+    np.testing.assert_array_equal(found, distances.argsort(axis=1, kind="stable")[:, :k])
 
 
 def test_neighbour_means_are_exact_across_cells_with_copies_and_outliers(spark, many_partitions):
@@ -92,7 +99,11 @@ def test_neighbour_means_are_exact_across_cells_with_copies_and_outliers(spark,
 
 @pytest.mark.parametrize(
     "values, filled",
-    [([[None, 1], [None, 2]], None), ([[None, 1], [2, 5], [4, 9]], 3), ([[None, None]] + [[k, None] for k in range(9)], 2)],
+    [
+        ([[None, 1], [None, 2]], None),
+        ([[None, 1], [2, 5], [4, 9]], 3),
+        ([[None, None]] + [[k, None] for k in range(9)], 2),
+    ],
     ids=["no_donor", "two_donors", "nothing_to_compare"],
 )
 def test_neighbour_means_with_few_donors(spark, values, filled):
@@ -102,9 +113,10 @@ def test_neighbour_means_with_few_donors(spark, values, filled):
 
 def test_neighbour_votes_are_exact_with_ties_and_a_dominant_block(spark, many_partitions):
     rng = np.random.default_rng(8)
+    jobs = [None, None, "a", "b", "B"]
     ages = [*range(60), *[30] * 30, None, math.inf]
     people = [
-        (key, rng.choice([None, None, "a", "b", "B"]), rng.choice([None, "x", "y"], p=[0.8, 0.19, 0.01]), rng.choice(ages))
+        (key, rng.choice(jobs), rng.choice([None, "x", "y"], p=[0.8, 0.19, 0.01]), rng.choice(ages))
         for key in range(600)
     ]
 

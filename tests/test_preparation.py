@@ -24,14 +24,14 @@ def texts(spark, *values):
 def test_indicators_include_one_for_missing_values_even_if_there_are_none(spark):
     rows = texts(spark, "a", "b", "a")
     vocabulary = categories.fit_vocabulary(rows, ["c"], with_missing=True)
-    matrix = FeatureMatrix.of(rows, categories.indicators(vocabulary, with_missing=True), ["id"])
+    matrix = categories.one_hot_matrix(rows, ["id"], vocabulary, with_missing=True)
     assert matrix.names == ["c_a", "c_b", "c_nan"]
     assert tuples(matrix.to_columns(matrix.names)) == [(0, 1, 0, 0), (1, 0, 1, 0), (2, 1, 0, 0)]
 
 
 def test_categories_that_differ_only_by_case_or_space_stay_apart_when_stored(spark, store):
     rows = texts(spark, "Clerk", "clerk", "Clerk ", None)
-    FeatureMatrix.of(rows, categories.indicators(categories.fit_vocabulary(rows, ["c"])), ["id"]).save(store, "m")
+    categories.one_hot_matrix(rows, ["id"], categories.fit_vocabulary(rows, ["c"])).save(store, "m")
     ones = FeatureMatrix.load(store, "m")[0].feature_rows("id").where("feature_value = 1")
     assert tuples(ones) == [(0, "c_Clerk", 1), (1, "c_clerk", 1), (2, "c_Clerk ", 1)]
 
@@ -89,7 +89,8 @@ def test_narrow_types_hold_their_range_strictly(spark):
 
 
 def test_the_scaler_uses_the_population_deviation_after_filling(spark):
-    matrix = matrix_of(spark, [[1, 0, 5e10, None], [3, None, 6e10, None], [1, 4, None, math.nan], [3, None, 7e10, None]])
+    values = [[1, 0, 5e10, None], [3, None, 6e10, None], [1, 4, None, math.nan], [3, None, 7e10, None]]
+    matrix = matrix_of(spark, values)
     scaler = Scaler.fit(matrix)
     root = math.sqrt(2)
     assert scaler.dropped == ["x3"]
@@ -104,7 +105,9 @@ def test_the_scaler_matches_features_by_name(spark):
 
 def test_fitting_all_folds_at_once_equals_fitting_each(spark):
     rng = np.random.default_rng(1)
-    values = [(k % 3, None if k % 5 == 0 else rng.normal(1e6), 1.0 if k % 3 else None, "abcd"[k % 4] * (k % 3)) for k in range(40)]
+    values = [
+        (k % 3, rng.normal(1e6) if k % 5 else None, 1.0 if k % 3 else None, "abcd"[k % 4] * (k % 3)) for k in range(40)
+    ]
     rows = small_table(spark, values, "fold int, x double, y double, c string")
     for k, fitted in enumerate(TablePreparation.fit_outside_folds(rows, ["x", "y"], ["c"], "fold", 3)):
         alone = TablePreparation.fit(rows.where(f"fold != {k}"), ["x", "y"], ["c"])
@@ -115,7 +118,8 @@ def test_fitting_all_folds_at_once_equals_fitting_each(spark):
 
 def test_a_null_category_takes_the_mode_and_an_unseen_one_gives_zeros(spark):
     fitted = TablePreparation.fit(texts(spark, "a", "b", "b"), [], ["c"])
-    assert tuples(fitted.transform(texts(spark, "a", None, "c"), ["id"]).rows) == [(0, [1, 0]), (1, [0, 1]), (2, [0, 0])]
+    prepared = fitted.transform(texts(spark, "a", None, "c"), ["id"])
+    assert tuples(prepared.rows) == [(0, [1, 0]), (1, [0, 1]), (2, [0, 0])]
 
 
 def test_anova_scores_and_the_median_rule(spark):
@@ -139,7 +143,8 @@ def test_the_stored_matrix_is_standardised(spark, awkward, store):
 
 
 def test_selection_stores_the_reduced_matrix_and_its_manifest(spark, awkward, store):
-    selected = {row.feature for row in preparation.select_features(spark, awkward, store.location).collect() if row.selected}
+    ranking = preparation.select_features(spark, awkward, store.location).collect()
+    selected = {row.feature for row in ranking if row.selected}
     names = FeatureMatrix.load(store, "selected")[0].names
     assert set(names) == selected
     assert Manifest.read_file(spark, store.current("manifest")) == Manifest.of_features(names)

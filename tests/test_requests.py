@@ -3,9 +3,9 @@ import pytest
 from riskloom.functions import sql
 from riskloom.operators.reshape import small_table
 from riskloom.plans import requests as jobs
-from riskloom.sources.csv_files import SchemaError
 from riskloom.sources.manifest import Field, Manifest
 from riskloom.sources.requests import IS_VALID, typed_fields, validate, with_sent_fields
+from riskloom.sources.schemas import SchemaError
 from tests.helpers import data_folder, tuples
 
 MANIFEST = Manifest([Field("x", "float64", 1), Field("X", "int32", 2), Field("a `b`.c", "object", 3)])

@@ -12,7 +12,9 @@ def population(spark, n):
     return spark.range(n).selectExpr("id * 7 - 50 AS id", "int(id % 9 = 0) AS label")
 
 
-@pytest.mark.parametrize("n, fraction, size", [(0, 0.5, 0), (1, 0.5, 1), (15, 0.2, 3), (9, 0, 0), (9, 1, 9), (200_001, 0.5, 100_001)])
+@pytest.mark.parametrize(
+    "n, fraction, size", [(0, 0.5, 0), (1, 0.5, 1), (15, 0.2, 3), (9, 0, 0), (9, 1, 9), (200_001, 0.5, 100_001)]
+)
 def test_a_sample_is_the_first_rows_in_digest_order(spark, n, fraction, size):
     rows = population(spark, n)
     ordered = sorted(range(-50, n * 7 - 50, 7), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())

@@ -34,7 +34,8 @@ def test_lookup_gives_the_same_rows_either_way(spark, broadcast_bytes):
     limits = {"broadcast_bytes": broadcast_bytes, "hot_keys": 1}
 
     assert tuples(lookup(rows, table, ["key"], **limits)) == [(n, key, values.get(key)) for n, key in enumerate(keys)]
-    assert tuples(lookup(rows, table, ["key"], "semi", **limits)) == [row for row in enumerate(keys) if row[1] in values]
+    matched = [(n, key) for n, key in enumerate(keys) if key in values]
+    assert tuples(lookup(rows, table, ["key"], "semi", **limits)) == matched
 
 
 def test_a_bounded_collect_fails_where_it_would_have_to_cut(spark):

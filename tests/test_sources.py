@@ -6,9 +6,9 @@ import pytest
 
 from riskloom.operators.reshape import small_table
 from riskloom.plans import features, ingest
-from riskloom.sources.csv_files import SchemaError, read_csv, write_csv
+from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
+from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES, SchemaError
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 from tests.helpers import read_rows, tuples

@@ -228,5 +228,6 @@ def test_a_training_run_leaves_all_that_scoring_needs(spark, awkward, store, tmp
     expected = by_applicant(scoring.score_with_model(spark, awkward, model=store.location)).p_default
     inputs = model.inputs.of_new_applications(read_tables(spark, awkward)).rows.collect()
     requests = [{"request_id": row.sk_id_curr, "body": json.dumps(dict(zip(names, row.features)))} for row in inputs]
-    answers = scoring.score_batch(spark, data_folder(tmp_path / "in", scoring_requests=requests), model_dir=run.location)
+    sent = data_folder(tmp_path / "sent", scoring_requests=requests)
+    answers = scoring.score_batch(spark, sent, model_dir=run.location)
     np.testing.assert_allclose([row.p_default for row in sorted(answers.collect())], expected, atol=1e-12)
