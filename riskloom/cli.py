@@ -38,7 +38,8 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            is_public = function.__module__ == info.name and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 jobs[name] = function
     return jobs
 

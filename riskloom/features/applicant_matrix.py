@@ -8,7 +8,7 @@ from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import history
 from riskloom.features.applications import (
@@ -27,11 +27,13 @@ from riskloom.operators.joins import attach
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import run_concurrently
 from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, HISTORY_TABLES, LABEL, SCHEMAS, text_columns
-from riskloom.sources.tables import Tables
+from riskloom.sources.store import Store
+from riskloom.sources.tables import Tables, has_table, read_tables
 
 # A vocabulary per history table, and two for the form: "application_codes" and "application_indicators".
 Vocabularies = Mapping[str, Vocabulary]
 
+_STORED = "matrix"
 _SUMMARIES = (history.BUREAU, history.PREVIOUS, history.POS, history.INSTALLMENTS, history.CARD)
 
 FIXED_FEATURES = [
@@ -111,6 +113,24 @@ def compute_matrix(
     return build_matrix(tables, vocabularies, where, only).checkpoint(), vocabularies
 
 
+def save_labelled_matrix(tables: Tables, store: Store) -> FeatureMatrix:
+    """Store the matrix of the labelled applicants with its vocabularies, and return it as read back."""
+    vocabularies = fit_vocabularies(tables)
+    return build_matrix(tables, vocabularies, IS_LABELLED).save(store, _STORED, vocabularies=vocabularies)
+
+
+def labelled_matrix(spark: SparkSession, data_dir: str) -> tuple[FeatureMatrix, Vocabularies]:
+    """The matrix of the labelled applicants, computed from a folder's source tables.
+
+    A folder without sources may hold the stored matrix instead, so that many jobs can share one build.
+    """
+    folder = Store(spark, data_dir)
+    if has_table(spark, data_dir, "application_train") or not folder.has(_STORED):
+        return compute_matrix(read_tables(spark, data_dir))
+    matrix, details = FeatureMatrix.load(folder, _STORED)
+    return matrix, details["vocabularies"]
+
+
 def _pack(column: str, expressions: Mapping[str, str], only: Collection[str] | None) -> _Part:
     names = [name for name in expressions if only is None or name in only]
     return _Part(column, sql.array(map(expressions.get, names), "double"), names)

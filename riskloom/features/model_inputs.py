@@ -3,17 +3,17 @@
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant_matrix import Vocabularies, build_matrix, compute_matrix
-from riskloom.features.applications import IS_LABELLED, IS_NEW, usable_applications
+from riskloom.features.applicant_matrix import Vocabularies, build_matrix, labelled_matrix
+from riskloom.features.applications import IS_LABELLED, IS_NEW
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.preparation import TablePreparation
 from riskloom.operators.sampling import SEED, in_sample
 from riskloom.operators.scaling import Scaler
-from riskloom.runtime import run_concurrently, spread
+from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TEXTS, LABEL, SOURCE_TABLES
-from riskloom.sources.tables import Tables
+from riskloom.sources.tables import Tables, read_table
 
 HOLDOUT_FRACTION = 0.2
 
@@ -81,23 +81,19 @@ class Split(NamedTuple):
     holdout: FeatureMatrix
 
 
-def split_form(applications: DataFrame, seed: int = SEED) -> Split:
+def split_form(spark: SparkSession, data_dir: str, seed: int = SEED) -> Split:
     """Hold out a fifth of each class of the labelled applications, and prepare the form for both parts."""
-    labelled = applications.where(IS_LABELLED)
+    labelled = read_table(spark, data_dir, "application_train").where(IS_LABELLED)
     held_out = in_sample(labelled, APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed)
     training, holdout = spread(labelled.where(~held_out)), spread(labelled.where(held_out))
     inputs = FormInputs.fit(training)
     return Split(inputs, *(inputs.preparation.transform(rows, [APPLICANT, LABEL]) for rows in (training, holdout)))
 
 
-def split_matrix(tables: Tables, seed: int = SEED) -> Split:
+def split_matrix(spark: SparkSession, data_dir: str, seed: int = SEED) -> Split:
     """Hold out a fifth of each class of the applicant matrix, and standardise both parts."""
-    labelled = usable_applications(tables).where(IS_LABELLED)
-    (matrix, vocabularies), held_out = run_concurrently(
-        labelled.sparkSession,
-        lambda: compute_matrix(tables),
-        lambda: in_sample(labelled, APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed),
-    )
+    matrix, vocabularies = labelled_matrix(spark, data_dir)
+    held_out = in_sample(matrix.keys(), APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed)
     training, holdout = matrix.where(~held_out), matrix.where(held_out)
     scaler = Scaler.fit(training)
     return Split(MatrixInputs(vocabularies, scaler), scaler.transform(training), scaler.transform(holdout))

@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
@@ -14,16 +14,11 @@ from riskloom.operators.sampling import class_sizes, class_weight
 from riskloom.runtime import checkpoint
 from riskloom.sources.schemas import APPLICANT, LABEL
 
-# Training runs hundreds of short jobs, and every task of each sends a model-sized result. So tasks are kept
-# large enough to be worth that, and small enough to be cached whole.
-_MIN_CELLS_PER_TASK = 3_000_000
-_MAX_CELLS_PER_TASK = 32_000_000
-
-
-def training_partitions(spark: SparkSession, n_cells: float) -> int:
-    """Into how many partitions to cut training data of this size."""
-    worthwhile = min(math.ceil(n_cells / _MIN_CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(1, worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
+# A task's cells must be few enough to be cached whole, and many enough to be worth the model-sized result that
+# the task sends after every pass.
+_MAX_TASK_CELLS = 32_000_000
+_MIN_TASK_CELLS = 1_000_000
+_MIN_COARSE_TASK_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -34,18 +29,21 @@ class Examples:
     names: Sequence[str]
     sizes: Mapping[int, int]
 
+    def __post_init__(self) -> None:
+        if not self.sizes:
+            raise ValueError("There are no labelled rows to learn from")
+
     @classmethod
-    def of(cls, matrix: FeatureMatrix, key: str = APPLICANT, label: str = LABEL) -> Self:
-        """The rows of a matrix without nulls.
+    def of(cls, matrix: FeatureMatrix, key: str = APPLICANT, label: str = LABEL, keep: Sequence[str] = ()) -> Self:
+        """The rows of a matrix without nulls, with the ``keep`` columns for ``where``.
 
         MLlib draws its random samples by partition and position. The rows are laid out by key, so that a seed
         gives the same model however the input was stored, and after the loss of an executor.
         """
         sizes = class_sizes(matrix.rows, label)
-        if not sizes:
-            raise ValueError("There are no labelled rows to learn from")
-        partitions = training_partitions(matrix.rows.sparkSession, sum(sizes.values()) * len(matrix.names))
+        partitions = _partitions(matrix.rows.sparkSession, sum(sizes.values()) * len(matrix.names), _MIN_TASK_CELLS)
         rows = matrix.rows.select(
+            *keep,
             F.col(key).alias("key"),
             F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             array_to_vector(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(matrix.names)}}),
@@ -57,6 +55,21 @@ class Examples:
         """The number of rows."""
         return sum(self.sizes.values())
 
+    def where(self, condition: Column) -> Self:
+        """Some of the examples, without another copy of them."""
+        rows = self.rows.where(condition)
+        return type(self)(rows, self.names, class_sizes(rows, "label"))
+
+    def coarse(self) -> Self:
+        """The examples in fewer partitions, for learners whose passes do little work per row."""
+        partitions = _partitions(self.rows.sparkSession, self.n_rows * len(self.names), _MIN_COARSE_TASK_CELLS)
+        return replace(self, rows=self.rows.coalesce(partitions))
+
     def weighted(self, balanced: bool) -> DataFrame:
         """The rows with a ``weight`` of mean 1; if ``balanced``, both classes weigh the same in total."""
         return self.rows.withColumn("weight", class_weight(self.sizes, "label") if balanced else F.lit(1.0))
+
+
+def _partitions(spark: SparkSession, n_cells: int, min_cells: int) -> int:
+    worthwhile = min(math.ceil(n_cells / min_cells), spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, math.ceil(n_cells / _MAX_TASK_CELLS))

@@ -37,31 +37,60 @@ def add_shapley_values(tree: Tree, columns: np.ndarray, totals: np.ndarray) -> N
     Let each feature join the set with probability t. A Shapley value is then the integral over t of what the
     feature adds to the expected worth (Owen 1972). On the path to a leaf, a feature contributes the factor
     ``t * follows + (1 - t) * cover``: whether the row follows all its splits, and the share of training rows that
-    do. The integrand is thus a polynomial of a degree below the tree's depth, which Gauss-Legendre quadrature
-    integrates exactly from a few values of t, in one walk over the tree.
+    do. The integrand is thus a polynomial whose degree is below the number of features on a path. Gauss-Legendre
+    quadrature integrates it exactly from a few values of t, in one walk over the tree.
     """
-    points, weights = np.polynomial.legendre.leggauss(max(1, (_depth(tree) + 1) // 2))
-    t, weights = (points[:, None] + 1) / 2, weights / 2
+    steps, gains = _quadrature_tables(tree)
+    all_rows = np.ones(columns.shape[1], dtype=bool)
 
-    def walk(node: int, reach: np.ndarray, seen: dict[int, tuple]) -> np.ndarray:
+    def walk(node: int, product: np.ndarray | float, followers: dict[int, np.ndarray]) -> np.ndarray | float:
         """The expected worth that comes from the leaves below a node, for every t and row."""
         feature = tree.feature[node]
         if feature < 0:
-            return reach * tree.default_share[node]
-        followed, covered, earlier_factor, earlier_gain = seen.get(feature, (True, 1.0, 1.0, 0.0))
-        goes_right = columns[feature] > tree.threshold[node]
-        worth = 0.0
-        for child, taken in zip(tree.children[node], (~goes_right, goes_right)):
-            follows, cover = followed & taken, covered * tree.n_rows[child] / tree.n_rows[node]
-            surplus = follows - cover
-            factor = cover + t * surplus
-            gain = surplus / factor
-            below = walk(child, reach * (factor / earlier_factor), {**seen, feature: (follows, cover, factor, gain)})
-            totals[feature] += weights @ (below * (gain - earlier_gain))
-            worth = worth + below
-        return worth
-
-    walk(0, np.ones((len(t), columns.shape[1])), {})
+            return product
+        following = followers.get(feature, all_rows)
+        right = following & (columns[feature] > tree.threshold[node])
+        worths = []
+        for child, follows in zip(tree.children[node], (following ^ right, right)):
+            cases = np.array([~following, following ^ follows, follows], dtype=float)
+            worths.append(walk(child, steps[child] @ cases * product, {**followers, feature: follows}))
+            totals[feature] += np.einsum("cr,cr->r", gains[child] @ worths[-1], cases[1:])
+        return worths[0] + worths[1]
+
+    walk(0, 1.0, {})
+
+
+def _quadrature_tables(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """What the split above each node does, for every t.
+
+    A row has either strayed at an earlier split on the same feature, strays at this one, or follows. ``steps`` is
+    the change in the feature's factor in those three cases, times the default share at a leaf. ``gains`` is the
+    change in what the feature adds per unit of worth, times the quadrature weight, in the last two.
+    """
+    cover, earlier_cover, most_features = _covers(tree)
+    points, weights = np.polynomial.legendre.leggauss(max(1, (most_features + 1) // 2))
+    t = (points + 1) / 2
+    follows, strays = t + (1 - t) * cover, (1 - t) * cover
+    followed, strayed = t + (1 - t) * earlier_cover, (1 - t) * earlier_cover
+
+    steps = np.stack([strays / strayed, strays / followed, follows / followed], axis=2)
+    steps *= np.where(tree.feature < 0, tree.default_share, 1)[:, None, None]
+    gains = np.stack([-cover / strays, (1 - cover) / follows], axis=1) - ((1 - earlier_cover) / followed)[:, None]
+    return steps, gains * weights / 2
+
+
+def _covers(tree: Tree) -> tuple[np.ndarray, np.ndarray, int]:
+    """The cover of the feature split above each node, with and without that split; and the most features on a path."""
+    cover, earlier_cover, most_features = np.ones((len(tree.feature), 1)), np.ones((len(tree.feature), 1)), 0
+    pending: list[tuple[int, dict[int, float]]] = [(0, {})]
+    while pending:
+        node, on_path = pending.pop()
+        feature, most_features = tree.feature[node], max(most_features, len(on_path))
+        for child in tree.children[node] if feature >= 0 else ():
+            earlier_cover[child] = on_path.get(feature, 1.0)
+            cover[child] = earlier_cover[child] * tree.n_rows[child] / tree.n_rows[node]
+            pending.append((child, {**on_path, feature: cover[child, 0]}))
+    return cover, earlier_cover, most_features
 
 
 def _depth(tree: Tree) -> int:

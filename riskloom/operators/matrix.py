@@ -85,6 +85,10 @@ class FeatureMatrix:
         """Compute the matrix once, for jobs that read it several times."""
         return FeatureMatrix(checkpoint(self.rows), self.names)
 
+    def keys(self) -> DataFrame:
+        """The other columns alone, computed once, for repeated passes that have no use for the features."""
+        return checkpoint(self.rows.drop(FEATURES))
+
     def save(self, store: Store, name: str, **details: Any) -> FeatureMatrix:
         """Replace a stored matrix, together with its names and any ``details``, and return it as read back."""
         with store.new_version(name) as folder:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.applicant_matrix import compute_matrix
+from riskloom.features.applicant_matrix import compute_matrix, labelled_matrix
 from riskloom.features.applications import IS_LABELLED, IS_NEW
 from riskloom.functions import sql
 from riskloom.operators import drift
@@ -41,14 +41,13 @@ def drift_job(
     Two random halves should not drift, so this shows the level of false alarms under the current features and
     rules. The next run of the store gets the tables ``report``, ``distributions`` and ``verdict``. Returns the report.
     """
-    store, tables = Store.open(spark, output), read_tables(spark, data_dir)
-    run_id = store.next_run_id()
-    matrix, _ = compute_matrix(tables)
+    store = Store.open(spark, output)
+    matrix, _ = labelled_matrix(spark, data_dir)
     scaler, is_current = run_concurrently(
-        spark, lambda: Scaler.fit(matrix), lambda: in_sample(matrix.rows, APPLICANT, 0.5, seed=seed)
+        spark, lambda: Scaler.fit(matrix), lambda: in_sample(matrix.keys(), APPLICANT, 0.5, seed=seed)
     )
     standardised = scaler.transform(matrix.with_column("is_current", is_current))
-    return _publish(store, run_id, Populations.of_matrix(standardised, "is_current"), rules)
+    return _publish(store, store.next_run_id(), Populations.of_matrix(standardised, "is_current"), rules)
 
 
 def drift_new_applicants(

@@ -8,7 +8,7 @@ from riskloom.functions.decisions import prediction
 from riskloom.models.examples import Examples
 from riskloom.models.explain import linear_importance, main_reasons, shapley_importance
 from riskloom.models.forest import impurity_importance, stored_versions
-from riskloom.models.learners import Logistic
+from riskloom.models.linear_learners import Logistic
 from riskloom.models.request_scorer import RequestScorer
 from riskloom.models.runs import write_ranking
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
@@ -66,7 +66,7 @@ def decision_reasons(
 
 def linear_attribution(spark: SparkSession, data_dir: str, *, learner: Logistic = BASELINE) -> DataFrame:
     """Rank the baseline logistic model's features by their mean absolute effect on the hold-out's log odds."""
-    split = split_form(read_table(spark, data_dir, "application_train"))
+    split = split_form(spark, data_dir)
     training = split.training.checkpoint()
     return linear_importance(learner.fit(Examples.of(training)).coefficients, training, split.holdout)
 

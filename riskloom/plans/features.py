@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features import history
-from riskloom.features.applicant_matrix import FIXED_FEATURES, build_matrix, fit_vocabularies
+from riskloom.features.applicant_matrix import FIXED_FEATURES, save_labelled_matrix
 from riskloom.features.applications import (
     INDICATOR_COLUMNS,
-    IS_LABELLED,
     application_expressions,
     fit_application_codes,
     usable_applications,
@@ -29,13 +28,11 @@ _SHARE_PREFIXES = {"bureau": "buro", "previous_application": "prev", "pos_cash_b
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the eight sources into one row of features per labelled applicant, stored as ``matrix``.
 
-    The ordered feature names and the vocabularies are stored with it. Returns the features with fixed names, as
-    one row per applicant and feature.
+    The ordered feature names and the vocabularies are stored with it, and ``output`` can then serve as the data
+    folder of the jobs that start from this matrix. Returns the features with fixed names, as one row per applicant
+    and feature.
     """
-    tables = read_tables(spark, data_dir)
-    vocabularies = fit_vocabularies(tables)
-    matrix = build_matrix(tables, vocabularies, IS_LABELLED)
-    stored = matrix.save(Store.open(spark, output), "matrix", vocabularies=vocabularies)
+    stored = save_labelled_matrix(read_tables(spark, data_dir), Store.open(spark, output))
     return stored.select(FIXED_FEATURES).feature_rows(APPLICANT, LABEL)
 
 

@@ -13,6 +13,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import all_slots, complete, melt, name_slots, small_table, stack, unfold, union_all
 from riskloom.runtime import checkpoint, map_concurrently
+from riskloom.sources.csv_files import blanks_to_null
 from riskloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, SOURCE_TABLES, text_columns
 from riskloom.sources.store import Store
 from riskloom.sources.tables import Tables, read_table, read_tables
@@ -33,13 +34,14 @@ _ROW_COUNT_COLUMNS = {
 def load_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the eight sources, usually headed CSV files, into typed tables, and report what arrived.
 
-    ``output`` can then serve as the data folder of any other job. Returns one row per table and column of the
-    loaded tables: rows, nulls, the finite range of a number column and the total characters of a text column.
+    NaN and empty text load as null, from any format. ``output`` can then serve as the data folder of any other job.
+    Returns one row per table and column of the loaded tables: rows, nulls, the finite range of a number column and
+    the total characters of a text column.
     """
     store = Store.open(spark, output)
 
     def load(name: str) -> DataFrame:
-        return _arrival_report(store.write_table(name, read_table(spark, data_dir, name)))
+        return _arrival_report(store.write_table(name, blanks_to_null(read_table(spark, data_dir, name))))
 
     return stack(dict(zip(SOURCE_TABLES, map_concurrently(spark, load, SOURCE_TABLES))), "table_name")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant_matrix import FIXED_FEATURES, compute_matrix
+from riskloom.features.applicant_matrix import FIXED_FEATURES, compute_matrix, labelled_matrix
 from riskloom.features.applications import IS_LABELLED, IS_NEW, UNDATED_COLUMNS
 from riskloom.features.model_inputs import FormInputs, MatrixInputs
 from riskloom.functions.numeric import LOWER_BOUND, UPPER_BOUND
@@ -88,7 +88,7 @@ def preprocess(spark: SparkSession, data_dir: str, output: str | None = None) ->
     was dropped for having no value, and its standardised range.
     """
     store = Store.open(spark, output)
-    matrix, vocabularies = compute_matrix(read_tables(spark, data_dir))
+    matrix, vocabularies = labelled_matrix(spark, data_dir)
     moments = checkpoint(feature_moments(matrix))
     scaler = Scaler.from_moments(matrix.names, moments.collect())
     scaler.transform(matrix).save(store, "standardised")
@@ -117,7 +117,7 @@ def select_features(spark: SparkSession, data_dir: str, output: str | None = Non
     The reduced matrix is stored as ``selected`` and its features as the file ``manifest``. Returns the ranking.
     """
     store = Store.open(spark, output)
-    matrix, _ = compute_matrix(read_tables(spark, data_dir))
+    matrix, _ = labelled_matrix(spark, data_dir)
     scaler = Scaler.fit(matrix)
     scores = checkpoint(mark_from_median(anova_scores(scaler.transform(matrix), LABEL), "f_score"))
     selected = names_where(scores, "selected", scaler.kept)

@@ -13,7 +13,7 @@ from riskloom.features.model_inputs import FormInputs
 from riskloom.functions.decisions import decision_columns, prediction
 from riskloom.models.examples import Examples
 from riskloom.models.forest import Forest
-from riskloom.models.learners import Logistic
+from riskloom.models.linear_learners import Logistic
 from riskloom.models.request_scorer import RequestScorer, decisions, quarantine
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.operators.metrics import confusion_counts, run_metrics

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
 from riskloom.functions.numeric import nan_to_null
-from riskloom.sources.schemas import SchemaError, number_columns
+from riskloom.operators.reshape import with_columns
+from riskloom.sources.schemas import SchemaError, number_columns, text_columns
 
 # Manifests and rankings are separated by semicolons, because feature names hold commas.
 LIST_SEPARATOR = ";"
@@ -31,9 +32,14 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, separator:
     rows = spark.read.options(**options).csv(
         location, schema, enforceSchema=False, mode="FAILFAST", positiveInf="inf", negativeInf="-inf"
     )
-    columns = {column: sql.name(column) for column in schema.names}
-    columns.update({column: nan_to_null(sql.name(column)) for column in number_columns(schema)})
-    return rows.selectExpr(*sql.aliased(columns))
+    return blanks_to_null(rows)
+
+
+def blanks_to_null(rows: DataFrame) -> DataFrame:
+    """The table with null for NaN and for empty text, which CSV cannot tell from a missing value."""
+    numbers = {column: nan_to_null(sql.name(column)) for column in number_columns(rows.schema)}
+    texts = {column: f"nullif({sql.name(column)}, '')" for column in text_columns(rows.schema)}
+    return with_columns(rows, numbers | texts)
 
 
 def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:

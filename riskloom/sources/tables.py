@@ -18,15 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Each may be one file or a folder of files.
     """
-    folder = Store(spark, data_dir)
-    if files.exists(spark, parquet := folder.path(f"{name}.parquet")):
-        return _conform(spark.read.parquet(parquet), name)
-    if folder.has(name):
-        return _conform(folder.read_table(name), name)
-    for entry in files.list_names(spark, data_dir):
-        if entry.lower() == f"{name}.csv":
-            return read_csv(spark, folder.path(entry), SCHEMAS[name])
-    raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    location = _locate(Store(spark, data_dir), name)
+    if location is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    if location.lower().endswith(".csv"):
+        return read_csv(spark, location, SCHEMAS[name])
+    return _conform(spark.read.parquet(location), name)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` would find the table."""
+    return _locate(Store(spark, data_dir), name) is not None
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = SOURCE_TABLES) -> Tables:
@@ -34,6 +36,15 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = SOURC
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)))
 
 
+def _locate(folder: Store, name: str) -> str | None:
+    if files.exists(folder.spark, parquet := folder.path(f"{name}.parquet")):
+        return parquet
+    for entry in files.list_names(folder.spark, folder.location):
+        if entry.lower() == f"{name}.csv":
+            return folder.path(entry)
+    return folder.current(name) if folder.has(name) else None
+
+
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns, in their order and types. Other columns are left unread."""
     declared = [(field.name, field.dataType.simpleString()) for field in SCHEMAS[name]]

@@ -2,10 +2,9 @@ import math
 
 import pytest
 
-from riskloom.features.applicant_matrix import FIXED_FEATURES, build_matrix, fit_vocabularies
+from riskloom.features.applicant_matrix import FIXED_FEATURES, build_matrix, fit_vocabularies, labelled_matrix
 from riskloom.features.applications import IS_LABELLED
 from riskloom.operators.aggregate import Summary, statistic, summarise
-from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.reshape import small_table
 from riskloom.plans import features, features_sql
 from riskloom.sources.tables import read_tables
@@ -52,10 +51,10 @@ def test_every_credit_weighs_the_same_in_the_rollup(spark, tmp_path):
 
 def test_the_stored_matrix_holds_the_category_features_and_their_vocabularies(spark, awkward, store):
     features.feature_matrix(spark, awkward, store.location)
-    matrix, details = FeatureMatrix.load(store, "matrix")
+    matrix, vocabularies = labelled_matrix(spark, store.location)
 
     assert len(FIXED_FEATURES) == 418 and matrix.names[:418] == FIXED_FEATURES
-    assert details["vocabularies"]["bureau_balance"]["status"][-1] == "nan"
+    assert vocabularies["bureau_balance"]["status"][-1] == "nan"
     assert_matches_sql(matrix.feature_rows("sk_id_curr"), features_sql.FULL_MATRIX, awkward)
 
 

@@ -9,9 +9,10 @@ import pytest
 from riskloom.features.model_inputs import split_form, split_matrix
 from riskloom.models.examples import Examples
 from riskloom.models.forest import ModelError
-from riskloom.models.learners import BalancedForest, Boosted, Logistic, RandomForest
+from riskloom.models.linear_learners import LinearSvm, Logistic
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.models.search import draw_settings
+from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.plans import explanation, scoring, training, tuning
 from riskloom.sources.manifest import Manifest
@@ -39,6 +40,23 @@ def exact_logistic(values, labels, weights, c):
     return solution[0], solution[1:]
 
 
+def svm_gap(classifier, matrix, penalty):
+    """How far a classifier's class-weighted objective lies above that of a long run to convergence."""
+    values, labels = as_arrays(matrix)
+    weights, design = balanced_weights(labels), np.insert(values, 0, 1, axis=1) * (2 * labels - 1)[:, None]
+    ridge = np.insert(np.full(values.shape[1], penalty), 0, 0)
+
+    def objective(solution):
+        return (weights * np.maximum(0, 1 - design @ solution)).mean() + ridge @ solution**2 / 2
+
+    best = np.zeros(len(ridge))
+    for _ in range(300):
+        slack = np.maximum(np.abs(1 - design @ best), 1e-7)
+        curvature = weights / (2 * slack * len(labels))
+        best = np.linalg.solve(design.T * curvature @ design + np.diag(ridge), design.T @ (curvature * (1 + slack)))
+    return objective(np.array([classifier.intercept, *classifier.coefficients.values()])) - objective(best)
+
+
 def assert_near_the_optimum(scores, split, c, balanced):
     values, labels = as_arrays(split.training)
     intercept, slopes = exact_logistic(values, labels, balanced_weights(labels) if balanced else 1, c)
@@ -48,7 +66,7 @@ def assert_near_the_optimum(scores, split, c, balanced):
 
 @pytest.fixture(scope="module")
 def form_split(spark, small):
-    return split_form(read_table(spark, small, "application_train"))
+    return split_form(spark, small)
 
 
 @pytest.fixture(scope="module")
@@ -84,11 +102,11 @@ def test_a_single_class_gives_a_constant_model(planted, learner):
     assert tuples(classifier.score(planted).select("p_default").distinct()) == [(0,)]
 
 
-@pytest.mark.parametrize("newton_width", [400, 0], ids=["newton", "lbfgs"])
-def test_both_logistic_solvers_minimise_the_same_loss(planted, newton_width):
+@pytest.mark.parametrize("width", [400, 0], ids=["least_squares", "gradients"])
+def test_both_logistic_solvers_minimise_the_same_loss(planted, width):
     values, labels = as_arrays(planted)
     intercept, slopes = exact_logistic(values, labels, balanced_weights(labels), c=0.01)
-    found = Logistic(c=0.01, balanced=True, newton_width=newton_width).fit(Examples.of(planted))
+    found = Logistic(c=0.01, balanced=True, least_squares_width=width).fit(Examples.of(planted))
     np.testing.assert_allclose([found.intercept, *found.coefficients.values()], [intercept, *slopes], atol=1e-3)
 
 
@@ -115,27 +133,18 @@ def test_the_baseline_reaches_the_optimum_and_records_its_run(spark, small, form
 
 def test_the_matrix_logistic_reaches_the_optimum(spark, small):
     scores = by_applicant(training.train_logistic(spark, small))
-    assert_near_the_optimum(scores, split_matrix(read_tables(spark, small)), c=0.1, balanced=False)
+    assert_near_the_optimum(scores, split_matrix(spark, small), c=0.1, balanced=False)
 
 
-def test_the_svm_comes_close_to_its_minimum(form_split):
-    values, labels = as_arrays(form_split.training)
-    weights, signs = balanced_weights(labels), 2 * labels - 1
-    design, penalty = np.insert(values, 0, 1, axis=1) * signs[:, None], np.insert(np.full(values.shape[1], 1e-4), 0, 0)
+def test_both_svm_solvers_minimise_the_same_loss(planted):
+    for width in (400, 0):
+        classifier = LinearSvm(penalty=0.1, least_squares_width=width).fit(Examples.of(planted))
+        assert svm_gap(classifier, planted, penalty=0.1) <= 0.005
 
-    def objective(solution):
-        return (weights * np.maximum(0, 1 - design @ solution)).mean() + penalty @ solution**2 / 2
-
-    # Each step minimises a parabola that touches the hinge from above (Groenen, Nalbantov and Bioch 2008).
-    best = np.zeros(len(penalty))
-    for _ in range(300):
-        slack = np.maximum(np.abs(1 - design @ best), 1e-7)
-        curvature = weights / (2 * slack * len(labels))
-        best = np.linalg.solve(design.T * curvature @ design + np.diag(penalty), design.T @ (curvature * (1 + slack)))
 
+def test_the_svm_comes_close_to_its_minimum(form_split):
     classifier = training.LINEAR_SVM.fit(Examples.of(form_split.training))
-    found = np.array([classifier.intercept, *classifier.coefficients.values()])
-    assert objective(found) - objective(best) <= 0.05
+    assert svm_gap(classifier, form_split.training, penalty=1e-4) <= 0.025
     scores = by_applicant(classifier.margins(form_split.holdout))
     assert pairwise_auc(scores.target, scores.margin) > 0.65
     assert (scores.prediction == (scores.margin > 0)).all()
