@@ -79,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options = parse_options(jobs[request.job], request.set)
         except ValueError as error:
             parser.error(str(error))
-        _run(jobs[request.job], request.data, request.output, options)
+        _run(jobs[request.job], request, options)
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
@@ -87,11 +87,12 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all batch jobs")
 
-    run = commands.add_parser("run", help="run a batch job and store its result")
+    run = commands.add_parser("run", help="run a batch job and show the start of its result")
     run.add_argument("job", choices=job_names, metavar="job", help="a name from 'list'")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", required=True, help="the store for the job's outputs")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change an option of the job")
+    run.add_argument("--keep-result", action="store_true", help="store the result even if the job has other outputs")
 
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.add_argument("stream", choices=STREAMS)
@@ -109,12 +110,14 @@ def _value(text: str) -> Any:
         return text
 
 
-def _run(job: Job, data_dir: str, output: str, options: dict[str, Any]) -> None:
-    store, result = Store(get_session(), output), f"{job.__name__}_result"
-    if "output" in inspect.signature(job).parameters:
-        options = {"output": output, **options}
-    store.write_table(result, job(store.spark, data_dir, **options)).show()
-    print(f"The result is in {store.current(result)}")
+def _run(job: Job, request: argparse.Namespace, options: dict[str, Any]) -> None:
+    store, name = Store(get_session(), request.output), f"{job.__name__}_result"
+    outputs = [request.output] if "output" in inspect.signature(job).parameters else []
+    result = job(store.spark, request.data, *outputs, **options)
+    if request.keep_result or not outputs:
+        result = store.write_table(name, result)
+        print(f"The result is in {store.current(name)}")
+    result.show()
 
 
 def _start_stream(request: argparse.Namespace) -> StreamingQuery:

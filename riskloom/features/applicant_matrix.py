@@ -22,7 +22,14 @@ from riskloom.features.applications import (
 )
 from riskloom.functions import sql
 from riskloom.operators.aggregate import Summary, summarise
-from riskloom.operators.categories import Vocabulary, fit_vocabulary, indicator_names, indicator_summary, indicators
+from riskloom.operators.categories import (
+    Vocabulary,
+    fit_vocabulary,
+    indicator_names,
+    indicator_summary,
+    indicators,
+    is_category,
+)
 from riskloom.operators.joins import attach
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import run_concurrently
@@ -156,6 +163,7 @@ def _history_blocks(tables: Tables, vocabularies: Vocabularies) -> list[_Block]:
 def _bureau_block(tables: Tables, vocabularies: Vocabularies) -> _Block:
     """Monthly statuses are averaged per credit first, so that a long history weighs no more than a short one."""
     statuses = {f"status_share_{slot}": status for slot, status in enumerate(vocabularies["bureau_balance"]["status"])}
-    credits = history.credit_rows(tables["bureau"], tables["bureau_balance"], statuses)
+    conditions = {column: is_category("status", status, with_missing=True) for column, status in statuses.items()}
+    credits = history.credit_rows(tables["bureau"], tables["bureau_balance"], conditions)
     mean_shares = {f"buro_status_{status}_mean_mean": f"avg({column})" for column, status in statuses.items()}
     return _Block(credits, history.BUREAU, indicator_summary("buro", vocabularies["bureau"]) | mean_shares)

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.numeric import difference, positive_part, ratio, sentinel_to_null
-from riskloom.operators.aggregate import Summary, statistic, summarise
-from riskloom.operators.categories import indicator_statistics, is_category
+from riskloom.functions.numeric import difference, nan_to_null, positive_part, ratio, sentinel_to_null
+from riskloom.operators.aggregate import Summary, summarise
+from riskloom.operators.categories import is_category
 from riskloom.operators.joins import attach
 from riskloom.operators.reshape import with_columns
 from riskloom.sources.schemas import APPLICANT, CREDIT, SCHEMAS, number_columns
@@ -95,13 +95,15 @@ DAYS_LATE = difference("days_entry_payment", "days_instalment")
 SHORTFALL = difference("amt_instalment", "amt_payment")
 
 
-def credit_rows(bureau: DataFrame, balance: DataFrame, status_shares: Mapping[str, str] | None = None) -> DataFrame:
+def credit_rows(bureau: DataFrame, balance: DataFrame, month_shares: Mapping[str, str] | None = None) -> DataFrame:
     """Each bureau credit with the span and length of its monthly history; null for a credit without any.
 
-    ``status_shares`` maps further column names to the status whose share of the months they hold.
+    ``month_shares`` maps further columns to a condition, and they hold the share of the months that meet it.
+    An infinite month is kept, so that it takes part in the applicant's statistics.
     """
-    months = {f"months_balance_{stat}": statistic("months_balance", stat) for stat in ("min", "max", "size")}
-    shares = {name: indicator_statistics("status", status)["mean"] for name, status in (status_shares or {}).items()}
+    months = {f"months_balance_{end}": f"{end}({nan_to_null('months_balance')})" for end in ("min", "max")}
+    months["months_balance_size"] = "count(1)"
+    shares = {name: f"count_if({condition}) / count(1)" for name, condition in (month_shares or {}).items()}
     return attach(bureau, [summarise(balance, CREDIT, months | shares)], CREDIT)
 
 

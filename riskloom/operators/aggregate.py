@@ -41,8 +41,7 @@ def statistic(column: str, stat: str, where: str | None = None) -> str:
 
 def aggregate(rows: DataFrame, by: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """``groupBy(by).agg(...)`` for named SQL expressions."""
-    packed = F.expr(f"struct({', '.join(sql.aliased(expressions))}) AS _packed")
-    return rows.groupBy(*by).agg(packed).select(*by, "_packed.*")
+    return rows.groupBy(*by).agg(*map(F.expr, sql.aliased(expressions)))
 
 
 def summarise(rows: DataFrame, key: str, expressions: Mapping[str, str]) -> DataFrame:

@@ -18,6 +18,9 @@ from riskloom.runtime import checkpoint, ship_library
 
 DONORS_PER_CELL = 2048
 
+# A task takes up to this many seekers per donor that a cell is meant to hold.
+_SEEKERS_PER_DONOR = 16
+
 # Cell walls are placed on a sample of bounded size. They affect the balance of the work, never the result.
 _SAMPLE_PER_CELL = 16
 _MAX_CELLS = 65_536
@@ -62,16 +65,19 @@ def nearest_in_space(
         starts = np.searchsorted(owners[by_owner], np.arange(len(reach) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(starts, numbers[by_owner])
 
-    housed = donors.withColumn("cell", home_cell(*axes))
+    def search(visitors: DataFrame) -> DataFrame:
+        housed = donors.withColumn("cell", home_cell(*axes))
+        return _search_cells(*_in_shards(visitors, housed, _SEEKERS_PER_DONOR * donors_per_cell), axes, weights, k)
+
     at_home = seekers.select(*axes).distinct().withColumn("cell", home_cell(*axes))
-    first = checkpoint(_search_cells(at_home, housed, axes, weights, k))
+    first = checkpoint(search(at_home))
     visits = (
         first.where("reach IS NOT NULL")
         .select(*axes, F.col("cell").alias("home"), F.explode(cells_within("reach", *axes)).alias("cell"))
         .where("cell != home")
         .drop("home")
     )
-    candidates = first.unionByName(_search_cells(visits, housed, axes, weights, k))
+    candidates = first.unionByName(search(visits))
     return first_per_group(candidates, axes, ["distance", "key"], k).select(*axes, "key", "value")
 
 
@@ -102,6 +108,22 @@ def nearest_on_line(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
     return first_per_group(candidates, place, ["distance", "key"], k).select(*place, "key", "value")
 
 
+def _in_shards(seekers: DataFrame, donors: DataFrame, seekers_per_shard: int) -> tuple[DataFrame, DataFrame]:
+    """Give each seeker a ``shard`` of bounded size within its ``cell``, and each shard a copy of the cell's donors.
+
+    Cells are balanced by donors, so any number of seekers may fall into one. The broadcast has one row per cell.
+    """
+    seekers = checkpoint(seekers)
+    needed = seekers.groupBy("cell").agg(F.ceil(F.count("*") / seekers_per_shard))
+    shards = F.broadcast(checkpoint(needed.toDF("cell", "n_shards")))
+    own_shard = F.pmod(F.xxhash64(*seekers.columns), F.col("n_shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+    return (
+        seekers.join(shards, "cell").select(*seekers.columns, own_shard.alias("shard")),
+        donors.join(shards, "cell").select(*donors.columns, every_shard.alias("shard")),
+    )
+
+
 def _search_cells(seekers: DataFrame, donors: DataFrame, axes: Sequence[str], weights: np.ndarray, k: int) -> DataFrame:
     """Each seeker's nearest donors in its ``cell``. The last of its rows has the ``reach`` still to be searched."""
 
@@ -114,7 +136,7 @@ def _search_cells(seekers: DataFrame, donors: DataFrame, axes: Sequence[str], we
         n_seekers, n_found = chosen.shape
         reach = np.full(chosen.shape, np.nan)
         reach[:, -1] = distances[:, -1] if n_found == k else np.inf
-        found = asking.take(np.arange(n_seekers).repeat(n_found))
+        found = asking.select([*axes, "cell"]).take(np.arange(n_seekers).repeat(n_found))
         for column in ("key", "value"):
             found = found.append_column(column, offering[column].take(chosen.ravel()))
         found = found.append_column("distance", pa.array(distances.ravel()))
@@ -122,4 +144,6 @@ def _search_cells(seekers: DataFrame, donors: DataFrame, axes: Sequence[str], we
 
     layout = donors.selectExpr(*axes, "cell", "key", "value", "double(NULL) AS distance", "double(NULL) AS reach")
     schema = ", ".join(f"{column} {data_type}" for column, data_type in layout.dtypes)
-    return seekers.groupBy("cell").cogroup(donors.groupBy("cell")).applyInArrow(search, schema)
+    # Both sides may stem from one table. Naming the columns anew lets Spark tell them apart.
+    asking, offering = (rows.toDF(*rows.columns).groupBy("cell", "shard") for rows in (seekers, donors))
+    return asking.cogroup(offering).applyInArrow(search, schema)

@@ -54,8 +54,8 @@ def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
 
     owners = changes.select(F.explode(F.array(APPLICANT, "former_applicant")).alias(APPLICANT))
     touched, delivered = owners.dropna().distinct(), changes.drop("former_applicant")
-    merged = stored.join(delivered.select(CREDIT), CREDIT, "anti").unionByName(delivered)
-    affected = checkpoint(lookup(merged, touched, [APPLICANT], "semi"))
+    unchanged = lookup(stored, touched, [APPLICANT], "semi").join(delivered.select(CREDIT), CREDIT, "anti")
+    affected = checkpoint(unchanged.unionByName(delivered))
     fresh = bureau_table(affected, lookup(balance, affected.select(CREDIT), [CREDIT], "semi"))
     emptied = touched.join(affected.select(APPLICANT).distinct(), APPLICANT, "anti")
 
@@ -87,10 +87,10 @@ def _pending_changes(spark: SparkSession, data_dir: str, store: Store, name: str
             credits.replace(with_columns(read_table(spark, data_dir, "bureau"), numbers | origin))
 
     (accepted, _), _ = run_concurrently(spark, lambda: _scan(spark, data_dir, store), start_from_bureau)
-    former = credits.read().selectExpr(
+    newest = checkpoint(first_per_group(accepted, [CREDIT], [F.desc("line_id")]))
+    former = lookup(credits.read(), newest.select(CREDIT), [CREDIT], "semi").selectExpr(
         CREDIT, f"{APPLICANT} AS former_applicant", "change_kind AS former_kind", "line_id AS former_line_id"
     )
-    newest = first_per_group(accepted, [CREDIT], [F.desc("line_id")])
     changes = newest.join(former, CREDIT, "left").where("former_line_id IS NULL OR line_id > former_line_id")
     change_kind = "if(former_kind IN ('kept', 'updated'), 'updated', 'inserted') AS change_kind"
     return credits, changes.selectExpr(*_CREDIT_COLUMNS, change_kind, "line_id", "former_applicant")

@@ -12,9 +12,17 @@ from riskloom.features.applications import (
     usable_applications,
 )
 from riskloom.functions import sql
+from riskloom.functions.numeric import finite
 from riskloom.operators.aggregate import aggregate, summarise
-from riskloom.operators.categories import MISSING, fit_vocabulary, indicator_statistics, observed_shares, one_hot_matrix
-from riskloom.operators.reshape import feature_rows, stack, unfold
+from riskloom.operators.categories import (
+    MISSING,
+    fit_vocabulary,
+    indicator_statistics,
+    is_category,
+    observed_shares,
+    one_hot_matrix,
+)
+from riskloom.operators.reshape import feature_rows, stack, unfold, with_columns
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, LABEL, text_columns
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, read_tables
@@ -118,8 +126,10 @@ def card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bureau credit the span, length and status mix of its monthly history."""
     bureau, balance = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
-    shares = {f"status_{status.lower()}_mean": status for status in (*BUREAU_STATUSES, MISSING)}
-    return history.credit_rows(bureau.select(CREDIT, APPLICANT), balance, shares)
+    shares = {f"status_{status.lower()}_mean": is_category("status", status) for status in BUREAU_STATUSES}
+    shares[f"status_{MISSING}_mean"] = "status IS NULL"
+    credits = history.credit_rows(bureau.select(CREDIT, APPLICANT), balance, shares)
+    return with_columns(credits, {end: finite(end) for end in ("months_balance_min", "months_balance_max")})
 
 
 def two_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

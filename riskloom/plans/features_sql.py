@@ -135,18 +135,20 @@ ONE_HOT = f"""
     WHERE value IS NOT NULL"""
 
 _STATUS_SHARES = ", ".join(
-    f"avg((coalesce(status, 'nan') = '{status}')::INT) AS status_{status.lower()}_mean"
-    for status in [*"012345CX", "nan"]
+    f"avg((status IS NOT DISTINCT FROM '{status}')::INT) AS status_{status.lower()}_mean" for status in "012345CX"
 )
 
 _MONTHS = f"""(
-    SELECT sk_id_bureau, {finite("min(month)")} AS months_balance_min, {finite("max(month)")} AS months_balance_max,
-        count(*) AS months_balance_size, {_STATUS_SHARES}
+    SELECT sk_id_bureau, min(month) AS months_balance_min, max(month) AS months_balance_max,
+        count(*) AS months_balance_size, {_STATUS_SHARES}, avg((status IS NULL)::INT) AS status_nan_mean
     FROM (SELECT *, {no_nan("months_balance")} AS month FROM bureau_balance) GROUP BY sk_id_bureau
 )"""
 
 ATTACH_AGGREGATE = f"""
-    SELECT * FROM (SELECT sk_id_bureau, sk_id_curr FROM bureau) LEFT JOIN {_MONTHS} USING (sk_id_bureau)"""
+    SELECT * REPLACE (
+        {finite("months_balance_min")} AS months_balance_min, {finite("months_balance_max")} AS months_balance_max
+    )
+    FROM (SELECT sk_id_bureau, sk_id_curr FROM bureau) LEFT JOIN {_MONTHS} USING (sk_id_bureau)"""
 
 
 def bureau_statistics(credits: str) -> str:

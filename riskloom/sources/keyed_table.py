@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.operators.ordering import first_per_group
 from riskloom.operators.reshape import union_all
-from riskloom.sources import files
 from riskloom.sources.store import Store
 
-_FULL_COPY = "_FULL_COPY"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -35,9 +32,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self.store.new_version(self.name) as folder:
-            rows.write.mode("append").parquet(folder)
-            files.create_marker(self.store.spark, f"{folder}/{_FULL_COPY}")
+        self.store.write_table(self.name, rows)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and drop the other keys listed in ``deleted``, all in one step."""
@@ -47,15 +42,15 @@ class KeyedTable:
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted is not None:
             changes.append(deleted.select(*self.keys, F.lit(True).alias("_deleted")))
-        change_no = len(self._layers())
-        with self.store.new_version(self.name) as folder:
+        change_no = len(self.store.layers(self.name))
+        with self.store.new_version(self.name, changes_only=True) as folder:
             union_all(changes).withColumn("_change_no", F.lit(change_no)).write.mode("append").parquet(folder)
         if change_no >= self.max_changes:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as it stands. Later upserts do not affect the result."""
-        *change_folders, full_copy = self._layers()
+        *change_folders, full_copy = self.store.layers(self.name)
         rows = self.store.spark.read.parquet(full_copy)
         if not change_folders:
             return rows
@@ -64,12 +59,3 @@ class KeyedTable:
         untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti").select(*map(sql.name, rows.columns))
         latest = first_per_group(changes, self.keys, [F.desc("_change_no")]) if change_folders[1:] else changes
         return untouched.unionByName(latest.where("NOT _deleted").drop("_deleted", "_change_no"))
-
-    def _layers(self) -> list[str]:
-        """The folders that make up the table, from the newest change down to the last full copy."""
-        layers = []
-        for folder in self.store.versions(self.name):
-            layers.append(folder)
-            if files.exists(self.store.spark, f"{folder}/{_FULL_COPY}"):
-                return layers
-        raise FileNotFoundError(f"{self.store.location} holds no {self.name}")

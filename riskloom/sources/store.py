@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import dropwhile
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from riskloom.runtime import shared_folder
 from riskloom.sources import csv_files, files
 
 _VERSION, _RUN = "v", "run_"
-_CLAIMED, _COMPLETE = "_CLAIMED", "_COMPLETE"
+_CLAIMED, _COMPLETE, _CHANGES_ONLY = "_CLAIMED", "_COMPLETE", "_CHANGES_ONLY"
 _DOCUMENT = "document.json"
 
 
@@ -48,10 +49,15 @@ class Store:
         return f"{self.location.rstrip('/')}/{name}"
 
     @contextmanager
-    def new_version(self, name: str) -> Iterator[str]:
-        """A fresh folder, which becomes the current version of ``name`` if the block succeeds."""
+    def new_version(self, name: str, *, changes_only: bool = False) -> Iterator[str]:
+        """A fresh folder, which becomes the current version of ``name`` if the block succeeds.
+
+        With ``changes_only``, it adds to the versions before it and does not replace them.
+        """
         output = self.at(name)
         folder = output.path(_numbered(_VERSION, output._claim(_VERSION)))
+        if changes_only:
+            files.create_marker(self.spark, f"{folder}/{_CHANGES_ONLY}")
         yield folder
         files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
@@ -71,6 +77,20 @@ class Store:
             return folder
         raise FileNotFoundError(f"{self.location} holds no {name}")
 
+    def layers(self, name: str) -> list[str]:
+        """The folders that make up an output: any that hold only changes, newest first, then the last full copy."""
+        layers = []
+        for folder in self.versions(name):
+            layers.append(folder)
+            if not files.exists(self.spark, f"{folder}/{_CHANGES_ONLY}"):
+                return layers
+        raise FileNotFoundError(f"{self.location} holds no {name}")
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of an output's replaced versions, which a retention job may remove once nobody reads them."""
+        full_copy = self.layers(name)[-1]
+        return list(dropwhile(lambda folder: folder != full_copy, self.versions(name)))[1:]
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table, and return it as read back."""
         with self.new_version(name) as folder:

@@ -11,7 +11,7 @@ from riskloom.operators.reshape import union_all
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.store import Store
-from riskloom.streaming.runner import start_upserts
+from riskloom.streaming.runner import start_upserts, unseen_rows
 
 
 def repayment_features(store: Store) -> KeyedTable:
@@ -27,7 +27,8 @@ def start_repayment_features(payments: DataFrame, store: Store, interval: str |
     """
     # Adding 0 turns -0 into 0, which the stream's memory of seen keys would tell apart.
     versions = payments.selectExpr(APPLICANT, f"{nan_to_null('num_instalment_version')} + 0D AS new_version")
-    rows = union_all([payment_rows(payments).withColumn("payment", F.lit(1)), versions.dropna().dropDuplicates()])
+    new_versions = unseen_rows(versions.dropna(), versions.columns)
+    rows = union_all([payment_rows(payments).withColumn("payment", F.lit(1)), new_versions])
     counts = {"instal_num_instalment_version_nunique": "count(new_version)", "instal_count": "count(payment)"}
     features = summarise(rows, APPLICANT, INSTALLMENTS.expressions() | counts)
     return start_upserts(features, repayment_features(store), interval)

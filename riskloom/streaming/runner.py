@@ -1,8 +1,9 @@
 """Reading arriving files, and starting restartable queries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,6 +26,21 @@ def arriving_files(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
+def unseen_rows(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row to arrive with each value of ``keys``.
+
+    A stream's ``dropDuplicates`` shuffles every row, which would send all copies of a frequent one to one task. So
+    copies are first dropped within each Arrow batch, where they lie.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch)
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return arrivals.mapInArrow(drop_copies, arrivals.schema).dropDuplicates(list(keys))
+
+
 def start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
     """Start a query that looks for data every ``interval``, or else takes what has arrived and then ends."""
     writer = writer.option("checkpointLocation", store.path(f"progress/{name}"))

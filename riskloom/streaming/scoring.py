@@ -7,10 +7,10 @@ from riskloom.functions.decisions import decision_columns
 from riskloom.models.request_scorer import ANSWER_SCHEMA, RequestScorer
 from riskloom.operators.aggregate import aggregate, summarise
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.requests import REQUEST, first_deliveries
+from riskloom.sources.requests import REQUEST
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.store import Store
-from riskloom.streaming.runner import start, start_upserts
+from riskloom.streaming.runner import start, start_upserts, unseen_rows
 
 _ANSWERS = "answers"
 
@@ -45,7 +45,7 @@ def start_decision_counts(
     answers = scorer.answer(requests).selectExpr(REQUEST, "date(received_at) AS received_on", outcome, "p_default")
     table = decision_counts(store)
     totals = {"n_requests": "count(1)", "mean_p_default": "avg(p_default)"}
-    return start_upserts(aggregate(first_deliveries(answers), table.keys, totals), table, interval)
+    return start_upserts(aggregate(unseen_rows(answers, [REQUEST]), table.keys, totals), table, interval)
 
 
 def latest_decisions(store: Store) -> KeyedTable:

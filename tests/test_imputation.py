@@ -83,6 +83,8 @@ def test_neighbour_means_are_exact_across_cells_with_copies_and_outliers(spark,
     values[1:40:3, 1] *= 40
     values[2:60:3, 1] = np.inf
     values[rng.random(1500) < 0.3, 0] = np.nan
+    # A crowd of distinct seekers far from all donors, too many for one task.
+    values[-500:, 0], values[-500:, 1:3] = np.nan, rng.normal(200, size=(500, 2))
 
     points = np.where(np.isfinite(values[:, 1:3]), values[:, 1:3], np.nan)
     points = np.where(np.isnan(points), np.nanmean(points, axis=0), points)
@@ -92,7 +94,7 @@ def test_neighbour_means_are_exact_across_cells_with_copies_and_outliers(spark,
         expected[seeker] = values[donors[distances.argsort(kind="stable")[:5]], 0].mean()
 
     rows = numbered(spark, values.tolist(), ["score", "x", "y", "constant"])
-    result = tuples(impute_by_neighbour_mean(rows, "id", "score", ["x", "y", "constant"], donors_per_cell=20))
+    result = tuples(impute_by_neighbour_mean(rows, "id", "score", ["x", "y", "constant"], donors_per_cell=16))
     np.testing.assert_allclose([score for _, _, score in result], expected)
     assert [imputed for _, imputed, _ in result] == np.isnan(values[:, 0]).tolist()
 

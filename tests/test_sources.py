@@ -71,6 +71,8 @@ def test_upserts_deletes_and_compaction(spark, store):
         table.upsert(small_table(spark, [(value, key) for key, value in changed.items()], "value int, key int"), gone)
         expected = {key: value for key, value in (expected | changed).items() if key != 9 + step}
         assert tuples(table.read()) == sorted((value, key) for key, value in expected.items())
+    assert [folder[-1] for folder in store.layers("t")] == ["7", "6", "5"]
+    assert [folder[-1] for folder in store.superseded("t")] == ["4", "3", "2", "1"]
 
 
 def test_a_debugging_copy_keeps_whole_histories_and_serves_as_a_data_folder(spark, awkward, store):
