@@ -3,6 +3,7 @@
 ``columns`` holds the batch with one array row per feature. A value at most the threshold goes left.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -52,10 +53,12 @@ def add_shapley_values(tree: Tree, columns: np.ndarray, totals: np.ndarray) -> N
         right = following & (columns[feature] > tree.threshold[node])
         worths = []
         for child, follows in zip(tree.children[node], (following ^ right, right)):
-            cases = np.array([~following, following ^ follows, follows], dtype=float)
-            worths.append(walk(child, steps[child] @ cases * product, {**followers, feature: follows}))
-            totals[feature] += np.einsum("cr,cr->r", gains[child] @ worths[-1], cases[1:])
-        return worths[0] + worths[1]
+            # A branch without defaults is worth nothing to any row.
+            if tree.default_share[child]:
+                cases = np.array([~following, following ^ follows, follows], dtype=float)
+                worths.append(walk(child, steps[child] @ cases * product, {**followers, feature: follows}))
+                totals[feature] += np.einsum("cr,cr->r", gains[child] @ worths[-1], cases[1:])
+        return reduce(np.add, worths) if worths else 0.0
 
     walk(0, 1.0, {})
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.features.applicant_matrix import labelled_matrix
 from riskloom.features.model_inputs import split_form, split_matrix
 from riskloom.models.examples import Examples
 from riskloom.models.forest import ModelError
@@ -14,7 +15,7 @@ from riskloom.models.scoring_model import ScoringModel
 from riskloom.models.search import draw_settings
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
 from riskloom.operators.matrix import FeatureMatrix
-from riskloom.plans import explanation, scoring, training, tuning
+from riskloom.plans import explanation, features, scoring, training, tuning
 from riskloom.sources.manifest import Manifest
 from riskloom.sources.tables import read_table, read_tables
 from tests.helpers import as_arrays, data_folder, matrix_of, pairwise_auc, read_rows, tuples
@@ -69,6 +70,13 @@ def form_split(spark, small):
     return split_form(spark, small)
 
 
+@pytest.fixture(scope="module")
+def stored_matrix(spark, small, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("features"))
+    features.feature_matrix(spark, small, folder)
+    return folder
+
+
 @pytest.fixture(scope="module")
 def planted(spark) -> FeatureMatrix:
     """One row in eight defaults, and only the first feature tells which."""
@@ -131,9 +139,9 @@ def test_the_baseline_reaches_the_optimum_and_records_its_run(spark, small, form
     assert ScoringModel.load(spark, parameters["model"]).classifier.names == form_split.training.names
 
 
-def test_the_matrix_logistic_reaches_the_optimum(spark, small):
-    scores = by_applicant(training.train_logistic(spark, small))
-    assert_near_the_optimum(scores, split_matrix(spark, small), c=0.1, balanced=False)
+def test_the_matrix_logistic_reaches_the_optimum(spark, stored_matrix):
+    scores = by_applicant(training.train_logistic(spark, stored_matrix))
+    assert_near_the_optimum(scores, split_matrix(spark, stored_matrix), c=0.1, balanced=False)
 
 
 def test_both_svm_solvers_minimise_the_same_loss(planted):
@@ -142,10 +150,10 @@ def test_both_svm_solvers_minimise_the_same_loss(planted):
         assert svm_gap(classifier, planted, penalty=0.1) <= 0.005
 
 
-def test_the_svm_comes_close_to_its_minimum(form_split):
+def test_the_svm_comes_close_to_its_minimum(spark, small, form_split):
     classifier = training.LINEAR_SVM.fit(Examples.of(form_split.training))
     assert svm_gap(classifier, form_split.training, penalty=1e-4) <= 0.025
-    scores = by_applicant(classifier.margins(form_split.holdout))
+    scores = by_applicant(training.train_linear_svm(spark, small))
     assert pairwise_auc(scores.target, scores.margin) > 0.65
     assert (scores.prediction == (scores.margin > 0)).all()
 
@@ -168,8 +176,31 @@ def test_rebalancing_never_touches_the_holdout(spark, small, form_split):
     assert rows["none"].tp < min(rows["class_weights"].tp, rows["undersample"].tp)
 
 
-def test_every_family_beats_chance_and_the_leaderboard_adds_up(spark, small, store):
-    board = training.model_leaderboard(spark, small, store.location).orderBy("model_rank").collect()
+def test_the_forest_job_exports_importances_that_sum_to_one(spark, stored_matrix, store):
+    scores = by_applicant(training.train_forest(spark, stored_matrix, store.location))
+    assert pairwise_auc(scores.target, scores.p_default) > 0.65
+    names, values = zip(*store.read_delimited("feature_importances", "feature string, importance double").collect())
+    assert names[0].startswith("ext_source") and sum(values) == pytest.approx(1)
+
+
+def test_the_stored_balanced_forest_repeats_its_holdout_scores(spark, stored_matrix, store):
+    learner = BalancedForest(trees=8, max_depth=5, max_bags=4)
+    scores = by_applicant(training.train_balanced_forest(spark, stored_matrix, store.location, learner=learner))
+    assert pairwise_auc(scores.target, scores.p_default) > 0.65
+
+    model = ScoringModel.load(spark, store.location)
+    matrix, _ = labelled_matrix(spark, stored_matrix)
+    again = by_applicant(model.classifier.score(model.inputs.scaler.transform(matrix))).set_index("sk_id_curr")
+    np.testing.assert_allclose(again.p_default[scores.sk_id_curr], scores.p_default)
+
+
+def test_the_boosting_job_beats_chance(spark, stored_matrix):
+    scores = by_applicant(training.train_boosted(spark, stored_matrix, learner=Boosted(trees=10)))
+    assert pairwise_auc(scores.target, scores.p_default) > 0.65
+
+
+def test_every_family_beats_chance_and_the_leaderboard_adds_up(spark, stored_matrix, store):
+    board = training.model_leaderboard(spark, stored_matrix, store.location).orderBy("model_rank").collect()
     assert [(row.cost, row.model) for row in board] == sorted((10 * row.fn + row.fp, row.model) for row in board)
     runs = {store.run(run_id).read_document("parameters")["family"]: store.run(run_id) for run_id in range(1, 5)}
     assert {row.model for row in board} == set(runs) == set(training.FAMILIES)
@@ -179,8 +210,8 @@ def test_every_family_beats_chance_and_the_leaderboard_adds_up(spark, small, sto
         assert (row.n_holdout, row.tp) == (len(scores), (scores.target & scores.prediction).sum())
 
 
-def test_out_of_fold_probabilities(spark, small, store):
-    scores = by_applicant(tuning.kfold_auc_run(spark, small, store.location))
+def test_out_of_fold_probabilities(spark, stored_matrix, store):
+    scores = by_applicant(tuning.kfold_auc_run(spark, stored_matrix, store.location))
     sizes = Counter(scores.fold)
     assert scores.sk_id_curr.is_unique and len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) <= 1
     for _, fold in scores.groupby("fold"):
