@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 from weakref import WeakSet
@@ -73,6 +74,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which lasts until the application ends."""
+    return files.create_temporary_folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """``checkpoint`` as compressed Parquet, so that later passes read only the columns and partitions they need."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting for the jobs that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers, whether or not it is installed there."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -1,4 +1,4 @@
-"""Small files and folder listings on any file system that Spark can reach. Nothing here deletes."""
+"""Small files and folder listings on any file system that Spark can reach."""
 
 import json
 from contextlib import closing
@@ -33,6 +33,16 @@ def create_marker(spark: SparkSession, location: str) -> bool:
     return file_system.createNewFile(path)
 
 
+def create_temporary_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that is removed when the application ends. One that is already there is refused."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:
     """Write a new file, and return its full URI."""
     file_system, path = _resolve(spark, location)
