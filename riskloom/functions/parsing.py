@@ -8,6 +8,7 @@ from riskloom.functions.numeric import finite
 
 _DECIMAL = sql.text(r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z")
 _INTEGER = sql.text(r"\A *+[+-]?[0-9]++ *+\z")
+_PARTS = sql.text(r"\A *+([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)")
 
 
 def parse_decimal(text: str) -> str:
@@ -23,11 +24,16 @@ def parse_integer(text: str) -> str:
 def whole_number(text: str, parsed: str) -> str:
     """The bigint that a decimal such as ``2.0`` or ``1e3`` stands for, given its ``parse_decimal`` value.
 
-    Doubles skip integers from 2^53 on, so greater numbers are read again from the text.
+    A double can lose a fraction or skip an integer, so the number is judged and read from its digits.
     """
-    exact = f"try_cast({text} AS decimal(38, 18))"
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, {_PARTS}, {part})" for part in range(1, 5))
+    digits = f"({whole} || {fraction})"
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS double), 0)"
+    zeros = f"({point} - length(trim(TRAILING '0' FROM {digits})))"
     return f"""CASE
-        WHEN {parsed} != rint({parsed}) THEN NULL
-        WHEN abs({parsed}) < {sql.number(2**53)} THEN bigint({parsed})
-        WHEN abs({parsed}) <= {sql.number(2**63)} THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)
+        WHEN {parsed} IS NULL THEN NULL
+        WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS bigint)
+        WHEN btrim({digits}, '0') = '' THEN 0L
+        WHEN {zeros} BETWEEN 0 AND 18
+            THEN try_cast({sign} || btrim({digits}, '0') || repeat('0', int({zeros})) AS bigint)
     END"""

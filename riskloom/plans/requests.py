@@ -46,17 +46,20 @@ def manifest_conform(
 ) -> DataFrame:
     """Store the valid requests as ``typed_requests``, with a column per field in the manifest's order and types.
 
-    The manifest is the data folder's table, or else the ``features;type`` file at ``manifest_file``. Returns one
-    row per request and field, with the value in the column of its type.
+    The manifest is the data folder's table, or else the ``features;type`` file at ``manifest_file``. Columns
+    cannot differ only by case, so a name that would clash gets a suffix; ``typed_columns`` has each field's column.
+    Returns one row per request and field, with the value in the column of its type.
     """
     manifest = Manifest.read_file(spark, manifest_file) if manifest_file else Manifest.read(spark, data_dir)
     valid = validate(read_table(spark, data_dir, "scoring_requests"), manifest).where(IS_VALID)
-    typed = first_deliveries(valid.selectExpr(REQUEST, *sql.aliased(typed_fields(manifest))))
-    stored = Store.open(spark, output).write_table("typed_requests", typed)
+    store, columns = Store.open(spark, output), manifest.column_names(beside=[REQUEST])
+    fields = sql.aliased({columns[name]: value for name, value in typed_fields(manifest).items()})
+    stored = store.write_table("typed_requests", first_deliveries(valid.selectExpr(REQUEST, *fields)))
+    store.write_document("typed_columns", columns)
 
     empty = {"long_value": "bigint(NULL)", "double_value": "double(NULL)", "text_value": "string(NULL)"}
     values = {
-        field.name: {"feature_no": f"{field.number}L", **empty, f"{field.kind}_value": sql.name(field.name)}
+        field.name: {"feature_no": f"{field.number}L", **empty, f"{field.kind}_value": sql.name(columns[field.name])}
         for field in manifest.fields
     }
     return unfold(stored, [REQUEST], "feature_name", values).select(REQUEST, "feature_no", "feature_name", *empty)

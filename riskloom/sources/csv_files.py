@@ -1,7 +1,6 @@
 """Headed UTF-8 CSV files in the RFC 4180 dialect: inner quotes are doubled and spaces are data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
@@ -20,13 +19,17 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.write.options(**_DIALECT).csv(folder, mode="append", sep=separator, emptyValue="")
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType, separator: str = ",", *, multi_line: bool = False
+) -> DataFrame:
     """A CSV file or folder as a typed table; empty fields and NaN are null.
 
     Every header must list the schema's columns in order, in upper or lower case. A line that does not fit
     fails the job: for input that is known to be dirty, see ``riskloom.sources.deliveries``.
+
+    Quoted fields may hold line breaks only with ``multi_line``. Spark then cannot split a file among tasks.
     """
-    options = {**_DIALECT, "sep": separator, "multiLine": _has_quoted_line_breaks(spark, location)}
+    options = {**_DIALECT, "sep": separator, "multiLine": multi_line}
     header = spark.read.options(**options).csv(location).columns
     _check_header(location, header, schema.names)
     rows = spark.read.options(**options).csv(
@@ -42,12 +45,6 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return with_columns(rows, numbers | texts)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
-    """Spark cannot split a file whose records span lines, so that mode is used only where some do."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(location).where(quotes % 2 == 1).count() > 0
-
-
 def _check_header(location: str, header: list[str], declared: list[str]) -> None:
     found, expected = [name.lower() for name in header], [name.lower() for name in declared]
     if found != expected:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,9 @@ class Manifest:
     @classmethod
     def read_file(cls, spark: SparkSession, location: str) -> Self:
         """One headed ``features;type`` file. Fields are numbered from 1, in the order of its lines."""
-        lines = read_csv(spark, location, _FILE_SCHEMA, LIST_SEPARATOR).select(F.monotonically_increasing_id(), "*")
-        rows = sorted(collect_bounded(lines, MAX_FIELDS, "manifest fields"))
+        lines = read_csv(spark, location, _FILE_SCHEMA, LIST_SEPARATOR, multi_line=True)
+        numbered = lines.select(F.monotonically_increasing_id(), "*")
+        rows = sorted(collect_bounded(numbered, MAX_FIELDS, "manifest fields"))
         return cls([Field(row.features, row.type, number) for number, row in enumerate(rows, start=1)])
 
     @classmethod
@@ -74,6 +76,16 @@ class Manifest:
         """The names of the fields of the given kinds."""
         return [field.name for field in self.fields if field.kind in kinds]
 
+    def column_names(self, beside: Sequence[str] = ()) -> dict[str, str]:
+        """A column name for each field: its own, or with a suffix where that would clash, whatever the case."""
+        taken, columns = {name.lower() for name in beside}, {}
+        own = {name.lower() for name in self.names}
+        for name in self.names:
+            suffixed = (f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in own)
+            columns[name] = next(column for column in chain([name], suffixed) if column.lower() not in taken)
+            taken.add(columns[name].lower())
+        return columns
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The manifest in the form that ``read`` takes."""
         return small_table(spark, self.fields, SCHEMAS["feature_manifest"].toDDL())

@@ -21,6 +21,12 @@ REASONS = ["outcome", "missing_fields", "bad_fields"]
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
+# Spark would pass a bare number through a double. So numbers are quoted before parsing, behind a mark of two Unicode
+# noncharacters, by which they are restored afterwards. The pattern skips to the next number outside any string.
+_MARK = "\ufdd0\ufdef"
+_NEXT_NUMBER = sql.text(r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)')
+_QUOTED, _MARKED_NUMBER = sql.text(f'$1"{_MARK}$2"'), sql.text(f'"{_MARK}([^"]*+)"')
+
 
 def validate(requests: DataFrame, manifest: Manifest) -> DataFrame:
     """Add each request's ``outcome``: ``valid``, ``invalid`` or, if the body is no JSON object, ``malformed``.
@@ -39,7 +45,7 @@ def validate(requests: DataFrame, manifest: Manifest) -> DataFrame:
     by_position = f"CAST(content AS struct<{', '.join(f'{position}: string' for position in positions)}>)"
     rows = with_costly_columns(_with_content(requests, declared), {"_sent": by_position})
     texts = sql.array((f"_sent.{position}" for position in positions), "string")
-    rows = with_costly_columns(rows, {"texts": f"if(_sent IS NULL, NULL, {texts})"})
+    rows = with_costly_columns(rows, {"texts": f"if(_sent IS NULL, NULL, {_as_sent(texts)})"})
     rows = with_costly_columns(rows, {FEATURES: f"transform(texts, sent -> {parse_decimal('sent')})"})
 
     is_unfit = " ".join(f"WHEN '{kind}' THEN {value} IS NULL" for kind, value in _typed_values("slot").items())
@@ -72,12 +78,22 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 def with_sent_fields(requests: DataFrame) -> DataFrame:
     """The requests that are JSON objects, with their top-level ``fields``: structs of ``key`` and ``value`` text."""
     objects = _with_content(requests, MapType(StringType(), StringType())).where("content IS NOT NULL")
-    objects = with_costly_columns(objects, {"_names": "map_keys(content)", "_entries": "map_entries(content)"})
-    last_of_each = "filter(_entries, (entry, i) -> NOT array_contains(slice(_names, i + 2, size(_names)), entry.key))"
-    fields = f"if(size(array_distinct(_names)) = size(_names), _entries, {last_of_each}) AS fields"
+    by_name = "sort_array(transform(map_keys(content), (key, position) -> struct(key AS key, position AS position)))"
+    objects = with_costly_columns(objects, {"_names": by_name, "_values": _as_sent("map_values(content)")})
+    last_of_each = "filter(_names, (name, i) -> NOT name.key <=> get(_names, i + 1).key)"
+    fields = f"transform({last_of_each}, name -> struct(name.key AS key, _values[name.position] AS value)) AS fields"
     return objects.selectExpr(*map(sql.name, requests.columns), fields)
 
 
+def _as_sent(values: str) -> str:
+    """An array of parsed values with their numbers, also those inside arrays and objects, spelled as in the body."""
+    return f"""transform({values}, sent -> CASE
+        WHEN startswith(sent, {sql.text(_MARK)}) THEN substring(sent, {len(_MARK) + 1})
+        WHEN contains(sent, {sql.text(_MARK)}) THEN regexp_replace(sent, {_MARKED_NUMBER}, '$1')
+        ELSE sent
+    END)"""
+
+
 def _typed_values(slot: str) -> dict[str, str]:
     """The field at a slot, read as each kind."""
     text, number = f"texts[{slot}]", f"{FEATURES}[{slot}]"
@@ -91,7 +107,8 @@ def _with_content(requests: DataFrame, object_type: DataType) -> DataFrame:
     braces and once inside brackets: nothing but white space can follow it in a way that closes both.
     """
     schema = sql.text(StructType().add("content", object_type).add("fault", StringType()).json())
-    parsed = f"""from_json('{{"content":' || body || '}}', {schema}, {_STRICT})"""
+    quoted = f"regexp_replace(body, {_NEXT_NUMBER}, {_QUOTED})"
+    parsed = f"""from_json('{{"content":' || {quoted} || '}}', {schema}, {_STRICT})"""
     is_one_value = "json_array_length('[' || body || ']') = 1"
     rows = with_costly_columns(spread(requests), {"_parsed": f"if({is_one_value}, {parsed}, NULL)"})
     return rows.selectExpr("*", "if(_parsed.fault IS NULL, _parsed.content, NULL) AS content")
