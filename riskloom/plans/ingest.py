@@ -31,17 +31,22 @@ _ROW_COUNT_COLUMNS = {
 }
 
 
-def load_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_sources(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, multi_line: bool = False
+) -> DataFrame:
     """Load the eight sources, usually headed CSV files, into typed tables, and report what arrived.
 
     NaN and empty text load as null, from any format. ``output`` can then serve as the data folder of any other job.
     Returns one row per table and column of the loaded tables: rows, nulls, the finite range of a number column and
     the total characters of a text column.
+
+    Set ``multi_line`` if quoted fields hold line breaks. Each file is then read by one task, so deliver many.
     """
     store = Store.open(spark, output)
 
     def load(name: str) -> DataFrame:
-        return _arrival_report(store.write_table(name, blanks_to_null(read_table(spark, data_dir, name))))
+        rows = read_table(spark, data_dir, name, multi_line=multi_line)
+        return _arrival_report(store.write_table(name, blanks_to_null(rows)))
 
     return stack(dict(zip(SOURCE_TABLES, map_concurrently(spark, load, SOURCE_TABLES))), "table_name")
 

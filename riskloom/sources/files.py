@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> bool:
     """Create an empty file; false if someone else already has."""
     file_system, path = _resolve(spark, location)

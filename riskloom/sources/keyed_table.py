@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.operators.ordering import first_per_group
 from riskloom.operators.reshape import union_all
-from riskloom.sources.store import Store
+from riskloom.sources import files
+from riskloom.sources.store import Store, number_of
+
+_MERGE_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,8 @@ class KeyedTable:
     """A stored table with one row per non-null key.
 
     An upsert writes only the changed rows, as a new version, so its cost follows the change and not the table.
-    Reading lays the changes over the last full copy. After ``max_changes`` upserts, a new full copy is written.
+    Reading lays the changes over the last full copy. When there are ``max_changes`` layers of changes, the small ones
+    are merged with each other; the full copy is written anew only once they have reached half its size.
     Repeating an upsert leaves the table as it is, which makes it safe to replay a batch after a stop.
     """
 
@@ -42,11 +46,9 @@ class KeyedTable:
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted is not None:
             changes.append(deleted.select(*self.keys, F.lit(True).alias("_deleted")))
-        change_no = len(self.store.layers(self.name))
-        with self.store.new_version(self.name, changes_only=True) as folder:
-            union_all(changes).withColumn("_change_no", F.lit(change_no)).write.mode("append").parquet(folder)
-        if change_no >= self.max_changes:
-            self.replace(self.read())
+        self._add_layer(union_all(changes), self.store.layers(self.name))
+        if len(layers := self.store.layers(self.name)) > self.max_changes:
+            self._merge_newest(layers)
 
     def read(self) -> DataFrame:
         """The table as it stands. Later upserts do not affect the result."""
@@ -54,8 +56,25 @@ class KeyedTable:
         rows = self.store.spark.read.parquet(full_copy)
         if not change_folders:
             return rows
-        schema = rows.selectExpr("*", "false AS _deleted", "0 AS _change_no").schema
-        changes = self.store.spark.read.schema(schema).parquet(*change_folders)
+        changes = self.store.spark.read.parquet(*change_folders)
         untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti").select(*map(sql.name, rows.columns))
-        latest = first_per_group(changes, self.keys, [F.desc("_change_no")]) if change_folders[1:] else changes
-        return untouched.unionByName(latest.where("NOT _deleted").drop("_deleted", "_change_no"))
+        return untouched.unionByName(self._latest(changes, change_folders).where("NOT _deleted").drop("_deleted"))
+
+    def _add_layer(self, changes: DataFrame, beneath: Sequence[str]) -> None:
+        with self.store.new_version(self.name, on_top_of=beneath) as folder:
+            changes.withColumn("_change_no", F.lit(number_of(folder))).write.mode("append").parquet(folder)
+
+    def _latest(self, changes: DataFrame, folders: Sequence[str]) -> DataFrame:
+        latest = first_per_group(changes, self.keys, [F.desc("_change_no")]) if folders[1:] else changes
+        return latest.drop("_change_no")
+
+    def _merge_newest(self, layers: Sequence[str]) -> None:
+        """Merge the two newest layers, and each further one that is not much larger than those above it together."""
+        sizes, count = [files.size_in_bytes(self.store.spark, folder) for folder in layers], 2
+        while count < len(layers) and sizes[count] <= _MERGE_RATIO * sum(sizes[:count]):
+            count += 1
+        if count == len(layers):
+            self.replace(self.read())
+        else:
+            merged = layers[:count]
+            self._add_layer(self._latest(self.store.spark.read.parquet(*merged), merged), layers[count:])

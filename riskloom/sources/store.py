@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import dropwhile
 from typing import Any, Self
 
@@ -24,7 +24,7 @@ from riskloom.runtime import shared_folder
 from riskloom.sources import csv_files, files
 
 _VERSION, _RUN = "v", "run_"
-_CLAIMED, _COMPLETE, _CHANGES_ONLY = "_CLAIMED", "_COMPLETE", "_CHANGES_ONLY"
+_CLAIMED, _COMPLETE, _BENEATH = "_CLAIMED", "_COMPLETE", "_BENEATH"
 _DOCUMENT = "document.json"
 
 
@@ -34,6 +34,7 @@ class Store:
 
     spark: SparkSession
     location: str
+    _last_claimed: dict[str, int] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None = None) -> Self:
@@ -42,29 +43,29 @@ class Store:
 
     def at(self, name: str) -> Self:
         """A store inside this one."""
-        return type(self)(self.spark, self.path(name))
+        return replace(self, location=self.path(name))
 
     def path(self, name: str) -> str:
         """The location of an entry."""
         return f"{self.location.rstrip('/')}/{name}"
 
     @contextmanager
-    def new_version(self, name: str, *, changes_only: bool = False) -> Iterator[str]:
+    def new_version(self, name: str, *, on_top_of: Sequence[str] = ()) -> Iterator[str]:
         """A fresh folder, which becomes the current version of ``name`` if the block succeeds.
 
-        With ``changes_only``, it adds to the versions before it and does not replace them.
+        It adds to the folders ``on_top_of``, and replaces all others.
         """
         output = self.at(name)
         folder = output.path(_numbered(_VERSION, output._claim(_VERSION)))
-        if changes_only:
-            files.create_marker(self.spark, f"{folder}/{_CHANGES_ONLY}")
+        if on_top_of:
+            files.write_json(self.spark, f"{folder}/{_BENEATH}", list(map(number_of, on_top_of)))
         yield folder
         files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
     def versions(self, name: str) -> Iterator[str]:
         """The folders of an output's complete versions, newest first."""
         output = self.at(name)
-        folders = (output.path(_numbered(_VERSION, number)) for number in reversed(output._numbers(_VERSION)))
+        folders = (output.path(_numbered(_VERSION, number)) for number in output._descending(_VERSION))
         return (folder for folder in folders if files.exists(self.spark, f"{folder}/{_COMPLETE}"))
 
     def has(self, name: str) -> bool:
@@ -79,17 +80,16 @@ class Store:
 
     def layers(self, name: str) -> list[str]:
         """The folders that make up an output: any that hold only changes, newest first, then the last full copy."""
-        layers = []
-        for folder in self.versions(name):
-            layers.append(folder)
-            if not files.exists(self.spark, f"{folder}/{_CHANGES_ONLY}"):
-                return layers
-        raise FileNotFoundError(f"{self.location} holds no {name}")
+        top = self.current(name)
+        note = f"{top}/{_BENEATH}"
+        beneath = files.read_json(self.spark, note) if files.exists(self.spark, note) else []
+        return [top, *(self.at(name).path(_numbered(_VERSION, number)) for number in beneath)]
 
     def superseded(self, name: str) -> list[str]:
         """The folders of an output's replaced versions, which a retention job may remove once nobody reads them."""
-        full_copy = self.layers(name)[-1]
-        return list(dropwhile(lambda folder: folder != full_copy, self.versions(name)))[1:]
+        layers = self.layers(name)
+        older = dropwhile(lambda folder: folder != layers[0], self.versions(name))
+        return [folder for folder in older if folder not in layers]
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table, and return it as read back."""
@@ -109,7 +109,8 @@ class Store:
 
     def read_delimited(self, name: str, schema: str) -> DataFrame:
         """A list written by ``write_delimited``."""
-        return csv_files.read_csv(self.spark, self.current(name), StructType.fromDDL(schema), csv_files.LIST_SEPARATOR)
+        layout = StructType.fromDDL(schema)
+        return csv_files.read_csv(self.spark, self.current(name), layout, csv_files.LIST_SEPARATOR, multi_line=True)
 
     def write_document(self, name: str, content: Any) -> None:
         """Replace a JSON document, such as fitted statistics or a run's parameters."""
@@ -132,10 +133,18 @@ class Store:
         """``write_table`` for one run. The stored rows also carry their ``run_id``, for ``read_runs``."""
         return self.run(run_id).write_table(name, rows.selectExpr(f"{run_id} AS run_id", "*")).drop("run_id")
 
+    @property
+    def is_run(self) -> bool:
+        """Whether this is the store of one run."""
+        return self.location.rstrip("/").endswith(_numbered(_RUN, number_of(self.location) or 0))
+
+    def runs(self) -> list[Self]:
+        """The stores of all runs, oldest first."""
+        return list(map(self.run, self._numbers(_RUN)))
+
     def read_runs(self, name: str) -> DataFrame:
         """One table across all runs that have written it."""
-        runs = map(self.run, self._numbers(_RUN))
-        folders = [run.current(name) for run in runs if run.has(name)]
+        folders = [run.current(name) for run in self.runs() if run.has(name)]
         if not folders:
             raise FileNotFoundError(f"No run in {self.location} holds {name}")
         return self.spark.read.parquet(*folders)
@@ -144,12 +153,27 @@ class Store:
         matches = (re.fullmatch(rf"{prefix}(\d+)", name) for name in files.list_names(self.spark, self.location))
         return sorted(int(match[1]) for match in matches if match)
 
+    def _descending(self, prefix: str) -> Iterator[int]:
+        """The numbers taken; 0 if there is none. A writer finds the newest from its own last, without a listing."""
+        newest = self._last_claimed.get(self.path(prefix)) or max(self._numbers(prefix), default=0)
+        while files.exists(self.spark, self.path(_numbered(prefix, newest + 1))):
+            newest += 1
+        yield newest
+        yield from (number for number in reversed(self._numbers(prefix)) if number < newest)
+
     def _claim(self, prefix: str) -> int:
-        number = max(self._numbers(prefix), default=0) + 1
+        number = next(self._descending(prefix)) + 1
         while not files.create_marker(self.spark, self.path(f"{_numbered(prefix, number)}/{_CLAIMED}")):
             number += 1
+        self._last_claimed[self.path(prefix)] = number
         return number
 
 
+def number_of(folder: str) -> int | None:
+    """The number of a version's or a run's folder."""
+    match = re.search(rf"(?:^|/)(?:{_VERSION}|{_RUN})(\d+)/*$", folder)
+    return int(match[1]) if match else None
+
+
 def _numbered(prefix: str, number: int) -> str:
     return f"{prefix}{number:06d}"

@@ -13,16 +13,16 @@ from riskloom.sources.store import Store
 Tables = dict[str, DataFrame]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, multi_line: bool = False) -> DataFrame:
     """The table ``<name>.parquet``, ``<name>.csv`` or, as another job stored it, ``<name>``.
 
-    Each may be one file or a folder of files.
+    Each may be one file or a folder of files. ``multi_line`` allows quoted line breaks in CSV.
     """
     location = _locate(Store(spark, data_dir), name)
     if location is None:
         raise FileNotFoundError(f"{data_dir} holds no table {name}")
     if location.lower().endswith(".csv"):
-        return read_csv(spark, location, SCHEMAS[name])
+        return read_csv(spark, location, SCHEMAS[name], multi_line=multi_line)
     return _conform(spark.read.parquet(location), name)
 
 

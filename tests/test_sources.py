@@ -6,6 +6,8 @@ import pytest
 
 from riskloom.operators.reshape import small_table
 from riskloom.plans import features, ingest
+from riskloom.runtime import session_setting
+from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES, SchemaError
@@ -21,7 +23,15 @@ def test_csv_round_trip(spark, tmp_path, last):
     rows = small_table(spark, [*kept, (4, math.nan, "")], schema)
     write_csv(rows, str(tmp_path))
     expected = small_table(spark, [*kept, (4, None, None)], schema)
-    assert tuples(read_csv(spark, str(tmp_path), rows.schema)) == tuples(expected)
+    assert tuples(read_csv(spark, str(tmp_path), rows.schema, multi_line="\n" in last)) == tuples(expected)
+
+
+def test_a_stray_quote_leaves_a_file_splittable(spark, tmp_path):
+    (tmp_path / "bureau_balance.csv").write_text('sk_id_bureau,months_balance,status\n1,0,5"\n' + "2,-1,C\n" * 20_000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "40000"):
+        rows = read_table(spark, str(tmp_path), "bureau_balance")
+        assert rows.rdd.getNumPartitions() == 4
+        assert tuples(rows.groupBy("status").count()) == [('5"', 1), ("C", 20_000)]
 
 
 def test_a_source_may_be_a_csv_file_with_capitals_in_its_name_and_header(spark, tmp_path):
@@ -75,6 +85,20 @@ def test_upserts_deletes_and_compaction(spark, store):
     assert [folder[-1] for folder in store.superseded("t")] == ["4", "3", "2", "1"]
 
 
+def test_small_upserts_neither_rewrite_a_large_table_nor_list_its_history(spark, store, monkeypatch):
+    table = KeyedTable(store, "t", ["id"])
+    table.replace(spark.range(200_000).selectExpr("id", "xxhash64(id) | 64 AS value"))
+    full_copy = store.current("t")
+    with monkeypatch.context() as patched:
+        patched.delattr(files, "list_names")
+        for step in range(40):
+            gone = spark.range(100, 101, numPartitions=1) if step == 1 else None
+            table.upsert(small_table(spark, [(step % 25, step)], "id long, value long"), gone)
+    assert store.layers("t")[-1] == full_copy and len(store.layers("t")) <= table.max_changes
+    assert tuples(table.read().where("id < 25")) == sorted({step % 25: step for step in range(40)}.items())
+    assert table.read().count() == 199_999 and not set(store.superseded("t")) & set(store.layers("t"))
+
+
 def test_a_debugging_copy_keeps_whole_histories_and_serves_as_a_data_folder(spark, awkward, store):
     report = ingest.head_rows(spark, awkward, store.location, limit=20).collect()
     for origin in ("train", "test"):
