@@ -135,7 +135,11 @@ def indicator_statistics(column: str, category: str) -> dict[str, str]:
 
     All five follow from one counter, which is all that a category adds to the shuffle.
     """
-    hits, n = f"count(if({is_category(column, category, with_missing=True)}, 1, NULL))", "count(1)"
+    return statistics_from_counts(f"count(if({is_category(column, category, with_missing=True)}, 1, NULL))", "count(1)")
+
+
+def statistics_from_counts(hits: str, n: str) -> dict[str, str]:
+    """The min, max, mean, sum and sample variance of ``n`` indicators of which ``hits`` are 1."""
     return {
         "min": f"int({hits} = {n})",
         "max": f"int({hits} > 0)",

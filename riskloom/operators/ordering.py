@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.operators.aggregate import aggregate
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, shuffle_partitions
+
+# Ranges between random rows vary in size, so each task gets several. Their bounds are sent to every task.
+_RANGES_PER_TASK = 8
+_MAX_RANGES = 1 << 20
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -17,11 +21,10 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     over the group. ``following`` is the first ``order`` column of the group's next row. The ``by`` columns must
     not be null, and ``order`` must be unique within a group.
 
-    Rows are cut into sorted ranges of about equal size, so a large group spans many ranges. Sums run inside each
-    range and start from the subtotals of the earlier ones. The ranges are checkpointed because their bounds come
-    from a sample: a recomputed range could hold other rows than the subtotals describe.
+    Each row is given the number of its sorted range, so a large group spans many ranges. Sums run inside each range
+    and start from the subtotals of the earlier ones. The rows are shuffled once, by range.
     """
-    ranges = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = _with_range(checkpoint(rows), [*by, *order])
     keys, leading = [*by, "_range"], sql.name(order[0])
     group = f"PARTITION BY {sql.names(by)}" if by else ""
     across = f"{group} ORDER BY _range"
@@ -57,3 +60,19 @@ def rank_features(scores: DataFrame, feature: str, score: str, by: Sequence[str]
     """Add ``feature_rank`` to one row per feature: 1 for the greatest score, ties by name."""
     best_first = Window.partitionBy(*by).orderBy(F.desc(score), feature)
     return scores.withColumn("feature_rank", F.row_number().over(best_first))
+
+
+def _with_range(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_range``: how many of a bounded sample of the rows sort at or before the row, by binary search.
+
+    The sample is checkpointed, so every pass over the rows sees the same ranges.
+    """
+    place = F.struct(*map(sql.name, columns))
+    steps = (min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES) - 1).bit_length()
+    sample = rows.select(place.alias("place")).sample(min(0.75 * 2**steps / max(rows.count(), 1), 0.1), seed=0)
+    bounds = checkpoint(sample.agg(F.sort_array(F.collect_list("place")))).scalar()
+    rows = rows.withColumns({"_place": place, "_range": F.lit(0)})
+    for stride in (1 << step for step in reversed(range(steps))):
+        is_beyond = F.get(bounds, F.col("_range") + (stride - 1)) <= F.col("_place")
+        rows = rows.withColumn("_range", F.col("_range") + F.when(is_beyond, stride).otherwise(0))
+    return rows.drop("_place")

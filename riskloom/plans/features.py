@@ -17,10 +17,10 @@ from riskloom.operators.aggregate import aggregate, summarise
 from riskloom.operators.categories import (
     MISSING,
     fit_vocabulary,
-    indicator_statistics,
     is_category,
     observed_shares,
     one_hot_matrix,
+    statistics_from_counts,
 )
 from riskloom.operators.reshape import feature_rows, stack, unfold, with_columns
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, LABEL, text_columns
@@ -115,12 +115,12 @@ def card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take five statistics of each card status's indicator per applicant, for statuses they never had too."""
     cards, column = read_table(spark, data_dir, "credit_card_balance"), "name_contract_status"
     statuses = fit_vocabulary(cards, [column], with_missing=True)[column]
-    aggregates, by_status = {}, {}
-    for slot, status in enumerate(statuses):
-        statistics = indicator_statistics(column, status)
-        aggregates |= {f"{stat}_{slot}": expression for stat, expression in statistics.items()}
-        by_status[status] = {f"ind_{stat}": f"{stat}_{slot}" for stat in statistics}
-    return unfold(summarise(cards, APPLICANT, aggregates), [APPLICANT], "status", by_status)
+    known = cards.where(f"{APPLICANT} IS NOT NULL").select(APPLICANT, F.col(column).alias("status"))
+    counts = aggregate(known.fillna(MISSING, ["status"]), [APPLICANT, "status"], {"hits": "count(1)"})
+    held = {"held": "map_from_entries(collect_list(struct(status, hits)))", "n": "sum(hits)"}
+    filled = aggregate(counts, [APPLICANT], held).selectExpr("*", f"explode({sql.texts(statuses)}) AS status")
+    statistics = statistics_from_counts("coalesce(held[status], 0)", "n")
+    return filled.selectExpr(APPLICANT, "status", *(f"{value} AS ind_{stat}" for stat, value in statistics.items()))
 
 
 def attach_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

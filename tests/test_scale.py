@@ -25,6 +25,13 @@ def test_running_totals_are_exact_and_a_dominant_group_spans_several_tasks(spark
     assert len({row.task for row in result if row.g == 0}) > 2
 
 
+def test_running_totals_order_nulls_nan_and_zeros_as_a_single_window_does(spark, many_partitions):
+    value = "array(NULL, double('nan'), 0D, -0D, -1D, double('inf'))[id % 6] AS value"
+    rows = spark.range(2000).selectExpr(value, "nullif(string(id), '7') AS name", "id AS n")
+    expected = rows.selectExpr("n", "sum(n) OVER (ORDER BY value, name)")
+    assert tuples(running_totals(rows, [], ["value", "name"], ["n"]).select("n", "n_through")) == tuples(expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "hot_keys_apart"])
 def test_lookup_gives_the_same_rows_either_way(spark, broadcast_bytes):
     keys = ["hot"] * 50 + ["a", "a", "b", "unknown", None]
