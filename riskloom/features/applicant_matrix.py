@@ -80,6 +80,17 @@ def fit_vocabularies(tables: Tables) -> Vocabularies:
     return dict(zip(fits, run_concurrently(applications.sparkSession, *fits.values())))
 
 
+def merge_vocabularies(several: Iterable[Vocabularies]) -> Vocabularies:
+    """Vocabularies with every category that any of these has. They may leave out tables and columns."""
+    merged = {part: {} for part in ("application_indicators", *HISTORY_TABLES)}
+    merged |= {"application_codes": {column: [] for column in CODED_COLUMNS}, "bureau_balance": {"status": []}}
+    for vocabularies in several:
+        for part, vocabulary in vocabularies.items():
+            for column, categories in vocabulary.items():
+                merged[part][column] = list(dict.fromkeys([*merged[part].get(column, []), *categories]))
+    return merged
+
+
 def build_matrix(
     tables: Tables, vocabularies: Vocabularies, where: str, only: Collection[str] | None = None
 ) -> FeatureMatrix:
@@ -117,7 +128,7 @@ def compute_matrix(
 ) -> tuple[FeatureMatrix, Vocabularies]:
     """Fit the vocabularies and compute the matrix once, for a job that goes on to read it several times."""
     vocabularies = fit_vocabularies(tables)
-    return build_matrix(tables, vocabularies, where, only).checkpoint(), vocabularies
+    return build_matrix(tables, vocabularies, where, only).materialize(), vocabularies
 
 
 def save_labelled_matrix(tables: Tables, store: Store) -> FeatureMatrix:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numeric import finite, ratio, sentinel_to_null
 from riskloom.operators.categories import Vocabulary, code, fit_codes, is_category
 from riskloom.operators.reshape import stack
-from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TEXTS, LABEL
+from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TABLES, APPLICATION_TEXTS, LABEL
 from riskloom.sources.tables import Tables
 
 # Conditions on an application: its outcome is known; it has yet to be decided.
@@ -33,8 +33,10 @@ UNDATED_COLUMNS = ["days_employed"]
 
 
 def stacked_applications(tables: Tables) -> DataFrame:
-    """Past and new applications in one table; ``origin`` is ``train`` or ``test``."""
-    return stack({"train": tables["application_train"], "test": tables["application_test"]}, "origin")
+    """Past and new applications, as far as they are given, in one table; ``origin`` is ``train`` or ``test``."""
+    given = {name.removeprefix("application_"): tables[name] for name in APPLICATION_TABLES if name in tables}
+    rows = stack(given, "origin")
+    return rows if LABEL in rows.columns else rows.selectExpr("*", f"int(NULL) AS {LABEL}")
 
 
 def usable_applications(tables: Tables) -> DataFrame:

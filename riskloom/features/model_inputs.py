@@ -1,19 +1,22 @@
 """The two kinds of input that models learn from, each fitted without the hold-out."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import count
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant_matrix import Vocabularies, build_matrix, labelled_matrix
+from riskloom.features.applicant_matrix import Vocabularies, build_matrix, labelled_matrix, merge_vocabularies
 from riskloom.features.applications import IS_LABELLED, IS_NEW
-from riskloom.operators.matrix import FeatureMatrix
+from riskloom.functions import sql
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.preparation import TablePreparation
 from riskloom.operators.sampling import SEED, in_sample
 from riskloom.operators.scaling import Scaler
 from riskloom.runtime import spread
-from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TEXTS, LABEL, SOURCE_TABLES
-from riskloom.sources.tables import Tables, read_table
+from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TEXTS, HISTORY_TABLES, LABEL
+from riskloom.sources.tables import read_table, read_tables
 
 HOLDOUT_FRACTION = 0.2
 
@@ -23,7 +26,6 @@ class FormInputs:
     """The application form alone: its numbers standardised and its categories as indicators."""
 
     kind: ClassVar[str] = "form"
-    scoring_tables: ClassVar[tuple[str, ...]] = ("application_test",)
 
     preparation: TablePreparation
 
@@ -32,9 +34,10 @@ class FormInputs:
         """The inputs as fitted on these applications."""
         return cls(TablePreparation.fit(applications, APPLICATION_NUMBERS, APPLICATION_TEXTS))
 
-    def of_new_applications(self, tables: Tables) -> FeatureMatrix:
-        """Model input for the applications that have yet to be decided."""
-        return self.preparation.transform(spread(tables["application_test"]), [APPLICANT])
+    def of_applications(self, applications: DataFrame) -> FeatureMatrix:
+        """Model input beside the applicant and, if there is one, the label."""
+        keep = [column for column in (APPLICANT, LABEL) if column in applications.columns]
+        return self.preparation.transform(spread(applications), keep)
 
     def to_document(self) -> dict:
         """The fitted state as JSON content."""
@@ -48,31 +51,63 @@ class FormInputs:
 
 @dataclass(frozen=True)
 class MatrixInputs:
-    """The standardised applicant matrix."""
+    """The standardised applicant matrix.
+
+    A coded category stands for its position in its vocabulary, unless ``codes`` lists other numbers for the column.
+    """
 
     kind: ClassVar[str] = "matrix"
-    scoring_tables: ClassVar[tuple[str, ...]] = SOURCE_TABLES
 
     vocabularies: Vocabularies
     scaler: Scaler
-
-    def of_new_applications(self, tables: Tables) -> FeatureMatrix:
-        """Model input for the applications that have yet to be decided, under the frozen vocabularies."""
-        return self.scaler.transform(build_matrix(tables, self.vocabularies, IS_NEW).checkpoint())
+    codes: Mapping[str, Sequence[int]] = field(default_factory=dict)
+
+    def of_matrix(self, matrix: FeatureMatrix, built_with: Vocabularies) -> FeatureMatrix:
+        """Model input from a matrix that was built with these vocabularies, or with wider ones."""
+        own, recoded = self.vocabularies.get("application_codes", {}), []
+        for column, categories in built_with["application_codes"].items():
+            if column in matrix.names:
+                codes = dict(zip(own.get(column, []), self.codes.get(column) or count()))
+                by_position = sql.numbers([-1, *(codes.get(category, -1) for category in categories)])
+                recoded.append(f"{by_position}[int({FEATURES}[{len(recoded)}]) + 1]")
+        # The coded columns are the first of every matrix.
+        features = f"{sql.array(recoded, 'double')} || slice({FEATURES}, {len(recoded) + 1}, {len(matrix.names)})"
+        return self.scaler.transform(matrix.with_features(features, matrix.names))
 
     def to_document(self) -> dict:
         """The fitted state as JSON content."""
-        return {"vocabularies": self.vocabularies, "scaler": self.scaler.to_document()}
+        return {"vocabularies": self.vocabularies, "scaler": self.scaler.to_document(), "codes": self.codes}
 
     @classmethod
     def from_document(cls, document: dict) -> Self:
         """The inverse of ``to_document``."""
-        return cls(document["vocabularies"], Scaler.from_document(document["scaler"]))
+        return cls(document["vocabularies"], Scaler.from_document(document["scaler"]), document.get("codes", {}))
 
 
 ModelInputs = FormInputs | MatrixInputs
 
 
+def prepare(
+    spark: SparkSession, data_dir: str, all_inputs: Sequence[ModelInputs], *, labelled: bool = False
+) -> list[FeatureMatrix]:
+    """The new applications, or else the ``labelled`` ones, as each of several models must see them.
+
+    Nothing is fitted. However many models there are, the history is aggregated once, for the features that any needs.
+    """
+    name, condition = ("application_train", IS_LABELLED) if labelled else ("application_test", IS_NEW)
+    applications = read_table(spark, data_dir, name)
+    if on_matrix := [inputs for inputs in all_inputs if isinstance(inputs, MatrixInputs)]:
+        tables = {name: applications, **read_tables(spark, data_dir, HISTORY_TABLES)}
+        merged = merge_vocabularies([inputs.vocabularies for inputs in on_matrix])
+        needed = {feature for inputs in on_matrix for feature in inputs.scaler.kept}
+        matrix = build_matrix(tables, merged, condition, needed).materialize()
+    forms = applications.where(IS_LABELLED) if labelled else applications
+    return [
+        inputs.of_matrix(matrix, merged) if isinstance(inputs, MatrixInputs) else inputs.of_applications(forms)
+        for inputs in all_inputs
+    ]
+
+
 class Split(NamedTuple):
     """Prepared training and hold-out rows, and the inputs as fitted on the training rows."""
 
@@ -85,15 +120,20 @@ def split_form(spark: SparkSession, data_dir: str, seed: int = SEED) -> Split:
     """Hold out a fifth of each class of the labelled applications, and prepare the form for both parts."""
     labelled = read_table(spark, data_dir, "application_train").where(IS_LABELLED)
     held_out = in_sample(labelled, APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed)
-    training, holdout = spread(labelled.where(~held_out)), spread(labelled.where(held_out))
-    inputs = FormInputs.fit(training)
-    return Split(inputs, *(inputs.preparation.transform(rows, [APPLICANT, LABEL]) for rows in (training, holdout)))
+    training, holdout = labelled.where(~held_out), labelled.where(held_out)
+    inputs = FormInputs.fit(spread(training))
+    return Split(inputs, inputs.of_applications(training), inputs.of_applications(holdout))
+
+
+def hold_out(matrix: FeatureMatrix, seed: int = SEED) -> tuple[FeatureMatrix, FeatureMatrix]:
+    """The training rows of a labelled matrix, and the fifth of each class that is held out."""
+    held_out = in_sample(matrix.keys(), APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed)
+    return matrix.where(~held_out), matrix.where(held_out)
 
 
 def split_matrix(spark: SparkSession, data_dir: str, seed: int = SEED) -> Split:
     """Hold out a fifth of each class of the applicant matrix, and standardise both parts."""
     matrix, vocabularies = labelled_matrix(spark, data_dir)
-    held_out = in_sample(matrix.keys(), APPLICANT, HOLDOUT_FRACTION, label=LABEL, seed=seed)
-    training, holdout = matrix.where(~held_out), matrix.where(held_out)
+    training, holdout = hold_out(matrix, seed)
     scaler = Scaler.fit(training)
     return Split(MatrixInputs(vocabularies, scaler), scaler.transform(training), scaler.transform(holdout))

@@ -68,6 +68,11 @@ def share(part: str, whole: str) -> str:
     return f"coalesce(try_divide(double({part}), {whole}), 0D)"
 
 
+def logistic(log_odds: str) -> str:
+    """The probability with these log odds."""
+    return f"1 / (1 + exp(-({log_odds})))"
+
+
 def affine(values: str, slopes: str, intercept: str) -> str:
     """The intercept plus the dot product of two arrays."""
     return f"aggregate(zip_with({values}, {slopes}, (x, slope) -> x * slope), {intercept}, (acc, term) -> acc + term)"

@@ -1,24 +1,51 @@
 """Fitted classifiers, which know their features by name and score any matrix that has them."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
-import numpy as np
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.decisions import prediction
-from riskloom.functions.numeric import affine
+from riskloom.functions.numeric import affine, logistic
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
-from riskloom.runtime import map_concurrently
+
+
+class ModelError(ValueError):
+    """A stored model is absent, or does not fit the data that it is to score."""
+
+
+class Classifier(ABC):
+    """What every model family offers. ``names`` are the features that it was trained on, in order."""
+
+    names: Sequence[str]
+
+    @abstractmethod
+    def with_probability(self, matrix: FeatureMatrix, alias: str = "p_default") -> FeatureMatrix:
+        """Add each row's probability of default."""
+
+    @property
+    def features(self) -> Sequence[str]:
+        """The features on which the answers depend."""
+        return self.names
+
+    def score(self, matrix: FeatureMatrix) -> DataFrame:
+        """The matrix's other columns, ``p_default`` and ``prediction``."""
+        return self.with_probability(matrix).rows.drop(FEATURES).selectExpr("*", f"{prediction()} AS prediction")
+
+    def slots_in(self, names: Sequence[str]) -> list[int]:
+        """Where the ``features`` lie among ``names``, which must have them all."""
+        positions = {name: slot for slot, name in enumerate(names)}
+        if absent := [name for name in self.features if name not in positions]:
+            raise ModelError(f"The model needs features that the input lacks: {', '.join(absent)}")
+        return [positions[name] for name in self.features]
 
 
 @dataclass(frozen=True)
-class LinearClassifier:
+class LinearClassifier(Classifier):
     """An intercept and a coefficient per feature."""
 
     kind: ClassVar[str] = "linear"
@@ -31,14 +58,26 @@ class LinearClassifier:
         """The features, in order."""
         return list(self.coefficients)
 
-    def score(self, matrix: FeatureMatrix) -> DataFrame:
-        """The matrix's other columns, ``p_default`` and ``prediction``, taking the margin for the log odds."""
-        rows = self._with_margin(matrix).selectExpr("*", "1 / (1 + exp(-margin)) AS p_default").drop("margin")
-        return rows.selectExpr("*", f"{prediction()} AS prediction")
+    @property
+    def base_value(self) -> float:
+        """The log odds when every feature is at its standardised mean."""
+        return self.intercept
+
+    def with_probability(self, matrix: FeatureMatrix, alias: str = "p_default") -> FeatureMatrix:
+        """Add each row's probability, taking the margin for the log odds; null where its array of features is null."""
+        return matrix.with_column(alias, F.expr(logistic(self._margin(matrix))))
 
     def margins(self, matrix: FeatureMatrix) -> DataFrame:
         """The matrix's other columns, the linear score as ``margin``, and the ``prediction`` from its sign."""
-        return self._with_margin(matrix).selectExpr("*", f"{prediction('margin', 0)} AS prediction")
+        rows = matrix.rows.selectExpr("*", f"{self._margin(matrix)} AS margin").drop(FEATURES)
+        return rows.selectExpr("*", f"{prediction('margin', 0)} AS prediction")
+
+    def explain(self, matrix: FeatureMatrix) -> FeatureMatrix:
+        """Add ``attributions``, the Shapley value of each feature. They sum to the log odds less ``base_value``."""
+        self.slots_in(matrix.names)
+        slopes = sql.numbers(map(self.coefficients.get, matrix.names))
+        terms = f"zip_with({FEATURES}, {slopes}, (value, slope) -> coalesce(value * slope, 0D))"
+        return matrix.with_column("attributions", F.expr(terms))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """The document from which ``load`` restores the classifier; it needs no files besides."""
@@ -49,55 +88,6 @@ class LinearClassifier:
         """The inverse of ``save``."""
         return cls(**document)
 
-    def _with_margin(self, matrix: FeatureMatrix) -> DataFrame:
-        margin = affine(FEATURES, sql.numbers(self.coefficients.values()), sql.number(self.intercept))
-        return matrix.select(self.names).rows.selectExpr("*", f"{margin} AS margin").drop(FEATURES)
-
-
-@dataclass(frozen=True)
-class TreeClassifier:
-    """One or more MLlib tree ensembles, averaged by their number of trees."""
-
-    kind: ClassVar[str] = "trees"
-
-    members: Sequence[Model]
-    names: Sequence[str]
-
-    def score(self, matrix: FeatureMatrix) -> DataFrame:
-        """The matrix's other columns, ``p_default`` and ``prediction``."""
-        rows = matrix.select(self.names).rows.withColumns({FEATURES: array_to_vector(FEATURES), "votes": F.lit(0.0)})
-        columns, sizes = rows.columns, self._sizes()
-        for member, size in zip(self.members, sizes):
-            votes = F.col("votes") + size * vector_to_array("probability")[1]
-            rows = member.transform(rows).withColumn("votes", votes).select(*columns)
-        rows = rows.selectExpr("*", f"votes / {sum(sizes)} AS p_default").drop(FEATURES, "votes")
-        return rows.selectExpr("*", f"{prediction()} AS prediction")
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's mean decrease in impurity. They sum to 1 if any tree splits."""
-        shares = np.dot(self._sizes(), [member.featureImportances.toArray() for member in self.members])
-        return dict(zip(self.names, (shares / (shares.sum() or 1)).tolist()))
-
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        """Write the members in MLlib's format, and return the document with which ``load`` finds them."""
-        members = {f"member_{number}": member for number, member in enumerate(self.members)}
-        map_concurrently(spark, lambda name: PipelineModel([members[name]]).save(f"{folder}/{name}"), members)
-        return {"members": list(members), "names": list(self.names)}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
-        """The inverse of ``save``."""
-        saved = map_concurrently(spark, lambda name: PipelineModel.load(f"{folder}/{name}"), document["members"])
-        return cls([model.stages[0] for model in saved], document["names"])
-
-    @staticmethod
-    def saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
-        """The nodes that ``save`` wrote, in MLlib's layout, each with its ``member`` and ``treeID``."""
-        member = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS member"
-        return spark.read.parquet(f"{folder}/member_*/stages/*/data").selectExpr(member, "treeID", "nodeData.*")
-
-    def _sizes(self) -> list[int]:
-        return [member.getNumTrees for member in self.members]
-
-
-Classifier = LinearClassifier | TreeClassifier
+    def _margin(self, matrix: FeatureMatrix) -> str:
+        self.slots_in(matrix.names)
+        return affine(matrix.values_of(self.names), sql.numbers(self.coefficients.values()), sql.number(self.intercept))

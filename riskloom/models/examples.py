@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
@@ -23,7 +23,7 @@ _MIN_COARSE_TASK_CELLS = 4_000_000
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed rows of ``key``, ``label`` and a ``features`` vector, with the size of each class."""
+    """Rows of ``key``, ``label`` and a ``features`` vector in a fixed layout, with the size of each class."""
 
     rows: DataFrame
     names: Sequence[str]
@@ -34,32 +34,27 @@ class Examples:
             raise ValueError("There are no labelled rows to learn from")
 
     @classmethod
-    def of(cls, matrix: FeatureMatrix, key: str = APPLICANT, label: str = LABEL, keep: Sequence[str] = ()) -> Self:
-        """The rows of a matrix without nulls, with the ``keep`` columns for ``where``.
-
-        MLlib draws its random samples by partition and position. The rows are laid out by key, so that a seed
-        gives the same model however the input was stored, and after the loss of an executor.
-        """
-        sizes = class_sizes(matrix.rows, label)
-        partitions = _partitions(matrix.rows.sparkSession, sum(sizes.values()) * len(matrix.names), _MIN_TASK_CELLS)
+    def of(cls, matrix: FeatureMatrix) -> Self:
+        """The labelled applicants of a matrix without nulls."""
+        sizes = class_sizes(matrix.rows, LABEL)
+        rows = lay_out(matrix.rows.select(APPLICANT, LABEL, FEATURES), sum(sizes.values()) * len(matrix.names))
+        return cls.in_place(FeatureMatrix(rows, matrix.names), sizes)
+
+    @classmethod
+    def in_place(cls, matrix: FeatureMatrix, sizes: Mapping[int, int]) -> Self:
+        """``of`` for a matrix that only filters and projects rows from ``lay_out``. Nothing is copied or counted."""
         rows = matrix.rows.select(
-            *keep,
-            F.col(key).alias("key"),
-            F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            F.col(APPLICANT).alias("key"),
+            F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
             array_to_vector(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(matrix.names)}}),
         )
-        return cls(checkpoint(rows.repartition(partitions, "key").sortWithinPartitions("key")), matrix.names, sizes)
+        return cls(rows, matrix.names, sizes)
 
     @property
     def n_rows(self) -> int:
         """The number of rows."""
         return sum(self.sizes.values())
 
-    def where(self, condition: Column) -> Self:
-        """Some of the examples, without another copy of them."""
-        rows = self.rows.where(condition)
-        return type(self)(rows, self.names, class_sizes(rows, "label"))
-
     def coarse(self) -> Self:
         """The examples in fewer partitions, for learners whose passes do little work per row."""
         partitions = _partitions(self.rows.sparkSession, self.n_rows * len(self.names), _MIN_COARSE_TASK_CELLS)
@@ -70,6 +65,16 @@ class Examples:
         return self.rows.withColumn("weight", class_weight(self.sizes, "label") if balanced else F.lit(1.0))
 
 
+def lay_out(rows: DataFrame, n_cells: int) -> DataFrame:
+    """Shuffle and store rows by applicant: the one shuffle that any number of fits on them need.
+
+    MLlib draws its random samples by partition and position. With this layout, a seed gives the same model however
+    the input was stored, and after the loss of an executor.
+    """
+    partitions = _partitions(rows.sparkSession, n_cells, _MIN_TASK_CELLS)
+    return checkpoint(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
+
+
 def _partitions(spark: SparkSession, n_cells: int, min_cells: int) -> int:
     worthwhile = min(math.ceil(n_cells / min_cells), spark.sparkContext.defaultParallelism)
     return max(1, worthwhile, math.ceil(n_cells / _MAX_TASK_CELLS))

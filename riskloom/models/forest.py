@@ -1,120 +1,161 @@
-"""Forests stored as the table ``model_trees``: one row per tree, grouped into versions."""
+"""Tree ensembles that are held as a table, with one row per tree. All stored tree models take this form."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.models.trees import Tree, add_shapley_values, predict
+from riskloom.functions.numeric import logistic
+from riskloom.models.classifiers import Classifier, ModelError
+from riskloom.models.trees import Tree
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.ordering import rank_features
-from riskloom.operators.reshape import complete
-from riskloom.runtime import SizeLimitError, collect_bounded, map_concurrently, ship_library
+from riskloom.operators.reshape import complete, evaluated_once
+from riskloom.runtime import checkpoint, collect_bounded, ship_library
 
-# A forest is broadcast, at 48 bytes a node.
-MAX_NODES = 4_000_000
-MAX_VERSIONS = 1_000
+# The nodes that are broadcast together. Each takes 48 bytes, and up to ten times that while it is explained.
+GROUP_NODES = 500_000
+MAX_TREES = 100_000
 
 # Rows attributed at a time, so that the arrays along a tree's path stay in the processor's cache.
 _SHAPLEY_ROWS = 2048
 
 
-class ModelError(ValueError):
-    """A stored model is absent, or does not fit the data that it is to score."""
-
-
 @dataclass(frozen=True)
-class Forest:
-    """One version, broadcast to the executors.
+class Forest(Classifier):
+    """Trees whose leaf values are averaged into a probability or, if ``boosted``, added to ``intercept`` as log odds.
 
-    Its ``p_default`` for a row is the mean, over its trees, of the default share in the leaf that the row reaches.
-    ``base_value`` is that mean when nothing is known about the row.
+    ``base_value`` is that output when nothing is known about a row. Outputs and Shapley values add up over trees, so
+    the trees are broadcast in ``groups`` of bounded size, and a table makes one pass per group.
     """
 
-    version: int
-    features: Sequence[str]
-    base_value: float
-    trees: Broadcast
+    kind: ClassVar[str] = "trees"
 
-    @classmethod
-    def load(cls, model_trees: DataFrame, version: int | None = None) -> Self:
-        """The given version, or the greatest, which is the one in use."""
-        wanted = model_trees if version is None else model_trees.where(F.col("model_version") == version)
-        sizes = aggregate(wanted, ["model_version"], {"n_nodes": "sum(size(nodes))"})
-        newest = sizes.orderBy(F.desc("model_version")).first()
-        if newest is None:
-            raise ModelError("There is no stored model" + ("" if version is None else f" with version {version}"))
-        if newest.n_nodes > MAX_NODES:
-            raise SizeLimitError(f"Model version {newest.model_version} has more than {MAX_NODES:,} nodes")
-
-        properties = [f"nodes.{name}" for name in model_trees.schema["nodes"].dataType.elementType.names]
-        chosen = model_trees.where(F.col("model_version") == newest.model_version)
-        rows = sorted(chosen.select("tree_id", *properties).collect(), key=lambda row: row.tree_id)
-        features = sorted({name for row in rows for name in row.feature_name if name is not None})
-        slots = {name: slot for slot, name in enumerate(features)}
-        trees = [_tree(row, slots) for row in rows]
-        base_value = float(np.mean([tree.default_share[0] for tree in trees]))
-        ship_library(model_trees.sparkSession)
-        return cls(newest.model_version, features, base_value, model_trees.sparkSession.sparkContext.broadcast(trees))
+    table: DataFrame
+    names: Sequence[str]
+    boosted: bool
+    intercept: float
+    split_features: Sequence[str]
+    base_value: float
+    groups: Sequence[Broadcast]
+    n_trees: int
 
     @classmethod
-    def load_all(cls, model_trees: DataFrame) -> list[Self]:
-        """Every version, oldest first."""
-        return map_concurrently(model_trees.sparkSession, partial(cls.load, model_trees), stored_versions(model_trees))
-
-    def slots_in(self, names: Sequence[str]) -> list[int]:
-        """Where the forest's features lie among ``names``, which must have them all."""
-        positions = {name: slot for slot, name in enumerate(names)}
-        if absent := [name for name in self.features if name not in positions]:
-            raise ModelError(f"Model version {self.version} needs features that the input lacks: {', '.join(absent)}")
-        return [positions[name] for name in self.features]
-
-    def score(self, matrix: FeatureMatrix, alias: str = "p_default") -> FeatureMatrix:
+    def of(
+        cls,
+        table: DataFrame,
+        names: Sequence[str] | None = None,
+        boosted: bool = False,
+        intercept: float = 0.0,
+        group_nodes: int = GROUP_NODES,
+    ) -> Self:
+        """The trees of a table with ``tree_id`` and ``nodes`` as in ``saved_trees``."""
+        spark = table.sparkSession
+        ship_library(spark)
+        outline = table.selectExpr("tree_id", "size(nodes)", "array_distinct(array_compact(nodes.feature_name))")
+        outline = sorted(collect_bounded(outline, MAX_TREES, "trees in a model"))
+        if not outline:
+            raise ModelError("The stored model has no trees")
+        features = sorted({name for *_, used in outline for name in used})
+        groups, base_value = [], intercept
+        for first, last in _id_ranges(outline, group_nodes):
+            nodes = table.where(F.col("tree_id").between(first, last)).toArrow().sort_by("tree_id")["nodes"]
+            trees = [_tree(tree.values, features) for tree in nodes]
+            base_value += sum(tree.expected_value for tree in trees) / (1 if boosted else len(outline))
+            groups.append(spark.sparkContext.broadcast(trees))
+        names = features if names is None else list(names)
+        return cls(table, names, boosted, intercept, features, base_value, groups, len(outline))
+
+    @property
+    def features(self) -> Sequence[str]:
+        """The features on which some tree splits."""
+        return self.split_features
+
+    def with_probability(self, matrix: FeatureMatrix, alias: str = "p_default") -> FeatureMatrix:
         """Add each row's probability of default; null where its array of features is null."""
-        slots, width, trees = self.slots_in(matrix.names), len(matrix.names), self.trees
+        slots, width = self.slots_in(matrix.names), len(matrix.names)
+
+        def leaf_sums(trees: Broadcast) -> Column:
+            @F.arrow_udf("double")
+            def score_trees(batch: pa.Array) -> pa.Array:
+                columns, is_null = _columns(batch, width, slots), batch.is_null().to_numpy(zero_copy_only=False)
+                sums = np.zeros(len(batch))
+                sums[~is_null] = sum(tree.predict(columns) for tree in trees.value)
+                return pa.array(sums, mask=is_null)
 
-        @F.arrow_udf("double")
-        def score_forest(batch: pa.Array) -> pa.Array:
-            columns, is_null = _columns(batch, width, slots), batch.is_null().to_numpy(zero_copy_only=False)
-            scores = np.zeros(len(batch))
-            scores[~is_null] = sum(predict(tree, columns) for tree in trees.value) / len(trees.value)
-            return pa.array(scores, mask=is_null)
+            return score_trees(FEATURES)
 
-        return matrix.with_column(alias, _evaluated_once(score_forest(FEATURES)))
+        summed = self._over_groups(matrix, alias, leaf_sums, lambda before, more: before + more)
+        output = logistic(f"{alias} + {sql.number(self.intercept)}") if self.boosted else f"{alias} / {self.n_trees}"
+        return summed.with_column(alias, F.expr(output))
 
     def explain(self, matrix: FeatureMatrix) -> FeatureMatrix:
-        """Add ``attributions``, the exact Shapley value of each feature. They sum to ``p_default - base_value``."""
-        slots, width, trees = self.slots_in(matrix.names), len(matrix.names), self.trees
+        """Add ``attributions``, the exact Shapley value of each feature. They sum to the output less ``base_value``."""
+        slots, width, divisor = self.slots_in(matrix.names), len(matrix.names), 1 if self.boosted else self.n_trees
 
-        @F.arrow_udf("array<double>")
-        def explain_forest(batch: pa.Array) -> pa.Array:
-            columns = _columns(batch, width, slots)
-            totals = np.zeros_like(columns)
-            for start in range(0, len(batch), _SHAPLEY_ROWS):
-                rows = np.s_[:, start : start + _SHAPLEY_ROWS]
-                for tree in trees.value:
-                    add_shapley_values(tree, columns[rows], totals[rows])
-            values = np.zeros((len(batch), width))
-            values[:, slots] = totals.T / len(trees.value)
-            return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, values.ravel())
+        def shapley_sums(trees: Broadcast) -> Column:
+            @F.arrow_udf("array<double>")
+            def explain_trees(batch: pa.Array) -> pa.Array:
+                columns = _columns(batch, width, slots)
+                totals = np.zeros_like(columns)
+                for start in range(0, len(batch), _SHAPLEY_ROWS):
+                    rows = np.s_[:, start : start + _SHAPLEY_ROWS]
+                    for tree in trees.value:
+                        tree.add_shapley_values(columns[rows], totals[rows])
+                values = np.zeros((len(batch), width))
+                values[:, slots] = totals.T / divisor
+                return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, values.ravel())
 
-        return matrix.with_column("attributions", _evaluated_once(explain_forest(FEATURES)))
+            return explain_trees(FEATURES)
 
+        def add(before: Column, more: Column) -> Column:
+            return F.zip_with(before, more, lambda one, other: one + other)
 
-def stored_versions(model_trees: DataFrame) -> list[int]:
-    """The version numbers, ascending. There must be at least one."""
-    rows = collect_bounded(model_trees.select("model_version").distinct(), MAX_VERSIONS, "model versions")
-    if not rows:
-        raise ModelError("There is no stored model")
-    return sorted(row.model_version for row in rows)
+        return self._over_groups(matrix, "attributions", shapley_sums, add)
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the trees, and return the document with which ``load`` restores the model."""
+        return save_trees(self.table, folder, self.names, self.boosted, self.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, document: dict) -> Self:
+        """The inverse of ``save``."""
+        return cls.of(spark.read.parquet(f"{folder}/trees"), **document)
+
+    def _over_groups(
+        self,
+        matrix: FeatureMatrix,
+        alias: str,
+        part: Callable[[Broadcast], Column],
+        add: Callable[[Column, Column], Column],
+    ) -> FeatureMatrix:
+        """Add up each group's part. Between groups the rows are stored, so that a task holds one group at a time."""
+        rows = matrix.rows.withColumn(alias, evaluated_once(part(self.groups[0])))
+        for trees in self.groups[1:]:
+            rows = rows if rows.isStreaming else checkpoint(rows)
+            rows = rows.withColumn(alias, evaluated_once(add(F.col(alias), part(trees))))
+        return FeatureMatrix(rows, matrix.names)
+
+
+def save_trees(table: DataFrame, folder: str, names: Sequence[str], boosted: bool, intercept: float = 0.0) -> dict:
+    """Write a table of trees for ``Forest.load``, and return the document that goes with it."""
+    table.write.parquet(f"{folder}/trees")
+    return {"names": list(names), "boosted": boosted, "intercept": intercept}
+
+
+def from_counts(model_trees: DataFrame) -> DataFrame:
+    """Trees with row counts, as in ``model_trees``, as trees whose leaves hold their share of defaults."""
+    node = """struct(node.feature_name, node.threshold, node.left_node, node.right_node, double(node.n_rows) AS weight,
+        if(node.feature_name IS NULL, node.n_default / node.n_rows, NULL) AS leaf_value)"""
+    return model_trees.selectExpr("tree_id", f"transform(nodes, node -> {node}) AS nodes")
 
 
 def impurity_importance(model_trees: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -141,42 +182,28 @@ def impurity_importance(model_trees: DataFrame, features: Sequence[str]) -> Data
     return rank_features(scores, "feature_name", "importance", ["model_version"])
 
 
-def trees_from_mllib(nodes: DataFrame, names: Sequence[str], version: int) -> DataFrame:
-    """The ``saved_nodes`` of an unweighted forest as one version of ``model_trees``."""
-    node = f"""struct(
-        get({sql.texts(names)}, split.featureIndex) AS feature_name,
-        get(split.leftCategoriesOrThreshold, 0) AS threshold,
-        nullif(leftChild, -1) AS left_node,
-        nullif(rightChild, -1) AS right_node,
-        bigint(impurityStats[0] + impurityStats[1]) AS n_rows,
-        bigint(impurityStats[1]) AS n_default
-    )"""
-    in_order = f"array_sort(collect_list(struct(id, {node} AS node))).node"
-    return aggregate(nodes, ["member", "treeID"], {"nodes": in_order}).selectExpr(
-        f"shiftleft({version}L, 32) + row_number() OVER (ORDER BY member, treeID) AS tree_id",
-        f"{version} AS model_version",
-        "nodes",
-    )
-
-
-def _tree(row: Row, slots: dict[str, int]) -> Tree:
-    pairs = enumerate(zip(row.left_node, row.right_node))
-    n_rows = np.array(row.n_rows, dtype=float)
-    return Tree(
-        feature=np.array([slots.get(name, -1) for name in row.feature_name]),
-        threshold=np.array(row.threshold, dtype=float),
-        children=np.array([(node, node) if pair[0] is None else pair for node, pair in pairs]),
-        n_rows=n_rows,
-        default_share=np.array(row.n_default) / n_rows,
-    )
+def _id_ranges(outline: Sequence[tuple], group_nodes: int) -> list[list[int]]:
+    """The first and last id of runs of trees with at most ``group_nodes`` nodes. A larger tree is a run of its own."""
+    ranges, room = [], 0
+    for tree_id, n_nodes, _ in outline:
+        if n_nodes > room:
+            ranges.append([tree_id, tree_id])
+            room = group_nodes
+        ranges[-1][1], room = tree_id, room - n_nodes
+    return ranges
+
+
+def _tree(nodes: pa.StructArray, features: Sequence[str]) -> Tree:
+    def numbers(name: str) -> np.ndarray:
+        return nodes.field(name).fill_null(0).to_numpy()
+
+    feature = pc.index_in(nodes.field("feature_name"), pa.array(features, pa.string())).fill_null(-1).to_numpy()
+    children = [np.where(feature < 0, np.arange(len(nodes)), numbers(side)) for side in ("left_node", "right_node")]
+    value = np.where(feature < 0, numbers("leaf_value"), 0)
+    return Tree(feature.astype(int), numbers("threshold"), np.column_stack(children), numbers("weight"), value)
 
 
 def _columns(batch: pa.Array, width: int, slots: Sequence[int]) -> np.ndarray:
     """The non-null arrays of a batch, as one contiguous row per wanted feature."""
     cells = batch.flatten().to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(cells.reshape(len(batch) - batch.null_count, width)[:, slots].T)
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Behind a generator, the optimizer cannot copy the function into a filter on its result and run it twice."""
-    return F.explode(F.array(value))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import decision_columns
-from riskloom.models.forest import Forest
+from riskloom.models.catalog import Catalog
+from riskloom.models.classifiers import Classifier
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.runtime import run_concurrently
 from riskloom.sources.manifest import Manifest
 from riskloom.sources.requests import IS_VALID, REASONS, REQUEST, validate
 from riskloom.sources.schemas import APPLICANT
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import has_table
 
 ANSWER_SCHEMA = """
     request_id bigint, received_at timestamp_ntz, sk_id_curr bigint, is_valid boolean, p_default double,
@@ -26,23 +27,23 @@ _ENVELOPE = [REQUEST, "received_at", APPLICANT]
 
 @dataclass(frozen=True)
 class RequestScorer:
-    """A manifest and a forest that splits only on its numeric fields."""
+    """A manifest, and a stored classifier of any family that needs only its numeric fields."""
 
     manifest: Manifest
-    forest: Forest
+    classifier: Classifier
 
     def __post_init__(self) -> None:
-        self.forest.slots_in(self.manifest.names_of("double", "long"))
+        self.classifier.slots_in(self.manifest.names_of("double", "long"))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> Self:
-        """The tables ``feature_manifest`` and ``model_trees`` of a folder, such as a training run's."""
-        manifest, forest = run_concurrently(
+        """A folder's model, with its table ``feature_manifest``. Without that, requests hold the model's features."""
+        classifier, manifest = run_concurrently(
             spark,
-            lambda: Manifest.read(spark, model_dir),
-            lambda: Forest.load(read_table(spark, model_dir, "model_trees"), version),
+            lambda: Catalog.at(spark, model_dir).load(version).classifier,
+            lambda: Manifest.read(spark, model_dir) if has_table(spark, model_dir, "feature_manifest") else None,
         )
-        return cls(manifest, forest)
+        return cls(manifest or Manifest.of_features(classifier.names), classifier)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One answer per request, without a shuffle. Values are scored as sent, neither scaled nor clipped.
@@ -50,10 +51,19 @@ class RequestScorer:
         A request that ``is_valid`` gets ``p_default``, ``prediction`` and ``decision``. Any other keeps its
         ``body`` and the reasons for its rejection.
         """
-        checked = validate(requests, self.manifest).withColumn("is_valid", F.expr(IS_VALID))
-        content = ["if(is_valid, NULL, body) AS body", f"if(is_valid, {FEATURES}, NULL) AS {FEATURES}"]
-        matrix = FeatureMatrix(checked.selectExpr(*_ENVELOPE, "is_valid", *REASONS, *content), self.manifest.names)
-        return self.forest.score(matrix).rows.selectExpr(*_ENVELOPE, "is_valid", *decision_columns(), *REASONS, "body")
+        return self.answer_checked(check_requests(requests, self.manifest))
+
+    def answer_checked(self, checked: DataFrame) -> DataFrame:
+        """``answer`` for the result of ``check_requests``, which several models can share."""
+        scored = self.classifier.with_probability(FeatureMatrix(checked, self.manifest.names))
+        return scored.rows.selectExpr(*_ENVELOPE, "is_valid", *decision_columns(), *REASONS, "body")
+
+
+def check_requests(requests: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each request with its ``features`` if it ``is_valid``, or else with its ``body`` and reasons."""
+    checked = validate(requests, manifest).withColumn("is_valid", F.expr(IS_VALID))
+    content = ["if(is_valid, NULL, body) AS body", f"if(is_valid, {FEATURES}, NULL) AS {FEATURES}"]
+    return checked.selectExpr(*_ENVELOPE, "is_valid", *REASONS, *content)
 
 
 def decisions(answers: DataFrame) -> DataFrame:

@@ -5,23 +5,25 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.model_inputs import FormInputs, MatrixInputs, ModelInputs
-from riskloom.models.classifiers import Classifier, LinearClassifier, TreeClassifier
-from riskloom.models.forest import ModelError
+from riskloom.features.model_inputs import FormInputs, MatrixInputs, ModelInputs, prepare
+from riskloom.models.classifiers import Classifier, LinearClassifier, ModelError
+from riskloom.models.forest import Forest
 from riskloom.sources import files
-from riskloom.sources.store import Store
-from riskloom.sources.tables import read_tables
+from riskloom.sources.store import Store, number_of
 
 _NAME = "model"
 _DESCRIPTION = "model.json"
-_KINDS = {part.kind: part for part in (FormInputs, MatrixInputs, LinearClassifier, TreeClassifier)}
+_KINDS = {part.kind: part for part in (FormInputs, MatrixInputs, LinearClassifier, Forest)}
 
 
 @dataclass(frozen=True)
 class ScoringModel:
-    """Preprocessing, feature order and classifier. Once saved, it needs none of its training data."""
+    """Preprocessing, feature order and classifier. Once saved, it needs none of its training data.
 
-    inputs: ModelInputs
+    Only a forest from the table ``model_trees`` has no ``inputs``.
+    """
+
+    inputs: ModelInputs | None
     classifier: Classifier
 
     def save(self, store: Store) -> str:
@@ -38,16 +40,25 @@ class ScoringModel:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
-        """The model in a version's folder, or the newest one in the store at ``location``."""
-        store = Store(spark, location)
-        folder = store.current(_NAME) if store.has(_NAME) else location
-        if not files.exists(spark, f"{folder}/{_DESCRIPTION}"):
+        """The newest of the ``model_folders`` at a location, whatever its family."""
+        folders = model_folders(spark, location)
+        if not folders:
             raise ModelError(f"{location} holds no model")
-        description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
+        description = files.read_json(spark, f"{folders[max(folders)]}/{_DESCRIPTION}")
         inputs = _KINDS[description["input_kind"]].from_document(description["inputs"])
-        return cls(inputs, _KINDS[description["classifier_kind"]].load(spark, folder, description["classifier"]))
+        kind = _KINDS[description["classifier_kind"]]
+        return cls(inputs, kind.load(spark, folders[max(folders)], description["classifier"]))
 
     def score_new_applications(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Each new applicant with ``p_default`` and ``prediction``."""
-        tables = read_tables(spark, data_dir, self.inputs.scoring_tables)
-        return self.classifier.score(self.inputs.of_new_applications(tables))
+        return self.classifier.score(*prepare(spark, data_dir, [self.inputs]))
+
+
+def model_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """The saved models of a store, a run or a single version's folder, by number. That of a run is the run's."""
+    store = Store(spark, location)
+    if files.exists(spark, store.path(_DESCRIPTION)):
+        return {number_of(location) or 1: location}
+    runs = [store] if store.is_run else store.runs()
+    of_runs = {number_of(run.location): run.current(_NAME) for run in runs if run.has(_NAME)}
+    return of_runs or {number_of(folder): folder for folder in store.versions(_NAME)}

@@ -3,101 +3,119 @@
 ``columns`` holds the batch with one array row per feature. A value at most the threshold goes left.
 """
 
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 
 
-class Tree(NamedTuple):
-    """One array per node property, the root first. A leaf has feature -1 and is its own left and right child."""
+@dataclass(frozen=True)
+class Tree:
+    """One array per node property, the root first.
+
+    A leaf has feature -1 and is its own left and right child. Only leaves have a ``value``. What is derived from these
+    arrays is computed once per worker, when it is first needed.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
-    n_rows: np.ndarray
-    default_share: np.ndarray
-
-
-def predict(tree: Tree, columns: np.ndarray) -> np.ndarray:
-    """The default share of the leaf that each row reaches."""
-    n_rows = columns.shape[1]
-    cells, children, starts = columns.ravel(), tree.children.ravel(), tree.feature.clip(0) * n_rows
-    rows, nodes = np.arange(n_rows), np.zeros(n_rows, dtype=int)
-    for _ in range(_depth(tree)):
-        nodes = children[2 * nodes + (cells[starts[nodes] + rows] > tree.threshold[nodes])]
-    return tree.default_share[nodes]
-
-
-def add_shapley_values(tree: Tree, columns: np.ndarray, totals: np.ndarray) -> None:
-    """Add each feature's exact Shapley value for each row's prediction to ``totals``.
-
-    A set of features is worth the expected prediction when splits on them follow the row and all other splits
-    weigh both children by their training rows (Lundberg, Erion and Lee 2018).
-
-    Let each feature join the set with probability t. A Shapley value is then the integral over t of what the
-    feature adds to the expected worth (Owen 1972). On the path to a leaf, a feature contributes the factor
-    ``t * follows + (1 - t) * cover``: whether the row follows all its splits, and the share of training rows that
-    do. The integrand is thus a polynomial whose degree is below the number of features on a path. Gauss-Legendre
-    quadrature integrates it exactly from a few values of t, in one walk over the tree.
-    """
-    steps, gains = _quadrature_tables(tree)
-    all_rows = np.ones(columns.shape[1], dtype=bool)
-
-    def walk(node: int, product: np.ndarray | float, followers: dict[int, np.ndarray]) -> np.ndarray | float:
-        """The expected worth that comes from the leaves below a node, for every t and row."""
-        feature = tree.feature[node]
-        if feature < 0:
-            return product
-        following = followers.get(feature, all_rows)
-        right = following & (columns[feature] > tree.threshold[node])
-        worths = []
-        for child, follows in zip(tree.children[node], (following ^ right, right)):
-            # A branch without defaults is worth nothing to any row.
-            if tree.default_share[child]:
-                cases = np.array([~following, following ^ follows, follows], dtype=float)
-                worths.append(walk(child, steps[child] @ cases * product, {**followers, feature: follows}))
-                totals[feature] += np.einsum("cr,cr->r", gains[child] @ worths[-1], cases[1:])
-        return reduce(np.add, worths) if worths else 0.0
-
-    walk(0, 1.0, {})
-
-
-def _quadrature_tables(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-    """What the split above each node does, for every t.
-
-    A row has either strayed at an earlier split on the same feature, strays at this one, or follows. ``steps`` is
-    the change in the feature's factor in those three cases, times the default share at a leaf. ``gains`` is the
-    change in what the feature adds per unit of worth, times the quadrature weight, in the last two.
-    """
-    cover, earlier_cover, most_features = _covers(tree)
-    points, weights = np.polynomial.legendre.leggauss(max(1, (most_features + 1) // 2))
-    t = (points + 1) / 2
-    follows, strays = t + (1 - t) * cover, (1 - t) * cover
-    followed, strayed = t + (1 - t) * earlier_cover, (1 - t) * earlier_cover
-
-    steps = np.stack([strays / strayed, strays / followed, follows / followed], axis=2)
-    steps *= np.where(tree.feature < 0, tree.default_share, 1)[:, None, None]
-    gains = np.stack([-cover / strays, (1 - cover) / follows], axis=1) - ((1 - earlier_cover) / followed)[:, None]
-    return steps, gains * weights / 2
-
-
-def _covers(tree: Tree) -> tuple[np.ndarray, np.ndarray, int]:
-    """The cover of the feature split above each node, with and without that split; and the most features on a path."""
-    cover, earlier_cover, most_features = np.ones((len(tree.feature), 1)), np.ones((len(tree.feature), 1)), 0
-    pending: list[tuple[int, dict[int, float]]] = [(0, {})]
-    while pending:
-        node, on_path = pending.pop()
-        feature, most_features = tree.feature[node], max(most_features, len(on_path))
-        for child in tree.children[node] if feature >= 0 else ():
-            earlier_cover[child] = on_path.get(feature, 1.0)
-            cover[child] = earlier_cover[child] * tree.n_rows[child] / tree.n_rows[node]
-            pending.append((child, {**on_path, feature: cover[child, 0]}))
-    return cover, earlier_cover, most_features
-
-
-def _depth(tree: Tree) -> int:
-    depth, level = 0, np.zeros(1, dtype=int)
-    while len(level := tree.children[level[tree.feature[level] >= 0]].ravel()):
-        depth += 1
-    return depth
+    weight: np.ndarray
+    value: np.ndarray
+
+    @property
+    def expected_value(self) -> float:
+        """The mean of the leaves by their training weight."""
+        return float(self.weight @ self.value / self.weight[0])
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches."""
+        n_rows = columns.shape[1]
+        cells, children, starts = columns.ravel(), self.children.ravel(), self.feature.clip(0) * n_rows
+        rows, nodes = np.arange(n_rows), np.zeros(n_rows, dtype=int)
+        for _ in self._splits_by_level:
+            nodes = children[2 * nodes + (cells[starts[nodes] + rows] > self.threshold[nodes])]
+        return self.value[nodes]
+
+    def add_shapley_values(self, columns: np.ndarray, totals: np.ndarray) -> None:
+        """Add each feature's exact Shapley value for each row's prediction to ``totals``.
+
+        A set of features is worth the expected prediction when splits on them follow the row and all other splits
+        weigh both children by their training weight (Lundberg, Erion and Lee 2018).
+
+        Let each feature join the set with probability t. A Shapley value is then the integral over t of what the
+        feature adds to the expected worth (Owen 1972). On the path to a leaf, a feature contributes the factor
+        ``t * follows + (1 - t) * cover``: whether the row follows all its splits, and the share of training weight
+        that does. The integrand is thus a polynomial whose degree is below the number of features on a path.
+        Gauss-Legendre quadrature integrates it exactly from a few values of t, in one walk over the tree.
+        """
+        (steps, gains), matters = self._quadrature_tables, self._leads_to_a_value
+        all_rows = np.ones(columns.shape[1], dtype=bool)
+
+        def walk(node: int, product: np.ndarray | float, followers: dict[int, np.ndarray]) -> np.ndarray | float:
+            """The expected worth that comes from the leaves below a node, for every t and row."""
+            feature = self.feature[node]
+            if feature < 0:
+                return product
+            following = followers.get(feature, all_rows)
+            right = following & (columns[feature] > self.threshold[node])
+            worths = []
+            for child, follows in zip(self.children[node], (following ^ right, right)):
+                if matters[child]:
+                    cases = np.array([~following, following ^ follows, follows], dtype=float)
+                    worths.append(walk(child, steps[child] @ cases * product, {**followers, feature: follows}))
+                    totals[feature] += np.einsum("cr,cr->r", gains[child] @ worths[-1], cases[1:])
+            return reduce(np.add, worths) if worths else 0.0
+
+        walk(0, 1.0, {})
+
+    @cached_property
+    def _splits_by_level(self) -> list[np.ndarray]:
+        levels, nodes = [], np.zeros(1, dtype=int)
+        while len(splits := nodes[self.feature[nodes] >= 0]):
+            levels.append(splits)
+            nodes = self.children[splits].ravel()
+        return levels
+
+    @cached_property
+    def _leads_to_a_value(self) -> np.ndarray:
+        """False for the branches whose leaves are all 0, which are worth nothing to any row."""
+        found = self.value != 0
+        for splits in reversed(self._splits_by_level):
+            found[splits] = found[self.children[splits]].any(axis=1)
+        return found
+
+    @cached_property
+    def _quadrature_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """What the split above each node does, for every t.
+
+        A row has either strayed at an earlier split on the same feature, strays at this one, or follows. ``steps`` is
+        the change in the feature's factor in those three cases, times the value at a leaf. ``gains`` is the change in
+        what the feature adds per unit of worth, times the quadrature weight, in the last two.
+        """
+        cover, earlier_cover, most_features = self._covers()
+        points, weights = np.polynomial.legendre.leggauss(max(1, (most_features + 1) // 2))
+        t = (points + 1) / 2
+        follows, strays = t + (1 - t) * cover, (1 - t) * cover
+        followed, strayed = t + (1 - t) * earlier_cover, (1 - t) * earlier_cover
+
+        steps = np.stack([strays / strayed, strays / followed, follows / followed], axis=2)
+        steps *= np.where(self.feature < 0, self.value, 1)[:, None, None]
+        gains = np.stack([-cover / strays, (1 - cover) / follows], axis=1) - ((1 - earlier_cover) / followed)[:, None]
+        return steps, gains * weights / 2
+
+    def _covers(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The cover of the feature split above each node, with and without that split; the most features on a path."""
+        cover, earlier_cover = np.ones((2, len(self.feature)))
+        parent, n_features = np.zeros((2, len(self.feature)), dtype=int)
+        for depth, splits in enumerate(self._splits_by_level):
+            # The nearest node above that was reached by a split on the same feature; the root if there is none.
+            nearest, above = np.zeros_like(splits), splits
+            for _ in range(depth):
+                is_nearest = (nearest == 0) & (self.feature[parent[above]] == self.feature[splits])
+                nearest, above = np.where(is_nearest, above, nearest), parent[above]
+            for child in self.children[splits].T:
+                parent[child], n_features[child] = splits, n_features[splits] + (nearest == 0)
+                earlier_cover[child] = cover[nearest]
+                cover[child] = cover[nearest] * self.weight[child] / self.weight[splits]
+        return cover[:, None], earlier_cover[:, None], int(n_features.max())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from riskloom.functions import sql
 from riskloom.operators.reshape import name_slots, with_columns
-from riskloom.runtime import checkpoint
+from riskloom.runtime import materialize
 from riskloom.sources import files
 from riskloom.sources.store import Store
 
@@ -45,28 +45,28 @@ class FeatureMatrix:
         return FeatureMatrix(self.rows.withColumn(name, column), self.names)
 
     def with_features(self, features: str, names: Sequence[str]) -> FeatureMatrix:
-        """The same rows with another array of features, computed from the present one.
-
-        The present array is bound to a lambda variable of the same name. The optimizer would otherwise put the
-        expression that builds it into any loop that reads it, and so rebuild it for every element.
-        """
-        bound = f"transform(array({FEATURES}), {FEATURES} -> {features})[0]"
-        return FeatureMatrix(with_columns(self.rows, {FEATURES: bound}), list(names))
+        """The same rows with another array of features, computed from the present one."""
+        return FeatureMatrix(with_columns(self.rows, {FEATURES: _reading_once(features)}), list(names))
 
     def slots(self, names: Sequence[str]) -> list[int]:
         """The position of each name, or -1 where the matrix lacks it."""
         positions = {name: slot for slot, name in enumerate(self.names)}
         return [positions.get(name, -1) for name in names]
 
-    def select(self, names: Sequence[str]) -> FeatureMatrix:
-        """The given features in the given order; one that the matrix lacks is null."""
+    def values_of(self, names: Sequence[str]) -> str:
+        """An array of the given features in the given order; one that the matrix lacks is null."""
         slots = self.slots(names)
         if slots == list(range(len(self.names))):
-            return self
+            return FEATURES
         if slots == list(range(len(slots))):
-            return self.with_features(f"slice({FEATURES}, 1, {len(slots)})", names)
-        picked = f"transform({sql.array(map(str, slots), 'int')}, slot -> get({FEATURES}, slot))"
-        return self.with_features(picked, names)
+            return _reading_once(f"slice({FEATURES}, 1, {len(slots)})")
+        return _reading_once(f"transform({sql.array(map(str, slots), 'int')}, slot -> get({FEATURES}, slot))")
+
+    def select(self, names: Sequence[str]) -> FeatureMatrix:
+        """The matrix with only the ``values_of`` these names."""
+        if list(names) == list(self.names):
+            return self
+        return FeatureMatrix(with_columns(self.rows, {FEATURES: self.values_of(names)}), list(names))
 
     def cells(self, *keep: str) -> DataFrame:
         """One row per cell: the ``keep`` expressions, ``slot`` and ``value``."""
@@ -81,13 +81,13 @@ class FeatureMatrix:
         columns = {name: f"get({FEATURES}, {slot})" for name, slot in zip(names, self.slots(names))}
         return with_columns(self.rows, columns).drop(FEATURES)
 
-    def checkpoint(self) -> FeatureMatrix:
-        """Compute the matrix once, for jobs that read it several times."""
-        return FeatureMatrix(checkpoint(self.rows), self.names)
+    def materialize(self) -> FeatureMatrix:
+        """Compute the matrix once, as Parquet, for jobs that read it several times."""
+        return FeatureMatrix(materialize(self.rows), self.names)
 
     def keys(self) -> DataFrame:
-        """The other columns alone, computed once, for repeated passes that have no use for the features."""
-        return checkpoint(self.rows.drop(FEATURES))
+        """The other columns alone. From a stored matrix, they are read without the features."""
+        return self.rows.drop(FEATURES)
 
     def save(self, store: Store, name: str, **details: Any) -> FeatureMatrix:
         """Replace a stored matrix, together with its names and any ``details``, and return it as read back."""
@@ -102,3 +102,12 @@ class FeatureMatrix:
         folder = store.current(name)
         details = files.read_json(store.spark, f"{folder}/{_DESCRIPTION}")
         return cls(store.spark.read.parquet(folder), details.pop("names")), details
+
+
+def _reading_once(expression: str) -> str:
+    """Bind the array of features to a lambda variable of the same name.
+
+    The optimizer would otherwise put the expression that builds it into any loop that reads it, and so rebuild it for
+    every element.
+    """
+    return f"transform(array({FEATURES}), {FEATURES} -> {expression})[0]"

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -111,6 +111,11 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*sql.aliased({**{column: sql.name(column) for column in rows.columns}, **expressions}))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A value behind a generator, where the optimizer cannot copy it into the filters and loops that use it."""
+    return F.explode(F.array(value))
+
+
 def with_costly_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add columns that are computed once per row, however often they are used afterwards.
 

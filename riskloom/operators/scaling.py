@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions import sql
-from riskloom.functions.numeric import clip
+from riskloom.functions.numeric import clip, is_finite
 from riskloom.operators.aggregate import aggregate
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.reshape import all_slots, complete, slot_name, with_columns
@@ -80,13 +80,23 @@ class Scaler:
         chosen = [known.get(name, (0.0, 0.0)) for name in names]
         return type(self)(list(names), [mean for mean, _ in chosen], [deviation for _, deviation in chosen])
 
-    def transform(self, matrix: FeatureMatrix) -> FeatureMatrix:
-        """The standardised matrix. Features are matched by name, and absent ones count as missing."""
+    def transform(self, matrix: FeatureMatrix, *, fill: bool = True) -> FeatureMatrix:
+        """The standardised matrix. Features are matched by name, and absent ones count as missing.
+
+        Without ``fill``, missing values stay null.
+        """
         kept = self.select(self.kept)
         sources = sql.array(map(str, matrix.slots(kept.names)), "int")
-        standardised = kept.standardised(f"get({FEATURES}, source)")
+        value = f"get({FEATURES}, source)"
+        standardised = kept.standardised(value) if fill else f"if({is_finite(value)}, {kept.standardised(value)}, NULL)"
         rows = matrix.with_features(f"transform({sources}, (source, slot) -> {standardised})", kept.names).rows
-        return _Standardised(rows, kept.names, matrix, kept)
+        return _Standardised(rows, kept.names, matrix, kept) if fill else FeatureMatrix(rows, kept.names)
+
+    def restore(self, standardised: FeatureMatrix) -> FeatureMatrix:
+        """A standardised matrix in its features' own units."""
+        own = self.select(standardised.names)
+        value = f"{sql.numbers(own.means)}[slot] + {sql.numbers(own.deviations)}[slot] * z"
+        return standardised.with_features(f"transform({FEATURES}, (z, slot) -> {value})", own.names)
 
     def describe(self, moments: DataFrame) -> DataFrame:
         """What fitting found and what standardising does, per ``feature`` of the fitted ``feature_moments``."""
@@ -125,6 +135,10 @@ class _Standardised(FeatureMatrix):
     raw: FeatureMatrix
     scaler: Scaler
 
+    def select(self, names: Sequence[str]) -> FeatureMatrix:
+        """The matrix with only these features, of which no others are standardised."""
+        return self.scaler.select(names).transform(self.raw) if set(names) <= set(self.names) else super().select(names)
+
     def cells(self, *keep: str) -> DataFrame:
         """One row per cell: the ``keep`` expressions, ``slot`` and ``value``."""
         if not set(self.names) <= set(self.raw.names):

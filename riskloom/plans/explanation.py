@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.model_inputs import split_form
+from riskloom.features.model_inputs import prepare, split_form
 from riskloom.functions.decisions import prediction
+from riskloom.models.catalog import Catalog, stored_versions
 from riskloom.models.examples import Examples
-from riskloom.models.explain import linear_importance, main_reasons, shapley_importance
-from riskloom.models.forest import impurity_importance, stored_versions
+from riskloom.models.explain import linear_importance, main_reasons, shapley_importance, shapley_means
+from riskloom.models.forest import impurity_importance
 from riskloom.models.linear_learners import Logistic
 from riskloom.models.request_scorer import RequestScorer
 from riskloom.models.runs import write_ranking
 from riskloom.operators.matrix import FEATURES, FeatureMatrix
+from riskloom.operators.ordering import rank_features
+from riskloom.operators.reshape import union_all
 from riskloom.plans.training import BASELINE
 from riskloom.runtime import checkpoint, map_concurrently
 from riskloom.sources.manifest import Manifest
@@ -40,35 +43,62 @@ def shap_importance(
 ) -> DataFrame:
     """Rank the manifest's float fields by their mean absolute Shapley value over all valid requests.
 
-    Unlike impurity, this says what moves the newest forest's answers on live data. The ranking is also written as
+    Unlike impurity, this says what moves the newest model's answers on live data. The ranking is also written as
     the file ``shap_importances``.
     """
     scorer = RequestScorer.load(spark, model_dir or data_dir)
-    ranking = checkpoint(shapley_importance(scorer.forest, _valid_requests(spark, data_dir, scorer.manifest)))
+    ranking = checkpoint(shapley_importance(scorer.classifier, _valid_requests(spark, data_dir, scorer.manifest)))
     write_ranking(Store.open(spark, output), "shap_importances", ranking, "shap_importance")
     return ranking
 
 
+def saved_model_shap(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Rank the features of every saved model by their mean absolute Shapley value over all new applicants.
+
+    Values are probabilities for a forest and log odds for the other families. Ranks compare them at 9 decimals, so
+    that rounding noise does not decide. Each ranking is also written as a file, in ``shap_importances/model_id_<n>``.
+    """
+    store = Store.open(spark, output).at("shap_importances")
+    models = Catalog.with_preprocessing(spark, model_dir or data_dir).load_all(spark)
+    inputs = dict(zip(models, prepare(spark, data_dir, [model.inputs for model in models.values()])))
+
+    def explain(model_id: int) -> DataFrame:
+        classifier = models[model_id].classifier
+        means = shapley_means(classifier, inputs[model_id]).select(
+            F.lit(model_id).cast("long").alias("model_id"),
+            "*",
+            F.lit(classifier.base_value).alias("base_value"),
+            F.round("importance", 9).alias("rounded"),
+        )
+        ranking = checkpoint(rank_features(means, "feature_name", "rounded").drop("rounded"))
+        write_ranking(store, f"model_id_{model_id}", ranking, "shap_importance")
+        return ranking
+
+    return union_all(map_concurrently(spark, explain, models))
+
+
 def decision_reasons(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, n_reasons: int = 3
 ) -> DataFrame:
     """Give each predicted default the features that raised its probability most: the reasons for a refusal.
 
-    ``base_value`` and the exact Shapley ``attribution`` of all features add up to ``p_default``.
+    ``base_value`` and the exact Shapley ``attribution`` of all features add up to ``p_default`` for a forest, and to
+    its log odds for the other families.
     """
     scorer = RequestScorer.load(spark, model_dir or data_dir)
     requests = _valid_requests(spark, data_dir, scorer.manifest)
-    refused = scorer.forest.score(requests).where(f"{prediction()} = 1")
-    reasons = main_reasons(scorer.forest, refused, [REQUEST, "p_default"], n_reasons)
-    base_value = F.lit(scorer.forest.base_value).alias("base_value")
+    refused = scorer.classifier.with_probability(requests).where(f"{prediction()} = 1")
+    reasons = main_reasons(scorer.classifier, refused, [REQUEST, "p_default"], n_reasons)
+    base_value = F.lit(scorer.classifier.base_value).alias("base_value")
     return reasons.select(*reasons.drop("p_default").columns, base_value, "p_default")
 
 
 def linear_attribution(spark: SparkSession, data_dir: str, *, learner: Logistic = BASELINE) -> DataFrame:
     """Rank the baseline logistic model's features by their mean absolute effect on the hold-out's log odds."""
     split = split_form(spark, data_dir)
-    training = split.training.checkpoint()
-    return linear_importance(learner.fit(Examples.of(training)).coefficients, training, split.holdout)
+    return linear_importance(learner.fit(Examples.of(split.training)).coefficients, split.training, split.holdout)
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, manifest: Manifest) -> FeatureMatrix:

@@ -1,11 +1,12 @@
 """Watching the model in use. Only valid requests count, each once, in the week in which it was received."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import sql
 from riskloom.functions.decisions import prediction
-from riskloom.models.forest import Forest, stored_versions
+from riskloom.models.catalog import Catalog
 from riskloom.models.request_scorer import RequestScorer
 from riskloom.operators import drift
 from riskloom.operators.aggregate import aggregate
@@ -14,7 +15,7 @@ from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.metrics import CELLS
 from riskloom.operators.populations import Populations
 from riskloom.operators.reshape import complete, small_table
-from riskloom.runtime import checkpoint, map_concurrently
+from riskloom.runtime import checkpoint, run_concurrently
 from riskloom.sources.manifest import Manifest
 from riskloom.sources.requests import IS_VALID, REQUEST, first_deliveries, typed_fields, validate
 from riskloom.sources.tables import read_table
@@ -26,9 +27,13 @@ def request_drift_weekly(spark: SparkSession, data_dir: str, *, rules: DriftRule
     """Test every manifest field of each week's requests for drift from the first week."""
     manifest = Manifest.read(spark, data_dir)
     valid = validate(read_table(spark, data_dir, "scoring_requests"), manifest).where(IS_VALID)
-    typed = checkpoint(first_deliveries(valid.selectExpr(REQUEST, _WEEK, *sql.aliased(typed_fields(manifest)))))
-    weeks = Populations.of_periods(typed, "week_start", manifest.names_of("double", "long"), manifest.names_of("text"))
-    report = drift.report(weeks, rules).drop("drift_share", "dataset_drift")
+    # Fields may differ only by case, or be named like a key. So they travel by position and get their names back last.
+    columns = {name: f"field_{position}" for position, name in enumerate(manifest.names)}
+    fields = [f"{value} AS {columns[name]}" for name, value in typed_fields(manifest).items()]
+    typed = checkpoint(first_deliveries(valid.selectExpr(REQUEST, _WEEK, *fields)))
+    numbers, texts = manifest.names_of("double", "long"), manifest.names_of("text")
+    weeks = Populations.of_periods(typed, "week_start", list(map(columns.get, numbers)), list(map(columns.get, texts)))
+    report = drift.report(replace(weeks, numbers=numbers, texts=texts), rules).drop("drift_share", "dataset_drift")
     return report.withColumnRenamed("column_name", "feature_name")
 
 
@@ -50,17 +55,19 @@ def prediction_drift_weekly(
 
 
 def model_version_agreement(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
-    """Replay the requests through the oldest and the newest stored forest, and count the decisions that change.
+    """Replay the requests through the oldest and the newest stored model, and count the decisions that change.
 
     Returns one row for each of the four pairs of predictions.
     """
-    manifest = Manifest.read(spark, model_dir or data_dir)
-    model_trees = read_table(spark, model_dir or data_dir, "model_trees")
-    versions = stored_versions(model_trees)
-    old, new = map_concurrently(spark, lambda version: Forest.load(model_trees, version), [versions[0], versions[-1]])
-    valid = validate(read_table(spark, data_dir, "scoring_requests"), manifest).where(IS_VALID)
-    sent = FeatureMatrix(valid.select(REQUEST, FEATURES), manifest.names)
-    scored = new.score(old.score(sent, "p_old"), "p_new").rows.drop(FEATURES)
+    catalog = Catalog.at(spark, model_dir or data_dir)
+    scorer, old = run_concurrently(
+        spark,
+        lambda: RequestScorer.load(spark, model_dir or data_dir),
+        lambda: catalog.load(catalog.numbers[0]).classifier,
+    )
+    valid = validate(read_table(spark, data_dir, "scoring_requests"), scorer.manifest).where(IS_VALID)
+    sent = FeatureMatrix(valid.select(REQUEST, FEATURES), scorer.manifest.names)
+    scored = scorer.classifier.with_probability(old.with_probability(sent, "p_old"), "p_new").rows.drop(FEATURES)
     pair = {"prediction_old": F.expr(prediction("p_old")), "prediction_new": F.expr(prediction("p_new"))}
     measures = {
         "n_requests": "count(1)",

@@ -76,7 +76,7 @@ def preprocess_applications(spark: SparkSession, data_dir: str, output: str | No
     store, tables = Store.open(spark, output), read_tables(spark, data_dir, APPLICATION_TABLES)
     store.write_document("preparation", FormInputs.fit(tables["application_train"]).to_document())
     inputs = FormInputs.from_document(store.read_document("preparation"))
-    prepared = inputs.of_new_applications(tables).save(store, "prepared")
+    prepared = inputs.of_applications(tables["application_test"]).save(store, "prepared")
     cells = prepared.cells(APPLICANT).where(f"slot < {len(inputs.preparation.scaler.kept)} OR value = 1")
     return name_slots(cells, prepared.names, "feature").withColumnRenamed("value", "feature_value")
 

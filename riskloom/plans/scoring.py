@@ -1,26 +1,31 @@
 """Deciding applications and requests with stored models.
 
-The stored forest is the table ``model_trees``. It is read from ``model_dir``, such as the folder of a training
-run, or else from the data folder.
+``model_dir`` is the output of any training job, or one of its runs. Without it, the model is in the data folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.applicant_matrix import compute_matrix
 from riskloom.features.applications import IS_LABELLED, IS_NEW
-from riskloom.features.model_inputs import FormInputs
-from riskloom.functions.decisions import decision_columns, prediction
+from riskloom.features.model_inputs import FormInputs, MatrixInputs, prepare
+from riskloom.functions.decisions import decision_columns
+from riskloom.models.catalog import Catalog
 from riskloom.models.examples import Examples
-from riskloom.models.forest import Forest
 from riskloom.models.linear_learners import Logistic
-from riskloom.models.request_scorer import RequestScorer, decisions, quarantine
+from riskloom.models.request_scorer import RequestScorer, check_requests, decisions, quarantine
 from riskloom.models.scoring_model import ScoringModel
+from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.metrics import confusion_counts, run_metrics
-from riskloom.operators.reshape import union_all
+from riskloom.operators.reshape import stack, union_all
 from riskloom.operators.scaling import Scaler
-from riskloom.runtime import checkpoint, run_concurrently, spread
+from riskloom.plans.training import FAMILIES
+from riskloom.runtime import checkpoint, map_concurrently, run_concurrently, spread
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.manifest import Manifest
+from riskloom.sources.requests import first_deliveries
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, read_tables
@@ -49,40 +54,51 @@ def score_batch(
 def score_applicants(
     spark: SparkSession, data_dir: str, output: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Decide all new applications from the raw tables, with the newest stored forest.
+    """Decide all new applications from the raw tables, with the newest stored model.
 
-    Features are standardised with the labelled applicants' statistics; one that the data lacks counts as 0. The
-    decisions replace those of the same model version, in ``decisions/model_version_<n>``.
+    The decisions replace those of the same model version, in ``decisions/model_version_<n>``.
     """
-    forest = Forest.load(read_table(spark, model_dir or data_dir, "model_trees"))
-    matrix, _ = compute_matrix(read_tables(spark, data_dir), f"{IS_LABELLED} OR {IS_NEW}", only=forest.features)
-    new = Scaler.fit(matrix.where(IS_LABELLED)).select(forest.features).transform(matrix.where(IS_NEW))
-    decided = forest.score(new).rows.selectExpr(APPLICANT, f"{forest.version} AS model_version", *decision_columns())
-    return Store.open(spark, output).at("decisions").write_table(f"model_version_{forest.version}", decided)
+    catalog = Catalog.at(spark, model_dir or data_dir)
+    model, version = catalog.load(), catalog.numbers[-1]
+    scores = model.classifier.score(*_inputs_of(spark, data_dir, [model], labelled=False))
+    decided = scores.selectExpr(APPLICANT, f"{version} AS model_version", *decision_columns())
+    return Store.open(spark, output).at("decisions").write_table(f"model_version_{version}", decided)
 
 
 def stored_model_evaluation(
     spark: SparkSession, data_dir: str, output: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Judge every stored forest on the labelled applicants, and keep the results by version in ``model_metrics``."""
-    forests = Forest.load_all(read_table(spark, model_dir or data_dir, "model_trees"))
-    features = sorted({name for forest in forests for name in forest.features})
-    matrix, _ = compute_matrix(read_tables(spark, data_dir), only=features)
-    standardised = Scaler.fit(matrix).select(features).transform(matrix)
+    """Judge every stored model on the labelled applicants, and keep the results by version in ``model_metrics``."""
+    models = Catalog.at(spark, model_dir or data_dir).load_all(spark)
 
-    def judge(forest: Forest) -> DataFrame:
-        counts = confusion_counts(forest.score(standardised).rows, LABEL, prediction())
-        return counts.select(F.lit(forest.version).alias("model_version"), "*")
+    def judge(version: int, matrix: FeatureMatrix) -> DataFrame:
+        counts = confusion_counts(models[version].classifier.score(matrix), LABEL, "prediction")
+        return counts.select(F.lit(version).alias("model_version"), "*")
 
-    metrics = checkpoint(run_metrics(union_all(map(judge, forests))))
+    inputs = _inputs_of(spark, data_dir, list(models.values()), labelled=True)
+    metrics = checkpoint(run_metrics(union_all(map(judge, models, inputs))))
     KeyedTable(Store.open(spark, output), "model_metrics", ["model_version"]).upsert(metrics)
     return metrics
 
 
-def score_with_model(spark: SparkSession, data_dir: str, output: str | None = None, *, model: str) -> DataFrame:
-    """Decide all new applications with a model that a training job stored at ``model``; write the ``decisions``."""
-    scores = ScoringModel.load(spark, model).score_new_applications(spark, data_dir)
-    return Store.open(spark, output).write_table("decisions", scores.selectExpr(APPLICANT, *decision_columns()))
+def score_with_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Decide all new applications with every saved model, each under its own codes, vocabularies and scaling.
+
+    Nothing is fitted and no past application is read. The decisions replace those of the same model, in
+    ``decisions/model_id_<n>``. Returns one row per applicant and model.
+    """
+    store = Store.open(spark, output).at("decisions")
+    models = Catalog.with_preprocessing(spark, model_dir or data_dir).load_all(spark)
+    inputs = dict(zip(models, prepare(spark, data_dir, [model.inputs for model in models.values()])))
+
+    def decide(model_id: int) -> DataFrame:
+        scores = models[model_id].classifier.score(inputs[model_id])
+        decided = scores.selectExpr(APPLICANT, f"{model_id}L AS model_id", *decision_columns())
+        return store.write_table(f"model_id_{model_id}", decided)
+
+    return union_all(map_concurrently(spark, decide, models))
 
 
 def score_saved_model(
@@ -92,10 +108,57 @@ def score_saved_model(
 
     ``p_fitted`` is the probability before storing, so a release can confirm that nothing was lost on the way.
     """
-    labelled = spread(read_table(spark, data_dir, "application_train").where(IS_LABELLED))
-    inputs = FormInputs.fit(labelled)
-    fitted = ScoringModel(inputs, learner.fit(Examples.of(inputs.preparation.transform(labelled, [APPLICANT, LABEL]))))
-    loaded = ScoringModel.load(spark, fitted.save(Store.open(spark, output)))
+    store, labelled = Store.open(spark, output), read_table(spark, data_dir, "application_train").where(IS_LABELLED)
+    inputs = FormInputs.fit(spread(labelled))
+    fitted = ScoringModel(inputs, learner.fit(Examples.of(inputs.of_applications(labelled))))
+    loaded = ScoringModel.load(spark, fitted.save(store.run(store.next_run_id())))
     before = fitted.score_new_applications(spark, data_dir).selectExpr(APPLICANT, "p_default AS p_fitted")
     after = loaded.score_new_applications(spark, data_dir)
     return before.join(after.hint("merge"), APPLICANT).selectExpr(APPLICANT, "p_fitted", *decision_columns())
+
+
+def train_and_serve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train each model family on the manifest's float fields, store it, load it again and answer the requests.
+
+    All labelled applicants are learned from, and a field that the matrix lacks is 0. Each family gets a store
+    ``models/<family>`` and a table ``decisions/<family>``; requests are parsed once, and the rejected ones go to
+    ``quarantine``. Returns one row per family and request.
+    """
+    store, manifest = Store.open(spark, output), Manifest.read(spark, data_dir)
+    features = manifest.names_of("double")
+
+    def learnable() -> tuple[MatrixInputs, Examples]:
+        matrix, vocabularies = compute_matrix(read_tables(spark, data_dir), only=features)
+        scaler = Scaler.fit(matrix).select(features)
+        return MatrixInputs(vocabularies, scaler), Examples.of(scaler.transform(matrix))
+
+    def answerable() -> DataFrame:
+        rows = checkpoint(first_deliveries(check_requests(read_table(spark, data_dir, "scoring_requests"), manifest)))
+        store.write_table("quarantine", quarantine(rows))
+        return rows
+
+    def deploy(family: str) -> DataFrame:
+        location = store.at(f"models/{family}")
+        ScoringModel(inputs, FAMILIES[family].fit(examples)).save(location)
+        location.write_table("feature_manifest", manifest.to_table(spark))
+        answers = RequestScorer.load(spark, location.location).answer_checked(checked)
+        return store.at("decisions").write_table(family, decisions(answers))
+
+    (inputs, examples), checked = run_concurrently(spark, learnable, answerable)
+    return stack(dict(zip(FAMILIES, map_concurrently(spark, deploy, FAMILIES))), "model")
+
+
+def _inputs_of(
+    spark: SparkSession, data_dir: str, models: Sequence[ScoringModel], *, labelled: bool
+) -> list[FeatureMatrix]:
+    """``prepare`` with each model's own preprocessing.
+
+    The forests of ``model_trees`` come without any. Their features are standardised with the statistics of all labelled
+    applicants, and one that the data lacks counts as 0.
+    """
+    if all(model.inputs for model in models):
+        return prepare(spark, data_dir, [model.inputs for model in models], labelled=labelled)
+    features = sorted({name for model in models for name in model.classifier.features})
+    wanted = IS_LABELLED if labelled else IS_NEW
+    matrix, _ = compute_matrix(read_tables(spark, data_dir), f"{IS_LABELLED} OR {wanted}", only=features)
+    return [Scaler.fit(matrix.where(IS_LABELLED)).select(features).transform(matrix.where(wanted))] * len(models)

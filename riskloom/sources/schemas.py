@@ -72,9 +72,9 @@ _APPLICATION_FORM = [
     *_numbers([f"amt_req_credit_bureau_{period}" for period in ("hour", "day", "week", "mon", "qrt", "year")]),
 ]
 
-_TREE_NODE = StructType(
-    _texts("feature_name") + _numbers("threshold") + _integers("left_node right_node") + _longs("n_rows n_default")
-)
+_SPLIT = _texts("feature_name") + _numbers("threshold") + _integers("left_node right_node")
+_COUNTED_NODES = _fields(ArrayType(StructType(_SPLIT + _longs("n_rows n_default"))), "nodes")
+_VALUED_NODES = _fields(ArrayType(StructType(_SPLIT + _numbers("weight leaf_value"))), "nodes")
 
 SCHEMAS = {
     "application_train": StructType(_longs("sk_id_curr") + _integers("target") + _APPLICATION_FORM),
@@ -130,9 +130,15 @@ SCHEMAS = {
         _longs("request_id") + _fields(TimestampNTZType(), "received_at") + _longs("sk_id_curr") + _texts("body")
     ),
     "feature_manifest": StructType(_texts("feature_name feature_type") + _longs("feature_no")),
-    "model_trees": StructType(
-        _longs("tree_id") + _integers("model_version") + _fields(ArrayType(_TREE_NODE), "nodes")
+    "model_trees": StructType(_longs("tree_id") + _integers("model_version") + _COUNTED_NODES),
+    "saved_models": StructType(_longs("model_id") + _texts("model_kind") + _numbers("intercept")),
+    "saved_features": StructType(
+        _longs("feature_id model_id feature_no") + _texts("feature_name") + _numbers("mean std coefficient")
+    ),
+    "saved_categories": StructType(
+        _longs("category_id model_id") + _texts("table_name column_name category") + _integers("code")
     ),
+    "saved_trees": StructType(_longs("tree_id model_id") + _VALUED_NODES),
 }
 
 APPLICATION_TABLES = ("application_train", "application_test")
@@ -145,6 +151,7 @@ HISTORY_TABLES = (
     "credit_card_balance",
 )
 SOURCE_TABLES = APPLICATION_TABLES + HISTORY_TABLES
+SAVED_MODEL_TABLES = ("saved_models", "saved_features", "saved_categories", "saved_trees")
 
 
 def number_columns(schema: StructType) -> list[str]:

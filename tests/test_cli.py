@@ -2,7 +2,7 @@ import pytest
 
 from riskloom import cli
 from riskloom.operators.drift import DriftRules
-from riskloom.plans import drift, scoring
+from riskloom.plans import drift
 from riskloom.streaming.payments import repayment_features
 from tests.helpers import tuples, write_rows
 
@@ -24,7 +24,7 @@ def test_options_are_json_or_text_and_reach_into_settings():
     [
         (drift.drift_report, ["bins=3"], "no option bins"),
         (drift.drift_report, ["rules.limit=3"], "no field limit"),
-        (scoring.score_with_model, [], "needs --set model"),
+        (lambda spark, data_dir, *, model: None, [], "needs --set model"),
     ],
 )
 def test_wrong_options_are_explained(job, assignments, fault):

@@ -8,7 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskloom.models.forest import Forest, ModelError, impurity_importance
+from riskloom.models.catalog import Catalog
+from riskloom.models.classifiers import ModelError
+from riskloom.models.forest import Forest, impurity_importance
 from riskloom.plans import explanation, scoring
 from riskloom.sources.tables import read_table
 from tests.helpers import data_folder, matrix_of, tuples
@@ -74,12 +76,15 @@ def data(tmp_path_factory):
     return data_folder(folder, model_trees=[*MODEL, older], feature_manifest=MANIFEST, scoring_requests=requests)
 
 
-def test_predictions_and_attributions_match_the_definitions(spark, data):
-    forest = Forest.load(read_table(spark, data, "model_trees"))
+@pytest.mark.parametrize("group_nodes, n_groups", [(1000, 1), (4, 3)])
+def test_predictions_and_attributions_match_the_definitions(spark, data, group_nodes, n_groups):
+    catalog = Catalog.at(spark, data)
+    forest = Forest.of(catalog.load().classifier.table, group_nodes=group_nodes)
     matrix = matrix_of(spark, [record.values() for record in RECORDS], names=NAMES)
-    rows = sorted(forest.explain(forest.score(matrix)).rows.collect())
+    rows = sorted(forest.explain(forest.with_probability(matrix)).rows.collect())
 
-    assert (forest.version, forest.base_value) == (3, pytest.approx(worth({}, set())))
+    assert (catalog.numbers, len(forest.groups)) == ([1, 3], n_groups)
+    assert forest.base_value == pytest.approx(worth({}, set()))
     assert [row.p_default for row in rows] == pytest.approx([worth(record, NAMES) for record in RECORDS])
     np.testing.assert_allclose([row.attributions for row in rows], SHAPLEY_VALUES, atol=1e-13)
 

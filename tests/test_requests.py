@@ -1,7 +1,12 @@
+import json
+import time
+from datetime import datetime
+
 import pytest
 
 from riskloom.functions import sql
 from riskloom.operators.reshape import small_table
+from riskloom.plans import monitoring
 from riskloom.plans import requests as jobs
 from riskloom.sources.manifest import Field, Manifest
 from riskloom.sources.requests import IS_VALID, typed_fields, validate, with_sent_fields
@@ -105,3 +110,59 @@ def test_rejected_requests_are_stored_with_body_and_reasons(spark, tmp_path, sto
     jobs.validate_records(spark, data, store.location)
     assert tuples(store.read_table("valid").select("request_id")) == [(1,)]
     assert tuples(store.read_table("rejected").select("body", "bad_fields")) == [('{"x": "?"}', ["x"])]
+
+
+def test_whole_numbers_are_judged_and_read_from_their_digits(spark):
+    expected = {
+        "9007199254740993.0": 2**53 + 1,
+        "9223372036854775807.0": 2**63 - 1,
+        "-922337203685477580.8e1": -(2**63),
+        "1200e-2": 12,
+        "-0.0e-400": 0,
+        "4503599627370497.5": None,
+        '"1.00000000000000000001"': None,
+        "1e-400": None,
+        "1e19": None,
+    }
+    manifest = Manifest([Field("n", "int64", 1)])
+    rows = validate(bodies(spark, [f'{{"n":{sent}}}' for sent in expected]), manifest)
+    found = rows.selectExpr("body", IS_VALID, typed_fields(manifest)["n"]).collect()
+    assert {body[5:-1]: value for body, _, value in found} == expected
+    assert all(is_valid == (value is not None) for _, is_valid, value in found)
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    sent = ["1e999", "12345678901234567890.5", "-0", '[1.50,{"k":"2 \\" 3","e":-1E+2},true]']
+    rows = bodies(spark, [f'{{"a 1\\\\": "7", "t": {value}}}' for value in sent])
+    assert tuples(validate(rows, Manifest([Field("t", "object", 1)])).selectExpr("texts[0]")) == sorted(zip(sent))
+    assert {value for _, value in with_sent_fields(rows).selectExpr("inline(fields)").collect()} == {"7", *sent}
+
+
+def test_a_repeated_name_does_not_slow_down_a_huge_body(spark):
+    fields = json.dumps({f"field {number}": number for number in range(40_000)})[:-1]
+
+    def seconds(body):
+        started = time.perf_counter()
+        assert with_sent_fields(bodies(spark, [body])).selectExpr("size(fields)").collect() == [(40_000,)]
+        return time.perf_counter() - started
+
+    assert seconds(fields + ', "field 7": 0}') < 3 * seconds(fields + "}") + 5
+
+
+def test_fields_may_differ_only_by_case_and_be_named_like_keys(spark, tmp_path, store):
+    types = {"x": "float64", "X": "int64", "X_2": "object", "request_id": "object", "week_start": "float64"}
+    body = json.dumps({"x": 0.5, "X": 2, "X_2": "b", "request_id": "mine", "week_start": 4})
+    data = data_folder(
+        tmp_path / "data",
+        feature_manifest=[
+            {"feature_name": name, "feature_type": types[name], "feature_no": k} for k, name in enumerate(types)
+        ],
+        scoring_requests=[{"request_id": day, "received_at": datetime(2025, 3, day), "body": body} for day in (3, 10)],
+    )
+    values = tuples(jobs.manifest_conform(spark, data, store.location).where("request_id = 3"))
+    assert {name: whole or real or text for _, _, name, whole, real, text in values} == json.loads(body)
+    columns = ["x", "X_3", "X_2", "request_id_2", "week_start"]
+    assert store.read_table("typed_requests").columns == ["request_id", *columns]
+    assert store.read_document("typed_columns") == dict(zip(types, columns))
+    report = monitoring.request_drift_weekly(spark, data).select("feature_name", "n_ref", "n_cur", "drifted")
+    assert tuples(report) == [(name, 1, 1, False) for name in sorted(types)]

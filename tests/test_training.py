@@ -1,23 +1,25 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskloom.features.applicant_matrix import labelled_matrix
-from riskloom.features.model_inputs import split_form, split_matrix
+from riskloom.features.model_inputs import prepare, split_form, split_matrix
+from riskloom.models import examples
+from riskloom.models.classifiers import ModelError
 from riskloom.models.examples import Examples
-from riskloom.models.forest import ModelError
-from riskloom.models.linear_learners import LinearSvm, Logistic
+from riskloom.models.linear_learners import ConvergenceError, LinearSvm, Logistic
 from riskloom.models.scoring_model import ScoringModel
 from riskloom.models.search import draw_settings
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.plans import explanation, features, scoring, training, tuning
 from riskloom.sources.manifest import Manifest
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table
 from tests.helpers import as_arrays, data_folder, matrix_of, pairwise_auc, read_rows, tuples
 
 
@@ -77,6 +79,15 @@ def stored_matrix(spark, small, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def shuffled_once(monkeypatch):
+    """Fails a test whose job lays its training rows out more than once."""
+    copies, checkpoint = [], examples.checkpoint
+    monkeypatch.setattr(examples, "checkpoint", lambda rows: copies.append(rows) or checkpoint(rows))
+    yield
+    assert [rows._jdf.queryExecution().sparkPlan().toString().count("Exchange") for rows in copies] == [1]
+
+
 @pytest.fixture(scope="module")
 def planted(spark) -> FeatureMatrix:
     """One row in eight defaults, and only the first feature tells which."""
@@ -110,14 +121,43 @@ def test_a_single_class_gives_a_constant_model(planted, learner):
     assert tuples(classifier.score(planted).select("p_default").distinct()) == [(0,)]
 
 
-@pytest.mark.parametrize("width", [400, 0], ids=["least_squares", "gradients"])
-def test_both_logistic_solvers_minimise_the_same_loss(planted, width):
+def test_the_logistic_model_minimises_its_loss(planted):
     values, labels = as_arrays(planted)
     intercept, slopes = exact_logistic(values, labels, balanced_weights(labels), c=0.01)
-    found = Logistic(c=0.01, balanced=True, least_squares_width=width).fit(Examples.of(planted))
+    found = Logistic(c=0.01, balanced=True).fit(Examples.of(planted))
     np.testing.assert_allclose([found.intercept, *found.coefficients.values()], [intercept, *slopes], atol=1e-3)
 
 
+def test_every_majority_row_is_in_a_bag_however_few_the_bags(planted, monkeypatch):
+    bags = []
+    monkeypatch.setattr(BalancedForest, "_grow", lambda _, rows, *settings: bags.append(rows.select("key").collect()))
+    for max_bags in (1, 2, 16):
+        BalancedForest(max_bags=max_bags).fit(Examples.of(planted))
+        assert len(set().union(*bags)) == 1500 and len(bags) <= max_bags
+        bags.clear()
+
+
+def test_the_smallest_leaf_is_kept_on_a_large_bag(spark):
+    rng = np.random.default_rng(1)
+    noise = Examples.of(matrix_of(spark, rng.normal(size=(45_000, 6)).tolist(), np.arange(45_000) % 2))
+    one, four = (BalancedForest(trees=1, max_depth=20, min_leaf=rows).fit(noise).n_nodes for rows in (1, 4))
+    assert one > 1.1 * four
+
+
+def test_boosting_keeps_its_settings(planted):
+    (model,) = Boosted(trees=4).fit(Examples.of(planted)).members
+    assert model.treeWeights == [1, 0.03, 0.03, 0.03] and {tree.depth for tree in model.trees} == {3}
+    assert (model.getSubsamplingRate(), model.getFeatureSubsetStrategy()) == (0.5, "0.5")
+
+
+@pytest.mark.parametrize("learner", [RandomForest(trees=5), BalancedForest(6, 4, max_bags=2), Boosted(8)], ids=repr)
+def test_a_model_too_large_to_ship_whole_gives_the_same_scores_in_groups(planted, learner):
+    whole = learner.fit(Examples.of(planted))
+    in_groups = replace(whole, group_nodes=25).score(planted)
+    assert whole.n_nodes > 50 and "ArrowEvalPython" in in_groups._jdf.queryExecution().executedPlan().toString()
+    np.testing.assert_allclose(by_applicant(in_groups), by_applicant(whole.score(planted)), atol=1e-12)
+
+
 def test_training_needs_rows(planted):
     with pytest.raises(ValueError, match="no labelled rows"):
         Examples.of(planted.where("false"))
@@ -144,10 +184,28 @@ def test_the_matrix_logistic_reaches_the_optimum(spark, stored_matrix):
     assert_near_the_optimum(scores, split_matrix(spark, stored_matrix), c=0.1, balanced=False)
 
 
-def test_both_svm_solvers_minimise_the_same_loss(planted):
-    for width in (400, 0):
-        classifier = LinearSvm(penalty=0.1, least_squares_width=width).fit(Examples.of(planted))
-        assert svm_gap(classifier, planted, penalty=0.1) <= 0.005
+def test_the_svm_minimises_its_loss(planted):
+    assert svm_gap(LinearSvm(penalty=0.1).fit(Examples.of(planted)), planted, penalty=0.1) <= 0.005
+
+
+@pytest.mark.parametrize("width", [390, 410])
+def test_linear_models_reach_their_optimum_on_hundreds_of_collinear_features(spark, width):
+    rng = np.random.default_rng(width)
+    causes = rng.normal(size=(1500, 20))
+    values = causes[:, np.arange(width) % 20] + 0.01 * rng.normal(size=(1500, width))
+    labels = (causes[:, 0] + rng.normal(size=1500) > 1.5).astype(int)
+    matrix = matrix_of(spark, values.tolist(), labels)
+    laid_out = Examples.of(matrix)
+    intercept, slopes = exact_logistic(values, labels, 1, c=1)
+    scores = by_applicant(Logistic().fit(laid_out).score(matrix))
+    np.testing.assert_allclose(scores.p_default, 1 / (1 + np.exp(-intercept - values @ slopes)), atol=0.02)
+    assert svm_gap(LinearSvm().fit(laid_out), matrix, penalty=1e-4) <= 0.025
+
+
+@pytest.mark.parametrize("learner", [Logistic(max_iterations=2), LinearSvm(max_iterations=2)], ids=repr)
+def test_a_fit_that_has_not_settled_fails(planted, learner):
+    with pytest.raises(ConvergenceError):
+        learner.fit(Examples.of(planted))
 
 
 def test_the_svm_comes_close_to_its_minimum(spark, small, form_split):
@@ -210,7 +268,7 @@ def test_every_family_beats_chance_and_the_leaderboard_adds_up(spark, stored_mat
         assert (row.n_holdout, row.tp) == (len(scores), (scores.target & scores.prediction).sum())
 
 
-def test_out_of_fold_probabilities(spark, stored_matrix, store):
+def test_out_of_fold_probabilities(spark, stored_matrix, store, shuffled_once):
     scores = by_applicant(tuning.kfold_auc_run(spark, stored_matrix, store.location))
     sizes = Counter(scores.fold)
     assert scores.sk_id_curr.is_unique and len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) <= 1
@@ -220,7 +278,7 @@ def test_out_of_fold_probabilities(spark, stored_matrix, store):
     assert overall == pytest.approx(pairwise_auc(scores.target, scores.p_default)) and overall > 0.65
 
 
-def test_the_search_scores_every_row_once_per_setting_and_stores_the_winner(spark, small, store):
+def test_the_search_scores_every_row_once_per_setting_and_stores_the_winner(spark, small, store, shuffled_once):
     trials = tuning.random_search(spark, small, store.location).toArrow().to_pandas()
     n_labelled = sum(row["target"] in (0, 1) for row in read_rows(small, "application_train"))
     assert len(trials) == 25 and len(trials.groupby(["c", "balanced"])) == 5
@@ -250,7 +308,16 @@ def test_loading_from_an_empty_location_fails_clearly(spark, store):
         ScoringModel.load(spark, store.location)
 
 
-def test_a_training_run_leaves_all_that_scoring_needs(spark, awkward, store, tmp_path):
+def assert_explained(spark, run):
+    """The run's manifest and both rankings cover its model's features."""
+    names = ScoringModel.load(spark, run.location).classifier.names
+    assert Manifest.read_file(spark, run.current("manifest")).names == names
+    for file, heading in [("feature_importances", "importance"), ("shap_importances", "shap_importance")]:
+        features, values = zip(*run.read_delimited(file, f"feature string, {heading} double").collect())
+        assert sorted(features) == sorted(names) and list(values) == sorted(values, reverse=True) and values[0] > 0
+
+
+def test_a_training_run_leaves_all_that_scoring_needs(spark, awkward, store, tmp_path, shuffled_once):
     predictions = tuning.training_run(spark, awkward, store.location, n_settings=2, n_folds=2)
     run, model = store.run(1), ScoringModel.load(spark, store.location)
     names = model.classifier.names
@@ -258,16 +325,88 @@ def test_a_training_run_leaves_all_that_scoring_needs(spark, awkward, store, tmp
     search = run.read_table("search").collect()
     assert len(search) == 4 and {row.mean_cost for row in search if row.is_best} == {min(r.mean_cost for r in search)}
     assert run.read_table("metrics").first().support == predictions.count()
-    assert run.read_table("model_trees").count() == run.read_document("parameters")["learner"]["trees"]
-    assert Manifest.read_file(spark, run.current("manifest")).names == names
-    for file, heading in [("feature_importances", "importance"), ("shap_importances", "shap_importance")]:
-        features, values = zip(*run.read_delimited(file, f"feature string, {heading} double").collect())
-        assert sorted(features) == sorted(names) and list(values) == sorted(values, reverse=True) and values[0] > 0
-
-    # MLlib's own copy of the model and the exported trees agree, from raw tables and from JSON requests.
-    expected = by_applicant(scoring.score_with_model(spark, awkward, model=store.location)).p_default
-    inputs = model.inputs.of_new_applications(read_tables(spark, awkward)).rows.collect()
+    best = next(row for row in search if row.is_best)
+    winner = replace(tuning.SEARCHED, trees=best.trees, max_depth=best.max_depth, min_leaf=best.min_leaf)
+    assert BalancedForest(**run.read_document("parameters")["learner"]) == winner
+    assert model.classifier.n_trees == winner.trees
+    assert_explained(spark, run)
+
+    # Every scoring job gives the same answers, from raw tables and from JSON requests.
+    expected = by_applicant(scoring.score_with_model(spark, awkward, model_dir=store.location)).p_default
+    applicants = by_applicant(scoring.score_applicants(spark, awkward, model_dir=run.location))
+    np.testing.assert_allclose(applicants.p_default, expected, atol=1e-12)
+    inputs = prepare(spark, awkward, [model.inputs])[0].rows.collect()
     requests = [{"request_id": row.sk_id_curr, "body": json.dumps(dict(zip(names, row.features)))} for row in inputs]
     sent = data_folder(tmp_path / "sent", scoring_requests=requests)
     answers = scoring.score_batch(spark, sent, model_dir=run.location)
     np.testing.assert_allclose([row.p_default for row in sorted(answers.collect())], expected, atol=1e-12)
+
+    # From the raw tables, the stored model repeats the probabilities that MLlib's own copy gave the hold-out.
+    labelled = by_applicant(model.classifier.score(*prepare(spark, awkward, [model.inputs], labelled=True)))
+    held_out = by_applicant(predictions)
+    np.testing.assert_allclose(labelled.set_index("sk_id_curr").p_default[held_out.sk_id_curr], held_out.p_default)
+
+
+def test_a_second_run_keeps_the_better_half_and_leaves_the_first_untouched(spark, stored_matrix, store):
+    def files_of(run):
+        return {path: path.read_bytes() for path in Path(run.location).rglob("*") if path.is_file()}
+
+    tuning.training_run(spark, stored_matrix, store.location, space={"trees": [3], "max_depth": [2]}, n_folds=2)
+    first = files_of(store.run(1))
+    space = {"trees": [30], "max_depth": [4]}
+    scores = by_applicant(tuning.training_run(spark, stored_matrix, store.location, space=space, n_folds=2))
+    assert files_of(store.run(1)) == first and pairwise_auc(scores.target, scores.p_default) > 0.65
+
+    newest = ScoringModel.load(spark, store.location).classifier
+    training_rows = split_matrix(spark, stored_matrix).training
+    values, labels = as_arrays(training_rows)
+    strength = np.abs((labels - labels.mean()) @ values)
+    kept = np.isin(training_rows.names, newest.names)
+    assert newest.n_trees == 30 and kept.sum() == -(-len(kept) // 2)
+    assert strength[kept].min() >= strength[~kept].max() - 1e-4
+
+
+@pytest.mark.parametrize(
+    "job, space, shown",
+    [
+        (
+            tuning.tuned_forest_run,
+            {"trees": [10], "max_depth": [2, 3], "impurity": ["entropy"], "bootstrap": [False]},
+            ["n_trees", "max_depth", "criterion", "bootstrap"],
+        ),
+        (tuning.tuned_boosting_run, {"trees": [4], "learning_rate": [0.03, 0.5]}, ["n_trees", "learning_rate"]),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_a_tuned_run_refits_and_stores_its_best_setting(spark, stored_matrix, store, shuffled_once, job, space, shown):
+    result = job(spark, stored_matrix, store.location, space=space, n_folds=2).toArrow().to_pandas()
+    assert list(result) == ["setting_no", "fold", *shown, "tp", "fp", "fn", "tn", "f2", "auc", "is_best"]
+    trials, (final,) = result[result.fold >= 0], result[result.fold == -1].itertuples()
+    best = trials.groupby("setting_no").f2.mean().idxmax()
+    assert len(trials) == 4 and final.setting_no == best and (result.is_best == (result.setting_no == best)).all()
+    np.testing.assert_allclose(result.f2, 5 * result.tp / (5 * result.tp + 4 * result.fn + result.fp))
+
+    scores = by_applicant(store.run(1).read_table("predictions"))
+    n_training = labelled_matrix(spark, stored_matrix)[0].rows.count() - len(scores)
+    assert (trials.groupby("setting_no")[["tp", "fp", "fn", "tn"]].sum().sum(axis=1) == n_training).all()
+    assert final.auc == pytest.approx(pairwise_auc(scores.target, scores.p_default)) and final.auc > 0.6
+    assert ScoringModel.load(spark, store.location).classifier.n_trees == final.n_trees
+    assert_explained(spark, store.run(1))
+
+
+def test_every_family_is_trained_stored_and_serves_requests(spark, small, store):
+    answers = scoring.train_and_serve(spark, small, store.location).toArrow().to_pandas()
+    bodies = {row["request_id"]: row["body"] for row in read_rows(small, "scoring_requests")}
+    assert answers.groupby("model").request_id.nunique().to_dict() == dict.fromkeys(training.FAMILIES, len(bodies))
+    assert len(answers) == 4 * len(bodies) and (answers.p_default.notna() == answers.is_valid).all()
+    assert 4 * store.read_table("quarantine").count() == (~answers.is_valid).sum() > 0
+
+    model = ScoringModel.load(spark, store.path("models/logistic"))
+    intercept, slopes = exact_logistic(*as_arrays(*prepare(spark, small, [model.inputs], labelled=True)), 1, c=0.1)
+    for family, valid in answers[answers.is_valid].groupby("model"):
+        sent = pd.DataFrame([json.loads(bodies[request]) for request in valid.request_id], valid.index)
+        sent = sent[model.classifier.names].astype(float)
+        assert valid.p_default.rank().corr(sent.ext_source_2.rank()) < -0.3
+        if family == "logistic":
+            exact = 0.5 + 0.5 * np.tanh((intercept + sent.to_numpy() @ slopes) / 2)
+            assert (np.abs(valid.p_default - exact) <= 0.02).mean() >= 0.99
