@@ -1,15 +1,78 @@
 """Filling missing cells from the most similar rows that have a value."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions import sql
 from riskloom.functions.numeric import finite
 from riskloom.operators.aggregate import aggregate
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import attach, lookup
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
 from riskloom.operators.neighbours import DONORS_PER_CELL, nearest_in_space, nearest_on_line
-from riskloom.operators.reshape import melt
+from riskloom.operators.reshape import melt, union_all, with_columns
+from riskloom.operators.scaling import Scaler
+from riskloom.runtime import map_concurrently, materialize
+from riskloom.sources import files
+from riskloom.sources.store import Store
+
+_DESCRIPTION = "_imputer.json"
+
+
+@dataclass(frozen=True)
+class VotingImputer:
+    """Past rows that fill the missing categories of any others by the vote of the nearest.
+
+    ``donors`` has a ``key``, the standardised numbers that ``scaler`` keeps, and the text ``columns``.
+    """
+
+    donors: DataFrame
+    columns: Sequence[str]
+    scaler: Scaler
+
+    @classmethod
+    def fit(cls, rows: DataFrame, key: str, columns: Sequence[str], similar_in: Sequence[str]) -> Self:
+        """Take all rows as donors. Distance is Euclidean over the number columns ``similar_in``, standardised."""
+        scaler = Scaler.fit(FeatureMatrix.of(rows, {name: sql.name(name) for name in similar_in}))
+        return cls(_in_space(rows, key, columns, scaler), list(columns), scaler)
+
+    def save(self, store: Store, name: str) -> None:
+        """Replace a stored imputer."""
+        with store.new_version(name) as folder:
+            self.donors.write.mode("append").parquet(folder)
+            description = {"columns": self.columns, "scaler": self.scaler.to_document()}
+            files.write_json(store.spark, f"{folder}/{_DESCRIPTION}", description)
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> Self:
+        """The inverse of ``save``."""
+        description = files.read_json(store.spark, f"{store.current(name)}/{_DESCRIPTION}")
+        return cls(store.read_table(name), description["columns"], Scaler.from_document(description["scaler"]))
+
+    def transform(self, rows: DataFrame, key: str, k: int = 5) -> DataFrame:
+        """The rows, which have a unique ``key``, with their nulls filled; ``imputed`` lists the columns concerned.
+
+        The ``k`` nearest donors that have a value vote, ties in distance by key. The smallest value wins a tied vote.
+        """
+        placed, axes = materialize(_in_space(rows, key, self.columns, self.scaler)), _axes(self.scaler)
+        gaps = placed.selectExpr(*(f"count_if({sql.name(column)} IS NULL)" for column in self.columns)).first()
+
+        def vote(column: str) -> DataFrame:
+            name = sql.name(column)
+            seekers = placed.where(f"{name} IS NULL").select("key", *axes)
+            donors = self.donors.selectExpr("key", *axes, f"{name} AS value").where("value IS NOT NULL")
+            winners = _winners(nearest_in_space(seekers, donors, axes, [1.0] * len(axes), k), axes)
+            return lookup(seekers, winners, axes, "inner").selectExpr("key", f"{sql.text(column)} AS name", "value")
+
+        nothing = placed.selectExpr("key", "'' AS name", "'' AS value").limit(0)
+        votes = map_concurrently(rows.sparkSession, vote, [column for column, n in zip(self.columns, gaps) if n])
+        by_row = {"_fills": "map_from_entries(collect_list(struct(name, value)))"}
+        fills = aggregate(union_all([nothing, *votes]), ["key"], by_row).withColumnRenamed("key", key)
+        filled = {column: f"coalesce({sql.name(column)}, _fills[{sql.text(column)}])" for column in self.columns}
+        filled["imputed"] = "sort_array(coalesce(map_keys(_fills), array()))"
+        return with_columns(attach(rows, [fills], key), filled).drop("_fills")
 
 
 def impute_by_neighbour_mean(
@@ -63,7 +126,22 @@ def impute_by_neighbour_vote(
     place = ["block", "position"]
     known, gaps = placed.where("value IS NOT NULL"), placed.where("value IS NULL").drop("value")
     voters = nearest_on_line(gaps.where("position IS NOT NULL"), known.where("position IS NOT NULL"), k)
-    votes = aggregate(voters, [*place, "value"], {"n": "count(1)"})
-    winners = aggregate(votes, place, {"value": "min(struct(-n, value)).value", "n_donors": "int(sum(n))"})
-    filled = lookup(gaps, winners, place).selectExpr("key", "value", "coalesce(n_donors, 0)")
+    filled = lookup(gaps, _winners(voters, place), place).selectExpr("key", "value", "coalesce(n_donors, 0)")
     return known.selectExpr("key", "value", "0").union(filled).toDF(key, column, "n_donors")
+
+
+def _winners(voters: DataFrame, place: Sequence[str]) -> DataFrame:
+    votes = aggregate(voters, [*place, "value"], {"n": "count(1)"})
+    return aggregate(votes, place, {"value": "min(struct(-n, value)).value", "n_donors": "int(sum(n))"})
+
+
+def _axes(scaler: Scaler) -> list[str]:
+    """A column name per kept number. Without any, all rows lie at 0 on a single axis."""
+    return [f"axis_{slot}" for slot in range(max(len(scaler.kept), 1))]
+
+
+def _in_space(rows: DataFrame, key: str, columns: Sequence[str], scaler: Scaler) -> DataFrame:
+    numbers = {name: sql.name(name) for name in scaler.names}
+    matrix = scaler.transform(FeatureMatrix.of(rows, numbers, [f"{key} AS key", *map(sql.name, columns)]))
+    axes = {axis: f"coalesce(get({FEATURES}, {slot}), 0D)" for slot, axis in enumerate(_axes(scaler))}
+    return with_columns(matrix.rows, axes).drop(FEATURES)

@@ -1,115 +1,245 @@
 """Iterative imputation: each column is regressed on the others in turn, and its gaps take the predictions.
 
-Done literally, that is one pass over the table per column and sweep. But rows that miss the same columns are
-filled by the same affine function of their present values, so the mean and covariance of each such pattern say
-all that the regressions need. One aggregation measures the patterns, the sweeps run on those small matrices,
-and one projection applies the result.
+Done literally, that is one pass over the table per column and sweep. But a regression needs only means and
+covariances, and it changes those of the rows that it fills in a known way. So a pass measures the rows separately for
+each pattern of gaps in the next few columns, and those columns' regressions all run on these small matrices. A pass
+takes on as many columns as keep the matrices within a fixed size; for a dozen columns, one pass serves all sweeps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.numeric import affine, finite
+from riskloom.functions.numeric import finite
 from riskloom.operators.aggregate import aggregate
-from riskloom.operators.reshape import small_table, with_columns
-from riskloom.runtime import SizeLimitError
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
+from riskloom.operators.reshape import evaluated_once, with_columns
+from riskloom.runtime import checkpoint, ship_library
 
-# There are at most 2^columns patterns, which bounds what is collected and broadcast.
-MAX_COLUMNS = 14
+# The covariances that one pass may collect, which is 32 MB. At least two matrices are always allowed.
+MAX_MOMENTS = 4_000_000
 
 # An eigenvalue of a correlation matrix below this is rounding noise around 0: the columns are collinear.
 _COLLINEAR = 1e-11
+_PATTERN_BITS = 62
+
+
+class Step(NamedTuple):
+    """One regression: the gaps of the column at ``target`` take this affine function of their row."""
+
+    target: int
+    intercept: float
+    slopes: list[float]
+
+
+@dataclass(frozen=True)
+class IterativeImputer:
+    """The mean at which each column's gaps start, and the regressions that then refine them, in order.
+
+    It has only those columns that had a value when it was fitted.
+    """
+
+    names: Sequence[str]
+    means: Sequence[float]
+    steps: Sequence[Step]
+
+    @classmethod
+    def fit(cls, matrix: FeatureMatrix, sweeps: int = 10, ridge: float = 0.0, max_moments: int = MAX_MOMENTS) -> Self:
+        """Learn from a matrix of finite values and nulls.
+
+        A sweep visits the columns from the fewest gaps to the most, ties by name. It minimises the squared errors on
+        the rows where the column is present, plus ``ridge`` times the squared slopes.
+        """
+        ship_library(matrix.rows.sparkSession)
+        counts = aggregate(matrix.cells(), ["slot"], {"gaps": "count_if(value IS NULL)", "mean": "avg(value)"})
+        usable = sorted(counts.where("mean IS NOT NULL").collect())
+        names, means = [matrix.names[row.slot] for row in usable], [row.mean for row in usable]
+        gaps = [row.gaps for row in usable]
+        schedule = sorted(range(len(names)), key=lambda slot: (gaps[slot], names[slot])) * sweeps
+
+        state, steps, stored = _start(matrix.rows.selectExpr(f"{matrix.values_of(names)} AS sent"), means), [], 0
+        while len(steps) < len(schedule):
+            if len(steps) - stored >= len(names):
+                state, stored = _advance(state, steps[stored:]), len(steps)
+            targets, watched = _next_targets(schedule[len(steps) :], gaps, max_moments // len(names) ** 2)
+            patterns = _measure(state, steps[stored:], watched)
+            steps += [patterns.regress(target, ridge) for target in targets]
+        return cls(names, means, steps)
+
+    def transform(self, matrix: FeatureMatrix) -> FeatureMatrix:
+        """The imputer's columns of a matrix, with their nulls filled. Rows never influence each other."""
+        spark = matrix.rows.sparkSession
+        ship_library(spark)
+        shared = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<double>")
+        def fill_gaps(batch: pa.Array) -> pa.Array:
+            values = _to_numpy(batch, len(shared.value.names))
+            missing = np.isnan(values)
+            return _to_arrow(_replay(np.where(missing, shared.value.means, values), missing, shared.value.steps))
+
+        return matrix.select(self.names).with_column(FEATURES, evaluated_once(fill_gaps(FEATURES)))
+
+    def to_document(self) -> dict:
+        """The fitted state as JSON content."""
+        return {"names": self.names, "means": self.means, "steps": self.steps}
+
+    @classmethod
+    def from_document(cls, document: dict) -> Self:
+        """The inverse of ``to_document``."""
+        return cls(document["names"], document["means"], [Step(*step) for step in document["steps"]])
+
+
+def impute_by_regression(
+    rows: DataFrame, columns: Sequence[str], sweeps: int = 10, max_moments: int = MAX_MOMENTS
+) -> DataFrame:
+    """Fill the null, NaN and infinite cells of ``columns`` by least squares, and count them per row as ``n_filled``.
+
+    A column without any value stays null.
+    """
+    cleaned = with_columns(rows, {column: finite(sql.name(column)) for column in columns})
+    matrix = FeatureMatrix.of(cleaned, {column: sql.name(column) for column in columns}, ["struct(*) AS row"])
+    imputer = IterativeImputer.fit(matrix, sweeps, max_moments=max_moments)
+    before = {column: f"row.{sql.name(column)}" for column in rows.columns}
+    after = {column: f"{FEATURES}[{slot}]" for slot, column in enumerate(imputer.names)}
+    gaps = sql.array((f"{before[column]} IS NULL" for column in after), "boolean")
+    result = before | after | {"n_filled": f"size(array_remove({gaps}, false))"}
+    return imputer.transform(matrix).rows.selectExpr(*sql.aliased(result))
 
 
 @dataclass
 class _Patterns:
-    """Per pattern: its id, row count and missing columns, and the moments of its rows with gaps set to 0."""
+    """Per pattern of gaps in the ``watched`` columns: its bits, and the size and current moments of its rows."""
 
-    ids: list[int]
+    watched: list[int]
+    bits: np.ndarray
     sizes: np.ndarray
-    missing: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
 
+    def regress(self, target: int, ridge: float) -> Step:
+        """Fit one column on the rows that have it, and update the moments of those that it fills."""
+        unknown = self.bits & (1 << self.watched.index(target) if target in self.watched else 0) > 0
+        size, mean, covariance = _pool(self.sizes * ~unknown, self.means, self.covariances)
+        others, slopes = np.arange(len(mean)) != target, np.zeros(len(mean))
+        among, with_target = covariance[np.ix_(others, others)], covariance[others, target]
+        if ridge:
+            slopes[others] = np.linalg.solve(among + ridge / size * np.eye(len(among)), with_target)
+        else:
+            slopes[others] = _shortest_slopes(among, with_target, mean[others])
+        intercept = mean[target] - slopes @ mean
 
-def impute_by_regression(rows: DataFrame, columns: Sequence[str], sweeps: int = 10) -> DataFrame:
-    """Fill the null, NaN and infinite cells of ``columns``, and count them per row as ``n_filled``.
+        shared = self.covariances[unknown] @ slopes
+        shared[:, target] = shared @ slopes
+        self.covariances[unknown, target, :] = self.covariances[unknown, :, target] = shared
+        self.means[unknown, target] = intercept + self.means[unknown] @ slopes
+        return Step(target, float(intercept), slopes.tolist())
 
-    Gaps start at their column's mean. A sweep visits the columns from the fewest gaps to the most, ties by name,
-    and fits least squares on the rows where the column is present. A column without any value stays null.
-    """
-    if len(columns) > MAX_COLUMNS:
-        raise SizeLimitError(f"At most {MAX_COLUMNS} columns can be imputed together, not {len(columns)}")
-    names = [sql.name(column) for column in columns]
-    pattern = " + ".join(f"if({name} IS NULL, {1 << slot}, 0)" for slot, name in enumerate(names))
-    cleaned = with_columns(rows, {column: finite(name) for column, name in zip(columns, names)})
-    cleaned = cleaned.withColumn("_pattern", F.expr(pattern))
-    values = [f"coalesce({name}, 0D)" for name in names]
-
-    patterns = _measure(cleaned, values)
-    gaps = patterns.sizes @ patterns.missing
-    usable = [slot for slot in range(len(columns)) if gaps[slot] < patterns.sizes.sum()]
-    weights, offsets = _sweep(patterns, sorted(usable, key=lambda slot: (gaps[slot], columns[slot])), sweeps)
-
-    fits = small_table(
-        rows.sparkSession,
-        zip(patterns.ids, weights.tolist(), offsets.tolist()),
-        "_pattern int, _weights array<array<double>>, _offsets array<double>",
-    )
-    filled = {"n_filled": f"bit_count(_pattern & {sum(1 << slot for slot in usable)})"}
-    for slot in usable:
-        predicted = affine(sql.array(values, "double"), f"_weights[{slot}]", f"_offsets[{slot}]")
-        filled[columns[slot]] = f"coalesce({names[slot]}, {predicted})"
-    return with_columns(cleaned.join(F.broadcast(fits), "_pattern"), filled).drop(*fits.columns)
-
-
-def _measure(rows: DataFrame, values: Sequence[str]) -> _Patterns:
-    width = len(values)
-    moments = {
-        "n_rows": "count(1)",
-        "means": sql.array((f"avg({value})" for value in values), "double"),
-        "pairs": sql.array((f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2)), "double"),
-    }
-    found = sorted(aggregate(rows, ["_pattern"], moments).collect())
-    ids = [row["_pattern"] for row in found]
-    first, second = np.triu_indices(width)
-    covariances = np.zeros((len(found), width, width))
-    for matrix, row in zip(covariances, found):
-        matrix[first, second] = matrix[second, first] = row.pairs
-    return _Patterns(
-        ids=ids,
-        sizes=np.array([row.n_rows for row in found], dtype=float),
-        missing=(np.array(ids, dtype=int)[:, None] >> np.arange(width) & 1).astype(bool),
-        means=np.array([row.means for row in found]).reshape(-1, width),
-        covariances=covariances,
-    )
-
-
-def _sweep(patterns: _Patterns, order: Sequence[int], sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per pattern, the ``weights @ row + offsets`` that turns a row with gaps at 0 into the filled row."""
-    present = ~patterns.missing
-    weights = present[:, :, None] * np.eye(present.shape[1])
-    offsets = patterns.missing * (patterns.sizes @ patterns.means / np.maximum(patterns.sizes @ present, 1))
-    for target in [slot for slot in order if patterns.missing[:, slot].any()] * sweeps:
-        known, unknown = present[:, target], patterns.missing[:, target]
-        others = [slot for slot in order if slot != target]
-
-        shares = patterns.sizes[known] / patterns.sizes[known].sum()
-        centres = np.einsum("pij,pj->pi", weights[known], patterns.means[known]) + offsets[known]
-        mean = shares @ centres
-        within = weights[known] @ patterns.covariances[known] @ weights[known].transpose(0, 2, 1)
-        covariance = np.tensordot(shares, within, 1) + (centres - mean).T * shares @ (centres - mean)
-
-        slopes = _shortest_slopes(covariance[np.ix_(others, others)], covariance[others, target], mean[others])
-        weights[unknown, target] = slopes @ weights[unknown][:, others]
-        offsets[unknown, target] = mean[target] + (offsets[unknown][:, others] - mean[others]) @ slopes
-    return weights, offsets
+
+def _next_targets(schedule: Sequence[int], gaps: Sequence[int], max_patterns: int) -> tuple[Sequence[int], list[int]]:
+    """The longest start of a schedule whose columns cannot have too many patterns, and those of them with gaps."""
+    watched, patterns = [], 1
+    for position, target in enumerate(schedule):
+        if gaps[target] and target not in watched:
+            # A column splits each pattern at most once, and needs a gap for each that it splits.
+            patterns += min(patterns, gaps[target])
+            if patterns > max(max_patterns, 2) or len(watched) == _PATTERN_BITS:
+                return schedule[:position], watched
+            watched.append(target)
+    return schedule, watched
+
+
+def _start(rows: DataFrame, means: Sequence[float]) -> DataFrame:
+    """The state of a fit: each row's ``current`` values, and which of them were ``missing``."""
+    current = f"zip_with(sent, {sql.numbers(means)}, (value, mean) -> coalesce(value, mean)) AS current"
+    return checkpoint(rows.selectExpr(current, "transform(sent, value -> value IS NULL) AS missing"))
+
+
+def _advance(state: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"current": _to_arrow(_caught_up(batch, steps)[0]), "missing": batch["missing"]})
+
+    return checkpoint(state.mapInArrow(advance, state.schema.toNullable()))
+
+
+def _measure(state: DataFrame, steps: Sequence[Step], watched: list[int]) -> _Patterns:
+    """The patterns after these further steps. Each task pools its own rows before Spark pools the tasks'."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, _Moments] = {}
+        for values, missing in (_caught_up(batch, steps) for batch in batches):
+            bits = missing[:, watched] @ (1 << np.arange(len(watched)))
+            for pattern in np.unique(bits).tolist():
+                moments = _Moments.of(values[bits == pattern])
+                found[pattern] = found[pattern].pooled_with(moments) if pattern in found else moments
+        if found:
+            yield pa.record_batch({"bits": list(found), "moments": [each.to_bytes() for each in found.values()]})
+
+    def pool(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_Moments.from_bytes(part.as_py()) for batch in batches for part in batch["moments"])
+        yield pa.record_batch({"bits": list(key), "moments": [reduce(_Moments.pooled_with, parts).to_bytes()]})
+
+    schema = "bits long, moments binary"
+    pooled = state.mapInArrow(measure, schema).groupBy("bits").applyInArrow(pool, schema).toArrow().sort_by("bits")
+    moments = map(_Moments.from_bytes, pooled["moments"].to_pylist())
+    return _Patterns(watched, pooled["bits"].to_numpy(), *map(np.array, zip(*moments)))
+
+
+class _Moments(NamedTuple):
+    size: float
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Self:
+        centred = values - (mean := values.mean(axis=0))
+        return cls(len(values), mean, centred.T @ centred / len(values))
+
+    def pooled_with(self, other: Self) -> Self:
+        return _pool(*map(np.array, zip(self, other)))
+
+    def to_bytes(self) -> bytes:
+        return np.concatenate(([len(self.mean), self.size], self.mean, self.covariance.ravel())).tobytes()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        (width, size), numbers = np.split(np.frombuffer(content), [2])
+        rows = numbers.reshape(-1, int(width))
+        return cls(size, rows[0], rows[1:])
+
+
+def _pool(sizes: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> _Moments:
+    shares = sizes / sizes.sum()
+    apart = means - (mean := shares @ means)
+    return _Moments(sizes.sum(), mean, np.tensordot(shares, covariances, 1) + apart.T * shares @ apart)
+
+
+def _caught_up(batch: pa.RecordBatch, steps: Sequence[Step]) -> tuple[np.ndarray, np.ndarray]:
+    values, missing = (_to_numpy(column, len(column[0])) for column in batch.columns)
+    return _replay(values.copy(), missing, steps), missing
+
+
+def _replay(values: np.ndarray, missing: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
+    gaps = [np.flatnonzero(column) for column in missing.T]
+    for target, intercept, slopes in steps:
+        values[gaps[target], target] = intercept + values[gaps[target]] @ slopes
+    return values
+
+
+def _to_numpy(arrays: pa.Array, width: int) -> np.ndarray:
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
 def _shortest_slopes(covariance: np.ndarray, with_target: np.ndarray, mean: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ Both joins first reduce the donors at one position to the k with the smallest ke
 position. A crowd of equal rows thus costs no more than one row, and the result is the same.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,19 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.cells import FAN_OUT, Cells, in_shards, meet
 from riskloom.operators.ordering import first_per_group, running_totals
-from riskloom.operators.space import cells_in_reach, home_cells, nearest, split_space
-from riskloom.runtime import checkpoint, ship_library
+from riskloom.operators.space import nearest
+from riskloom.runtime import checkpoint
 
 DONORS_PER_CELL = 2048
 
 # A task takes up to this many seekers per donor that a cell is meant to hold.
 _SEEKERS_PER_DONOR = 16
 
-# Cell walls are placed on a sample of bounded size. They affect the balance of the work, never the result.
-_SAMPLE_PER_CELL = 16
-_MAX_CELLS = 65_536
-
 
 def nearest_in_space(
     seekers: DataFrame,
@@ -33,51 +29,25 @@ def nearest_in_space(
     scales: Sequence[float],
     k: int,
     donors_per_cell: int = DONORS_PER_CELL,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each distinct position of a seeker, its ``k`` nearest donors: the ``axes``, ``key`` and ``value``.
 
     Distance is Euclidean after multiplying each axis by its scale; ties go to the smaller ``key``.
 
-    Space is cut into cells with equally many donors. A seeker first meets the donors of its own cell. The k-th
-    of them bounds how far a nearer donor can be, and the seeker then visits every other cell within that reach.
+    Space is cut into cells with a bounded number of donors. A seeker first meets the donors of its own cell. The
+    k-th of them bounds how far a nearer donor can be, and the seeker then visits every other cell within that reach.
     """
-    spark = donors.sparkSession
-    ship_library(spark)
     weights = np.array(scales, dtype=float)
     donors = checkpoint(first_per_group(donors.select(*axes, "key", "value"), axes, ["key"], k))
-
-    n_donors = donors.count()
-    sample_size = _SAMPLE_PER_CELL * min(math.ceil(n_donors / donors_per_cell), _MAX_CELLS)
-    sample = donors.select(*axes).sample(min(1.0, sample_size / max(n_donors, 1)), seed=0).limit(2 * sample_size)
-    sampled = np.array(sample.collect(), dtype=float).reshape(-1, len(axes))
-    cells = spark.sparkContext.broadcast(split_space(sampled, weights, _SAMPLE_PER_CELL))
-
-    @F.arrow_udf("int")
-    def home_cell(*coordinates: pa.Array) -> pa.Array:
-        return pa.array(home_cells(cells.value, np.column_stack(coordinates), weights))
-
-    @F.arrow_udf("array<int>")
-    def cells_within(reach: pa.Array, *coordinates: pa.Array) -> pa.Array:
-        found = list(cells_in_reach(cells.value, np.column_stack(coordinates), weights, reach.to_numpy()))
-        owners = np.concatenate([members for _, members in found])
-        numbers = np.concatenate([np.full(len(members), cell, dtype=np.int32) for cell, members in found])
-        by_owner = np.argsort(owners)
-        starts = np.searchsorted(owners[by_owner], np.arange(len(reach) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, numbers[by_owner])
+    cells, housed = Cells.around(donors, axes, weights, max(donors_per_cell, k), fan_out)
 
     def search(visitors: DataFrame) -> DataFrame:
-        housed = donors.withColumn("cell", home_cell(*axes))
-        return _search_cells(*_in_shards(visitors, housed, _SEEKERS_PER_DONOR * donors_per_cell), axes, weights, k)
-
-    at_home = seekers.select(*axes).distinct().withColumn("cell", home_cell(*axes))
-    first = checkpoint(search(at_home))
-    visits = (
-        first.where("reach IS NOT NULL")
-        .select(*axes, F.col("cell").alias("home"), F.explode(cells_within("reach", *axes)).alias("cell"))
-        .where("cell != home")
-        .drop("home")
-    )
-    candidates = first.unionByName(search(visits))
+        return _search_cells(*in_shards(visitors, housed, _SEEKERS_PER_DONOR * donors_per_cell), axes, weights, k)
+
+    first = checkpoint(search(cells.homes(seekers.select(*axes).distinct())))
+    unsure = first.where("reach IS NOT NULL").select(*axes, "reach", F.col("cell").alias("home"))
+    candidates = first.unionByName(search(cells.within_reach(unsure).where("cell != home").select(*axes, "cell")))
     return first_per_group(candidates, axes, ["distance", "key"], k).select(*axes, "key", "value")
 
 
@@ -108,22 +78,6 @@ def nearest_on_line(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
     return first_per_group(candidates, place, ["distance", "key"], k).select(*place, "key", "value")
 
 
-def _in_shards(seekers: DataFrame, donors: DataFrame, seekers_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """Give each seeker a ``shard`` of bounded size within its ``cell``, and each shard a copy of the cell's donors.
-
-    Cells are balanced by donors, so any number of seekers may fall into one. The broadcast has one row per cell.
-    """
-    seekers = checkpoint(seekers)
-    needed = seekers.groupBy("cell").agg(F.ceil(F.count("*") / seekers_per_shard))
-    shards = F.broadcast(checkpoint(needed.toDF("cell", "n_shards")))
-    own_shard = F.pmod(F.xxhash64(*seekers.columns), F.col("n_shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return (
-        seekers.join(shards, "cell").select(*seekers.columns, own_shard.alias("shard")),
-        donors.join(shards, "cell").select(*donors.columns, every_shard.alias("shard")),
-    )
-
-
 def _search_cells(seekers: DataFrame, donors: DataFrame, axes: Sequence[str], weights: np.ndarray, k: int) -> DataFrame:
     """Each seeker's nearest donors in its ``cell``. The last of its rows has the ``reach`` still to be searched."""
 
@@ -143,7 +97,4 @@ def _search_cells(seekers: DataFrame, donors: DataFrame, axes: Sequence[str], we
         return found.append_column("reach", pa.array(reach.ravel(), from_pandas=True))
 
     layout = donors.selectExpr(*axes, "cell", "key", "value", "double(NULL) AS distance", "double(NULL) AS reach")
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in layout.dtypes)
-    # Both sides may stem from one table. Naming the columns anew lets Spark tell them apart.
-    asking, offering = (rows.toDF(*rows.columns).groupBy("cell", "shard") for rows in (seekers, donors))
-    return asking.cogroup(offering).applyInArrow(search, schema)
+    return meet(seekers, donors, search, layout.schema)

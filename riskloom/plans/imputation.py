@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions import sql
+from riskloom.functions.numeric import clip
 from riskloom.operators.impute import fill, fit_means, fit_modes
-from riskloom.operators.impute_neighbours import impute_by_neighbour_mean, impute_by_neighbour_vote
-from riskloom.operators.impute_regression import impute_by_regression
-from riskloom.operators.reshape import feature_rows
+from riskloom.operators.impute_neighbours import VotingImputer, impute_by_neighbour_mean, impute_by_neighbour_vote
+from riskloom.operators.impute_regression import IterativeImputer, impute_by_regression
+from riskloom.operators.matrix import FEATURES, FeatureMatrix
+from riskloom.operators.reshape import feature_rows, melt, name_slots
+from riskloom.operators.scaling import Scaler
 from riskloom.sources.schemas import APPLICANT, APPLICATION_NUMBERS, APPLICATION_TABLES, APPLICATION_TEXTS
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, read_tables
@@ -23,6 +28,9 @@ RELATED_COLUMNS = (
     "days_birth",
 )
 
+# What makes two applicants similar: the one outside score that nearly all have, their age and the loan.
+SIMILAR_IN = ("ext_source_2", "days_birth", "amt_credit")
+
 
 def impute_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the missing numbers of new applications with the ``means`` of past ones, and store both.
@@ -53,12 +61,45 @@ def impute_iterative(
     return impute_by_regression(applications, columns, sweeps)
 
 
+def impute_iterative_apply(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    columns: Sequence[str] = tuple(APPLICATION_NUMBERS),
+    sweeps: int = 10,
+    ridge: float = 1.0,
+) -> DataFrame:
+    """Fill the missing numbers of new applications with ridge regressions that are fitted on past ones, in turn.
+
+    The regressions run on standardised values and are stored as ``imputer``. The result, in the columns' own units, is
+    stored as ``filled_applications``; a column without any past value is null there. Returns one row per application
+    and column, with whether the cell was ``imputed``.
+    """
+    store, cleaned = Store.open(spark, output), {column: clip(sql.name(column)) for column in columns}
+    tables = read_tables(spark, data_dir, APPLICATION_TABLES).values()
+    past, new = (FeatureMatrix.of(rows, cleaned, [APPLICANT]).materialize() for rows in tables)
+    scaler = Scaler.fit(past)
+    fitted = IterativeImputer.fit(scaler.transform(past, fill=False), sweeps, ridge)
+    store.write_document("imputer", {"scaler": scaler.to_document(), "regressions": fitted.to_document()})
+
+    stored = store.read_document("imputer")
+    scaler, imputer = Scaler.from_document(stored["scaler"]), IterativeImputer.from_document(stored["regressions"])
+    new = new.with_column("sent", F.expr(new.values_of(imputer.names)))
+    estimated = scaler.restore(imputer.transform(scaler.transform(new, fill=False)))
+    merged = estimated.with_features(f"zip_with(sent, {FEATURES}, (own, fill) -> coalesce(own, fill))", imputer.names)
+    imputed = f"filter({sql.texts(imputer.names)}, (name, slot) -> sent[slot] IS NULL) AS imputed"
+    filled = store.write_table("filled_applications", merged.to_columns(columns).selectExpr("*", imputed).drop("sent"))
+    cells = feature_rows(filled, columns, [APPLICANT], ["imputed"])
+    return cells.withColumn("imputed", F.expr("array_contains(imputed, feature)"))
+
+
 def impute_knn(
     spark: SparkSession,
     data_dir: str,
     *,
     column: str = "ext_source_3",
-    similar_in: Sequence[str] = ("ext_source_2", "days_birth", "amt_credit"),
+    similar_in: Sequence[str] = SIMILAR_IN,
     k: int = 5,
 ) -> DataFrame:
     """Fill a missing outside score with the mean of the ``k`` most similar applicants who have it."""
@@ -76,3 +117,21 @@ def impute_knn_category(
     """Fill a missing occupation by the vote of the ``k`` applicants nearest in age who have the ``same`` background."""
     applications = read_table(spark, data_dir, "application_train")
     return impute_by_neighbour_vote(applications, APPLICANT, column, "days_birth", same, k)
+
+
+def impute_knn_apply(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, similar_in: Sequence[str] = SIMILAR_IN, k: int = 5
+) -> DataFrame:
+    """Fill every missing category of new applications by the vote of the ``k`` most similar past applicants.
+
+    The donors and their scaling are stored as ``imputer``, and the result as ``filled_applications``. Returns one row
+    per application and text column, with whether the cell was ``imputed``.
+    """
+    store = Store.open(spark, output)
+    past, new = read_tables(spark, data_dir, APPLICATION_TABLES).values()
+    VotingImputer.fit(past, APPLICANT, APPLICATION_TEXTS, similar_in).save(store, "imputer")
+    filled = store.write_table("filled_applications", VotingImputer.load(store, "imputer").transform(new, APPLICANT, k))
+    cells = melt(filled, APPLICATION_TEXTS, [APPLICANT, "imputed"], "string")
+    return name_slots(cells, APPLICATION_TEXTS, "column_name").selectExpr(
+        APPLICANT, "column_name", "value AS category", "array_contains(imputed, column_name) AS imputed"
+    )

@@ -8,11 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.operators.cells import CROWDING, Cells
 from riskloom.operators.impute_neighbours import impute_by_neighbour_mean, impute_by_neighbour_vote
 from riskloom.operators.impute_regression import impute_by_regression
+from riskloom.operators.neighbours import nearest_in_space
 from riskloom.operators.reshape import small_table
 from riskloom.operators.space import nearest
-from riskloom.plans.imputation import RELATED_COLUMNS, impute_iterative
+from riskloom.plans.imputation import (
+    RELATED_COLUMNS,
+    SIMILAR_IN,
+    impute_iterative,
+    impute_iterative_apply,
+    impute_knn_apply,
+)
+from riskloom.sources.schemas import APPLICATION_NUMBERS, APPLICATION_TEXTS
 from tests.helpers import read_rows, tuples
 
 
@@ -43,6 +52,72 @@ def test_regression_on_applications(spark, small):
     np.testing.assert_array_equal(result[:, -1], (~np.isfinite(values)).sum(axis=1))
 
 
+def test_regression_on_thirty_columns_takes_several_passes_and_equals_brute_force(spark):
+    rng = np.random.default_rng(2)
+    values = rng.normal(size=(300, 5)) @ rng.normal(size=(5, 30)) + rng.normal(size=(300, 30)) + np.arange(30)
+    values[rng.random(values.shape) < 0.2] = np.nan
+    names = [f"c{slot}" for slot in range(30)]
+    result = np.array(tuples(impute_by_regression(numbered(spark, values.tolist(), names), names, sweeps=3)))
+    np.testing.assert_allclose(result[:, 1:-1], regress_row_by_row(values, names, sweeps=3), rtol=1e-8)
+
+
+def standardised_applications(data_dir, columns):
+    """Past and new applications by applicant, their cleaned numbers, and the past means and deviations."""
+    past, new = (read_rows(data_dir, f"application_{origin}") for origin in ("train", "test"))
+    past, new = (sorted(rows, key=lambda row: row["sk_id_curr"]) for rows in (past, new))
+    values = np.ma.masked_invalid(np.array([[row[c] for c in columns] for row in past + new], dtype=float))
+    values = values.clip(-1e10, 1e10)
+    means = values[: len(past)].mean(axis=0).filled(np.nan)
+    return past, new, values, means, (values[: len(past)] - means).filled(0).std(axis=0)
+
+
+def test_a_stored_ridge_imputer_fills_new_applications(spark, small, store):
+    columns = [*APPLICATION_NUMBERS[:14], *RELATED_COLUMNS[:3], "flag_document_21", "nonlivingapartments_medi"]
+    past, new, values, means, deviations = standardised_applications(small, columns)
+    missing, is_past = values.mask, np.arange(len(values)) < len(past)
+    z = ((values - means) / np.where(deviations >= 1e-9, deviations, np.inf)).filled(0)
+    active = np.flatnonzero(deviations >= 1e-9)
+    for target in sorted(active, key=lambda c: (missing[is_past, c].sum(), columns[c])) * 2:
+        design, known = np.insert(z[:, active[active != target]], 0, 1, axis=1), is_past & ~missing[:, target]
+        penalty = np.diag(np.arange(design.shape[1]) > 0)
+        solution = np.linalg.solve(design[known].T @ design[known] + penalty, design[known].T @ z[known, target])
+        z[missing[:, target], target] = design[missing[:, target]] @ solution
+
+    result = impute_iterative_apply(spark, small, store.location, columns=columns, sweeps=2).toArrow().to_pandas()
+    wide = result.pivot(index="sk_id_curr", columns="feature")
+    expected = np.where(missing | np.isnan(means), means + z * deviations, values.data)[~is_past]
+    np.testing.assert_allclose(wide.feature_value[columns], expected, rtol=1e-7, atol=1e-7)
+    np.testing.assert_array_equal(wide.imputed[columns], missing[~is_past] & ~np.isnan(means))
+    assert store.read_table("filled_applications").count() == len(new)
+
+
+def test_a_stored_voting_imputer_fills_new_applications(spark, awkward, store):
+    past, new, values, means, deviations = standardised_applications(awkward, SIMILAR_IN)
+    points, expected = ((values - means) / deviations).filled(0), []
+    for row, point in zip(new, points[len(past) :]):
+        by_distance = ((points[: len(past)] - point) ** 2).sum(axis=1).argsort(kind="stable")
+        for column in APPLICATION_TEXTS:
+            votes = Counter([past[donor][column] for donor in by_distance if past[donor][column] is not None][:5])
+            winner = min(votes, key=lambda value: (-votes[value], value))
+            is_gap = row[column] is None
+            expected.append((row["sk_id_curr"], column, winner if is_gap else row[column], is_gap))
+    assert tuples(impute_knn_apply(spark, awkward, store.location)) == sorted(expected)
+    assert store.read_table("filled_applications").count() == len(new)
+
+
+def test_crowded_cells_are_cut_again_and_the_search_stays_exact(spark):
+    rng, axes = np.random.default_rng(6), ["x", "y"]
+    points, seekers = rng.normal(size=(1200, 2)), rng.normal(size=(60, 2))
+    donors = numbered(spark, points.tolist(), axes).selectExpr(*axes, "id AS key", "id AS value")
+    cells, housed = Cells.around(donors, axes, np.ones(2), per_cell=20, fan_out=6)
+    sizes = [size for _, size in housed.groupBy("cell").count().collect()]
+    assert cells.deeper and sum(sizes) == len(points) and max(sizes) <= CROWDING * 20
+
+    found = nearest_in_space(numbered(spark, seekers.tolist(), axes), donors, axes, [1, 1], 3, 20, fan_out=6)
+    nearest_three = ((seekers[:, None] - points) ** 2).sum(axis=2).argsort(axis=1)[:, :3]
+    assert tuples(found.drop("value")) == sorted((*at, key) for at, keys in zip(seekers, nearest_three) for key in keys)
+
+
 def test_regression_with_collinear_constant_and_empty_columns(spark):
     rng = np.random.default_rng(3)
     a, b = rng.normal(size=(2, 60))
