@@ -70,4 +70,4 @@ def _score(model: AdditiveModel) -> Column:
     def quality_score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_features(texts)))
 
-    return quality_score("text")
+    return quality_score(F.col("text").cast("string"))

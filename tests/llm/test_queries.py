@@ -7,12 +7,12 @@ import zlib
 import numpy as np
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import queries, queries_sql
 from riskloom.llm.secret_scan import BASE_RULES
 from riskloom.llm.subwords import SubwordEncoder
-from tests.helpers import pairwise_auc, read_rows, tuples
-from tests.llm import test_embedding_dedup, test_jaccard_join, test_substring_dedup
-from tests.llm.corpora import by_id, split
+from tests.helpers import assert_matches_sql, pairwise_auc, read_rows, tuples
+from tests.llm import test_embedding_dedup
+from tests.llm.corpora import by_id
 from tests.llm.test_license_scan import license_words
 from tests.llm.test_packing import plain_ids
 from tests.llm.test_secret_scan import scanned
@@ -43,9 +43,8 @@ def test_secret_report(spark, small, texts):
     assert tuples(queries.secret_report(spark, small)) == sorted(row(*item) for item in texts.items())
 
 
-def test_jaccard_classes(spark, tiny):
-    ids, texts = zip(*((row["doc_id"], row["text"]) for row in read_rows(tiny, "documents")))
-    assert tuples(queries.jaccard_classes(spark, tiny)) == test_jaccard_join.brute_force(ids, texts, 4, 85)
+def test_jaccard_classes(spark, small):
+    assert_matches_sql(queries.jaccard_classes(spark, small), queries_sql.JACCARD_CLASSES, small)
 
 
 def test_license_report(spark, small, texts):
@@ -65,14 +64,8 @@ def test_embedding_classes(spark, small):
     assert tuples(queries.embedding_classes(spark, small)) == test_embedding_dedup.brute_force(vectors, labels)
 
 
-def test_repeat_report(spark, small, texts):
-    removed = test_substring_dedup.brute_force(texts, texts.values(), 20)
-
-    def row(doc_id, text):
-        kept = [word for position, word in enumerate(text) if position not in removed[doc_id]]
-        return doc_id, len(text), len(removed[doc_id]), sha256(" ".join(kept))
-
-    assert tuples(queries.repeat_report(spark, small)) == sorted(map(row, texts, map(split, texts.values())))
+def test_repeat_report(spark, small):
+    assert_matches_sql(queries.repeat_report(spark, small), queries_sql.REPEAT_REPORT, small)
 
 
 def test_language_model_scores_generalise_to_the_held_out_fifth(spark, small, texts):
