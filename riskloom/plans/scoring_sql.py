@@ -1,9 +1,10 @@
 """What the scoring jobs must return, in DuckDB SQL."""
 
 from riskloom.plans.evaluation_sql import CONFUSION, HARD_AUC, class_report
+from riskloom.plans.features_sql import TWO_LEVEL_ROLLUP, WITH_MATRIX
 from riskloom.plans.preparation_sql import WITH_STANDARDISED
 from riskloom.plans.requests_sql import WITH_REQUESTS
-from riskloom.plans.shared_sql import DECISION, divided
+from riskloom.plans.shared_sql import DECISION, USABLE, cells, clipped, divided, union
 
 NEWEST = "(SELECT max(model_version) FROM model_trees)"
 
@@ -57,3 +58,54 @@ STORED_MODEL_EVALUATION = f"""{WITH_STANDARDISED}, counts AS MATERIALIZED (
     SELECT counts.*, support, precision AS precision_weighted, recall AS recall_weighted, f1 AS f1_weighted,
         {divided("5 * tp", "5 * tp + 4 * fn + fp")} AS f2, {HARD_AUC} AS auc_hard
     FROM counts JOIN {class_report("counts", "model_version")} USING (model_version) WHERE class_name = 'weighted'"""
+
+_CODED = ["code_gender", "flag_own_car", "flag_own_realty"]
+
+# A category that the data no longer has: who has 0 in its features, by the pattern of their names.
+_VANISHED = union(
+    [
+        f"SELECT sk_id_curr, 'buro_status_%' AS pattern FROM ({TWO_LEVEL_ROLLUP})",
+        "SELECT sk_id_curr, 'buro_credit_%' FROM bureau",
+        "SELECT sk_id_curr, 'prev_%' FROM previous_application",
+        "SELECT sk_id_curr, 'pos_%' FROM pos_cash_balance",
+        "SELECT sk_id_curr, 'cc_%_' || unnest(['min', 'max', 'mean', 'sum']) FROM credit_card_balance",
+        "SELECT sk_id_curr, 'cc_%_var' FROM credit_card_balance GROUP BY sk_id_curr HAVING count(*) > 1",
+        """SELECT sk_id_curr, unnest((SELECT list(DISTINCT column_name || '_%') FROM saved_categories
+            WHERE table_name = 'application_train')) FROM application_test""",
+    ]
+)
+
+SCORE_WITH_MODEL = f"""{WITH_MATRIX}, unscaled AS (
+        SELECT wanted.*,
+            CASE WHEN form.column_name IS NOT NULL THEN coalesce(code, -1)
+                WHEN built.feature IS NOT NULL THEN feature_value
+                WHEN EXISTS (FROM ({_VANISHED}) v WHERE v.sk_id_curr = wanted.sk_id_curr AND feature_name LIKE pattern)
+                THEN 0 END AS raw
+        FROM (SELECT sk_id_curr, unnest((SELECT list(f) FROM saved_features f), recursive := true)
+            FROM {USABLE} WHERE origin = 'test') wanted
+        LEFT JOIN all_features built
+            ON origin = 'test' AND built.sk_id_curr = wanted.sk_id_curr AND built.feature = feature_name
+        LEFT JOIN ({cells("application_test", _CODED, "sk_id_curr")}) form
+            ON form.sk_id_curr = wanted.sk_id_curr AND form.column_name = feature_name
+        LEFT JOIN saved_categories known
+            ON known.model_id = wanted.model_id AND known.column_name = form.column_name AND category = form.value
+    ), given AS MATERIALIZED (SELECT *, coalesce(({clipped("raw")} - mean) / nullif(std, 0), 0) AS z FROM unscaled),
+    leaves AS (
+        WITH RECURSIVE nodes AS MATERIALIZED (
+            SELECT model_id, tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)
+            FROM saved_trees
+        ), walk AS (
+            SELECT DISTINCT sk_id_curr, tree_id, 0 AS node FROM given JOIN saved_trees USING (model_id)
+            UNION ALL
+            SELECT sk_id_curr, tree_id, CASE WHEN z <= threshold THEN left_node ELSE right_node END
+            FROM walk JOIN nodes USING (tree_id, node) JOIN given USING (sk_id_curr, model_id, feature_name)
+        )
+        SELECT sk_id_curr, model_id, avg(leaf_value) AS mean_leaf, sum(leaf_value) AS sum_leaf
+        FROM walk JOIN nodes USING (tree_id, node) GROUP BY ALL
+    )
+    SELECT sk_id_curr, model_id, {DECISION} FROM (
+        SELECT sk_id_curr, model_id, CASE WHEN model_kind = 'forest' THEN mean_leaf
+            ELSE 1 / (1 + exp(-intercept - coalesce(sum_leaf, margin))) END AS p_default
+        FROM (SELECT sk_id_curr, model_id, sum(coefficient * z) AS margin FROM given GROUP BY ALL)
+        LEFT JOIN leaves USING (sk_id_curr, model_id) JOIN saved_models USING (model_id)
+    )"""
