@@ -37,6 +37,7 @@ GROUP_SETS = 1024
 _BLOCK_BYTES = 6 << 20
 _GROUP_TOKENS = 1 << 20
 _GROUP_CELLS = 1 << 23
+_COUNTS = "address int, keys binary, counts binary"
 _SETS = "id long, size long, sum_a long, sum_b long, anchor long, rarest long, tokens binary"
 _GROUPS = "group_id long, smallest long, largest long, n_sets long, probes array<long>, content binary"
 
@@ -99,10 +100,10 @@ def _shared_token_sets(docs: DataFrame, shingle_words: int, limit: Fraction) ->
         parts = arrays.chunks([block])
         return pa.concat_tables(_describe(part, shared, counts, blocks, shingle_words, limit) for part in parts)
 
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    asked = dealt.groupBy("block").applyInArrow(count_in_block, "address long, keys binary, counts binary, block long")
-    answers = asked.groupBy("address").applyInArrow(_add_up_counts, "address long, keys binary, counts binary")
-    return dealt.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(describe, _SETS)
+    dealt = parcels.by_address(docs.selectExpr("*", f"int(pmod(xxhash64(doc_id), {blocks})) AS address"), blocks)
+    asked = parcels.by_address(dealt.applyInArrow(count_in_block, f"{_COUNTS}, block int"), blocks)
+    answers = parcels.by_address(asked.applyInArrow(_add_up_counts, _COUNTS), blocks)
+    return dealt.cogroup(answers).applyInArrow(describe, _SETS)
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

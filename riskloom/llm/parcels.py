@@ -1,28 +1,37 @@
 """Shuffling one small entry per word of a corpus, without paying for a Spark row each.
 
 A task packs all its entries for one destination into a single row, a parcel, with one binary cell per field. Spark
-shuffles the parcels by ``address``, and the receiving task sees whole arrays again.
+shuffles the parcels by ``address``, and the receiving task sees whole arrays again. With more addresses the parcels
+get smaller, and at worst the cost is that of one row per entry.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from riskloom.llm import arrays
 from riskloom.runtime import shuffle_partitions
 
+_ADDRESSES_PER_TASK = 32
+
 
 def address_count(spark: SparkSession, total: int, per_address: int) -> int:
     """How many addresses keep each one's share of ``total`` bounded, and all tasks busy."""
     return max(math.ceil(total / per_address), shuffle_partitions(spark))
 
 
+def by_address(rows: DataFrame, addresses: int) -> GroupedData:
+    """Group rows by their integer ``address``. Every task gets equally many addresses, and a bounded number."""
+    tasks = max(math.ceil(addresses / _ADDRESSES_PER_TASK), shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "address").groupBy("address")
+
+
 def pack(addresses: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
     """One parcel per address. Its entries keep their order."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses = addresses[order].astype(np.int64)
+    addresses = addresses[order].astype(np.int32)
     starts = np.flatnonzero(arrays.run_starts(addresses))
     bounds = np.append(starts, len(order))
     cells = {name: arrays.to_binary(values[order], bounds) for name, values in fields.items()}

@@ -61,9 +61,10 @@ def _needed_blocks(docs: DataFrame, window: int, block_words: int) -> DataFrame:
     """``doc_id``, ``source`` and ``block``: between them, these blocks hold all that a document repeats of others."""
     addresses = parcels.address_count(docs.sparkSession, corpus.total_bytes(docs), _INDEX_BYTES)
     entries = spread(docs).mapInArrow(
-        partial(_index_entries, window, block_words, addresses), "address long, keys binary, docs binary, blocks binary"
+        partial(_index_entries, window, block_words, addresses), "address int, keys binary, docs binary, blocks binary"
     )
-    return entries.groupBy("address").applyInArrow(_earliest_blocks, "doc_id long, source long, block int").distinct()
+    index = parcels.by_address(entries, addresses)
+    return index.applyInArrow(_earliest_blocks, "doc_id long, source long, block int").distinct()
 
 
 def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
