@@ -123,7 +123,8 @@ class AttentionModel:
 
     def trained_on(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> Self:
         """A copy that has made one pass of Adam over these texts."""
-        model = type(self)(self.shape, self.vocabulary, self.parameters.copy())
+        # An unpickled array has a type object of its own, which would send ``np.add.at`` down its slow path.
+        model = type(self)(self.shape, self.vocabulary, self.parameters.astype(np.float32))
         mean, scale, step = np.zeros_like(self.parameters), np.zeros_like(self.parameters), 0
         for cut in arrays.cuts(np.diff(bounds), arrays.CHUNK_BYTES):
             part = bounds[cut.start : cut.stop + 1]
