@@ -22,10 +22,11 @@ from riskloom.llm import arrays, components, corpus
 from riskloom.llm.components import Members
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import union_all
-from riskloom.runtime import ship_library
+from riskloom.runtime import ship_library, shuffle_partitions
 
 THRESHOLD = 0.98
 
+_MIN_TILE_ROWS = 64
 _PLACED = ["id", "copies", "embedding", "cell", "home"]
 _IS_COMPARABLE = """coalesce(label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity')), false)"""
@@ -98,7 +99,9 @@ def deduplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cells:
     distinct = comparable.join(members.where("id = representative").hint("shuffle_hash"), "id").selectExpr(
         "id", "copies", "embedding", "to_json(struct(label, size(embedding))) AS cell", "true AS home"
     )
-    links = _compare_in_tiles(union_all(_final_cells(distinct, threshold, cells)), threshold, cells.tile_rows)
+    fair_share = max(members.count() // shuffle_partitions(vectors.sparkSession), _MIN_TILE_ROWS)
+    placed = union_all(_final_cells(distinct, threshold, cells))
+    links = _compare_in_tiles(placed, threshold, min(cells.tile_rows, fair_share))
     alone = rows.where(f"NOT {_IS_COMPARABLE}").selectExpr("id", "id AS representative", "1L AS copies")
     found = components.with_components(members.unionByName(alone), links)
     return found.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
