@@ -46,7 +46,7 @@ class MatchRule:
     """
 
     passage_chars: int = 64
-    step: int = 16
+    step: int = 4
     min_chars: int = 24
     error_rate: float = 0.08
     q: int = 8
