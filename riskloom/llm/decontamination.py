@@ -32,6 +32,7 @@ _LEAKS = "doc_id long, item_id long, start long, end long, edits long, coverage
 _MERGES = ("start", F.min), ("end", F.max), ("edits", F.min), ("coverage", F.max)
 _GAP = 0
 _BASE = 0x9E3779B1
+_SEGMENT_PASSAGES = 128
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 4096
 
@@ -141,6 +142,12 @@ class _Tape:
         """A hash of the q characters from each position."""
         return arrays.rolling_hashes(self.codes * np.uint32(_BASE), q, _BASE)
 
+    def locate(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For stretches of the tape: the text in which their middle lies, and their start and end in its original."""
+        text = self.starts.searchsorted((starts + ends) // 2, "right") - 1
+        first, last = np.maximum(starts, self.starts[text]), np.minimum(ends, self.ends[text]) - 1
+        return text, self.sources[first] - self.source_starts[text], self.sources[last] + 1 - self.source_starts[text]
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -155,17 +162,26 @@ class _Index:
 
 
 class _Matcher:
-    """The q-gram postings and the passages of some items."""
+    """The passages of some items, and the q-gram postings of their segments.
+
+    A segment is a bounded run of one item's passages, so a long item costs no more per hit than a short one.
+    """
 
     def __init__(self, items: Sequence[str], rule: MatchRule) -> None:
         self.rule, self.tape = rule, _Tape(items, rule.q)
         sizes = self.tape.ends - self.tape.starts
-        self.lengths = np.minimum(sizes, rule.passage_chars)
-        self.passages = np.where(sizes >= rule.min_chars, -(-(sizes - self.lengths) // rule.step) + 1, 0)
+        lengths = np.minimum(sizes, rule.passage_chars)
+        self.passages_of_item = np.where(sizes >= rule.min_chars, -(-(sizes - lengths) // rule.step) + 1, 0)
+        self.items = np.repeat(np.arange(len(items)), self.passages_of_item)
+        within_item = arrays.ranges(np.zeros_like(sizes), self.passages_of_item)
+        self.lengths = lengths[self.items]
+        self.starts = self.tape.starts[self.items] + np.minimum(within_item * rule.step, (sizes - lengths)[self.items])
         self.needed = rule.shared_grams(self.lengths)
 
-        grams = np.where(self.passages > 0, sizes - rule.q + 1, 0)
-        places, owners = arrays.ranges(self.tape.starts, grams), np.repeat(np.arange(len(items)), grams)
+        self.segments = np.append(np.flatnonzero(within_item % _SEGMENT_PASSAGES == 0), len(self.items))
+        first, last = self.segments[:-1], self.segments[1:] - 1
+        grams = self.starts[last] + self.lengths[last] - rule.q + 1 - self.starts[first]
+        places, owners = arrays.ranges(self.starts[first], grams), np.repeat(np.arange(len(first)), grams)
         # Different q-grams may share a slot. That adds to some counts, and so can only let more regions through.
         slot_bits = min(len(places).bit_length() + 5, 23)
         self.shift = 32 - slot_bits
@@ -176,7 +192,7 @@ class _Matcher:
         self.occupied = np.diff(self.slot_bounds) > 0
 
     def matches(self, docs: _Tape) -> Iterator[np.ndarray]:
-        """Arrays of item, passage, edits and end on the tape, for every band in which a passage matches."""
+        """Arrays of passage, edits and end on the tape, for every band in which a passage matches."""
         slots = docs.gram_hashes(self.rule.q) >> self.shift
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots.take(positions)
@@ -191,42 +207,45 @@ class _Matcher:
                 yield self._align(docs.codes, *regions[:, start : start + _ALIGNMENTS_AT_ONCE])
 
     def _regions(self, positions: np.ndarray, postings: np.ndarray, tape_length: int) -> np.ndarray:
-        """Item, passage and first diagonal of the bands in which a passage has as many hits as the lemma demands."""
+        """Passage and first diagonal of the bands in which a passage has as many hits as the lemma demands."""
         rule, places, below = self.rule, self.places.take(postings), len(self.tape.codes) + self.rule.strip
         strips = (below + tape_length) // rule.strip + 2
         keys = self.owners.take(postings) * strips + (positions - places + below) // rule.strip
+        bands = self._busy_bands(keys, strips)
 
-        # First for whole items, which is cheap and rules out nearly all. A band is named by its first strip.
-        ordered, least = np.sort(keys), self.needed[self.passages > 0].min() - 1
-        heads = ordered[: max(len(ordered) - least, 0)]
-        heads = heads[ordered[least:] - heads <= 1]
-        bands = np.union1d(heads - 1, heads)
-        bands = bands[ordered.searchsorted(bands + 2) - ordered.searchsorted(bands) >= self.needed[bands // strips]]
-
+        # A small table of marks spares nearly all hits the search among the bands.
         marked = np.zeros(1 << 16, bool)
         marked[np.concatenate((bands, bands + 1)) & 0xFFFF] = True
         near = np.flatnonzero(marked.take(keys & 0xFFFF))
         keys, places = np.concatenate((keys[near], keys[near] - 1)), np.tile(places[near], 2)
         inside = np.isin(keys, bands)
-        hits = np.sort(np.searchsorted(bands, keys[inside]) * below + places[inside])
-
-        counts = self.passages[bands // strips]
-        band, passage = np.repeat(np.arange(len(bands)), counts), arrays.ranges(np.zeros_like(counts), counts)
-        item = bands[band] // strips
-        first = band * below + self._passage_start(item, passage)
-        shared = np.searchsorted(hits, first + self.lengths[item] - rule.q + 1) - np.searchsorted(hits, first)
-        return np.stack((item, passage, bands[band] % strips * rule.strip - below))[:, shared >= self.needed[item]]
-
-    def _passage_start(self, item: np.ndarray, passage: np.ndarray) -> np.ndarray:
-        return np.minimum(self.tape.starts[item] + passage * self.rule.step, self.tape.ends[item] - self.lengths[item])
+        hits = np.sort(bands.searchsorted(keys[inside]) * below + places[inside])
+
+        counts = np.diff(self.segments)[bands // strips]
+        band, passage = np.repeat(np.arange(len(bands)), counts), arrays.ranges(self.segments[bands // strips], counts)
+        first = band * below + self.starts[passage]
+        shared = hits.searchsorted(first + self.lengths[passage] - rule.q + 1) - hits.searchsorted(first)
+        return np.stack((passage, bands[band] % strips * rule.strip - below))[:, shared >= self.needed[passage]]
+
+    def _busy_bands(self, keys: np.ndarray, strips: int) -> np.ndarray:
+        """The bands in which a whole segment has enough hits, which is cheap to tell and rules out nearly all.
+
+        A hit's key numbers its segment and strip. A band is two neighbouring strips, and has the key of the first.
+        """
+        ordered, others = np.sort(keys), self.needed.min() - 1
+        heads = ordered[: max(len(ordered) - others, 0)]
+        heads = heads[ordered[others:] - heads <= 1]
+        bands = np.union1d(heads - 1, heads)
+        hits = ordered.searchsorted(bands + 2) - ordered.searchsorted(bands)
+        return bands[hits >= self.needed[self.segments[bands // strips]]]
 
-    def _align(self, text: np.ndarray, item: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Edit distances of passages to the best stretch of text within their bands, for all regions at once."""
-        width, lengths, starts = 2 * self.rule.strip, self.lengths[item], self._passage_start(item, passage)
+        width, lengths, starts = 2 * self.rule.strip, self.lengths[passage], self.starts[passage]
         rows = np.arange(lengths.max() + width)[:, None]
         wanted = self.tape.codes.take(starts + rows, mode="clip")
         seen = text.take(starts + diagonal + rows, mode="clip")
-        costs, final = np.zeros((2, width, len(item)), np.int32)
+        costs, final = np.zeros((2, width, len(passage)), np.int32)
         for row in range(lengths.max()):
             skipped = costs[1:] + 1
             costs += seen[row : row + width] != wanted[row]
@@ -235,19 +254,18 @@ class _Matcher:
                 np.minimum(costs[stride:], costs[:-stride] + stride, out=costs[stride:])
             np.copyto(final, costs, where=lengths == row + 1)
         edits, ends = final.min(axis=0), starts + diagonal + lengths + final.argmin(axis=0)
-        return np.stack((item, passage, edits, ends))[:, edits <= self.rule.edits(lengths)]
+        return np.stack((passage, edits, ends))[:, edits <= self.rule.edits(lengths)]
 
 
 def _scan(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     matcher = index.value.matcher
     for chunk in arrays.chunks(batches):
         tape = _Tape(chunk["text"].to_pylist(), matcher.rule.strip)
-        item, passage, edits, end = np.hstack([np.empty((4, 0), np.int64), *matcher.matches(tape)])
-        if not len(item):
+        passage, edits, end = np.hstack([np.empty((3, 0), np.int64), *matcher.matches(tape)])
+        if not len(passage):
             continue
-        doc = np.searchsorted(tape.starts, end - matcher.lengths[item] // 2, "right") - 1
-        start, end = np.maximum(end - matcher.lengths[item], tape.starts[doc]), np.minimum(end, tape.ends[doc])
-        start, end = tape.sources[start] - tape.source_starts[doc], tape.sources[end - 1] + 1 - tape.source_starts[doc]
+        doc, start, end = tape.locate(end - matcher.lengths[passage], end)
+        item = matcher.items[passage]
         found = pa.table({"doc": doc, "item": item, "passage": passage, "edits": edits, "start": start, "end": end})
         found = found.group_by(["doc", "item"], use_threads=False).aggregate(
             [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
@@ -260,6 +278,6 @@ def _scan(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 "start": found["start_min"],
                 "end": found["end_max"],
                 "edits": found["edits_min"],
-                "coverage": arrays.column(found, "passage_count_distinct") / matcher.passages[item],
+                "coverage": arrays.column(found, "passage_count_distinct") / matcher.passages_of_item[item],
             }
         ).to_batches()

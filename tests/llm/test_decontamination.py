@@ -69,6 +69,13 @@ def test_a_reformatted_copy_is_located_at_the_end_of_a_long_text(spark):
     assert tuples(found) == [(0, 0, len(before) + 1, len(before) + 1 + len(copy), 0, 1.0)]
 
 
+def test_a_passage_is_found_wherever_it_lies_in_a_very_long_item(spark):
+    item = prose(random.Random(12), 50_000)
+    texts = [item[start : start + 68] for start in [*range(440, 600), len(item) - 68]]
+    found = decontamination.find_leaks(documents(spark, [*texts, item[:50]]), benchmark_of(spark, [item]))
+    assert tuples(found.select("doc_id", "edits")) == [(doc_id, 0) for doc_id in range(len(texts))]
+
+
 def test_repetitive_text_is_searched_in_bounded_parts(spark):
     found = decontamination.find_leaks(documents(spark, ["x" * 70_000]), benchmark_of(spark, ["x" * 40]))
     assert tuples(found.select("edits", "coverage")) == [(0, 1.0)]
