@@ -46,12 +46,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: Sequence[str] = ("text",)) -> DataFrame:
     """Make ``key`` a key: of rows that share one, that with the greatest ``content`` stays; rows without one go.
 
-    Only the ids are shuffled to find out that nothing needs doing, which is the usual case.
+    The ids are shuffled, and of the rows only those whose id is repeated, which usually are none.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(F.col(key).alias("id")).count().where("count > 1").select("id")
+    if repeated.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
+    keyed, repeated = rows.select(F.col(key).alias("id"), F.struct("*").alias("row")), join_side(repeated)
+    greatest = F.max_by("row", F.struct(*(F.col("row")[column] for column in content))).alias("row")
+    chosen = settle(keyed.join(repeated, "id", "semi").groupBy("id").agg(greatest))
+    return keyed.join(repeated, "id", "anti").union(chosen).select("row.*")
 
 
 def total_bytes(docs: DataFrame) -> int:
