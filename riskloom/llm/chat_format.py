@@ -50,8 +50,8 @@ def format_chats(turns: DataFrame, tools: Tools, record_turns: int = RECORD_TURN
     a problem: an identifier belongs to its first call and first result, and other results stay where they were.
 
     Identical rows count once, and rows without a conversation are left out. A null text is empty, a null turn is -1
-    and a null role is unknown. Messages with the same turn are ordered by role and then content. Where such ties
-    overfill a record, each turn gets its own, in numbered pieces.
+    and a null role is unknown. Messages with the same turn are ordered by role and then content. Where such ties make
+    more than ``record_turns`` messages, the record continues in numbered pieces of about that size.
     """
     for schema in tools.values():
         tool_json.check_supported(schema)
@@ -76,13 +76,13 @@ def _messages(turns: DataFrame) -> DataFrame:
 
 
 def _in_records(messages: DataFrame, record_turns: int) -> DataFrame:
-    """Add the key of each message's record."""
-    stretch = _RECORD[:2]
+    """Add the key of each message's record. The running count spans one stretch of turns, so its window is bounded."""
     messages = messages.withColumn("first_turn", F.expr(f"turn div {record_turns} * {record_turns}"))
-    sizes = messages.groupBy(*stretch).agg(F.ceil(F.count_distinct("digest") / record_turns).alias("pieces"))
-    return lookup(messages, sizes.where("pieces > 1"), stretch).withColumns(
-        {"first_turn": F.expr("nvl2(pieces, turn, first_turn)"), "piece": F.expr("pmod(digest, coalesce(pieces, 1))")}
-    )
+    sizes = messages.groupBy("conv_id", "first_turn", "turn").agg(F.count_distinct("digest").alias("size"))
+    before = "sum(size) OVER (PARTITION BY conv_id, first_turn ORDER BY turn) - size AS before"
+    overflowing = sizes.selectExpr("conv_id", "turn", "size", before).where(f"before + size > {record_turns}")
+    piece = f"coalesce((before + IF(size > {record_turns}, pmod(digest, size), 0)) div {record_turns}, 0)"
+    return lookup(messages, overflowing, ["conv_id", "turn"]).withColumn("piece", F.expr(piece))
 
 
 def _links(messages: DataFrame) -> DataFrame:

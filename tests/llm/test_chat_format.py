@@ -78,6 +78,13 @@ def test_a_long_conversation_is_cut_into_records_and_links_cross_them(spark):
     records = format_chats(log(spark, rows), TOOLS, record_turns=10).orderBy("first_turn", "piece").collect()
     texts = [message["content"] for record in records for message in json.loads(record.json)["messages"]]
     assert all(record.valid and record.n_messages <= 20 for record in records) and len(texts) == len(rows)
+    assert [(record.first_turn, record.piece) for record in records if record.first_turn != 10] == [
+        (0, 0),
+        (20, 0),
+        (30, 0),
+        (30, 1),
+        (40, 0),
+    ]
     ordered = ["Checking.", "done", *(f"turn {turn}" for turn in range(1, 40)), "Checking.", "done"]
     assert [text for text in texts if not text.startswith("tie")] == ordered
 
