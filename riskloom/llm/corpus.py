@@ -10,6 +10,7 @@ from riskloom.runtime import materialize, session_setting, shuffle_partitions
 BROADCAST_ROWS = 1_000_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,8 +19,12 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def settle(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write an intermediate result to the shared folder, and let Spark release the shuffles that led to it."""
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    """Write an intermediate result to the shared folder, and let Spark release the shuffles that led to it.
+
+    Texts reach Python in small batches on the way, since several copies of a batch live outside the executor's heap.
+    """
+    spark = rows.sparkSession
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"), session_setting(spark, _BATCH_BYTES, "7m"):
         return materialize(rows, *partition_by)
 
 

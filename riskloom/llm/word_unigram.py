@@ -5,6 +5,7 @@ broadcast. That settles most tokens where they lie, and leaves a join on rare wo
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from riskloom.runtime import ship_library
 SMOOTHING = 0.5
 BROADCAST_WORDS = 1 << 20
 
-_COUNTING_BYTES = 32 << 20
+_CHUNKS_PER_COUNT = 64
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -81,7 +82,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.chunks(batches, limit=_COUNTING_BYTES):
-        hashes = [Words.of(chunk["text"], lower=True).hashes for chunk in arrays.chunks([batch])]
+    hashed = (Words.of(chunk["text"], lower=True).hashes for chunk in arrays.chunks(batches))
+    for hashes in batched(hashed, _CHUNKS_PER_COUNT):
         words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
