@@ -1,6 +1,5 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scanning, scoring and packing.
 
-Operators on documents take any DataFrame with an integer ``doc_id`` and a ``text``. They read no other column, so
-extra columns never clash with theirs, and an empty table gives an empty result. Nothing else in the library depends
-on this package.
+Operators on documents take any DataFrame with an integer ``doc_id`` and a ``text``. Nothing else in the library
+depends on this package.
 """

@@ -41,9 +41,9 @@ type Tools = Mapping[str, tool_json.Schema]
 def format_chats(turns: DataFrame, tools: Tools, record_turns: int = RECORD_TURNS) -> DataFrame:
     """One row per conversation and ``record_turns`` turn numbers, with the key ``conv_id``, ``first_turn``, ``piece``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` of the type ``TOOL_CALLS``,
-    and ``tool_call_id``, which makes a row a result. Other columns are not read. ``tools`` maps each tool's name to
-    the JSON schema of its arguments.
+    ``turns`` has the integers ``conv_id`` and ``turn``, ``role`` and ``text``. It may have ``tool_calls`` of the type
+    ``TOOL_CALLS``, and ``tool_call_id``, which makes a row a result. Other columns are not read, texts of any length
+    are kept whole, and an empty table gives no rows. ``tools`` maps each tool's name to its arguments' JSON schema.
 
     In ``json``, calls that are independent share a message and are followed by their results; those that depend on
     them come next. ``problems`` lists what is wrong, and a record without any is ``valid``. No message is dropped for

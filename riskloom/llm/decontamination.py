@@ -80,6 +80,8 @@ def find_leaks(
     ``edits`` are those of the best passage, and ``coverage`` is the share of the item's passages that match. Null and
     empty texts match nothing. In both tables, rows that share an id are all searched and reported together, and a
     null id is an id like any other.
+
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -86,7 +86,7 @@ def deduplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cells:
     ``threshold``. The component is the smallest id reachable by links. A null label links with nothing, nor does a
     vector that is null, empty or zero or has a null or non-finite component; neither do vectors of different length.
     Rows that share an id count once, with the greatest vector, and rows without an id are left out. Other columns
-    are not read.
+    are not read, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1")

@@ -51,6 +51,8 @@ def similarity_classes(
     one shingle. Documents link if their similarity is at least ``threshold``, compared in whole numbers. The
     component is the smallest id reachable by links. A null, empty or blank text has an empty set and links with
     nothing. Rows that share an id count once, with the greatest text, and rows without an id are left out.
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
+
     ``group_sets`` bounds a group and never changes the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:

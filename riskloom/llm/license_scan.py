@@ -39,6 +39,8 @@ def find_licenses(
     template's ``label``, its ``start`` and exclusive ``end`` in words from 0, and as ``score`` the share of the
     template's IDF weight that was found near its place. Every input row gives one row, also if it is repeated or has
     no id. A null or empty text has no words.
+
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     docs = spread(corpus.texts_of(docs))

@@ -45,6 +45,8 @@ def score_documents(
     probability of the whole text and its end, ``n_subwords`` and the ``perplexity`` per subword. A null text is
     empty, and so only an end. Without training documents the model is nearly uniform. Rows that share an id count
     once, with the greatest text, and rows without an id are left out. Partitioning never changes the model.
+
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     flag = F.lit(False) if held_out is None else held_out.eqNullSafe(True)

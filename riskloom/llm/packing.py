@@ -86,7 +86,7 @@ def cut_into_pieces(
 
     A document is its subword ids and ``end_id``, so a null or empty text is one token. Only documents longer than
     ``piece_tokens`` are cut. Rows that share an id count once, with the greatest text, and rows without an id are
-    left out.
+    left out. Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(SubwordEncoder.load(tokenizer))

@@ -26,11 +26,12 @@ def fit_quality_model(
     """Learn the 0/1 column ``label`` of ``labels`` from the texts with the same ``doc_id``, and from nothing else.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id; only their features are
-    collected. Null ids and labels are ignored. An id with several labels has their mean, and one with several rows
-    counts once. Without any example, the model scores every text 0.5.
+    collected. Null ids and other labels are ignored. An id with several labels has their mean, and one with several
+    rows counts once. Without any example, the model scores every text 0.5.
     """
     ship_library(docs.sparkSession)
-    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label")).dropna()
+    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("double").alias("label"))
+    known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     known = corpus.settle(known.groupBy("doc_id").agg(F.avg("label").alias("label")))
     # Thinning out first keeps the number of rows that meet for the exact limit near that limit.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
@@ -47,6 +48,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, from the whole text.
 
     Every input row gives one row, also if it is repeated or has no id. A null text scores as an empty one.
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     return spread(docs.select("doc_id", "text")).select("doc_id", _score(model).alias("score"))

@@ -99,6 +99,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     Findings are ordered by start, then by ``rule``, the rule's position. Those of different rules may overlap.
     Every input row gives one row, also if it is repeated or has no id. A null or empty text has no findings.
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
+
     ``index`` may be a stored ``trigram_index`` of these documents; by default one is built for the rules.
     """
     return _with_findings(docs.select("doc_id", "text"), rules, index).select("row.doc_id", "findings")

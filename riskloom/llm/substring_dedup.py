@@ -40,6 +40,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, block_word
     words from 0, with an exclusive end. The remaining words are joined by one space; a null text has none. Rows that
     share an id count once, with the greatest text, and rows without an id are left out. ``block_words`` is the size
     of a reference block and never changes the result.
+
+    Texts of any length are taken whole, other columns are not read, and an empty table gives no rows.
     """
     if window_words < 1 or block_words < 1:
         raise ValueError("Windows and blocks need at least one word")
