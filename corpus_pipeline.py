@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, mask secrets and pack.
 
 A stage takes the documents that the one before it kept, and the data folder with the tables ``labels`` and
-``benchmark``. All but the last return the columns that they were given, whatever these are. Every stage accepts an
-empty table and null or empty texts.
+``benchmark``. All but the last return the columns that they were given, whatever these are called. In every stage, a
+text of any length is taken whole, a null text counts as empty, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
