@@ -76,7 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
-    return files.create_temporary_folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    return files.create_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -39,11 +40,10 @@ def create_marker(spark: SparkSession, location: str) -> bool:
     return file_system.createNewFile(path)
 
 
-def create_temporary_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder that is removed when the application ends. One that is already there is refused."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. Only that folder is removed when the application ends."""
+    location = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
