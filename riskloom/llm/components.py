@@ -2,6 +2,7 @@
 
 A block never emits its pairs. It reports one row per linked member: how many links it has there, and the smallest id
 that it reaches inside the block. That keeps every count and every connection, in rows linear in the block's side.
+A clique, whose members are known to link without being compared, reports the same rows from one aggregation.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
 from riskloom.llm.corpus import settle
+from riskloom.operators.joins import lookup
 from riskloom.runtime import ship_library
 
 LINK_SCHEMA = "id long, reaches long, links long"
@@ -30,11 +32,18 @@ class Members(NamedTuple):
 
 def summarize_block(left: Members, right: Members, linked: np.ndarray) -> np.ndarray:
     """Rows of ``LINK_SCHEMA`` for a mask of left by right members, in which each link is marked once."""
-    rows, columns = np.nonzero(linked)
+    if not linked.any():
+        return np.empty((0, 3), np.int64)
     ids, nodes = np.unique(np.concatenate((left.ids, right.ids)), return_inverse=True)
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, nodes, np.concatenate((linked @ right.copies, left.copies @ linked)))
-    roots = _smallest_reachable(len(ids), nodes[rows], nodes[len(left.ids) + columns])
+    # The first link of each member connects most of a dense block, which leaves few of the others to be listed.
+    one, other = np.split(nodes, [len(left.ids)])
+    firsts = np.concatenate((other[linked.argmax(axis=1)], one[linked.argmax(axis=0)]))
+    has_link = np.concatenate((linked.any(axis=1), linked.any(axis=0)))
+    roots = _smallest_reachable(len(ids), nodes[has_link], firsts[has_link])
+    rows, columns = np.nonzero(linked & (roots[one, None] != roots[other]))
+    roots = _smallest_reachable(len(ids), roots[one[rows]], roots[other[columns]])[roots]
     return np.column_stack((ids, ids[roots], links))[links > 0]
 
 
@@ -44,6 +53,12 @@ def link_batch(summaries: Iterable[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(rows.T.copy()), ["id", "reaches", "links"])
 
 
+def clique_links(members: DataFrame) -> DataFrame:
+    """Rows of ``LINK_SCHEMA`` for rows of ``id``, ``copies`` and a ``clique``, within which everything links."""
+    totals = members.groupBy("clique").agg(F.min("id").alias("reaches"), F.sum("copies").alias("total"))
+    return lookup(members, totals, ["clique"], "inner").selectExpr("id", "reaches", "total - copies AS links")
+
+
 def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``n_links`` to rows with a ``representative`` and its number of ``copies``.
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm import arrays, corpus, parcels
-from riskloom.llm.components import connected_components
+from riskloom.llm.components import Members, connected_components, summarize_block
 from riskloom.llm.words import Words
 from riskloom.operators.reshape import small_table
 from tests.helpers import tuples
@@ -49,6 +49,19 @@ def test_parcels_keep_every_entry_in_order():
     assert len(parcels.pack(np.empty(0, int), values=np.empty(0))) == 0
 
 
+@pytest.mark.parametrize("density", [0, 0.02, 0.06, 0.3, 1])
+@pytest.mark.parametrize("first_right_id", [0, 15, 30])
+def test_a_block_summary_keeps_every_count_and_connection(density, first_right_id):
+    rng = np.random.default_rng(first_right_id)
+    left, right, copies = rng.permutation(30), rng.permutation(30) + first_right_id, rng.integers(1, 5, 60)
+    linked = (rng.random((30, 30)) < density) & (left[:, None] < right)
+    links = [(left[row], right[column]) for row, column in np.argwhere(linked)]
+    roots = smallest_reachable(range(60), links)
+    counts = [sum(copies[sum(link) - node] for link in links if node in link) for node in range(60)]
+    summary = summarize_block(Members(left, copies[left]), Members(right, copies[right]), linked)
+    assert summary.tolist() == [[node, roots[node], count] for node, count in enumerate(counts) if count]
+
+
 def test_components_of_a_long_path_a_star_and_a_random_graph_span_many_tasks(spark):
     rng = random.Random(1)
     path = rng.sample(range(-40, 40), 80)
