@@ -8,6 +8,8 @@
    only those columns are joined, and frequent lines or passages bring nobody together.
 4. Where groups meet, a set's overlap with the other group's union bounds its overlap with every member. The group is
    opened, with one matrix product, only for the sets whose bound reaches the threshold.
+5. Sets that use up at most half the allowed difference from one centre, the tokens that most of them hold, all link.
+   The groups of such a clique never meet each other: a large family of close copies is counted, not compared.
 
 Tokens are 64-bit hashes. See Y. Li, X. Yu and N. Koudas, "LES3: Learning-based Exact Set Similarity Search" (2021).
 """
@@ -16,7 +18,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,11 +26,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm import arrays, components, corpus, parcels
 from riskloom.llm.components import Members
 from riskloom.llm.words import Words, ngram_hashes
-from riskloom.runtime import ship_library
+from riskloom.runtime import ship_library, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -37,9 +40,16 @@ GROUP_SETS = 1024
 _BLOCK_BYTES = 6 << 20
 _GROUP_TOKENS = 1 << 20
 _GROUP_CELLS = 1 << 23
+_MIN_CLIQUE_SETS = 8
 _COUNTS = "address int, keys binary, counts binary"
 _SETS = "id long, size long, sum_a long, sum_b long, anchor long, rarest long, tokens binary"
-_GROUPS = "group_id long, smallest long, largest long, n_sets long, probes array<long>, content binary"
+_GROUPS = pa.schema(
+    {
+        **dict.fromkeys(["group_id", "clique", "smallest", "largest"], pa.int64()),
+        **dict.fromkeys(["ids", "copies", "probes"], pa.list_(pa.int64())),
+        "content": pa.binary(),
+    }
+)
 
 
 def similarity_classes(
@@ -66,7 +76,7 @@ def similarity_classes(
     distinct = linkable.join(members.where("id = representative").select("id", "copies").hint("shuffle_hash"), "id")
     alike = ["anchor", "size", "id"]
     ordered = distinct.repartitionByRange(*alike).sortWithinPartitions(*alike)
-    groups = corpus.settle(ordered.mapInArrow(partial(_form_groups, group_sets), _GROUPS))
+    groups = corpus.settle(ordered.mapInArrow(partial(_form_groups, group_sets, limit), from_arrow_schema(_GROUPS)))
 
     alone = sets.where("rarest <= 0").selectExpr("id", "size", "id AS representative", "1L AS copies")
     classes = components.with_components(members.unionByName(alone), _links(groups, limit))
@@ -195,53 +205,91 @@ class _Group:
         return np.unpackbits(self.bits, axis=1)[:, columns]
 
 
-def _form_groups(group_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted stream of sets into groups with one anchor each."""
+def _form_groups(group_sets: int, limit: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a sorted stream of sets into groups with one anchor each, which lie wholly in a clique or in none."""
     for batch in arrays.chunks(batches, "tokens", 8 * _GROUP_TOKENS):
         tokens, bounds = arrays.from_binary(batch["tokens"], np.int64)
         sets = map(_Set, *(batch[name].to_pylist() for name in _Set._fields[:-1]), np.split(tokens, bounds[1:-1]))
         runs = (list(run) for _, run in groupby(sets, lambda member: member.anchor))
-        yield pa.RecordBatch.from_pylist([row for run in runs for row in _group_rows(run, group_sets)])
+        parts = (part for run in runs for part in _split_off_clique(run, limit))
+        yield pa.RecordBatch.from_pylist([row for part in parts for row in _group_rows(*part, group_sets)], _GROUPS)
+
 
+def _split_off_clique(sets: Sequence[_Set], limit: Fraction) -> Iterator[tuple[Sequence[_Set], int | None]]:
+    """The sets close to the centre of these, with a hash of that centre; then any others, with none.
 
-def _group_rows(sets: Sequence[_Set], group_sets: int) -> Iterator[dict]:
+    Two sets that lack m and m' of a centre's c tokens, and add e and e', have a similarity of at least
+    (c - m - m') / (c + e + e'). That reaches the threshold t if m + t e is at most c (1 - t) / 2 for each of them.
+    """
+    if len(sets) >= _MIN_CLIQUE_SETS:
+        columns, union = pd.factorize(np.concatenate([member.tokens for member in sets]))
+        central = 2 * np.bincount(columns) > len(sets)
+        held = arrays.run_sums(central[columns], arrays.bounds_of([len(member.tokens) for member in sets]))
+        centre, sizes = union[central], np.array([member.size for member in sets])
+        difference = (len(centre) - held) * limit.denominator + (sizes - held) * limit.numerator
+        close = 2 * difference <= len(centre) * (limit.denominator - limit.numerator)
+        if close.sum() >= _MIN_CLIQUE_SETS:
+            yield list(compress(sets, close)), int(arrays.mix(centre.view(np.uint64)).view(np.int64).sum())
+            sets = list(compress(sets, ~close))
+    if sets:
+        yield sets, None
+
+
+def _group_rows(sets: Sequence[_Set], clique: int | None, group_sets: int) -> Iterator[dict]:
     """Rows of ``_GROUPS`` for these sets, which are halved until each group is small enough."""
     union, columns = np.unique(np.concatenate([member.tokens for member in sets]), return_inverse=True)
     if len(sets) > 1 and (len(sets) > group_sets or len(sets) * len(union) > _GROUP_CELLS):
-        yield from _group_rows(sets[: len(sets) // 2], group_sets)
-        yield from _group_rows(sets[len(sets) // 2 :], group_sets)
+        yield from _group_rows(sets[: len(sets) // 2], clique, group_sets)
+        yield from _group_rows(sets[len(sets) // 2 :], clique, group_sets)
         return
     held = np.zeros((len(sets), len(union)), bool)
     held[np.repeat(np.arange(len(sets)), [len(member.tokens) for member in sets]), columns] = True
     ids, copies, sizes = np.array([member[:3] for member in sets], np.int64).T
     yield {
         "group_id": ids[0],
+        "clique": clique,
         "smallest": sizes.min(),
         "largest": sizes.max(),
-        "n_sets": len(sets),
+        "ids": ids,
+        "copies": copies,
         "probes": np.unique(np.concatenate([member.tokens[: member.rarest] for member in sets])),
         "content": _Group(ids, copies, sizes, union, np.packbits(held, axis=1)).to_bytes(),
     }
 
 
 def _links(groups: DataFrame, limit: Fraction) -> DataFrame:
-    """The links inside each group, and between groups that share a rare token and have sets of comparable size."""
-    columns = groups.select(F.explode("probes").alias("token"), "group_id", "smallest", "largest")
-    others = columns.toDF("token", "other_id", "other_smallest", "other_largest")
-    pairs = columns.join(others.hint("merge"), "token").where(
-        f"group_id < other_id AND largest * {limit.denominator} >= other_smallest * {limit.numerator}"
-        f" AND other_largest * {limit.denominator} >= smallest * {limit.numerator}"
-    )
+    """The links inside each clique, inside every other group, and between groups that meet."""
     contents = groups.select("group_id", "content")
     across = (
-        pairs.select("group_id", "other_id")
-        .distinct()
+        _meeting_groups(groups, limit)
         .join(contents.hint("merge"), "group_id")
         .join(contents.toDF("other_id", "other").hint("merge"), "other_id")
+        # Comparing costs far more than these bytes suggest, so Spark must not merge them into a few tasks.
+        .repartition(shuffle_partitions(groups.sparkSession), "group_id", "other_id")
     )
-    inside = groups.where("n_sets > 1").selectExpr("content", "binary(NULL) AS other")
+    inside = groups.where("clique IS NULL AND size(ids) > 1").selectExpr("content", "binary(NULL) AS other")
     meetings = across.select("content", "other").union(inside)
-    return meetings.mapInArrow(partial(_compare_groups, limit), components.LINK_SCHEMA)
+    compared = meetings.mapInArrow(partial(_compare_groups, limit), components.LINK_SCHEMA)
+    close = groups.where("clique IS NOT NULL").selectExpr("inline(arrays_zip(ids, copies)) AS (id, copies)", "clique")
+    return compared.union(components.clique_links(close))
+
+
+def _meeting_groups(groups: DataFrame, limit: Fraction) -> DataFrame:
+    """``group_id`` and ``other_id`` of the groups that share a rare token and have sets of comparable size.
+
+    A clique is one party, and so is any other group. Groups first find the other parties that hold their tokens, so
+    pairs within a clique are never formed.
+    """
+    party = "coalesce(clique, group_id) AS party"
+    columns = groups.selectExpr("explode(probes) AS token", party, "group_id", "smallest", "largest")
+    others = columns.toDF("token", "other_party", "other_id", "other_smallest", "other_largest")
+    parties = others.select("token", "other_party").distinct()
+    visits = columns.join(parties.hint("merge"), "token").where("party < other_party")
+    pairs = visits.join(others.hint("merge"), ["token", "other_party"]).where(
+        f"largest * {limit.denominator} >= other_smallest * {limit.numerator}"
+        f" AND other_largest * {limit.denominator} >= smallest * {limit.numerator}"
+    )
+    return pairs.select("group_id", "other_id").distinct()
 
 
 def _compare_groups(limit: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

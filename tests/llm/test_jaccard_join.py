@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from riskloom.llm import jaccard_join
 from riskloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, smallest_reachable, split, words
@@ -43,6 +44,32 @@ def test_classes_and_link_counts_equal_brute_force(spark, many_partitions, width
     assert tuples(found) == brute_force(ids, texts, width, percent)
 
 
+@pytest.mark.parametrize("group_sets", [1024, 5])
+def test_families_on_both_sides_of_the_clique_bound_equal_brute_force(spark, group_sets):
+    rng, texts = random.Random(8), []
+    for original in (range(200), range(6, 206)):
+        for _ in range(70):
+            kept = rng.sample(original, 200 - rng.choice([0, 1, 7, 14, 15, 16, 17]))
+            texts.append(" ".join(map(str, kept + rng.sample(range(1000, 9000), rng.choice([0, 0, 1, 9, 18, 19])))))
+    texts += texts[::9]
+    found = similarity_classes(documents(spark, texts), 1, 0.85, group_sets)
+    assert tuples(found) == brute_force(range(len(texts)), texts, 1, 85)
+
+
+def test_close_copies_are_counted_without_any_groups_meeting(spark, monkeypatch):
+    meetings, find = [], jaccard_join._meeting_groups
+
+    def recorded(*arguments):
+        meetings.append(find(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(jaccard_join, "_meeting_groups", recorded)
+    original = prose(random.Random(9), 100)
+    found = similarity_classes(documents(spark, [f"{original} {number}" for number in range(500)]), group_sets=10)
+    assert tuples(found.select("component_id", "n_links").distinct()) == [(0, 499)]
+    assert meetings[0].isEmpty()
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(map(str, range(count + 3))) for count in (20, 17, 14)]
     assert tuples(similarity_classes(documents(spark, texts), 4, 0.85)) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 14, 2, 0)]
