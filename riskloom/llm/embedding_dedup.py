@@ -5,6 +5,9 @@ on a bounded sample of each cell, in a task of its own, and every vector is then
 nearest cell and visits those cells of a greater number whose border it is close to, so links across borders are found
 too, each exactly once. Cells of any size are compared in tiles, which spreads a dense clump over many tasks. See
 A. Abbas et al., "SemDeDup" (2023).
+
+A cell's core, its residents within half the linking angle of the centroid, all link by the triangle inequality. They
+are compared only with the rest of the cell, so a clump of close copies costs work in proportion to its size.
 """
 
 import math
@@ -27,7 +30,7 @@ from riskloom.runtime import ship_library, shuffle_partitions
 THRESHOLD = 0.98
 
 _MIN_TILE_ROWS = 64
-_PLACED = ["id", "copies", "embedding", "cell", "home"]
+_PLACED = ["id", "copies", "embedding", "cell", "home", "core"]
 _IS_COMPARABLE = """coalesce(label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity')), false)"""
 
@@ -65,8 +68,8 @@ class Cells:
 
     def place(
         self, vectors: np.ndarray, centroids: np.ndarray, distance: float, resident: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, cell and whether it is the row's home, for every placement.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, cell, whether it is the row's home and whether the row is in its core, for every placement.
 
         A row that is not ``resident`` in the cell being split visits all nearby parts, since nobody comes to it.
         """
@@ -76,7 +79,8 @@ class Cells:
         margin = distance * min(1, self.reach / math.sqrt(vectors.shape[1]))
         near_border = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart[home] + 1e-12
         rows, cells = np.nonzero(near_border & (np.arange(len(centroids)) >= (home * resident)[:, None]))
-        return rows, cells, resident[rows] & (cells == home[rows])
+        at_home = resident[rows] & (cells == home[rows])
+        return rows, cells, at_home, at_home & (cosines[rows, cells] > math.sqrt(1 - distance**2 / 4) + 1e-9)
 
 
 def deduplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cells: Cells = Cells()) -> DataFrame:
@@ -97,11 +101,12 @@ def deduplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cells:
     digests = comparable.selectExpr("id", "xxhash64(label, embedding) AS a", "xxhash64(1, embedding, label) AS b")
     members = corpus.settle(corpus.with_representatives(digests, ["a", "b"]).drop("a", "b"))
     distinct = comparable.join(members.where("id = representative").hint("shuffle_hash"), "id").selectExpr(
-        "id", "copies", "embedding", "to_json(struct(label, size(embedding))) AS cell", "true AS home"
+        "id", "copies", "embedding", "to_json(struct(label, size(embedding))) AS cell", "true AS home", "false AS core"
     )
     fair_share = max(members.count() // shuffle_partitions(vectors.sparkSession), _MIN_TILE_ROWS)
     placed = union_all(_final_cells(distinct, threshold, cells))
-    links = _compare_in_tiles(placed, threshold, min(cells.tile_rows, fair_share))
+    compared = _compare_in_tiles(placed, threshold, min(cells.tile_rows, fair_share))
+    links = compared.union(components.clique_links(placed.where("core").selectExpr("id", "copies", "cell AS clique")))
     alone = rows.where(f"NOT {_IS_COMPARABLE}").selectExpr("id", "id AS representative", "1L AS copies")
     found = components.with_components(members.unionByName(alone), links)
     return found.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
@@ -120,8 +125,10 @@ def _final_cells(rows: DataFrame, threshold: float, cells: Cells) -> Iterator[Da
 
 
 def _with_sizes(placed: DataFrame) -> DataFrame:
-    """Add the numbers of ``homes`` and all ``rows`` of each cell, and leave out cells in which nothing can meet."""
-    sizes = placed.groupBy("cell").agg(F.count_if("home").alias("homes"), F.count("*").alias("rows"))
+    """Add each cell's numbers of ``homes``, ``cores`` and all ``rows``; leave out cells in which nothing can meet."""
+    sizes = placed.groupBy("cell").agg(
+        F.count_if("home").alias("homes"), F.count_if("core").alias("cores"), F.count("*").alias("rows")
+    )
     return lookup(placed, sizes.where("homes > 0 AND rows > 1"), ["cell"], "inner")
 
 
@@ -135,12 +142,13 @@ def _split(rows: DataFrame, distance: float, cells: Cells) -> DataFrame:
             return shard.select(_PLACED).append_column("parent_homes", codebook["homes"][:0])
         vectors = _unit_vectors(shard)
         centroids = np.frombuffer(codebook["centroids"][0].as_py()).reshape(-1, vectors.shape[1])
-        row, child, at_home = cells.place(vectors, centroids, distance, arrays.column(shard, "home"))
+        row, child, at_home, in_core = cells.place(vectors, centroids, distance, arrays.column(shard, "home"))
         return pa.table(
             {
                 **{name: shard[name].take(row) for name in _PLACED[:3]},
                 "cell": pc.binary_join_element_wise(codebook["cell"][0], pa.array(child).cast(pa.string()), "/"),
                 "home": at_home,
+                "core": in_core,
                 "parent_homes": pa.repeat(codebook["homes"][0], len(row)),
             }
         )
@@ -155,10 +163,12 @@ def _split(rows: DataFrame, distance: float, cells: Cells) -> DataFrame:
 
 
 def _compare_in_tiles(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Deal each cell into blocks of about ``tile_rows``, and let every pair of its blocks meet."""
-    blocks = f"ceil(rows / {tile_rows})"
-    dealt = placed.selectExpr(
-        *_PLACED, f"pmod(xxhash64(id), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS partner"
+    """Deal each cell's fringe, then its core, into blocks of about ``tile_rows``. All meet, but for two of the core."""
+    fringe, core = f"ceil((rows - cores) / {tile_rows})", f"ceil(cores / {tile_rows})"
+    dealt = placed.where("rows > cores").selectExpr(
+        *_PLACED,
+        f"IF(core, {fringe} + pmod(xxhash64(id), {core}), pmod(xxhash64(id), {fringe})) AS block",
+        f"explode(sequence(0, {fringe} + IF(core, 0, {core}) - 1)) AS partner",
     )
     tiles = dealt.selectExpr(*_PLACED, "block", "least(block, partner) AS one", "greatest(block, partner) AS other")
 

@@ -48,6 +48,19 @@ def test_default_cells_find_nearly_all_links_close_to_the_threshold(spark):
         assert found[part].sum() >= 0.98 * expected[part].sum()
 
 
+def test_a_clump_with_a_core_and_a_fringe_is_exact(spark):
+    vectors, labels, _ = clustered(900, 4, 0.1, seed=1)
+    cells = Cells(fan_out=8, tile_rows=40, reach=math.inf)
+    assert tuples(deduplicate_vectors(table(spark, vectors, labels), cells=cells)) == brute_force(vectors, labels)
+
+
+def test_the_core_holds_the_residents_within_half_the_linking_angle():
+    angles = math.acos(0.98) * np.array([0, 0.499, -0.499, 0.501, 0])
+    vectors, resident = np.column_stack((np.cos(angles), np.sin(angles))), np.arange(5) < 4
+    *_, in_core = Cells().place(vectors, np.array([[1.0, 0.0]]), math.sqrt(2 - 2 * 0.98), resident)
+    assert in_core.tolist() == [True, True, True, False, False]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
