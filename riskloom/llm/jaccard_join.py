@@ -10,6 +10,7 @@
    opened, with one matrix product, only for the sets whose bound reaches the threshold.
 5. Sets that use up at most half the allowed difference from one centre, the tokens that most of them hold, all link.
    The groups of such a clique never meet each other: a large family of close copies is counted, not compared.
+   A large clique also takes in the close copies that step 2 has put elsewhere.
 
 Tokens are 64-bit hashes. See Y. Li, X. Yu and N. Koudas, "LES3: Learning-based Exact Set Similarity Search" (2021).
 """
@@ -31,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from riskloom.llm import arrays, components, corpus, parcels
 from riskloom.llm.components import Members
 from riskloom.llm.words import Words, ngram_hashes
+from riskloom.operators.joins import lookup
 from riskloom.runtime import ship_library, shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -45,8 +47,8 @@ _COUNTS = "address int, keys binary, counts binary"
 _SETS = "id long, size long, sum_a long, sum_b long, anchor long, rarest long, tokens binary"
 _GROUPS = pa.schema(
     {
-        **dict.fromkeys(["group_id", "clique", "smallest", "largest"], pa.int64()),
-        **dict.fromkeys(["ids", "copies", "probes"], pa.list_(pa.int64())),
+        **dict.fromkeys(["group_id", "anchor", "clique", "smallest", "largest"], pa.int64()),
+        **dict.fromkeys(["ids", "copies", "probes", "centre"], pa.list_(pa.int64())),
         "content": pa.binary(),
     }
 )
@@ -79,7 +81,7 @@ def similarity_classes(
     groups = corpus.settle(ordered.mapInArrow(partial(_form_groups, group_sets, limit), from_arrow_schema(_GROUPS)))
 
     alone = sets.where("rarest <= 0").selectExpr("id", "size", "id AS representative", "1L AS copies")
-    classes = components.with_components(members.unionByName(alone), _links(groups, limit))
+    classes = components.with_components(members.unionByName(alone), _links(_grow_cliques(groups, limit), limit))
     return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -204,6 +206,21 @@ class _Group:
         """For each set, 1 or 0 for these tokens of the union."""
         return np.unpackbits(self.bits, axis=1)[:, columns]
 
+    def subset(self, chosen: np.ndarray) -> Self:
+        """Some of the sets. The union stays, since a larger one only loosens the bound."""
+        return type(self)(self.ids[chosen], self.copies[chosen], self.sizes[chosen], self.union, self.bits[chosen])
+
+    def to_row(self) -> dict:
+        """The columns of ``_GROUPS`` that follow from the sets alone."""
+        return {
+            "group_id": self.ids[0],
+            "smallest": self.sizes.min(),
+            "largest": self.sizes.max(),
+            "ids": self.ids,
+            "copies": self.copies,
+            "content": self.to_bytes(),
+        }
+
 
 def _form_groups(group_sets: int, limit: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut a sorted stream of sets into groups with one anchor each, which lie wholly in a clique or in none."""
@@ -215,48 +232,79 @@ def _form_groups(group_sets: int, limit: Fraction, batches: Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist([row for part in parts for row in _group_rows(*part, group_sets)], _GROUPS)
 
 
-def _split_off_clique(sets: Sequence[_Set], limit: Fraction) -> Iterator[tuple[Sequence[_Set], int | None]]:
-    """The sets close to the centre of these, with a hash of that centre; then any others, with none.
-
-    Two sets that lack m and m' of a centre's c tokens, and add e and e', have a similarity of at least
-    (c - m - m') / (c + e + e'). That reaches the threshold t if m + t e is at most c (1 - t) / 2 for each of them.
-    """
+def _split_off_clique(sets: Sequence[_Set], limit: Fraction) -> Iterator[tuple[Sequence[_Set], np.ndarray | None]]:
+    """The sets close to the centre of these, with that centre; then any others, with none."""
     if len(sets) >= _MIN_CLIQUE_SETS:
         columns, union = pd.factorize(np.concatenate([member.tokens for member in sets]))
         central = 2 * np.bincount(columns) > len(sets)
         held = arrays.run_sums(central[columns], arrays.bounds_of([len(member.tokens) for member in sets]))
-        centre, sizes = union[central], np.array([member.size for member in sets])
-        difference = (len(centre) - held) * limit.denominator + (sizes - held) * limit.numerator
-        close = 2 * difference <= len(centre) * (limit.denominator - limit.numerator)
+        close = _are_close(np.array([member.size for member in sets]), held, central.sum(), limit)
         if close.sum() >= _MIN_CLIQUE_SETS:
-            yield list(compress(sets, close)), int(arrays.mix(centre.view(np.uint64)).view(np.int64).sum())
+            yield list(compress(sets, close)), union[central]
             sets = list(compress(sets, ~close))
     if sets:
         yield sets, None
 
 
-def _group_rows(sets: Sequence[_Set], clique: int | None, group_sets: int) -> Iterator[dict]:
+def _are_close(sizes: np.ndarray, held: np.ndarray, centre_size: int, limit: Fraction) -> np.ndarray:
+    """Which sets of these ``sizes``, with ``held`` tokens of a centre, belong to its clique.
+
+    Two sets that lack m and m' of a centre's c tokens, and add e and e', have a similarity of at least
+    (c - m - m') / (c + e + e'). That reaches the threshold t if m + t e is at most c (1 - t) / 2 for each of them.
+    """
+    difference = (centre_size - held) * limit.denominator + (sizes - held) * limit.numerator
+    return 2 * difference <= centre_size * (limit.denominator - limit.numerator)
+
+
+def _group_rows(sets: Sequence[_Set], centre: np.ndarray | None, group_sets: int) -> Iterator[dict]:
     """Rows of ``_GROUPS`` for these sets, which are halved until each group is small enough."""
     union, columns = np.unique(np.concatenate([member.tokens for member in sets]), return_inverse=True)
     if len(sets) > 1 and (len(sets) > group_sets or len(sets) * len(union) > _GROUP_CELLS):
-        yield from _group_rows(sets[: len(sets) // 2], clique, group_sets)
-        yield from _group_rows(sets[len(sets) // 2 :], clique, group_sets)
+        yield from _group_rows(sets[: len(sets) // 2], centre, group_sets)
+        yield from _group_rows(sets[len(sets) // 2 :], centre, group_sets)
         return
     held = np.zeros((len(sets), len(union)), bool)
     held[np.repeat(np.arange(len(sets)), [len(member.tokens) for member in sets]), columns] = True
     ids, copies, sizes = np.array([member[:3] for member in sets], np.int64).T
-    yield {
-        "group_id": ids[0],
-        "clique": clique,
-        "smallest": sizes.min(),
-        "largest": sizes.max(),
-        "ids": ids,
-        "copies": copies,
+    yield _Group(ids, copies, sizes, union, np.packbits(held, axis=1)).to_row() | {
+        "anchor": sets[0].anchor,
+        "clique": None if centre is None else arrays.mix(centre.view(np.uint64)).view(np.int64).sum(),
+        "centre": centre,
         "probes": np.unique(np.concatenate([member.tokens[: member.rarest] for member in sets])),
-        "content": _Group(ids, copies, sizes, union, np.packbits(held, axis=1)).to_bytes(),
     }
 
 
+def _grow_cliques(groups: DataFrame, limit: Fraction) -> DataFrame:
+    """Let each clique of several groups take in the close sets of all groups that are anchored in its centre.
+
+    A copy whose edit hits its family's anchor gets another token of the centre as its own. Such copies are a fixed
+    share of the family, so comparing them with the rest would be quadratic. The largest clique has first call.
+    """
+    cliques = groups.where("clique IS NOT NULL").groupBy(F.col("clique").alias("host"))
+    hosts = cliques.agg(F.count("*").alias("groups"), F.first("centre").alias("host_centre")).where("groups > 1")
+    hosts = corpus.settle(hosts)
+    if hosts.isEmpty():
+        return groups
+    claims = hosts.select("host", "groups", F.explode("host_centre").alias("anchor"))
+    claims = claims.groupBy("anchor").agg(F.max_by("host", F.struct("groups", "host")).alias("host"))
+    invited = lookup(groups.select("group_id", "anchor", "clique"), claims, ["anchor"], "inner")
+    invited = corpus.join_side(invited.where("clique IS DISTINCT FROM host").select("group_id", "host"))
+    guests = lookup(groups.join(invited, "group_id"), hosts.drop("groups"), ["host"], "inner")
+    divided = guests.mapInArrow(partial(_move_close_sets, limit), from_arrow_schema(_GROUPS))
+    return corpus.settle(groups.join(invited, "group_id", "anti").unionByName(divided))
+
+
+def _move_close_sets(limit: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide each group into the sets that join the clique ``host`` and those that stay as they were."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        group, centre = _Group.from_bytes(row["content"]), row["host_centre"]
+        held = group.holds(np.flatnonzero(np.isin(group.union, centre))).sum(axis=1, dtype=np.int64)
+        close = _are_close(group.sizes, held, len(centre), limit)
+        parts = (close, row | {"clique": row["host"], "centre": centre}), (~close, row)
+        divided = [part | group.subset(chosen).to_row() for chosen, part in parts if chosen.any()]
+        yield pa.RecordBatch.from_pylist(divided, _GROUPS)
+
+
 def _links(groups: DataFrame, limit: Fraction) -> DataFrame:
     """The links inside each clique, inside every other group, and between groups that meet."""
     contents = groups.select("group_id", "content")

@@ -56,20 +56,34 @@ def test_families_on_both_sides_of_the_clique_bound_equal_brute_force(spark, gro
     assert tuples(found) == brute_force(range(len(texts)), texts, 1, 85)
 
 
-def test_close_copies_are_counted_without_any_groups_meeting(spark, monkeypatch):
-    meetings, find = [], jaccard_join._meeting_groups
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each join that runs, the pairs of groups that it compares."""
+    found, find = [], jaccard_join._meeting_groups
 
     def recorded(*arguments):
-        meetings.append(find(*arguments))
-        return meetings[-1]
+        found.append(find(*arguments))
+        return found[-1]
 
     monkeypatch.setattr(jaccard_join, "_meeting_groups", recorded)
+    return found
+
+
+def test_close_copies_are_counted_without_any_groups_meeting(spark, meetings):
     original = prose(random.Random(9), 100)
     found = similarity_classes(documents(spark, [f"{original} {number}" for number in range(500)]), group_sets=10)
     assert tuples(found.select("component_id", "n_links").distinct()) == [(0, 499)]
     assert meetings[0].isEmpty()
 
 
+def test_copies_are_counted_wherever_their_edit_lies(spark, meetings):
+    original = words(random.Random(10), 120)
+    texts = [" ".join([*original[:at], f"{at}-{copy}", *original[at + 1 :]]) for at in range(120) for copy in range(5)]
+    found = similarity_classes(documents(spark, texts), group_sets=10)
+    assert tuples(found.select("component_id", "n_links").distinct()) == [(0, 599)]
+    assert meetings[0].isEmpty()
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(map(str, range(count + 3))) for count in (20, 17, 14)]
     assert tuples(similarity_classes(documents(spark, texts), 4, 0.85)) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 14, 2, 0)]
