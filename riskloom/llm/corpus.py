@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,19 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def settle(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write an intermediate result to the shared folder, and let Spark release the shuffles that led to it.
+@contextmanager
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release the shuffles that led to a result as soon as it is written.
 
     Texts reach Python in small batches on the way, since several copies of a batch live outside the executor's heap.
     """
-    spark = rows.sparkSession
     with session_setting(spark, _RELEASE_SHUFFLES, "true"), session_setting(spark, _BATCH_BYTES, "7m"):
+        yield
+
+
+def settle(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write an intermediate result to the shared folder, under ``lean_writes``."""
+    with lean_writes(rows.sparkSession):
         return materialize(rows, *partition_by)
 
 
