@@ -5,10 +5,15 @@ A stage takes the documents that the one before it kept, and the data folder wit
 text of any length is taken whole, a null text counts as empty, and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import corpus, decontamination, jaccard_join, packing, quality, secret_scan
+from riskloom.runtime import get_session
+from riskloom.sources.store import Store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = corpus.settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(store: Store, data_dir: str) -> dict[str, int]:
+    """``run``, with lasting results: a table per stage, the finished ``sequences``, and the ``row_counts`` of all.
+
+    Tables that the store already holds are not made again, so a stopped run goes on after its last complete stage.
+    Other input therefore needs another store. Returns the row counts.
+    """
+    rows = corpus.read(store.spark, data_dir, "documents")
+    counts = {"documents": rows.count()}
+    for name, stage in [*STAGES, ("sequences", _join_pieces)]:
+        if not store.has(name):
+            with corpus.lean_writes(store.spark):
+                store.write_table(name, stage(store.spark, rows, data_dir))
+        rows = store.read_table(name)
+        counts[name] = rows.count()
+    store.write_document("row_counts", counts)
+    return counts
+
+
+def _join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.assemble(pieces)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The entry point of ``python corpus_pipeline.py``, and of this file under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the store that gets a numbered run with the results")
+    parser.add_argument("--resume", type=int, metavar="RUN", help="go on with the run of this number")
+    request = parser.parse_args(arguments)
+    output = Store(get_session(), request.output)
+    store = output.run(request.resume or output.next_run_id())
+    print(f"Writing to {store.location}", flush=True)
+    for name, count in run_into(store, request.data).items():
+        print(f"{name:26}{count:>15,}")
+
+
+if __name__ == "__main__":
+    main()
