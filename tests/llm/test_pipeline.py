@@ -8,10 +8,12 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm.corpus import read, settle
+from riskloom.sources.store import Store
 from tests.llm.corpora import CLASHING, by_id, prose
 from tests.llm.test_quality import junk_and_prose
 
 COPY, NEAR_COPY, LEAK, SECRET = 1000, 1001, 1002, 1003
+CLEAN = {doc_id for doc_id in range(300) if doc_id % 3} | {SECRET}
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +47,28 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data):
         assert docs.dtypes == before.dtypes
         kept.append({row.doc_id for row in docs.collect()})
 
-    clean = {doc_id for doc_id in range(300) if doc_id % 3} | {SECRET}
-    assert kept == [clean | {None, COPY, NEAR_COPY, LEAK}, clean | {LEAK}, clean, clean]
+    assert kept == [CLEAN | {None, COPY, NEAR_COPY, LEAK}, CLEAN | {LEAK}, CLEAN, CLEAN]
     masked = by_id(docs)[SECRET]
     assert "[SECRET]" in masked["text"] and "horse" not in masked["text"] and masked["n_chars"] == len(masked["text"])
-    assert set(by_id(corpus_pipeline.run(spark, data))) == clean
+    assert set(by_id(corpus_pipeline.run(spark, data))) == CLEAN
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, data, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.selectExpr("doc_id", "string(raise_error('stopped')) AS text")
+
+    stages, arguments = corpus_pipeline.STAGES, ["--data", data, "--output", str(tmp_path)]
+    failing = [(name, broken) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.main([*arguments, "--resume", "1"])
+
+    (run,) = Store(spark, str(tmp_path)).runs()
+    sequences = run.read_table("sequences").collect()
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == sorted(CLEAN)
+    assert list(run.read_document("row_counts").values()) == [306, 206, 202, 201, 201, 201, len(sequences)]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
