@@ -6,22 +6,24 @@ each pattern of gaps in the next few columns, and those columns' regressions all
 takes on as many columns as keep the matrices within a fixed size; for a dozen columns, one pass serves all sweeps.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.numeric import finite
 from riskloom.operators.aggregate import aggregate
-from riskloom.operators.matrix import FEATURES, FeatureMatrix
+from riskloom.operators.blocks import Packed, cached, pack_rows, task_count
+from riskloom.operators.matrix import FEATURES, FeatureMatrix, to_numpy
 from riskloom.operators.reshape import evaluated_once, with_columns
-from riskloom.runtime import checkpoint, ship_library
+from riskloom.runtime import ship_library
 
 # The covariances that one pass may collect, which is 32 MB. At least two matrices are always allowed.
 MAX_MOMENTS = 4_000_000
@@ -30,6 +32,13 @@ MAX_MOMENTS = 4_000_000
 _COLLINEAR = 1e-11
 _PATTERN_BITS = 62
 
+# A block and a task must have many rows for each pattern, whose matrix they add to and send.
+BLOCK_CELLS = 4_000_000
+_MAX_TASK_BLOCKS = 32
+
+# Cells filled at a time, so that they stay in the processor's cache through all steps.
+_REPLAY_CELLS = 65_536
+
 
 class Step(NamedTuple):
     """One regression: the gaps of the column at ``target`` take this affine function of their row."""
@@ -58,19 +67,24 @@ class IterativeImputer:
         the rows where the column is present, plus ``ridge`` times the squared slopes.
         """
         ship_library(matrix.rows.sparkSession)
-        counts = aggregate(matrix.cells(), ["slot"], {"gaps": "count_if(value IS NULL)", "mean": "avg(value)"})
-        usable = sorted(counts.where("mean IS NOT NULL").collect())
+        measures = {"n_rows": "count(1)", "gaps": "count_if(value IS NULL)", "mean": "avg(value)"}
+        usable = sorted(aggregate(matrix.cells(), ["slot"], measures).where("mean IS NOT NULL").collect())
         names, means = [matrix.names[row.slot] for row in usable], [row.mean for row in usable]
         gaps = [row.gaps for row in usable]
         schedule = sorted(range(len(names)), key=lambda slot: (gaps[slot], names[slot])) * sweeps
-
-        state, steps, stored = _start(matrix.rows.selectExpr(f"{matrix.values_of(names)} AS sent"), means), [], 0
-        while len(steps) < len(schedule):
-            if len(steps) - stored >= len(names):
-                state, stored = _advance(state, steps[stored:]), len(steps)
-            targets, watched = _next_targets(schedule[len(steps) :], gaps, max_moments // len(names) ** 2)
-            patterns = _measure(state, steps[stored:], watched)
-            steps += [patterns.regress(target, ridge) for target in targets]
+        if not schedule:
+            return cls(names, means, [])
+
+        state, steps, stored = _start(matrix.select(names), means, usable[0].n_rows), [], 0
+        try:
+            while len(steps) < len(schedule):
+                if len(steps) - stored >= len(names):
+                    state, stored = _advance(state, steps[stored:]), len(steps)
+                targets, watched = _next_targets(schedule[len(steps) :], gaps, max_moments // len(names) ** 2)
+                patterns = _measure(state, steps[stored:], watched)
+                steps += [patterns.regress(target, ridge) for target in targets]
+        finally:
+            state.unpersist()
         return cls(names, means, steps)
 
     def transform(self, matrix: FeatureMatrix) -> FeatureMatrix:
@@ -81,7 +95,7 @@ class IterativeImputer:
 
         @F.arrow_udf("array<double>")
         def fill_gaps(batch: pa.Array) -> pa.Array:
-            values = _to_numpy(batch, len(shared.value.names))
+            values = to_numpy(batch, len(shared.value.names))
             missing = np.isnan(values)
             return _to_arrow(_replay(np.where(missing, shared.value.means, values), missing, shared.value.steps))
 
@@ -156,41 +170,45 @@ def _next_targets(schedule: Sequence[int], gaps: Sequence[int], max_patterns: in
     return schedule, watched
 
 
-def _start(rows: DataFrame, means: Sequence[float]) -> DataFrame:
-    """The state of a fit: each row's ``current`` values, and which of them were ``missing``."""
-    current = f"zip_with(sent, {sql.numbers(means)}, (value, mean) -> coalesce(value, mean)) AS current"
-    return checkpoint(rows.selectExpr(current, "transform(sent, value -> value IS NULL) AS missing"))
+def _start(matrix: FeatureMatrix, means: Sequence[float], n_rows: int) -> RDD:
+    """The state of a fit: cached blocks of the rows' current values, and of which of them were missing."""
+    (rows, to_values), width = matrix.for_tasks(), len(means)
 
+    def pack(batch: pa.RecordBatch) -> tuple[Packed, Packed]:
+        missing = np.isnan(values := to_values(batch[FEATURES]))
+        return Packed.of(np.where(missing, means, values)), Packed.of(missing)
 
-def _advance(state: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"current": _to_arrow(_caught_up(batch, steps)[0]), "missing": batch["missing"]})
+    rows = rows.select(FEATURES)
+    tasks = task_count(rows.sparkSession, n_rows * width, BLOCK_CELLS, _MAX_TASK_BLOCKS * BLOCK_CELLS)
+    rows = rows.coalesce(tasks) if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
+    return pack_rows(rows, math.ceil(BLOCK_CELLS / width), pack)
 
-    return checkpoint(state.mapInArrow(advance, state.schema.toNullable()))
 
+def _advance(state: RDD, steps: Sequence[Step]) -> RDD:
+    shared = state.context.broadcast(steps)
+    return cached(state.map(lambda block: (Packed.of(_caught_up(block, shared.value)[0]), block[1])), replacing=state)
 
-def _measure(state: DataFrame, steps: Sequence[Step], watched: list[int]) -> _Patterns:
+
+def _measure(state: RDD, steps: Sequence[Step], watched: list[int]) -> _Patterns:
     """The patterns after these further steps. Each task pools its own rows before Spark pools the tasks'."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(blocks: Iterable[tuple[Packed, Packed]]) -> Iterator[tuple[int, _Moments]]:
         found: dict[int, _Moments] = {}
-        for values, missing in (_caught_up(batch, steps) for batch in batches):
+        for values, missing in (_caught_up(block, steps) for block in blocks):
             bits = missing[:, watched] @ (1 << np.arange(len(watched)))
-            for pattern in np.unique(bits).tolist():
-                moments = _Moments.of(values[bits == pattern])
+            order = bits.argsort(kind="stable")
+            patterns, starts = np.unique(bits[order], return_index=True)
+            for pattern, rows in zip(patterns.tolist(), np.split(order, starts[1:])):
+                moments = _Moments.of(values[rows])
                 found[pattern] = found[pattern].pooled_with(moments) if pattern in found else moments
-        if found:
-            yield pa.record_batch({"bits": list(found), "moments": [each.to_bytes() for each in found.values()]})
-
-    def pool(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_Moments.from_bytes(part.as_py()) for batch in batches for part in batch["moments"])
-        yield pa.record_batch({"bits": list(key), "moments": [reduce(_Moments.pooled_with, parts).to_bytes()]})
+        return iter(found.items())
 
-    schema = "bits long, moments binary"
-    pooled = state.mapInArrow(measure, schema).groupBy("bits").applyInArrow(pool, schema).toArrow().sort_by("bits")
-    moments = map(_Moments.from_bytes, pooled["moments"].to_pylist())
-    return _Patterns(watched, pooled["bits"].to_numpy(), *map(np.array, zip(*moments)))
+    pooled, tasks = state.mapPartitions(measure), state.getNumPartitions()
+    if tasks > 1:
+        pooled = pooled.reduceByKey(_Moments.pooled_with, math.ceil(tasks / 4), lambda bits: hash((bits,)))
+    bits, moments = zip(*sorted(pooled.collect()))
+    pooled.cleanShuffleDependencies()
+    return _Patterns(watched, np.array(bits), *map(np.array, zip(*moments)))
 
 
 class _Moments(NamedTuple):
@@ -206,15 +224,6 @@ class _Moments(NamedTuple):
     def pooled_with(self, other: Self) -> Self:
         return _pool(*map(np.array, zip(self, other)))
 
-    def to_bytes(self) -> bytes:
-        return np.concatenate(([len(self.mean), self.size], self.mean, self.covariance.ravel())).tobytes()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> Self:
-        (width, size), numbers = np.split(np.frombuffer(content), [2])
-        rows = numbers.reshape(-1, int(width))
-        return cls(size, rows[0], rows[1:])
-
 
 def _pool(sizes: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> _Moments:
     shares = sizes / sizes.sum()
@@ -222,22 +231,21 @@ def _pool(sizes: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> _Mom
     return _Moments(sizes.sum(), mean, np.tensordot(shares, covariances, 1) + apart.T * shares @ apart)
 
 
-def _caught_up(batch: pa.RecordBatch, steps: Sequence[Step]) -> tuple[np.ndarray, np.ndarray]:
-    values, missing = (_to_numpy(column, len(column[0])) for column in batch.columns)
-    return _replay(values.copy(), missing, steps), missing
+def _caught_up(block: tuple[Packed, Packed], steps: Sequence[Step]) -> tuple[np.ndarray, np.ndarray]:
+    values, missing = (part.unpack() for part in block)
+    return _replay(values, missing, steps), missing
 
 
 def _replay(values: np.ndarray, missing: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
-    gaps = [np.flatnonzero(column) for column in missing.T]
-    for target, intercept, slopes in steps:
-        values[gaps[target], target] = intercept + values[gaps[target]] @ slopes
+    has_gaps, at_once = missing.any(axis=0), _REPLAY_CELLS // max(values.shape[1], 1) + 1
+    filling = [(target, intercept, np.array(slopes)) for target, intercept, slopes in steps if has_gaps[target]]
+    for start in range(0, len(values), at_once):
+        rows, gaps = values[start : start + at_once], missing[start : start + at_once].T
+        for target, intercept, slopes in filling:
+            rows[:, target] = np.where(gaps[target], intercept + rows @ slopes, rows[:, target])
     return values
 
 
-def _to_numpy(arrays: pa.Array, width: int) -> np.ndarray:
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), width)
-
-
 def _to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
