@@ -1,17 +1,18 @@
 """Fits stay exact while they make few passes over few, compact copies of their rows."""
 
 import uuid
-from dataclasses import replace
+from dataclasses import make_dataclass, replace
 
 import numpy as np
 import pytest
 
-from riskloom.models import bins, linear_learners, tree_growth
+from riskloom.models import bins, linear_learners, out_of_fold, search, tree_growth
 from riskloom.models.examples import Examples
 from riskloom.models.search import Folds, cross_validate
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.scaling import Scaler
+from riskloom.plans import tuning
 from tests.helpers import as_arrays, matrix_of
 
 
@@ -175,3 +176,28 @@ def test_histograms_summed_by_a_shuffle_give_the_best_weighted_split(examples, t
     (tree,) = RandomForest(trees=1, max_depth=1, impurity=impurity, bootstrap=False).fit(examples).members[0].trees
     assert (tree.feature[0], tree.threshold[0]) == best
     np.testing.assert_allclose(tree.value[1:], [share(sides[best]), share(~sides[best])])
+
+
+def test_a_large_stored_matrix_is_cross_validated_where_it_lies(spark, examples, monkeypatch):
+    monkeypatch.setattr(tuning, "labelled_matrix", lambda *_: (examples.matrix.materialize(), {}))
+    copies = calls_of(monkeypatch, search, "lay_out")
+    gathered = sorted(tuning.kfold_auc_run(spark, "", n_folds=2).collect())
+    monkeypatch.setattr(search, "MAX_TASK_CELLS", 4000)
+    in_place = sorted(tuning.kfold_auc_run(spark, "", n_folds=2).collect())
+    assert len(copies) == 1 and len(in_place) == 1200
+    np.testing.assert_allclose(in_place, gathered, atol=1e-6)
+
+
+def test_all_folds_share_one_packed_copy_and_score_as_separate_fits_do(spark, table, monkeypatch):
+    rows = [[*row, 5.0, None] for row in table[0].tolist()]
+    for number, odd in enumerate([None, float("nan"), float("inf"), 3e12] * 50):
+        rows[number][number % 8] = odd
+    rows[0][-1] = 1.0
+    monkeypatch.setattr(tuning, "labelled_matrix", lambda *_: (matrix_of(spark, rows, table[1]), {}))
+    shared = calls_of(monkeypatch, out_of_fold, "pack_rows")
+    own = calls_of(monkeypatch, linear_learners, "design_blocks")
+    together = sorted(tuning.kfold_auc_run(spark, "", n_folds=3).collect())
+    assert [blocks.is_cached for blocks in shared] == [False] and not own
+    fold_by_fold = make_dataclass("FoldByFold", [], namespace={"fit": staticmethod(tuning.CROSS_VALIDATED.fit)})
+    apart = tuning.kfold_auc_run(spark, "", n_folds=3, learner=fold_by_fold())
+    np.testing.assert_allclose(together, sorted(apart.collect()), atol=1e-6)
