@@ -6,7 +6,7 @@ from dataclasses import make_dataclass, replace
 import numpy as np
 import pytest
 
-from riskloom.models import bins, linear_learners, out_of_fold, search, tree_growth
+from riskloom.models import bins, linear_learners, log_loss, out_of_fold, search, tree_growth
 from riskloom.models.examples import Examples
 from riskloom.models.search import Folds, cross_validate
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
@@ -201,3 +201,13 @@ def test_all_folds_share_one_packed_copy_and_score_as_separate_fits_do(spark, ta
     fold_by_fold = make_dataclass("FoldByFold", [], namespace={"fit": staticmethod(tuning.CROSS_VALIDATED.fit)})
     apart = tuning.kfold_auc_run(spark, "", n_folds=3, learner=fold_by_fold())
     np.testing.assert_allclose(together, sorted(apart.collect()), atol=1e-6)
+
+
+def test_logistic_settings_share_their_passes_and_keep_their_results(examples, monkeypatch):
+    passes, dealt = calls_of(monkeypatch, log_loss, "sum_over"), Folds.deal(examples.matrix.rows, 8, 2)
+    folds = [dealt.fold(FeatureMatrix(dealt.rows, examples.names), k) for k in range(2)]
+    learners = [linear_learners.Logistic(c, balanced) for c in (0.0001, 1) for balanced in (False, True)]
+    apart, passes_apart = sorted(cross_validate(folds, learners, at_once=1).collect()), len(passes)
+    passes.clear()
+    assert sorted(cross_validate(folds, learners).collect()) == apart and len(apart) == 8
+    assert len(passes) < passes_apart / 2
