@@ -211,3 +211,12 @@ def test_logistic_settings_share_their_passes_and_keep_their_results(examples, m
     passes.clear()
     assert sorted(cross_validate(folds, learners).collect()) == apart and len(apart) == 8
     assert len(passes) < passes_apart / 2
+
+
+def test_grown_trees_score_raw_rows_without_standardising_cell_by_cell(examples):
+    gaps = "CASE sk_id_curr WHEN 0 THEN NULL WHEN 1 THEN array(NULL) || slice(features, 2, 7) ELSE features END"
+    matrix = Scaler.fit(examples.matrix).transform(examples.matrix.with_features(gaps, examples.names))
+    classifier = RandomForest(trees=3).fit(Examples.of(matrix))
+    scores = classifier.score(matrix)
+    assert "greatest" not in scores._jdf.queryExecution().analyzed().toString()
+    assert sorted(scores.drop("prediction").collect()) == sorted(classifier.with_probability(matrix).keys().collect())
