@@ -6,7 +6,7 @@ from dataclasses import make_dataclass, replace
 import numpy as np
 import pytest
 
-from riskloom.models import bins, linear_learners, log_loss, out_of_fold, search, tree_growth
+from riskloom.models import bins, linear_learners, log_loss, out_of_fold, search, splits, tree_growth
 from riskloom.models.examples import Examples
 from riskloom.models.search import Folds, cross_validate
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
@@ -220,3 +220,15 @@ def test_grown_trees_score_raw_rows_without_standardising_cell_by_cell(examples)
     scores = classifier.score(matrix)
     assert "greatest" not in scores._jdf.queryExecution().analyzed().toString()
     assert sorted(scores.drop("prediction").collect()) == sorted(classifier.with_probability(matrix).keys().collect())
+
+
+def test_a_features_usual_bin_is_filled_by_subtraction(monkeypatch):
+    rng, added, add_at = np.random.default_rng(5), [], splits._add_at
+    binned = (rng.integers(16, size=(500, 40)) * (rng.random((500, 40)) < 0.1)).astype(np.uint8) ^ 7
+    amounts, rules = rng.integers(1, 4, 500) + 0.25j * rng.integers(-8, 8, 500), splits.Rules(40, 16, 40, 3, 1, "gini")
+    monkeypatch.setattr(splits, "_add_at", lambda *arguments: added.append(len(arguments[2])) or add_at(*arguments))
+    histogram = np.zeros(rules.shape, complex)
+    for rows in np.split(np.arange(500), 2):
+        splits.Routes(splits.Sapling((0,)), binned, rows).tally(rules, 1, amounts, histogram)
+    np.testing.assert_array_equal(histogram.T, [amounts @ (binned == number) for number in range(16)])
+    assert sum(added) < binned.size / 5
