@@ -232,3 +232,16 @@ def test_a_features_usual_bin_is_filled_by_subtraction(monkeypatch):
         splits.Routes(splits.Sapling((0,)), binned, rows).tally(rules, 1, amounts, histogram)
     np.testing.assert_array_equal(histogram.T, [amounts @ (binned == number) for number in range(16)])
     assert sum(added) < binned.size / 5
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_a_branch_grown_by_levels_has_the_same_nodes_in_far_fewer_steps(monkeypatch, impurity):
+    rng, rules = np.random.default_rng(6), splits.Rules(30, 16, 5, 14, 2, impurity, (0.6, 3.0))
+    binned = rng.integers(16, size=(3000, 30), dtype=np.uint8)
+    amounts = rng.integers(1, 4, 3000) * (1 + 1j * (rng.random(3000) < 0.3))
+    one_by_one = tree_growth.grow_in_task(rules, splits.Sapling((7, 1), {3}), binned, amounts).nodes()
+    monkeypatch.setattr(splits, "_TALLY_CELLS", 2000)
+    steps = calls_of(monkeypatch, splits.Rules, "best_splits")
+    by_levels = splits.grow_by_levels(rules, (7, 1), 3, binned, amounts)
+    assert by_levels[by_levels["id"].argsort()].tolist() == one_by_one.tolist()
+    assert len(steps) < len(one_by_one) / 10
