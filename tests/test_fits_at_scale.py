@@ -1,5 +1,6 @@
 """Fits stay exact while they make few passes over few, compact copies of their rows."""
 
+import gc
 import uuid
 from dataclasses import make_dataclass, replace
 
@@ -10,6 +11,7 @@ from riskloom.models import bins, linear_learners, log_loss, out_of_fold, search
 from riskloom.models.examples import Examples
 from riskloom.models.search import Folds, cross_validate
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
+from riskloom.operators.blocks import pack_rows, sum_over
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.scaling import Scaler
 from riskloom.plans import tuning
@@ -245,3 +247,13 @@ def test_a_branch_grown_by_levels_has_the_same_nodes_in_far_fewer_steps(monkeypa
     by_levels = splits.grow_by_levels(rules, (7, 1), 3, binned, amounts)
     assert by_levels[by_levels["id"].argsort()].tolist() == one_by_one.tolist()
     assert len(steps) < len(one_by_one) / 10
+
+
+def test_a_pass_leaves_its_workers_few_objects_to_collect(spark):
+    def add(_, totals):
+        totals += len(gc.get_objects()), gc.get_freeze_count()
+
+    blocks = pack_rows(spark.range(0, 1, numPartitions=1), 1, len)
+    walked, exempt = sum_over(blocks, add, (2,), int)
+    blocks.unpersist()
+    assert walked < exempt
