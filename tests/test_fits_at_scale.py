@@ -257,3 +257,9 @@ def test_a_pass_leaves_its_workers_few_objects_to_collect(spark):
     walked, exempt = sum_over(blocks, add, (2,), int)
     blocks.unpersist()
     assert walked < exempt
+
+
+def test_trees_that_draw_nothing_are_grown_once(examples, monkeypatch):
+    learner, tried = RandomForest(trees=1, max_depth=2, bootstrap=False), calls_of(monkeypatch, splits.Sapling, "split")
+    (tree,) = nodes_of(learner.fit(examples))
+    assert nodes_of(replace(learner, trees=5, seed=1).fit(examples)) == [tree] * 5 and len(tried) == 2 * 3
