@@ -37,7 +37,8 @@ BLOCK_CELLS = 4_000_000
 _MAX_TASK_BLOCKS = 32
 
 # Cells filled at a time, so that they stay in the processor's cache through all steps.
-_REPLAY_CELLS = 65_536
+_REPLAY_CELLS = 131_072
+_RUN_STEPS = 16
 
 
 class Step(NamedTuple):
@@ -222,7 +223,10 @@ class _Moments(NamedTuple):
         return cls(len(values), mean, centred.T @ centred / len(values))
 
     def pooled_with(self, other: Self) -> Self:
-        return _pool(*map(np.array, zip(self, other)))
+        size, apart = self.size + other.size, other.mean - self.mean
+        own, share = self.size / size, other.size / size
+        covariance = own * self.covariance + share * other.covariance + np.outer(own * share * apart, apart)
+        return type(self)(size, self.mean + share * apart, covariance)
 
 
 def _pool(sizes: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> _Moments:
@@ -238,14 +242,34 @@ def _caught_up(block: tuple[Packed, Packed], steps: Sequence[Step]) -> tuple[np.
 
 def _replay(values: np.ndarray, missing: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
     has_gaps, at_once = missing.any(axis=0), _REPLAY_CELLS // max(values.shape[1], 1) + 1
-    filling = [(target, intercept, np.array(slopes)) for target, intercept, slopes in steps if has_gaps[target]]
+    runs = _runs([step for step in steps if has_gaps[step.target]])
     for start in range(0, len(values), at_once):
-        rows, gaps = values[start : start + at_once], missing[start : start + at_once].T
-        for target, intercept, slopes in filling:
-            rows[:, target] = np.where(gaps[target], intercept + rows @ slopes, rows[:, target])
+        rows, gaps = values[start : start + at_once].T, missing[start : start + at_once].T
+        for targets, intercepts, on_others, on_targets in runs:
+            settled, current, is_gap = intercepts + on_others @ rows, rows[targets], gaps[targets]
+            for place, slopes in enumerate(on_targets):
+                current[place] = np.where(is_gap[place], settled[place] + slopes @ current, current[place])
+            rows[targets] = current
     return values
 
 
+def _runs(steps: Sequence[Step]) -> list[tuple[np.ndarray, ...]]:
+    """Runs of steps with different targets: those, the intercepts, and the slopes on the other columns and on them.
+
+    The other columns do not change during a run, so one matrix product gives their part of all its predictions.
+    """
+    groups, runs = [], []
+    for step in steps:
+        if not groups or len(groups[-1]) == _RUN_STEPS or step.target in groups[-1]:
+            groups.append({})
+        groups[-1][step.target] = step
+    for group in groups:
+        targets, intercepts, slopes = map(np.array, zip(*group.values()))
+        on_targets, slopes[:, targets] = slopes.take(targets, axis=1), 0
+        runs.append((targets, intercepts[:, None], slopes, on_targets))
+    return runs
+
+
 def _to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 

@@ -11,6 +11,7 @@ from riskloom.models import bins, linear_learners, log_loss, out_of_fold, search
 from riskloom.models.examples import Examples
 from riskloom.models.search import Folds, cross_validate
 from riskloom.models.tree_learners import BalancedForest, Boosted, RandomForest
+from riskloom.operators import impute_regression
 from riskloom.operators.blocks import pack_rows, sum_over
 from riskloom.operators.matrix import FeatureMatrix
 from riskloom.operators.scaling import Scaler
@@ -263,3 +264,15 @@ def test_trees_that_draw_nothing_are_grown_once(examples, monkeypatch):
     learner, tried = RandomForest(trees=1, max_depth=2, bootstrap=False), calls_of(monkeypatch, splits.Sapling, "split")
     (tree,) = nodes_of(learner.fit(examples))
     assert nodes_of(replace(learner, trees=5, seed=1).fit(examples)) == [tree] * 5 and len(tried) == 2 * 3
+
+
+def test_regressions_replayed_in_runs_fill_as_they_do_one_by_one():
+    rng = np.random.default_rng(7)
+    values, missing, steps = rng.normal(size=(300, 40)), rng.random((300, 40)) < 0.3, []
+    expected = values.copy()
+    for target in [*range(40), 39, 3, *range(40)]:
+        slopes = rng.normal(size=40) / 10 * (np.arange(40) != target)
+        steps.append(impute_regression.Step(target, 0.5, slopes.tolist()))
+        expected[missing[:, target], target] = 0.5 + expected[missing[:, target]] @ slopes
+    np.testing.assert_allclose(impute_regression._replay(values, missing, steps), expected, atol=1e-12)
+    assert len(impute_regression._runs(steps)) < len(steps) / 10
