@@ -128,7 +128,7 @@ def train_and_serve(spark: SparkSession, data_dir: str, output: str | None = Non
     features = manifest.names_of("double")
 
     def learnable() -> tuple[MatrixInputs, Examples]:
-        matrix, vocabularies = compute_matrix(read_tables(spark, data_dir), only=features)
+        matrix, vocabularies = compute_matrix(read_tables(spark, data_dir), only=features, packed=True)
         scaler = Scaler.fit(matrix).select(features)
         return MatrixInputs(vocabularies, scaler), Examples.of(scaler.transform(matrix))
 
