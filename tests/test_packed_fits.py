@@ -58,3 +58,18 @@ def test_a_level_with_all_features_tallies_only_the_lighter_siblings(monkeypatch
     by_levels = splits.grow_by_levels(rules, (7, 1), 1, binned, amounts)
     assert by_levels[by_levels["id"].argsort()].tolist() == one_by_one.tolist()
     assert sum(added) < 3.5 * binned.size
+
+
+@pytest.mark.parametrize("feature_share, max_bins", [(0.5, 32), (0.3, 300)])
+def test_boosting_tallies_bundles_of_features_and_grows_the_same_trees(packed, monkeypatch, feature_share, max_bins):
+    examples = Examples.of(Scaler.fit(packed).transform(packed))
+    learner, columns = Boosted(trees=3, feature_share=feature_share, max_bins=max_bins, balanced=True), []
+    row_by_row = nodes_of(learner.fit(examples))
+
+    def counting(blocks, *arguments):
+        columns.extend(blocks.map(lambda block: sum(len(group.codes) for group in block.bins.groups)).collect())
+        return tree_growth.sum_over(blocks, *arguments)
+
+    monkeypatch.setattr(bins, "BLOCK_CELLS", 1600)
+    monkeypatch.setattr("riskloom.models.boosting.sum_over", counting)
+    assert nodes_of(learner.fit(examples)) == row_by_row and max(columns) < len(examples.names)
