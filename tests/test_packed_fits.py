@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.models import bins, splits, tree_growth
 from riskloom.models.examples import Examples
+from riskloom.models.linear_learners import Logistic
 from riskloom.models.tree_learners import Boosted
 from riskloom.operators.packed_matrix import PackedMatrix
 from riskloom.operators.scaling import Scaler
@@ -73,3 +74,11 @@ def test_boosting_tallies_bundles_of_features_and_grows_the_same_trees(packed, m
     monkeypatch.setattr(bins, "BLOCK_CELLS", 1600)
     monkeypatch.setattr("riskloom.models.boosting.sum_over", counting)
     assert nodes_of(learner.fit(examples)) == row_by_row and max(columns) < len(examples.names)
+
+
+def test_a_linear_model_scores_packed_rows_in_batches_exactly_as_sql_does(plain, packed):
+    scaler = Scaler.fit(packed)
+    classifier = Logistic().fit(Examples.of(scaler.transform(packed)))
+    scores = classifier.score(scaler.transform(packed))
+    assert "zip_with" not in scores._jdf.queryExecution().analyzed().toString()
+    assert sorted(scores.collect()) == sorted(classifier.score(scaler.transform(plain)).collect())
