@@ -82,3 +82,20 @@ def test_a_linear_model_scores_packed_rows_in_batches_exactly_as_sql_does(plain,
     scores = classifier.score(scaler.transform(packed))
     assert "zip_with" not in scores._jdf.queryExecution().analyzed().toString()
     assert sorted(scores.collect()) == sorted(classifier.score(scaler.transform(plain)).collect())
+
+
+def test_wide_rows_are_prepared_for_binning_a_few_at_a_time(spark, monkeypatch):
+    values = np.random.default_rng(10).integers(4, size=(500, 400)).astype(float)
+    matrix = matrix_of(spark, values.tolist())
+    rows, to_values = matrix.for_tasks()
+
+    def only_a_few(batch):
+        if len(batch) == 500:
+            raise MemoryError("All rows were prepared at once")
+        return to_values(batch)
+
+    monkeypatch.setattr(type(matrix), "for_tasks", lambda _: (rows.coalesce(1), only_a_few))
+    monkeypatch.setattr(bins, "_find_edges", lambda *_: np.tile([0.5, 1.5, 2.5, np.inf], (400, 1)))
+    binned = bins.Binned.of(Examples.of(matrix), 4)
+    np.testing.assert_array_equal([list(row.bins) for row in sorted(binned.rows.collect())], values)
+    binned.unpersist()
